@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,22 +30,26 @@ def dormancy_scores(tables: Tables, first_month: date) -> DataFrame:
 
     A logistic regression learns from the same question asked at each earlier anniversary.
     """
-    examples = checkpoint(_examples(tables, index_of(first_month))).withColumns(
-        {
-            "features": array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")),
-            "label": F.col("went_dormant").cast("double"),
-        }
+    examples = checkpoint(_examples(tables, index_of(first_month)))
+    score = _learn(examples.where("years_back > 0"))
+    return examples.where("years_back = 0").selectExpr(
+        "proc_id", "n_last_year", "went_dormant", f"{score} AS score"
     )
-    past, present = examples.where("years_back > 0"), examples.where("years_back = 0")
 
+
+def _learn(past: DataFrame) -> str:
+    """SQL for the chance of going dormant, fitted to examples whose outcome is known."""
     [(known, dormant)] = past.selectExpr("count(*)", "count_if(went_dormant)").collect()
-    if 0 < dormant < known:
-        model = LogisticRegression(regParam=1 / known, maxIter=25, tol=1e-4).fit(past)
-        scored = model.transform(present).withColumn("score", vector_to_array("probability")[1])
-    else:
+    if not 0 < dormant < known:
         # With only one outcome to learn from: the chance of no arrival at last year's rate.
-        scored = present.withColumn("score", F.exp(-F.col("n_last_year")))
-    return scored.select("proc_id", "n_last_year", "went_dormant", "score")
+        return "exp(-n_last_year)"
+    training = past.select(
+        array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
+        F.expr("double(went_dormant) AS label"),
+    )
+    model = LogisticRegression(regParam=1 / known, maxIter=25, tol=1e-4).fit(training)
+    terms = [f"{weight}D * {term}" for weight, term in zip(model.coefficients, _FEATURES, strict=True)]
+    return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
 
 
 def _examples(tables: Tables, cutoff: int) -> DataFrame:

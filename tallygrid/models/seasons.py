@@ -48,7 +48,9 @@ def season_clusters(
 
 
 def _label(profiles: DataFrame, clusters: int, attempts: int) -> DataFrame:
-    if profiles.isEmpty():
+    # MLlib's k-means needs at least two different points.
+    [(differ,)] = profiles.selectExpr("min(profile) < max(profile)").collect()
+    if not differ:
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     fits = [

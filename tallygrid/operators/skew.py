@@ -58,16 +58,19 @@ def lookup_join(
     return spread.join(repeated, [*on, "salt"], how).drop("salt")
 
 
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     """`key_hash` and `ways` of the keys that hold more than one partition's share of `rows`.
 
     There cannot be more such keys than partitions. Shares are estimated from a probe; they only
     steer where rows go, never which rows are joined.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows.sample(_HOT_KEY_PROBE, seed=0).groupBy(F.xxhash64(*on).alias("key_hash")).count()
     probed, noted = checkpoint_noting(probed, total=F.sum("count"))
-    ways = F.ceil(F.col("count") * partitions / (noted["total"] or 1))
+    ways = F.ceil(F.col("count") * _partitions(rows) / (noted["total"] or 1))
     return probed.select("key_hash", ways.alias("ways")).where("ways > 1")
 
 
@@ -100,8 +103,7 @@ def sliced_window(
     )
     # Only a slice's first and last group can go on in another: at most two rows per slice.
     carried = summaries.select(
-        *by,
-        "slice",
+        F.struct(*by, "slice").alias("carried_to"),
         F.count("*").over(Window.partitionBy(*by)).alias("slices"),
         *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in sums),
         *(F.lead(name).over(across).alias(f"carried_{name}") for name in leads),
@@ -110,7 +112,9 @@ def sliced_window(
     within = Window.partitionBy(*by, "slice").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ends_slice = F.lead("slice").over(within).isNull()
-    return sliced.join(F.broadcast(carried), [*by, "slice"], "left").select(
+    one_per_task = sliced.repartitionById(_partitions(rows), "slice")
+    is_own = F.struct(*by, "slice") == F.col("carried_to")
+    return one_per_task.join(F.broadcast(carried), is_own, "left").select(
         *rows.columns,
         *(
             (F.sum(F.expr(term)).over(so_far) + F.coalesce(f"carried_{name}", F.lit(0))).alias(name)

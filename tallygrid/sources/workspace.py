@@ -3,6 +3,7 @@
 Everything here lives in the shared folder that the cluster names in `spark.checkpoint.dir`.
 """
 
+import json
 import tempfile
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -10,7 +11,7 @@ from typing import Any, TypeVar
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -42,10 +43,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_noting(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Checkpoint `rows` and take some aggregates of bounded size in the same pass."""
-    observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return checkpoint(rows.observe(observation, *named)), observation.get
+    """Checkpoint `rows` and take some aggregates of bounded size in the same pass.
+
+    The values are read from the finished query. An `Observation` would do the same, but on Spark
+    4.1 it leaves the session unserialisable, which breaks the caller's MLlib models.
+    """
+    observed = rows.observe("noted", *(metric.alias(name) for name, metric in metrics.items()))
+    rows = checkpoint(observed)
+    return rows, json.loads(observed._jdf.queryExecution().observedMetrics().apply("noted").json())
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> Iterator[Result]:
