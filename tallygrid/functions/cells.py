@@ -17,14 +17,39 @@ def sum_sql(first: int = 1, last: int = 12) -> str:
     return " + ".join(COUNT_COLUMNS[first - 1 : last])
 
 
-def cell_sql(first: int, last: int) -> str:
+def cell_sql(first: int, last: int, digits: str | None = None) -> str:
     """The cell that covers the months `first` to `last` of the year.
 
     It is null if none of them is in range, `ST` if all that are in range precede enablement, and
-    otherwise their count in plain digits.
+    otherwise `digits`, by default those of their summed counts.
     """
     return f"""
         CASE WHEN {last} < first_in_range OR {first} > last_in_range THEN NULL
              WHEN least({last}, last_in_range) < first_live THEN '{NOT_YET_ENABLED}'
-             ELSE string({sum_sql(first, last)})
+             ELSE {digits or f"string({sum_sql(first, last)})"}
         END"""
+
+
+def merged_counts_sql() -> list[str]:
+    """Aggregates that merge year rows, keeping per month the count whose text is the greatest.
+
+    The maximum of a text would force Spark to sort, so a count is turned into a number that
+    orders like its text: its digits padded on the right to 18 places, plus their number.
+    """
+    return [
+        *(
+            f"""max(IF({n} < 10, {n} * {10**17}L + 1,
+                       bigint(rpad(string({n}), 18, '0')) + length(string({n})))) AS ranked_{n}"""
+            for n in COUNT_COLUMNS
+        ),
+        *(f"max({edge}) AS {edge}" for edge in ("first_in_range", "last_in_range", "first_live")),
+        f"sum({sum_sql()}) AS total",
+    ]
+
+
+def merged_cells_sql() -> list[str]:
+    """The cells `m1`..`m12` of a row of `merged_counts_sql`."""
+    return [
+        f"{cell_sql(m, m, f'left(string(ranked_n{m} div 100), int(ranked_n{m} % 100))')} AS m{m}"
+        for m in MONTHS
+    ]

@@ -29,7 +29,7 @@ def tidy_list(column: str) -> Column:
 
 def tokens_sql(column: str) -> str:
     """SQL for the distinct tokens of a list column; null where the list asks for all."""
-    return f"array_distinct(transform(split(nullif(trim({column}), ''), '[|]'), t -> trim(t)))"
+    return rf"array_distinct(transform(split(nullif(trim({column}), ''), r'\|'), t -> trim(t)))"
 
 
 def folded(name: Column | str) -> Column:

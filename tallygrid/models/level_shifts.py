@@ -1,12 +1,22 @@
 """Lasting changes in a procedure's level of use, found by binary segmentation."""
 
-from pyspark.sql import DataFrame, Window
+import sys
+from collections.abc import Iterator
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.cells import MONTHS, sum_sql
+from tallygrid.functions.cells import COUNT_ARRAY
 from tallygrid.functions.months import month_start
 from tallygrid.operators.grid import StatusGrid
 
+# The functions below travel with the tasks, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def level_runs(grid: StatusGrid, min_months: int = 12, min_gain: int = 30) -> DataFrame:
     """Split each procedure's live months into runs of steady use.
@@ -15,77 +25,72 @@ def level_runs(grid: StatusGrid, min_months: int = 12, min_gain: int = 30) -> Da
     (S*b - T*a)^2 / (a*b*(S+T)), the chi-square statistic for two Poisson rates. The best cut is
     made while its gain exceeds `min_gain` and both sides keep `min_months`.
 
-    A procedure's series is one array, no longer than the calendar, and is split within its row:
-    there is no pass over the data per cut.
+    A procedure's series is one array, no longer than the calendar. Each task splits a batch of
+    them at a time in NumPy, so the recursion takes no further pass over the data.
     """
-    series = _running_counts(grid)
-    split = f"""
-        aggregate(
-            sequence(0, int(months div {min_months})),
-            array({_run("0", "months", "true")}),
-            (runs, depth) -> flatten(transform(runs, run ->
-                IF(run.open AND run.hi - run.lo >= {2 * min_months},
-                   {_best_cut(min_months, min_gain)},
-                   array(run)))))"""
-    return series.selectExpr("*", f"inline({split})").select(
-        "proc_id",
-        month_start("start + lo").alias("first_month"),
-        F.expr("hi - lo AS n_months"),
-        F.expr("sums[hi] - sums[lo] AS n"),
-        F.expr("(sums[hi] - sums[lo]) / (hi - lo) AS mean_n"),
+    years = grid.years.selectExpr(
+        "*", "greatest(first_live, 1) AS first", "least(last_in_range, 12) - first + 1 AS months"
+    )
+    live = f"struct(year, slice({COUNT_ARRAY}, first, months) AS counts)"
+    series = (
+        years.where("months > 0")
+        .groupBy("proc_id", F.expr("greatest(live_from, range_first) AS start"))
+        .agg(F.expr(f"flatten(sort_array(collect_list({live})).counts) AS counts"))
     )
 
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_split_batch(batch, min_months, min_gain) for batch in batches)
 
-def _running_counts(grid: StatusGrid) -> DataFrame:
-    """Per procedure: its first live month `start`, its number of live `months`, and `sums`,
-    whose element k is the count of the first k of them."""
-    years = grid.years.where("first_live <= least(last_in_range, 12)")
-    earlier = Window.partitionBy("proc_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
-    years = years.withColumn("earlier", F.coalesce(F.sum(F.expr(sum_sql())).over(earlier), F.lit(0)))
-    to_date = ", ".join(f"earlier + {sum_sql(1, month)}" for month in MONTHS)
-    series = years.groupBy("proc_id").agg(
-        F.expr("max(greatest(live_from, first_month)) AS start"),
-        F.expr(f"sort_array(collect_list(struct(year, array({to_date}) AS sums))) AS years"),
-    )
-    return series.selectExpr("*", f"{grid.span.last} - start + 1 AS months").selectExpr(
+    return series.mapInArrow(split, "proc_id bigint, month bigint, months bigint, n bigint").select(
         "proc_id",
-        "start",
-        "months",
-        "concat(array(0L), slice(flatten(years.sums), pmod(start, 12) + 1, months)) AS sums",
+        month_start("int(month)").alias("first_month"),
+        F.expr("int(months) AS n_months"),
+        "n",
+        F.expr("n / months AS mean_n"),
     )
 
 
-def _run(lo: str, hi: str, is_open: str) -> str:
-    """SQL for the months after `lo` up to `hi`; a run is open until it is known to have no cut."""
-    return f"named_struct('lo', {lo}, 'hi', {hi}, 'open', {is_open})"
+def _split_batch(series: pa.RecordBatch, min_months: int, min_gain: int) -> pa.RecordBatch:
+    """The final runs of some series. Laid end to end, their runs lie between sorted `edges`."""
+    sums = np.append(0, series["counts"].flatten().to_numpy().cumsum())
+    starts = np.append(0, series["counts"].value_lengths().to_numpy().cumsum())
 
+    edges, lo, hi = starts, starts[:-1], starts[1:]
+    while len(lo):
+        runs, cuts = _best_cuts(sums, lo, hi, min_months, min_gain)
+        edges, lo, hi = np.append(edges, cuts), np.append(lo[runs], cuts), np.append(cuts, hi[runs])
+    edges = np.sort(edges)
 
-def _best_cut(min_months: int, min_gain: int) -> str:
-    """SQL for what becomes of `run`: its two halves, or itself, closed.
+    owner = np.searchsorted(starts, edges[:-1], side="right") - 1
+    return pa.record_batch(
+        {
+            "proc_id": series["proc_id"].take(owner),
+            "month": series["start"].to_numpy()[owner] + edges[:-1] - starts[owner],
+            "months": np.diff(edges),
+            "n": np.diff(sums[edges]),
+        }
+    )
 
-    S+T is the same for all cuts of a run, so they compete on gap^2 / weight, with gap = S*b - T*a
-    and weight = a*b; the threshold enters as the first contender. Floating point only weeds out
-    clear losers. The rest are compared exactly, so the earliest cut wins a true tie.
-    """
-    total = "(sums[run.hi] - sums[run.lo])"
-    gap = f"((sums[cut] - sums[run.lo]) * (run.hi - run.lo) - {total} * (cut - run.lo))"
-    weight = "(bigint(cut - run.lo) * (run.hi - cut))"
-    square = f"CAST(CAST({gap} AS decimal(19)) * {gap} AS decimal(38))"
-
-    def contender(cut: str, square: str, weight: str) -> str:
-        return f"""named_struct('cut', {cut}, 'square', {square}, 'weight', {weight},
-                                'bar', 0.999999D * double({square}) / {weight})"""
-
-    return f"""
-        aggregate(
-            sequence(run.lo + {min_months}, run.hi - {min_months}),
-            {contender("0", f"CAST({min_gain} * {total} AS decimal(38))", "1L")},
-            (best, cut) -> IF(
-                pow({gap}, 2) > best.bar * {weight}
-                    AND {square} * best.weight > best.square * {weight},
-                {contender("cut", square, weight)},
-                best),
-            best -> IF(
-                best.cut = 0,
-                array({_run("run.lo", "run.hi", "false")}),
-                array({_run("run.lo", "best.cut", "true")}, {_run("best.cut", "run.hi", "true")})))"""
+
+def _best_cuts(
+    sums: np.ndarray, lo: np.ndarray, hi: np.ndarray, min_months: int, min_gain: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the runs from `lo` to `hi` are to be cut, and where."""
+    options = np.maximum(hi - lo - 2 * min_months + 1, 0)
+    run = np.repeat(np.arange(len(lo)), options)
+    a = np.arange(len(run)) - (options.cumsum() - options)[run] + min_months
+    b, cut = (hi - lo)[run] - a, lo[run] + a
+    s, t = sums[cut] - sums[lo[run]], sums[hi[run]] - sums[cut]
+    gap, weight = s * b - t * a, a * b * np.maximum(s + t, 1)
+
+    # Floating point only weeds out clear losers. The rest are compared exactly and in order, so
+    # the earliest cut wins a true tie.
+    rough = gap.astype(float) ** 2 / weight
+    bar = np.full(len(lo), float(min_gain))
+    np.maximum.at(bar, run, rough)
+    best_gain, best_cut = {}, {}
+    for i in np.flatnonzero(rough >= bar[run] * (1 - 1e-9)):
+        gain = Fraction(int(gap[i]) ** 2, int(weight[i]))
+        if gain > best_gain.get(run[i], min_gain):
+            best_gain[run[i]], best_cut[run[i]] = gain, cut[i]
+    return np.fromiter(best_cut, np.int64), np.fromiter(best_cut.values(), np.int64)

@@ -7,22 +7,21 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.cells import CELL_COLUMNS
 from tallygrid.functions.months import month_index, month_start
-from tallygrid.operators.catalog import DISPLAY_KEY, exclusion_reason, proc_verdicts, shown_procs
-from tallygrid.operators.counts import dated_active, tally_with_catalog
+from tallygrid.operators.catalog import DISPLAY_KEY, exclusion_reason, shown_lookup, verdict_lookup
+from tallygrid.operators.counts import dated_active
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.operators.report import report_rows
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.tables import Tables
-from tallygrid.sources.workspace import checkpoint
 
 
 def reconciliation(tables: Tables) -> DataFrame:
     """Every transaction under its month and outcome: COUNTED, or why it is left out."""
     rows = tables.activity.select("proc_id", "active", month_index("ts").alias("month"))
-    verdicts = proc_verdicts(tables).select("proc_id", "verdict", "live_from")
     outcome = F.when(F.col("active"), F.coalesce(exclusion_reason(), F.lit("COUNTED")))
     return (
-        tally_with_catalog(rows, verdicts, "left")
+        verdict_lookup(tables)
+        .tally(rows, "left")
         .groupBy("month", outcome.otherwise("INACTIVE_TX").alias("outcome"))
         .agg(F.sum("n").alias("n"))
         .select(month_start("month").alias("month_start"), "outcome", "n")
@@ -32,9 +31,9 @@ def reconciliation(tables: Tables) -> DataFrame:
 def early_activity(tables: Tables) -> DataFrame:
     """Procedures used before their enablement date, and how much of that use `ST` hides."""
     days = dated_active(tables.activity).selectExpr("proc_id", "date(ts) AS day", "ts")
-    enabled = shown_procs(tables).where("enabled_on IS NOT NULL").select("proc_id", "enabled_on")
     months = (
-        tally_with_catalog(days, enabled, least=["ts"])
+        shown_lookup(tables, "enabled_on")
+        .tally(days, least=["ts"])
         .where("day < enabled_on")
         .groupBy("proc_id", "enabled_on", F.last_day("day").alias("month_end"))
         .agg(F.sum("n").alias("n"), F.min("ts").alias("ts"))
@@ -51,18 +50,17 @@ def early_activity(tables: Tables) -> DataFrame:
 def merged_rows(grid: StatusGrid) -> DataFrame:
     """Display keys that several procedures share, with their true and their displayed totals."""
     keyed = grid.catalog.withColumn("display_key", F.struct(*DISPLAY_KEY))
-    shared = checkpoint(
-        keyed.groupBy("display_key")
-        .agg(F.count("*").alias("n_procs"), F.min("proc_id").alias("first_proc_id"))
-        .where("n_procs > 1")
+    sizes = keyed.groupBy("display_key").agg(
+        F.count("*").alias("n_procs"), F.min("proc_id").alias("first_proc_id")
     )
-    members = lookup_join(keyed, shared, ["display_key"], "inner", spread_by=["proc_id"])
+    shared = Lookup.of(sizes.where("n_procs > 1"), "display_key")
+    members = shared.join(keyed, "inner", spread_by=["proc_id"])
     rows = report_rows(replace(grid, catalog=members).years, per=["first_proc_id"])
     displayed = " + ".join(f"coalesce(try_cast({cell} AS bigint), 0)" for cell in CELL_COLUMNS)
     totals = rows.groupBy("first_proc_id").agg(
         F.sum("total").alias("total"), F.expr(f"sum({displayed}) AS displayed_total")
     )
-    return shared.join(totals, "first_proc_id", "left").selectExpr(
+    return shared.rows.join(totals, "first_proc_id", "left").selectExpr(
         "display_key.*",
         "n_procs",
         "first_proc_id",
@@ -78,14 +76,14 @@ def repeated_submissions(tx: DataFrame) -> DataFrame:
     """
     key = ["proc_id", "ts"]
     timed = tx.where("active AND proc_id IS NOT NULL AND ts > date(ts)").select("tx_id", *key)
-    groups = checkpoint(
-        timed.groupBy(*key)
-        .agg(F.min("tx_id").alias("original_tx_id"), F.count("*").alias("group_size"))
-        .where("group_size > 1")
+    groups = timed.groupBy(*key).agg(
+        F.min("tx_id").alias("original_tx_id"), F.count("*").alias("group_size")
     )
-    members = lookup_join(timed, groups, key, "inner", spread_by=["tx_id"])
-    return members.where("tx_id > original_tx_id").select(
-        "tx_id", *key, "original_tx_id", "group_size"
+    return (
+        Lookup.of(groups.where("group_size > 1"), *key)
+        .join(timed, "inner", spread_by=["tx_id"])
+        .where("tx_id > original_tx_id")
+        .select("tx_id", *key, "original_tx_id", "group_size")
     )
 
 
@@ -98,7 +96,8 @@ def arrivals(tables: Tables) -> DataFrame:
         F.greatest(month_index("recorded_at") - month, F.lit(0)).alias("lag_months"),
     )
     return (
-        tally_with_catalog(rows, shown_procs(tables).select("proc_id", "block_id", "live_from"))
+        shown_lookup(tables, "block_id", "live_from")
+        .tally(rows)
         .where("month >= live_from")
         .groupBy("block_id", "month", "lag_months")
         .agg(F.sum("n").alias("n"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.months import month_index
 from tallygrid.functions.names import is_selectable
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.tables import Tables
 
 DISPLAY_KEY = ["block_order", "block_name", "proc_order", "proc_name"]
@@ -29,6 +30,11 @@ def shown_procs(tables: Tables) -> DataFrame:
     return procs.join(blocks, "block_id").withColumn("live_from", _live_from())
 
 
+def shown_lookup(tables: Tables, *columns: str) -> Lookup:
+    """Some columns of `shown_procs`, to be joined with transactions."""
+    return Lookup.of(shown_procs(tables).select("proc_id", *columns), "proc_id")
+
+
 def proc_verdicts(tables: Tables) -> DataFrame:
     """Every procedure with `block_name`, `live_from` and a `verdict` on whether it is shown."""
     blocks = tables.read("proc_blocks").selectExpr(
@@ -44,10 +50,15 @@ def proc_verdicts(tables: Tables) -> DataFrame:
     return joined.withColumns({"verdict": verdict, "live_from": _live_from()})
 
 
+def verdict_lookup(tables: Tables) -> Lookup:
+    """What `exclusion_reason` needs to know of a transaction's procedure."""
+    return Lookup.of(proc_verdicts(tables).select("proc_id", "verdict", "live_from"), "proc_id")
+
+
 def exclusion_reason() -> Column:
     """Why the report leaves an active transaction out; null if it counts it.
 
-    For rows with the transaction's `month` index, left-joined with `proc_verdicts`.
+    For rows with the transaction's `month` index, left-joined with `verdict_lookup`.
     """
     return F.expr("""
         CASE WHEN month IS NULL THEN 'NO_TS'

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.cells import MONTHS
 from tallygrid.functions.months import NO_MONTHS, DateRange, MonthSpan, month_index, month_start
-from tallygrid.operators.skew import fits_broadcast
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.workspace import checkpoint_noting
 
 
@@ -24,9 +24,9 @@ def count_by_year(
     Counting and pivoting are one aggregation, so the transactions are shuffled once, after each
     task has folded its share of a busy procedure into one row per year.
     """
-    dated = rows.selectExpr(*keys, "year(ts) AS year", "month(ts) AS month", f"{weight} AS weight")
+    dated = rows.selectExpr("*", "year(ts) AS year", "month(ts) AS month")
     return dated.groupBy(*keys, "year").agg(
-        *(F.expr(f"sum(IF(month = {month}, weight, 0L)) AS n{month}") for month in MONTHS)
+        *(F.expr(f"sum(IF(month = {month}, {weight}, 0L)) AS n{month}") for month in MONTHS)
     )
 
 
@@ -72,30 +72,13 @@ def pool_unselected(tx: DataFrame, selected: DataFrame) -> DataFrame:
     They still widen the history, but each task folds them into one row per year, so a narrow
     report shuffles next to nothing.
     """
-    ids = selected.selectExpr("proc_id AS selected_id")
-    if not fits_broadcast(ids):
+    ids = Lookup.of(selected.selectExpr("proc_id AS selected_id"), "selected_id")
+    if not ids.fits:
         return tx
-    marked = tx.join(F.broadcast(ids), F.expr("proc_id = selected_id"), "left")
+    marked = tx.join(ids.side, F.expr("proc_id = selected_id"), "left")
     return marked.drop("proc_id").withColumnRenamed("selected_id", "proc_id")
 
 
-def tally_with_catalog(
-    rows: DataFrame, catalog: DataFrame, how: str = "inner", least: Sequence[str] = ()
-) -> DataFrame:
-    """Join transaction rows with the catalogue on `proc_id`, for a caller that aggregates next.
-
-    Each row of the result stands for `n` input rows and carries their least value of the `least`
-    columns. A catalogue that fits is broadcast, and the rows aren't shuffled at all. Otherwise
-    equal rows are counted before the join, which removes the skew of busy procedures.
-    """
-    if fits_broadcast(catalog):
-        return rows.selectExpr("*", "1L AS n").join(F.broadcast(catalog), "proc_id", how)
-    tallied = rows.groupBy(*(column for column in rows.columns if column not in least)).agg(
-        F.count("*").alias("n"), *(F.min(column).alias(column) for column in least)
-    )
-    return tallied.join(catalog, "proc_id", how)
-
-
 def count_by_month(tx: DataFrame, *measures: Column) -> DataFrame:
     """`n` active transactions per `proc_id` (null included) and `month_start`, and any measures."""
     return (

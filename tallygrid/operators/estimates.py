@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.months import month_index, month_start, year_of
-from tallygrid.operators.catalog import shown_procs
+from tallygrid.operators.catalog import shown_lookup, shown_procs
 from tallygrid.operators.counts import dated_active
 from tallygrid.operators.grid import StatusGrid, counted_years, used_cells
-from tallygrid.operators.skew import lookup_join
 from tallygrid.sources.tables import Tables
 
 # A theta sketch of 2^14 entries takes at most 128 KiB and has a standard error of 0.8%.
@@ -56,9 +55,9 @@ def delay_quantiles(tables: Tables, accuracy: int = 2000) -> DataFrame:
         month_index("ts").alias("month"),
         F.expr("greatest(bigint(recorded_at - ts), 0) AS seconds"),
     )
-    catalog = shown_procs(tables).select("proc_id", "block_id", "live_from")
     summary = (
-        lookup_join(delays, catalog, ["proc_id"], "inner", spread_by=["tx_id"])
+        shown_lookup(tables, "block_id", "live_from")
+        .join(delays, "inner", spread_by=["tx_id"])
         .where("month >= live_from")
         .groupBy("block_id", year_of("month").alias("year"))
         .agg(

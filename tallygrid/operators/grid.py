@@ -17,27 +17,25 @@ from tallygrid.operators.catalog import shown_procs
 from tallygrid.operators.counts import count_by_year, count_history, dated_active
 from tallygrid.sources.tables import Tables
 
-# Transactions in `ST` months are dropped, and months without transactions count 0.
-_LIVE_COUNTS = [f"IF({m} >= first_live, coalesce(n{m}, 0), 0) AS n{m}" for m in MONTHS]
-
 
 def year_rows(
     catalog: DataFrame, counts: DataFrame, keys: Sequence[str] = ("proc_id",)
 ) -> DataFrame:
     """One year row (see `functions.cells`) per catalogue entry and year that its range touches.
 
-    Each entry brings its range as the month indexes `first_month` and `last_month` and generates
+    Each entry brings its range as the month indexes `range_first` and `range_last` and generates
     its own years, so the grid is dense without a cross join, and twelve times smaller than one
-    row per month would be.
+    row per month would be. The entries are spread out first, as they are about to multiply.
     """
-    years = catalog.where("first_month <= last_month").selectExpr(
-        "*", "explode(sequence(int(first_month div 12), int(last_month div 12))) AS year"
+    ranged = catalog.where("range_first <= range_last").hint("rebalance")
+    dense = ranged.selectExpr(
+        "*", "explode(sequence(int(range_first div 12), int(range_last div 12))) AS year"
     )
-    joined = years.join(counts, [*keys, "year"], "left").selectExpr(
+    joined = dense.join(counts, [*keys, "year"], "left").selectExpr(
         "*",
-        "first_month - year * 12 + 1 AS first_in_range",
-        "last_month - year * 12 + 1 AS last_in_range",
-        "greatest(live_from, first_month) - year * 12 + 1 AS first_live",
+        "range_first - year * 12 + 1 AS first_in_range",
+        "range_last - year * 12 + 1 AS last_in_range",
+        "greatest(live_from, range_first) - year * 12 + 1 AS first_live",
     )
     return _keep_live(joined)
 
@@ -62,7 +60,9 @@ def _live_years(catalog: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def _keep_live(years: DataFrame) -> DataFrame:
-    return years.selectExpr(f"* EXCEPT ({', '.join(COUNT_COLUMNS)})", *_LIVE_COUNTS)
+    """Count 0 for months that precede enablement, and for those without transactions."""
+    live = (f"IF({m} >= first_live, coalesce(n{m}, 0L), 0L) AS n{m}" for m in MONTHS)
+    return years.selectExpr(f"* EXCEPT ({', '.join(COUNT_COLUMNS)})", *live)
 
 
 @dataclass(frozen=True)
@@ -95,7 +95,7 @@ class StatusGrid:
     def years(self) -> DataFrame:
         """The dense grid: one year row per procedure and year."""
         ranged = self.catalog.selectExpr(
-            "*", f"{self.span.first} AS first_month", f"{self.span.last} AS last_month"
+            "*", f"{self.span.first} AS range_first", f"{self.span.last} AS range_last"
         )
         return year_rows(ranged, self.counts)
 

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallygrid.functions.months import month_index, month_start, year_of
-from tallygrid.operators.catalog import shown_procs
-from tallygrid.operators.counts import checkpoint_with_span, dated_active, tally_with_catalog
+from tallygrid.functions.frames import UP_TO_THIS_ROW
+from tallygrid.operators.catalog import shown_lookup
+from tallygrid.operators.counts import checkpoint_with_span, dated_active
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.operators.rollups import block_months
 from tallygrid.sources.tables import Tables
@@ -74,14 +75,15 @@ def silent_stretches(grid: StatusGrid, min_months: int = 3) -> DataFrame:
 
 def first_uses(tables: Tables) -> DataFrame:
     """How long each procedure enabled within the history waited for its first and tenth use."""
-    catalog = shown_procs(tables).where("enabled_on IS NOT NULL")
+    catalog = shown_lookup(tables, "block_id", "enabled_on")
     days = dated_active(tables.activity).selectExpr("proc_id", "date(ts) AS day", "ts")
+    up_to_day = Window.partitionBy("proc_id").orderBy("day").rowsBetween(*UP_TO_THIS_ROW)
     # Transactions that are nobody's use gather under a null id: they still widen the history.
     daily = (
-        tally_with_catalog(days, catalog.select("proc_id", "enabled_on"), "left", least=["ts"])
+        catalog.tally(days, "left", least=["ts"])
         .groupBy(F.expr("IF(day >= enabled_on, proc_id, NULL) AS proc_id"), "day")
         .agg(F.sum("n").alias("n"), F.min("ts").alias("ts"))
-        .withColumn("so_far", F.sum("n").over(Window.partitionBy("proc_id").orderBy("day")))
+        .withColumn("so_far", F.sum("n").over(up_to_day))
     )
     uses = daily.groupBy("proc_id").agg(
         F.sum("n").alias("n_uses"),
@@ -90,7 +92,7 @@ def first_uses(tables: Tables) -> DataFrame:
         F.max("day").alias("last_day"),
     )
     uses, span = checkpoint_with_span(uses, month_index("first_ts"), month_index("last_day"))
-    launched = catalog.where(f"live_from BETWEEN {span.first} AND {span.last}")
+    launched = catalog.rows.where(month_index("enabled_on").between(span.first, span.last))
     return launched.join(uses, "proc_id", "left").selectExpr(
         "proc_id",
         "block_id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.operators.components import component_roots
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.workspace import checkpoint
 
 # A spelling without its character number `gap`; gap 0 leaves it whole.
@@ -29,8 +29,8 @@ def variant_groups(procs: DataFrame) -> DataFrame:
         *key, "n_procs", "coalesce(root, node) AS group_id"
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("n_procs").alias("group_size"))
-    variants = checkpoint(grouped.join(sizes.where("group_size > 1"), "group_id"))
-    return lookup_join(named, variants, key, "inner", spread_by=["proc_id"]).select(
+    variants = Lookup.of(grouped.join(sizes.where("group_size > 1"), "group_id"), *key)
+    return variants.join(named, "inner", spread_by=["proc_id"]).select(
         "proc_id", "block_id", "proc_name", "group_id", "group_size"
     )
 

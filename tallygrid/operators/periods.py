@@ -1,15 +1,16 @@
 """The report by other periods than calendar months: fiscal quarters, ISO weeks and days."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.cells import NOT_YET_ENABLED, cell_sql, sum_sql
 from tallygrid.functions.months import ascending, month_index, month_start
-from tallygrid.operators.catalog import shown_procs
-from tallygrid.operators.counts import checkpoint_with_span, dated_active, tally_with_catalog
+from tallygrid.operators.catalog import shown_lookup, shown_procs
+from tallygrid.operators.counts import checkpoint_with_span, dated_active
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.sources.tables import Tables
-from tallygrid.sources.workspace import checkpoint_noting
+
+_MAX_WEEKS = 53
 
 
 def fiscal_quarter_report(tables: Tables, first_month: int = 10) -> DataFrame:
@@ -29,60 +30,60 @@ def fiscal_quarter_report(tables: Tables, first_month: int = 10) -> DataFrame:
     return grid.years.selectExpr("proc_id", "year AS fiscal_year", *quarters, f"{sum_sql()} AS total")
 
 
-def _week(day: str) -> str:
-    """SQL for a running number of the Monday-to-Sunday week; week 0 holds Thursday 1970-01-01."""
-    return f"int(floor((unix_date(date({day})) + 3) / 7))"
-
-
-def _iso_year(week: str | int) -> str:
-    """SQL for the ISO year of a week, which is the year of its Thursday."""
-    return f"year(date_from_unix_date(7 * {week}))"
-
-
 def weekly_report(tables: Tables) -> DataFrame:
     """Per procedure and ISO year, an array with a cell for each of its weeks, and a total."""
+    by_week = ", ".join(f"count_if(week = {week})" for week in range(1, _MAX_WEEKS + 1))
     counts = (
         dated_active(tables.activity)
-        .groupBy("proc_id", F.expr(f"{_week('ts')} AS week"))
-        .agg(F.count("*").alias("n"))
-        .groupBy("proc_id", F.expr(f"{_iso_year('week')} AS iso_year"))
-        .agg(F.expr("map_from_entries(collect_list(struct(week, n))) AS counts"))
-    )
-    counts, noted = checkpoint_noting(
-        counts,
-        first=F.expr("min(array_min(map_keys(counts)))"),
-        last=F.expr("max(array_max(map_keys(counts)))"),
+        .selectExpr("*", "extract(YEAROFWEEK FROM ts) AS iso_year", "weekofyear(ts) AS week")
+        .groupBy("proc_id", "iso_year")
+        .agg(
+            F.expr(f"array({by_week}) AS counts"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+        )
     )
-    first, last = ("NULL" if noted[end] is None else noted[end] for end in ("first", "last"))
+    counts, span = checkpoint_with_span(counts, _week_index("first_ts"), _week_index("last_ts"))
 
-    years = shown_procs(tables).select(
-        "proc_id",
-        F.expr(f"{_week('enabled_on')} AS live_from"),
-        F.explode(ascending(_iso_year(first), _iso_year(last))).alias("iso_year"),
+    iso_years = ascending(span.first // _MAX_WEEKS, span.last // _MAX_WEEKS)
+    procs = shown_procs(tables).select("proc_id", _week_index("enabled_on").alias("live_from"))
+    years = procs.hint("rebalance").withColumn("iso_year", F.explode(iso_years))
+
+    # A year's weeks fall into four stretches: before the range, ST, live, and after the range.
+    # 28 December always lies in the last week of its ISO year.
+    week_one = f"iso_year * {_MAX_WEEKS}"
+    stretches = years.join(counts, ["proc_id", "iso_year"], "left").selectExpr(
+        "*",
+        "weekofyear(make_date(iso_year, 12, 28)) AS year_end",
+        f"greatest({span.first} - {week_one}, 0) AS range_start",
+        f"least({span.last} - {week_one} + 1, year_end) AS range_end",
+        f"least(greatest(live_from - {week_one}, range_start), range_end) AS live_start",
+        "slice(counts, live_start + 1, range_end - live_start) AS live",
     )
-    # 4 January always lies in an ISO year's first week, and 28 December in its last.
-    weeks = f"sequence({_week('make_date(iso_year, 1, 4)')}, {_week('make_date(iso_year, 12, 28)')})"
-    return years.join(counts, ["proc_id", "iso_year"], "left").selectExpr(
+    return stretches.selectExpr(
         "proc_id",
         "iso_year",
-        f"""transform({weeks}, week ->
-                CASE WHEN week < {first} OR week > {last} THEN NULL
-                     WHEN week < live_from THEN '{NOT_YET_ENABLED}'
-                     ELSE coalesce(string(counts[week]), '0')
-                END) AS weeks""",
-        """coalesce(aggregate(map_entries(counts), 0L,
-                (total, week) -> total + IF(week.key < live_from, 0, week.value)), 0) AS total""",
+        f"""concat(array_repeat(string(NULL), range_start),
+                   array_repeat('{NOT_YET_ENABLED}', live_start - range_start),
+                   coalesce(CAST(live AS array<string>), array_repeat('0', range_end - live_start)),
+                   array_repeat(string(NULL), year_end - range_end)) AS weeks""",
+        "coalesce(aggregate(array_remove(live, 0L), 0L, (total, n) -> total + n), 0) AS total",
     )
 
 
+def _week_index(moment: str) -> Column:
+    """Numbers ISO weeks in order, leaving room for a 53rd in every year."""
+    return F.expr(f"extract(YEAROFWEEK FROM {moment}) * {_MAX_WEEKS} + weekofyear({moment}) - 1")
+
+
 def daily_series(tables: Tables) -> DataFrame:
     """Each active block's counted transactions per day, without gaps, with two running sums."""
-    catalog = shown_procs(tables).select("proc_id", "block_id", "live_from")
+    catalog = shown_lookup(tables, "block_id", "live_from")
     days = dated_active(tables.activity).selectExpr("proc_id", "date(ts) AS day")
     # Uncounted transactions gather under a null block: they still widen the history.
     counting_block = F.when(month_index("day") >= F.col("live_from"), F.col("block_id"))
     used = (
-        tally_with_catalog(days, catalog, "left")
+        catalog.tally(days, "left")
         .groupBy(counting_block.alias("block_id"), "day")
         .agg(F.sum("n").alias("n"))
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.errors import ReportError
-from tallygrid.functions.cells import CELL_COLUMNS, MONTHS, cell_sql, sum_sql
+from tallygrid.functions.cells import CELL_COLUMNS, merged_cells_sql, merged_counts_sql
 from tallygrid.functions.months import DateRange
 from tallygrid.functions.names import NameList, folded, is_listed, parse_names
 from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
@@ -61,7 +61,7 @@ def status_report(
     tx = pool_unselected(tables.activity, catalog) if filters else tables.activity
 
     grid = require_history(StatusGrid.counting(tx, catalog, dates))
-    return report_rows(grid.years, ignore_case=ignore_case).orderBy(*REPORT_ORDER)
+    return report_rows(grid.years, ignore_case=ignore_case, in_order=True)
 
 
 def require_history(grid: StatusGrid) -> StatusGrid:
@@ -71,17 +71,22 @@ def require_history(grid: StatusGrid) -> StatusGrid:
     return grid
 
 
-def report_rows(years: DataFrame, per: Sequence[str] = (), ignore_case: bool = False) -> DataFrame:
-    """Turn year rows into unsorted report rows, with one report for each value of `per`.
+def report_rows(
+    years: DataFrame, per: Sequence[str] = (), *, ignore_case: bool = False, in_order: bool = False
+) -> DataFrame:
+    """Turn year rows into report rows, with one report for each value of the `per` columns.
 
     Readers tell procedures apart by their display key alone, so those that share one share a row:
     each month shows the greatest of their texts (`ST` > `2` > `10`), and their totals add up.
+    Cells stay numbers until after the last shuffle.
     """
-    values = [F.expr(f"max({cell_sql(month, month)}) AS m{month}") for month in MONTHS]
-    values.append(F.expr(f"sum({sum_sql()}) AS total"))
+    values = [F.expr(aggregate) for aggregate in merged_counts_sql()]
     names = ["block_name", "proc_name"]
     if ignore_case:
+        # Each task keeps the least spelling beside the numbers, at the price of a sort.
         values += [F.min(name).alias(name) for name in names]
         names = [folded(name).alias(f"folded_{name}") for name in names]
     merged = years.groupBy("proc_order", "block_order", "year", *per, *names).agg(*values)
-    return merged.selectExpr(*per, *REPORT_KEY, *REPORT_VALUES)
+    if in_order:
+        merged = merged.orderBy(*per, *REPORT_ORDER)
+    return merged.selectExpr(*per, *REPORT_KEY, *merged_cells_sql(), "total")

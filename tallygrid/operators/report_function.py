@@ -3,7 +3,7 @@
 import re
 
 from tallygrid.errors import ReportError
-from tallygrid.functions.cells import MONTHS, cell_sql, sum_sql
+from tallygrid.functions.cells import MONTHS, merged_cells_sql, merged_counts_sql
 from tallygrid.functions.names import tokens_sql
 from tallygrid.operators.catalog import shown_procs
 from tallygrid.operators.counts import dated_active
@@ -51,7 +51,6 @@ def _definition(name: str) -> str:
     last_day = _checked_bound("end_date", "max", f"{name}_tx")
     counts = ", ".join(f"count_if(month(ts) = {m}) AS c{m}" for m in MONTHS)
     live = ", ".join(f"IF({m} >= first_live, coalesce(c{m}, 0), 0) AS n{m}" for m in MONTHS)
-    cells = ", ".join(f"max({cell_sql(m, m)}) AS m{m}" for m in MONTHS)
     key = ", ".join(REPORT_KEY)
     return f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(
@@ -78,10 +77,12 @@ def _definition(name: str) -> str:
             FROM {name}_tx
             WHERE start_date IS NULL OR (ts >= start_date AND ts < date_add(end_date, 1))
             GROUP BY proc_id, year(ts)
+        ), merged AS (
+            SELECT {key}, {", ".join(merged_counts_sql())}
+            FROM (SELECT years.*, {live} FROM years LEFT JOIN counts USING (proc_id, year))
+            GROUP BY {key}
         )
-        SELECT {key}, {cells}, sum({sum_sql()}) AS total
-        FROM (SELECT years.*, {live} FROM years LEFT JOIN counts USING (proc_id, year))
-        GROUP BY {key}
+        SELECT {key}, {", ".join(merged_cells_sql())}, total FROM merged
         UNION ALL
         -- Never yields a row, but checks the request even when it selects no procedure.
         SELECT {", ".join(["NULL"] * (len(REPORT_KEY) + len(MONTHS) + 1))}

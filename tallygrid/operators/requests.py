@@ -9,23 +9,24 @@ procedure answers to one selector of each kind.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.frames import UP_TO_THIS_ROW
 from tallygrid.functions.months import MonthSpan, month_index, month_start
 from tallygrid.functions.names import folded, tidy_list, tokens_sql
 from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
-from tallygrid.operators.counts import (
-    checkpoint_with_span,
-    count_by_year,
-    dated_active,
-    tally_with_catalog,
-)
+from tallygrid.operators.counts import checkpoint_with_span, count_by_year, dated_active
 from tallygrid.operators.grid import year_rows
 from tallygrid.operators.report import report_rows
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
 
-# A scope is a set of procedures that any request takes whole or not at all.
+# A scope is a set of procedures that any request takes whole or not at all: all of them, those
+# of one block name, or those of one procedure name and one block name.
 _SCOPE = ["kind", "name", "scope_block"]
 
+# Any history lies within these months, so a total over them is a whole-history total.
+_ALL_TIME = MonthSpan(0, 300_000 * 12)
+
 
 def check_requests(requests: DataFrame, key: str, history: MonthSpan) -> DataFrame:
     """Give each request its `status`, OK or an error code, and tidy its lists.
@@ -103,7 +104,7 @@ def run_requests(requests: DataFrame, key: str, tables: Tables) -> tuple[DataFra
     )
     checked = check_requests(requests, key, history)
     picks = _match(checked, _by_selector(shown_procs(tables)), "block_name").withColumns(
-        {"first_month": month_index("range_start"), "last_month": month_index("range_end")}
+        {"range_first": month_index("range_start"), "range_last": month_index("range_end")}
     )
     in_range = picks.join(pieces, "proc_id").where("ts BETWEEN range_start AND range_end")
     counts = count_by_year(in_range, [key, "proc_id"], weight="n")
@@ -120,33 +121,23 @@ def request_totals(requests: DataFrame, key: str, tables: Tables) -> DataFrame:
     transactions, not with their product.
     """
     catalog = shown_procs(tables)
-    daily, history = _count_days_by_name(tables.activity, catalog, requests)
-    checked = check_requests(requests, key, history).where("status = 'OK'")
-
-    scopes = _by_scope(catalog.select(*DISPLAY_KEY).distinct()).groupBy(*_SCOPE).count()
-    taken = _match(checked, scopes, "scope_block[0]").selectExpr(
-        key,
-        *_SCOPE,
-        "stack(2, range_end, 1, count, date_sub(range_start, 1), -1, 0L) AS (day, sign, n_keys)",
-    )
-    taken = checkpoint(taken)
-
-    # One row per scope and day, however many requests ask: a window is as long as the calendar.
-    days = (
-        _by_scope(daily)
-        .selectExpr(*_SCOPE, "day", "n", "false AS wanted")
-        .unionByName(taken.selectExpr(*_SCOPE, "day", "0L AS n", "true AS wanted"))
-        .groupBy(*_SCOPE, "day")
-        .agg(F.sum("n").alias("n"), F.max("wanted").alias("wanted"))
+    sizes = _by_scope(catalog.select(*DISPLAY_KEY).distinct()).groupBy(*_SCOPE).count()
+    scopes = checkpoint(sizes.withColumn("scope", F.monotonically_increasing_id()))
+    probes = checkpoint(
+        _match(check_requests(requests, key, _ALL_TIME), scopes, "scope_block.name").selectExpr(
+            key,
+            "scope",
+            "stack(2, range_end, 1, count, date_sub(range_start, 1), -1, 0L) AS (day, sign, n_keys)",
+        )
     )
-    so_far = F.sum("n").over(Window.partitionBy(*_SCOPE).orderBy("day"))
-    running = days.withColumn("so_far", so_far).where("wanted")
+    running, history = _running_counts(tables.activity, _memberships(catalog, scopes, probes), probes)
     sums = (
-        taken.join(running, [*_SCOPE, "day"])
+        probes.join(running, ["scope", "day"])
         .groupBy(key)
         .agg(F.sum("n_keys").alias("n_keys"), F.expr("sum(sign * so_far) AS total"))
     )
-    return checked.join(sums, key, "left").selectExpr(
+    valid = check_requests(requests, key, history).where("status = 'OK'")
+    return valid.join(sums, key, "left").selectExpr(
         key,
         "coalesce(n_keys, 0) * (year(range_end) - year(range_start) + 1) AS n_rows",
         "coalesce(total, 0) AS total",
@@ -161,12 +152,9 @@ def _by_selector(named: DataFrame) -> DataFrame:
 
 
 def _by_scope(named: DataFrame) -> DataFrame:
-    """Repeat each row under its scopes; a procedure name has one scope per block name.
-
-    `scope_block` wraps the block name in an array, so that null names join like any other.
-    """
+    """Repeat each row under its scopes. In a struct, a null block name joins like any other."""
     return _by_selector(named).selectExpr(
-        "*", "array(IF(kind = 'all', NULL, block_name)) AS scope_block"
+        "*", "struct(IF(kind = 'all', NULL, block_name) AS name) AS scope_block"
     )
 
 
@@ -210,24 +198,35 @@ def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _count_days_by_name(
-    tx: DataFrame, catalog: DataFrame, requests: DataFrame
-) -> tuple[DataFrame, MonthSpan]:
-    """Counted transactions per block name, procedure name and `day`, and the history.
+def _memberships(catalog: DataFrame, scopes: DataFrame, probes: DataFrame) -> Lookup:
+    """Per procedure, its scope of each kind, as far as some request takes it."""
+    taken = scopes.join(probes.select("scope").distinct(), "scope")
+    members = _by_scope(catalog).join(taken, _SCOPE).groupBy("proc_id", "live_from")
+    kinds = [f"max(IF(kind = '{k}', scope, NULL)) AS {k}_scope" for k in ("proc", "block", "all")]
+    return Lookup.of(members.agg(*map(F.expr, kinds)), "proc_id")
+
+
+def _running_counts(tx: DataFrame, members: Lookup, probes: DataFrame) -> tuple[DataFrame, MonthSpan]:
+    """The count `so_far` at each probed `scope` and `day`, and the history.
 
-    Procedures whose name no request holds are pooled under a null name.
+    There is one row per scope and day, however many transactions and requests there are, so no
+    window is longer than the calendar. Each transaction is also booked under a null scope, whose
+    days make up the history.
     """
-    asked = requests.selectExpr(f"explode({tokens_sql('proc_list')}) AS asked").distinct()
-    named = checkpoint(
-        catalog.join(asked, F.expr("proc_name = asked"), "left").selectExpr(
-            "proc_id", "live_from", "block_name", "asked AS proc_name"
-        )
-    )
-    days = dated_active(tx).selectExpr("proc_id", "date(ts) AS day")
-    counted = F.when(month_index("day") >= F.col("live_from"), F.col("n")).otherwise(0)
-    daily = (
-        tally_with_catalog(days, named, "left")
-        .groupBy("block_name", "proc_name", "day")
-        .agg(F.sum(counted).alias("n"))
-    )
-    return checkpoint_with_span(daily, month_index("day"))
+    days = members.tally(dated_active(tx).selectExpr("proc_id", "date(ts) AS day"), "left")
+    counted = F.when(month_index("day") >= F.col("live_from"), F.col("n"))
+    booked = (
+        days.withColumn("n", counted)
+        .selectExpr("day", "n", "posexplode(array(NULL, proc_scope, block_scope, all_scope))")
+        .where("pos = 0 OR (col IS NOT NULL AND n > 0)")
+        .selectExpr("col AS scope", "day", "n", "false AS probed")
+    )
+    up_to_day = Window.partitionBy("scope").orderBy("day").rowsBetween(*UP_TO_THIS_ROW)
+    running = (
+        booked.unionByName(probes.selectExpr("scope", "day", "0L AS n", "true AS probed"))
+        .groupBy("scope", "day")
+        .agg(F.sum("n").alias("n"), F.max("probed").alias("probed"))
+        .withColumn("so_far", F.sum("n").over(up_to_day))
+        .where("probed OR scope IS NULL")
+    )
+    return checkpoint_with_span(running, month_index("IF(scope IS NULL, day, NULL)"))

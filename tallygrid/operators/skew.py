@@ -1,11 +1,15 @@
 """Joins and running sums that stay balanced when one key holds a large share of the rows."""
 
+from __future__ import annotations
+
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from tallygrid.functions.frames import BEFORE_THIS_ROW, UP_TO_THIS_ROW
 from tallygrid.sources.workspace import checkpoint, checkpoint_noting
 
 BROADCAST_LIMIT_SETTING = "spark.tallygrid.broadcastLimitBytes"
@@ -14,12 +18,61 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _HOT_KEY_PROBE = 0.01
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure `rows`, texts included, and tell whether every executor can hold a copy."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    row_bytes = _size_sql(rows.schema)
-    [(size,)] = rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()
-    return size <= limit
+@dataclass(frozen=True)
+class Lookup:
+    """A table with one row per `key`, to be joined with a far larger and possibly skewed one.
+
+    It is checkpointed and measured, texts included, and broadcast only if it `fits` the limit.
+    """
+
+    rows: DataFrame
+    key: list[str]
+    fits: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame, *key: str) -> Lookup:
+        limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        rows, noted = checkpoint_noting(rows, size=F.expr(f"sum({_size_sql(rows.schema)})"))
+        return cls(rows, list(key), (noted["size"] or 0) <= int(limit))
+
+    @property
+    def side(self) -> DataFrame:
+        """The rows, for a join whose other side isn't skewed."""
+        return F.broadcast(self.rows) if self.fits else self.rows
+
+    def join(self, rows: DataFrame, how: str, spread_by: Sequence[str]) -> DataFrame:
+        """Inner or left join of `rows` with the lookup.
+
+        Without a broadcast, each key that would overfill a shuffle partition is salted: its rows
+        are spread by the hash of the `spread_by` columns over as many partitions as they fill,
+        and its lookup row is repeated for each.
+        """
+        if self.fits:
+            return rows.join(self.side, self.key, how)
+        hot = F.broadcast(_hot_keys(rows, self.key))
+        is_hot = F.xxhash64(*self.key) == F.col("key_hash")
+        ways = F.coalesce("ways", F.lit(1))
+        spread = rows.join(hot, is_hot, "left").select(
+            *rows.columns, F.pmod(F.xxhash64(*spread_by), ways).alias("salt")
+        )
+        repeated = self.rows.join(hot, is_hot, "left").select(
+            *self.rows.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt")
+        )
+        return spread.join(repeated, [*self.key, "salt"], how).drop("salt")
+
+    def tally(self, rows: DataFrame, how: str = "inner", least: Sequence[str] = ()) -> DataFrame:
+        """Like `join`, for a caller that aggregates next.
+
+        Each row of the result stands for `n` of `rows` and has their least value of the `least`
+        columns. With a broadcast nothing is shuffled. Without one, rows that are otherwise equal
+        are counted before the join, which removes the skew.
+        """
+        if self.fits:
+            return rows.selectExpr("*", "1L AS n").join(self.side, self.key, how)
+        tallied = rows.groupBy(*(column for column in rows.columns if column not in least)).agg(
+            F.count("*").alias("n"), *(F.min(column).alias(column) for column in least)
+        )
+        return tallied.join(self.rows, self.key, how)
 
 
 def _size_sql(schema: StructType, prefix: str = "") -> str:
@@ -33,31 +86,6 @@ def _size_sql(schema: StructType, prefix: str = "") -> str:
     return " + ".join(terms)
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
-) -> DataFrame:
-    """Inner or left join of many `rows` with a `lookup` that has one row per key.
-
-    A lookup that fits is broadcast. Otherwise each key that would overfill a shuffle partition
-    is salted: its rows are spread by the hash of the `spread_by` columns over as many partitions
-    as they fill, and its lookup row is repeated for each.
-    """
-    on = list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), on, how)
-
-    hot = F.broadcast(_hot_keys(rows, on))
-    is_hot = F.xxhash64(*on) == F.col("key_hash")
-    ways = F.coalesce("ways", F.lit(1))
-    spread = rows.join(hot, is_hot, "left").select(
-        *rows.columns, F.pmod(F.xxhash64(*spread_by), ways).alias("salt")
-    )
-    repeated = lookup.join(hot, is_hot, "left").select(
-        *lookup.columns, F.explode(F.sequence(F.lit(0), ways - 1)).alias("salt")
-    )
-    return spread.join(repeated, [*on, "salt"], how).drop("salt")
-
-
 def _partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -96,7 +124,7 @@ def sliced_window(
     )
 
     across = Window.partitionBy(*by).orderBy("slice")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
+    earlier = across.rowsBetween(*BEFORE_THIS_ROW)
     summaries = sliced.groupBy(*by, "slice").agg(
         *(F.expr(f"sum({term})").alias(name) for name, term in sums.items()),
         *(F.min_by(column, F.struct(*order)).alias(name) for name, column in leads.items()),
@@ -110,7 +138,7 @@ def sliced_window(
     ).where("slices > 1")
 
     within = Window.partitionBy(*by, "slice").orderBy(*order)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = within.rowsBetween(*UP_TO_THIS_ROW)
     ends_slice = F.lead("slice").over(within).isNull()
     one_per_task = sliced.repartitionById(_partitions(rows), "slice")
     is_own = F.struct(*by, "slice") == F.col("carried_to")

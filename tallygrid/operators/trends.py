@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.cells import COUNT_ARRAY, MONTHS, sum_sql
+from tallygrid.functions.frames import BEFORE_THIS_ROW
 from tallygrid.functions.months import ascending
 from tallygrid.operators.grid import StatusGrid
 
@@ -35,7 +36,7 @@ def _months_live_for(months: int) -> Column:
 
 def running_sums(grid: StatusGrid) -> DataFrame:
     """Per live cell: the year to date, the last twelve months if all are live, and the lifetime."""
-    before = Window.partitionBy("proc_id").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("proc_id").orderBy("year").rowsBetween(*BEFORE_THIS_ROW)
     years = _with_prior_year(grid, _TO_DATE).withColumn(
         "earlier_years", F.expr("sum(this_year[12])").over(before)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.tx_lines import parse_lines
 from tallygrid.sources.workspace import checkpoint
 
@@ -23,12 +23,11 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file, how many lines were LOADED, SUPERSEDED or rejected for each defect."""
     parsed = checkpoint(parse_lines(lines).select("file_name", "line_no", "tx_id", "defect"))
     valid = parsed.where("defect IS NULL")
-    resent = checkpoint(
-        valid.groupBy("tx_id")
-        .agg(F.max(F.struct("file_name", "line_no")).alias("last"), F.count("*").alias("versions"))
-        .where("versions > 1")
+    ids = valid.groupBy("tx_id").agg(
+        F.max(F.struct("file_name", "line_no")).alias("last"), F.count("*").alias("versions")
     )
-    judged = lookup_join(valid, resent, ["tx_id"], "left", ["file_name", "line_no"]).selectExpr(
+    resent = Lookup.of(ids.where("versions > 1"), "tx_id")
+    judged = resent.join(valid, "left", spread_by=["file_name", "line_no"]).selectExpr(
         "file_name",
         "line_no",
         "IF(struct(file_name, line_no) < last, 'SUPERSEDED', 'LOADED') AS verdict",

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.functions.months import month_index
-from tallygrid.operators.catalog import exclusion_reason, proc_verdicts
-from tallygrid.operators.skew import lookup_join
+from tallygrid.operators.catalog import exclusion_reason, verdict_lookup
 from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.sources.tables import Tables
 from tallygrid.streaming.batches import once_per_batch
@@ -20,12 +19,12 @@ ALERTS = StoredTable(
 
 def raise_alerts(tx: DataFrame, tables: Tables, root: str) -> DataStreamWriter:
     """Append one alert, with its `reason`, per excluded transaction. `tables` has the catalogue."""
-    verdicts = proc_verdicts(tables).select("proc_id", "verdict", "live_from")
+    verdicts = verdict_lookup(tables)
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
         compact_appends(store, ALERTS)
         alerts = (
-            lookup_join(batch.where("active"), verdicts, ["proc_id"], "left", spread_by=["tx_id"])
+            verdicts.join(batch.where("active"), "left", spread_by=["tx_id"])
             .withColumn("month", month_index("ts"))
             .select("tx_id", "proc_id", "ts", "recorded_at", exclusion_reason().alias("reason"))
         )

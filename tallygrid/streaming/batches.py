@@ -6,12 +6,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.sources.store import WHOLE, Staged, Store, StoredTable
+from tallygrid.sources.store import Staged, Store
 from tallygrid.sources.tables import Tables, ddl, table_path
 
-# The column that tells in which order a table's rows arrived.
-_ARRIVAL = {"proc_tx": "recorded_at", "proc_tx_changes": "changed_at"}
-
 BatchStep = Callable[[Store, DataFrame], list[Staged]]
 
 
@@ -24,22 +21,23 @@ def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
 def replay_table(
     spark: SparkSession, data_dir: str, table: str, scratch: str, batches: int = 3
 ) -> DataFrame:
-    """All rows of an input table, unchanged, as a stream of about `batches` batches.
+    """All rows of an input table, unchanged, as a stream of `batches` batches or slightly more.
 
     A file is the least that a batch can take. A table with enough files is streamed in place;
-    one with fewer is first cut into files under `scratch`, by time of arrival.
+    one with fewer is first cut into smaller files under `scratch`.
     """
     rows = Tables.in_folder(spark, data_dir).read(table)
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
     if files < batches:
-        store, copy = Store(spark, scratch), StoredTable(table, ddl(table))
+        store = Store(spark, scratch)
         if not store.version:
-            files = batches * math.ceil(rows.rdd.getNumPartitions() / batches)
-            cut = rows.repartitionByRange(max(files, batches), _ARRIVAL[table], rows.columns[0])
-            store.commit(store.stage(copy, cut))
-        folder = f"{store.root}/{store.folders(copy)[WHOLE]}"
-        files = len(store.read(copy).inputFiles())
-    return follow_folder(spark, folder, table, math.ceil(files / batches))
+            copy, rows_per_file = store.new_folder(table), math.ceil(rows.count() / batches)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{store.root}/{copy}")
+            store.commit(copy=copy)
+        folder = f"{store.root}/{store.progress['copy']}"
+        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    per_batch = min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1))
+    return follow_folder(spark, folder, table, max(per_batch, 1))
 
 
 def once_per_batch(stream: DataFrame, root: str, step: BatchStep) -> DataStreamWriter:

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.functions.months import month_index
-from tallygrid.operators.catalog import shown_procs
+from tallygrid.operators.catalog import shown_lookup
 from tallygrid.operators.counts import dated_active
-from tallygrid.operators.skew import lookup_join
 from tallygrid.sources.store import WHOLE, Staged, Store, StoredTable
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import side_by_side
@@ -31,12 +30,12 @@ def close_months(tx: DataFrame, tables: Tables, root: str, grace_days: int = 5)
     A month closes `grace_days` whole days after its end. Only the row's own `recorded_at`
     decides, never when the job happens to see it. `tables` supplies the catalogue.
     """
-    catalog = shown_procs(tables).select("proc_id", "block_id", "live_from")
+    catalog = shown_lookup(tables, "block_id", "live_from")
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
         compact_appends(store, ADJUSTMENTS)
         booked = (
-            lookup_join(dated_active(batch), catalog, ["proc_id"], "inner", spread_by=["tx_id"])
+            catalog.join(dated_active(batch), "inner", spread_by=["tx_id"])
             .where(month_index("ts") >= F.col("live_from"))
             .selectExpr(
                 "* EXCEPT (active, live_from)",

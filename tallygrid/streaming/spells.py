@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallygrid.functions.frames import BEFORE_THIS_ROW
 from tallygrid.operators.counts import dated_active
 from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.sources.workspace import checkpoint_noting
@@ -57,7 +58,7 @@ def _stretches(tx: DataFrame, gap_days: int) -> DataFrame:
 def _join_up(stretches: DataFrame, gap_days: int) -> DataFrame:
     """Merge each procedure's stretches where they overlap or lie at most the gap apart."""
     in_order = Window.partitionBy("proc_id").orderBy("first_ts")
-    reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reached = F.max("last_ts").over(in_order.rowsBetween(*BEFORE_THIS_ROW))
     after_silence = F.col("first_ts") > reached + F.expr(f"INTERVAL {24 * gap_days} HOURS")
     return (
         stretches.withColumn("starts_spell", after_silence)

@@ -7,7 +7,7 @@ from tallygrid.operators.tx_files import last_versions
 from tallygrid.sources.store import Store, StoredTable
 from tallygrid.sources.tx_lines import parse_lines
 from tallygrid.sources.workspace import checkpoint, side_by_side
-from tallygrid.upkeep.writes import stage_merge
+from tallygrid.upkeep.writes import stage_upsert
 
 LOADED = StoredTable(
     "transactions",
@@ -32,8 +32,8 @@ def load_lines(lines: DataFrame, root: str) -> None:
     )
     is_later = "(new.file_name, new.line_no) > (old.file_name, old.line_no)"
     writes = [
-        lambda: stage_merge(store, LOADED, last_versions(parsed), ["tx_id"], is_later),
-        lambda: stage_merge(store, QUARANTINE, rejected, ["file_name", "line_no"], "false"),
+        lambda: stage_upsert(store, LOADED, last_versions(parsed), ["tx_id"], is_later),
+        lambda: stage_upsert(store, QUARANTINE, rejected, ["file_name", "line_no"], "false"),
     ]
     store.commit(*side_by_side(store.spark, writes))
 

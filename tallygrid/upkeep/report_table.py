@@ -9,17 +9,11 @@ from tallygrid.functions.cells import COUNT_COLUMNS
 from tallygrid.functions.months import MonthSpan
 from tallygrid.operators.catalog import shown_procs
 from tallygrid.operators.grid import StatusGrid
-from tallygrid.operators.report import (
-    REPORT_KEY,
-    REPORT_SCHEMA,
-    REPORT_VALUES,
-    report_rows,
-    require_history,
-)
+from tallygrid.operators.report import REPORT_KEY, REPORT_SCHEMA, report_rows, require_history
 from tallygrid.sources.store import Store, StoredTable
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import side_by_side
-from tallygrid.upkeep.writes import stage_merge
+from tallygrid.upkeep.writes import stage_sync
 
 REPORT = StoredTable("report", REPORT_SCHEMA, "year")
 YEAR_COUNTS = StoredTable(
@@ -37,8 +31,7 @@ def publish_report(tables: Tables, root: str) -> None:
     """
     store = Store(tables.spark, root)
     report = report_rows(require_history(StatusGrid.of(tables)).years)
-    differs = " OR ".join(f"new.{value} IS DISTINCT FROM old.{value}" for value in REPORT_VALUES)
-    store.commit(stage_merge(store, REPORT, report, REPORT_KEY, differs, delete_absent=True))
+    store.commit(stage_sync(store, REPORT, report, REPORT_KEY))
 
 
 def backfill_report(tables: Tables, root: str, max_years: int | None = None) -> list[int]:

@@ -9,7 +9,7 @@ from tallygrid.functions.months import DateRange
 from tallygrid.operators.changes import deciding_changes
 from tallygrid.sources.store import Store, StoredTable
 from tallygrid.sources.tables import ddl
-from tallygrid.upkeep.writes import stage_merge
+from tallygrid.upkeep.writes import stage_upsert
 
 UNDATED = "undated"
 DELETED = "deleted"
@@ -69,7 +69,7 @@ def merge_changes(changes: DataFrame, root: str) -> None:
         "tx_id", *values, "changed_at AS recorded_at", "change_id AS last_change_id", "deleted"
     )
     is_later = "coalesce(new.last_change_id > old.last_change_id, true)"
-    store.commit(stage_merge(store, _merged_table(store), incoming, ["tx_id"], is_later))
+    store.commit(stage_upsert(store, _merged_table(store), incoming, ["tx_id"], is_later))
 
 
 def read_transactions(spark: SparkSession, root: str, dates: DateRange | None = None) -> DataFrame:

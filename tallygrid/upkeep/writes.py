@@ -5,6 +5,7 @@ from collections.abc import Collection, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.sources.workspace import checkpoint_noting
 
@@ -40,46 +41,70 @@ def stage_totals(
     return store.stage(table, totals.where(keep), parts)
 
 
-def stage_merge(
-    store: Store,
-    table: StoredTable,
-    incoming: DataFrame,
-    keys: Sequence[str],
-    supersedes: str,
-    *,
-    delete_absent: bool = False,
+def stage_upsert(
+    store: Store, table: StoredTable, incoming: DataFrame, keys: list[str], supersedes: str
 ) -> Staged:
-    """Upsert `incoming`, which has one row per key; null keys match each other.
+    """Insert or replace rows by their keys, which are never null and unique in `incoming`.
 
-    A stored row is replaced where `supersedes`, SQL over the rows `new` and `old`, holds. With
-    `delete_absent`, stored rows without an incoming one are deleted.
+    A stored row is only replaced where `supersedes`, SQL over the rows `new` and `old`, holds.
     """
     if not store.folders(table):
         return store.stage(table, incoming)
 
+    # Spark can broadcast a small batch into the semi join, which spares the table a shuffle.
+    stored = store.read(table).join(incoming, keys, "left_semi")
+    pairs = _labelled(table, incoming, "new").join(_labelled(table, stored, "old"), keys, "left")
+    edits, touched = _checkpoint_edits(
+        pairs.where(f"old.part IS NULL OR {supersedes}"), incoming.columns, edited="true"
+    )
+    if not touched:
+        return Staged(table, {}, touched)
+    replaced = Lookup.of(edits.where("old_part IS NOT NULL").select(*keys), *keys)
+    kept = store.read(table, touched).join(replaced.side, keys, "left_anti")
+    return store.stage(table, kept.unionByName(edits.select(*incoming.columns)), touched)
+
+
+def stage_sync(store: Store, table: StoredTable, wanted: DataFrame, keys: list[str]) -> Staged:
+    """Upsert the rows of `wanted` that are new or changed, and delete those that it lacks.
+
+    Null keys match each other. Parts without any such row keep their files.
+    """
+    if not store.folders(table):
+        return store.stage(table, wanted)
+
     same_key = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in keys))
-    new = incoming.selectExpr("*", f"{table.part_sql} AS part").alias("new")
-    old = store.read(table).selectExpr("*", f"{table.part_sql} AS part").alias("old")
-    if delete_absent:
-        pairs = new.join(old, same_key, "full")
-    else:
-        # Spark can broadcast a small batch into the semi join, sparing the table a shuffle.
-        pairs = new.join(old.join(new, same_key, "left_semi"), same_key, "left")
-    edits = pairs.where(f"new.part IS NULL OR old.part IS NULL OR {supersedes}").selectExpr(
-        *(f"coalesce(new.{key}, old.{key}) AS {key}" for key in keys),
-        *(f"new.{column}" for column in incoming.columns if column not in keys),
+    stored = _labelled(table, store.read(table), "old")
+    pairs = _labelled(table, wanted, "new").join(stored, same_key, "full")
+    values = [column for column in stored.columns if column not in keys]
+    differs = " OR ".join(f"new.{value} IS DISTINCT FROM old.{value}" for value in values)
+    rows, touched = _checkpoint_edits(pairs, wanted.columns, edited=differs)
+    if not touched:
+        return Staged(table, {}, touched)
+    rewritten = rows.where(F.col("new_part").isin(touched)).select(*wanted.columns)
+    return store.stage(table, rewritten, touched)
+
+
+def _labelled(table: StoredTable, rows: DataFrame, alias: str) -> DataFrame:
+    """Rows with their `part`, which is only null where an outer join finds no row."""
+    return rows.selectExpr("*", f"{table.part_sql} AS part").alias(alias)
+
+
+def _checkpoint_edits(
+    pairs: DataFrame, columns: Sequence[str], edited: str
+) -> tuple[DataFrame, set[str]]:
+    """The new side of each pair, checkpointed, and the parts that edited rows enter or leave."""
+    rows = pairs.selectExpr(
+        *(f"new.{column}" for column in columns),
         "new.part AS new_part",
         "old.part AS old_part",
+        f"{edited} AS edited",
     )
-    edits, noted = checkpoint_noting(
-        edits, entered=F.collect_set("new_part"), left=F.collect_set("old_part")
+    rows, noted = checkpoint_noting(
+        rows,
+        entered=F.expr("collect_set(IF(edited, new_part, NULL))"),
+        left=F.expr("collect_set(IF(edited, old_part, NULL))"),
     )
-    touched = {*noted["entered"], *noted["left"]}
-    if not touched:
-        return Staged(table, {}, touched)
-    kept = store.read(table, touched).alias("old").join(edits.alias("new"), same_key, "left_anti")
-    added = edits.where("new_part IS NOT NULL").select(*incoming.columns)
-    return store.stage(table, kept.unionByName(added), touched)
+    return rows, {*noted["entered"], *noted["left"]}
 
 
 def stage_append(store: Store, table: StoredTable, rows: DataFrame) -> Staged:

@@ -2,12 +2,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallygrid.operators.skew import (
-    BROADCAST_LIMIT_SETTING,
-    fits_broadcast,
-    lookup_join,
-    sliced_window,
-)
+from tallygrid.operators.skew import BROADCAST_LIMIT_SETTING, Lookup, sliced_window
 from tests.support import assert_same_rows, executed_plan
 
 
@@ -26,16 +21,16 @@ def largest_share(rows):
 def test_size_check_counts_text_inside_structs(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_SETTING, "1000")
-    assert fits_broadcast(session.range(10).selectExpr("struct(id, 'short' AS text) AS pair"))
-    assert not fits_broadcast(session.range(1).selectExpr("struct(repeat('é', 500) AS text) AS one"))
-    assert not fits_broadcast(session.range(100))
+    assert Lookup.of(session.range(10).selectExpr("id", "struct('short' AS text) AS s"), "id").fits
+    assert not Lookup.of(session.sql("SELECT struct(repeat('é', 500) AS text) AS s"), "s").fits
+    assert not Lookup.of(session.range(100), "id").fits
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_join(large_spark, how):
     rows = lopsided(large_spark, 30_000)
     lookup = large_spark.range(900).selectExpr("id AS key", "-id AS value")
-    joined = lookup_join(rows, lookup, ["key"], how, spread_by=["id"])
+    joined = Lookup.of(lookup, "key").join(rows, how, spread_by=["id"])
     assert "SortMergeJoin" in executed_plan(joined)
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
@@ -44,7 +39,7 @@ def test_salting_spreads_a_hot_key(large_spark):
     rows = lopsided(large_spark, 120_000)
     lookup = large_spark.range(1000).selectExpr("id AS key", "-id AS value")
     assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3
-    assert largest_share(lookup_join(rows, lookup, ["key"], "left", spread_by=["id"])) < 1 / 4
+    assert largest_share(Lookup.of(lookup, "key").join(rows, "left", spread_by=["id"])) < 1 / 4
 
 
 @pytest.mark.parametrize("size", [0, 1, 5000])

@@ -58,15 +58,24 @@ def test_second_writer_is_refused(spark, root, store):
         store.commit(step=3)
 
 
-def test_merge_moves_rows_between_parts_and_matches_null_keys(store, scores):
+def test_upsert_moves_rows_between_parts(store, scores):
     untouched = store.folders(SCORES)["2021"]
-    incoming = scores((1, 2023, 6), (2, 2021, 4), (None, 2022, 9), (4, 2022, 1))
-    store.commit(writes.stage_merge(store, SCORES, incoming, ["id"], "new.score > old.score"))
-    assert_same_rows(store.read(SCORES), [(1, 2023, 6), (2, 2021, 5), (None, 2022, 9), (4, 2022, 1)])
+    incoming = scores((1, 2023, 6), (2, 2021, 4), (4, 2022, 1))
+    store.commit(writes.stage_upsert(store, SCORES, incoming, ["id"], "new.score > old.score"))
+    expected = [(1, 2023, 6), (2, 2021, 5), (None, 2022, 5), (4, 2022, 1)]
+    assert_same_rows(store.read(SCORES), expected)
     assert store.folders(SCORES).keys() == {"2021", "2022", "2023"}
     assert store.folders(SCORES)["2021"] == untouched
 
 
+def test_sync_deletes_absent_rows_and_matches_null_keys(store, scores):
+    untouched = store.folders(SCORES)["2022"]
+    wanted = scores((2, 2021, None), (3, 2021, 1), (None, 2022, 5))
+    store.commit(writes.stage_sync(store, SCORES, wanted, ["id"]))
+    assert_same_rows(store.read(SCORES), wanted)
+    assert store.folders(SCORES)["2022"] == untouched
+
+
 def test_totals_are_added_and_dropped(store, scores):
     added, years = writes.checkpoint_with_parts(SCORES, scores((1, 2020, -5), (None, 2022, 1)))
     store.commit(writes.stage_totals(store, SCORES, added, years, {"score": "sum"}, "score != 0"))
