@@ -109,12 +109,26 @@ class DateRange:
         """The months that the range touches."""
         return MonthSpan(index_of(self.start), index_of(self.end))
 
+    @property
+    def whole_months(self) -> DateRange | None:
+        """The range without the months that it covers only in part; None if no other is left."""
+        first = index_of(self.start) + (self.start.day > 1)
+        beyond = index_of(self.end + timedelta(1))
+        if first >= beyond:
+            return None
+        return DateRange(_first_day(first), _first_day(beyond) - timedelta(1))
+
     def holds(self, column: str) -> Column:
         """A half-open test on the bare column, which Parquet can check against its statistics."""
         moment = F.col(column)
         return (moment >= local_time(self.start)) & (moment < local_time(self.end + timedelta(1)))
 
 
+def _first_day(index: int) -> date:
+    year, months_before = divmod(index, 12)
+    return date(year, months_before + 1, 1)
+
+
 def _as_date(value: date | str) -> date:
     if isinstance(value, str):
         return date.fromisoformat(value)

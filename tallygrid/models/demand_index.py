@@ -3,7 +3,6 @@
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tallygrid.functions.months import month_start
 from tallygrid.operators.grid import StatusGrid
@@ -19,7 +18,9 @@ def demand_index(grid: StatusGrid, sweeps: int = 20) -> DataFrame:
     """
     first, last = grid.span.first, grid.span.last
     intake = f"greatest(live_from, {first})"
-    counts = grid.used.selectExpr(f"stack(2, month, n, 0L, {intake}, 0L, n) AS (month, n, intake_n)")
+    counts = grid.used.selectExpr(
+        f"stack(2, month, n, 0L, {intake}, 0L, n) AS (month, n, intake_n)"
+    )
     intakes = grid.catalog.selectExpr(f"{intake} AS month", "1L AS intake_procs")
     margins = (
         counts.unionByName(intakes.where(f"month <= {last}"), allowMissingColumns=True)

@@ -48,7 +48,8 @@ def _learn(past: DataFrame) -> str:
         F.expr("double(went_dormant) AS label"),
     )
     model = LogisticRegression(regParam=1 / known, maxIter=25, tol=1e-4).fit(training)
-    terms = [f"{weight}D * {term}" for weight, term in zip(model.coefficients, _FEATURES, strict=True)]
+    weighted = zip(model.coefficients, _FEATURES, strict=True)
+    terms = [f"{weight}D * {feature}" for weight, feature in weighted]
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"
 
 

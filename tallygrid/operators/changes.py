@@ -5,15 +5,16 @@ other `op` sets it whole. Repeated and disordered deliveries therefore don't mat
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.cells import NOT_YET_ENABLED
-from tallygrid.functions.months import ascending, month_index, month_start
+from tallygrid.functions.months import ascending, local_time, month_index, month_start
 from tallygrid.operators.catalog import shown_procs
 from tallygrid.operators.counts import checkpoint_with_span, dated_active
-from tallygrid.operators.skew import sliced_window
+from tallygrid.operators.skew import Lookup, sliced_window
 from tallygrid.sources.tables import Tables
 
 
@@ -32,16 +33,19 @@ def deciding_changes(changes: DataFrame, key: str, values: Sequence[str]) -> Dat
 def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """The table `rows` after its change log."""
     values = [column for column in rows.columns if column != key]
-    changed = deciding_changes(changes, key, values).where("NOT deleted").select(key, *values)
-    return rows.join(changes.select(key), key, "left_anti").unionByName(changed)
+    deciding = Lookup.of(deciding_changes(changes, key, values), key)
+    changed = deciding.rows.where("NOT deleted").select(key, *values)
+    return rows.join(deciding.side, key, "left_anti").unionByName(changed)
 
 
-def after_changes(tables: Tables) -> Tables:
-    """The tables once both change logs are applied."""
+def after_changes(tables: Tables, until: datetime | None = None) -> Tables:
+    """The tables once both change logs are applied, or only the changes made before `until`."""
+    made = F.lit(True) if until is None else F.col("changed_at") < local_time(until)
     tx = tables.read("proc_tx", "tx_id", "proc_id", "ts", "active")
+    tx_log, proc_log = tables.read("proc_tx_changes"), tables.read("proc_changes")
     return tables.replacing(
-        proc_tx=apply_changes(tx, tables.read("proc_tx_changes"), "tx_id"),
-        procs=apply_changes(tables.read("procs"), tables.read("proc_changes"), "proc_id"),
+        proc_tx=apply_changes(tx, tx_log.where(made), "tx_id"),
+        procs=apply_changes(tables.read("procs"), proc_log.where(made), "proc_id"),
     )
 
 
@@ -80,8 +84,10 @@ def restatements(tables: Tables) -> DataFrame:
     counts, span = checkpoint_with_span(
         _counts_before_and_after(tables), F.expr("IF(old_n > 0, month, NULL)")
     )
+    changed = apply_changes(tables.read("procs"), tables.read("proc_changes"), "proc_id")
     old = shown_procs(tables).selectExpr("proc_id", "live_from AS old_from")
-    new = shown_procs(after_changes(tables)).selectExpr("proc_id", "live_from AS new_from")
+    new = shown_procs(tables.replacing(procs=changed))
+    new = new.selectExpr("proc_id", "live_from AS new_from")
     procs = old.join(new, "proc_id", "full")
 
     on_both_sides = "old_from IS NOT NULL AND new_from IS NOT NULL"
@@ -107,13 +113,13 @@ def restatements(tables: Tables) -> DataFrame:
 def _counts_before_and_after(tables: Tables) -> DataFrame:
     """`old_n` and `new_n` active transactions per `proc_id` and `month` index."""
     values = ["proc_id", "ts", "active"]
-    deciding = deciding_changes(tables.read("proc_tx_changes"), "tx_id", values)
+    deciding = Lookup.of(deciding_changes(tables.read("proc_tx_changes"), "tx_id", values), "tx_id")
     stored = (
         dated_active(tables.read("proc_tx", "tx_id", *values))
-        .join(deciding.select("tx_id", "change_id"), "tx_id", "left")
+        .join(deciding.side.select("tx_id", "change_id"), "tx_id", "left")
         .selectExpr("proc_id", "ts", "1 AS old_n", "int(change_id IS NULL) AS new_n")
     )
-    changed = dated_active(deciding.where("NOT deleted")).selectExpr(
+    changed = dated_active(deciding.rows.where("NOT deleted")).selectExpr(
         "proc_id", "ts", "0 AS old_n", "1 AS new_n"
     )
     return (

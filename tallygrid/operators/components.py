@@ -8,36 +8,42 @@ with the logarithm of a component's size, so long chains are no problem.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.workspace import checkpoint
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     """`node` and `root`, the least node of its component, for each linked node but the roots."""
     edges = links.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
-    edges = checkpoint(edges.where("high != low").distinct())
-    while not _only_stars(edges):
-        edges = checkpoint(_small_star(_large_star(edges)))
-    return edges.selectExpr("high AS node", "low AS root")
+    edges = edges.where("high != low")
+    while True:
+        edges = checkpoint(edges.distinct())
+        followers = _followers(edges)
+        if followers.rows.where("links > 1").isEmpty():
+            return edges.selectExpr("high AS node", "low AS root")
+        edges = _small_star(_large_star(edges, followers))
 
 
-def _least_neighbours(edges: DataFrame, node: str) -> DataFrame:
-    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("least"))
+def _followers(edges: DataFrame) -> Lookup:
+    """Each node that has a smaller neighbour, with the `least` of them and its number of `links`.
 
+    Once each has just one link, every component is a star around its least node.
+    """
+    ends = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, smaller)")
+    nodes = ends.groupBy(F.col("node").alias("low")).agg(
+        F.min("smaller").alias("least"), F.count("*").alias("links")
+    )
+    return Lookup.of(nodes.where("least IS NOT NULL"), "low")
 
-def _large_star(edges: DataFrame) -> DataFrame:
+
+def _large_star(edges: DataFrame, followers: Lookup) -> DataFrame:
     """Hand each node's greater neighbours over to its least neighbour."""
-    joined = edges.join(_least_neighbours(edges, "low"), "low", "left")
+    joined = followers.join(edges, "left", spread_by=["high"])
     return joined.selectExpr("high", "coalesce(least, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    joined = edges.join(_least_neighbours(edges, "high"), "high")
-    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low").distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a smaller neighbour has no other link."""
-    ends = edges.selectExpr("stack(2, high, true, low, false) AS (node, is_high)")
-    tangled = ends.groupBy("node").agg(F.expr("bool_or(is_high) AND count(*) > 1 AS tangled"))
-    return tangled.where("tangled").isEmpty()
+    least = Lookup.of(edges.groupBy("high").agg(F.min("low").alias("least")), "high")
+    joined = least.join(edges, "inner", spread_by=["low"])
+    return joined.selectExpr("IF(low = least, high, low) AS high", "least AS low")

@@ -54,9 +54,9 @@ def used_bounds() -> tuple[Column, Column]:
     return first_among(MONTHS), first_among(MONTHS[::-1])
 
 
-def count_history(tx: DataFrame) -> tuple[DataFrame, MonthSpan]:
+def count_history(tx: DataFrame, weight: str = "1L") -> tuple[DataFrame, MonthSpan]:
     """`count_by_year` of all active transactions, checkpointed, and the months that they span."""
-    return checkpoint_with_span(count_by_year(dated_active(tx)), *used_bounds())
+    return checkpoint_with_span(count_by_year(dated_active(tx), weight=weight), *used_bounds())
 
 
 def history_span(tx: DataFrame) -> MonthSpan:
@@ -88,6 +88,23 @@ def count_by_month(tx: DataFrame, *measures: Column) -> DataFrame:
     )
 
 
+def from_summary(monthly: DataFrame, tx: DataFrame, dates: DateRange | None) -> DataFrame:
+    """Rows that count like `tx` within `dates` if weighted by `n`, taken from its `count_by_month`.
+
+    Only months that the range covers in part, two at most, come from the transactions themselves.
+    """
+    summed = monthly.selectExpr(
+        "proc_id", "CAST(month_start AS timestamp_ntz) AS ts", "true AS active", "n"
+    )
+    if dates is None:
+        return summed
+    single = tx.selectExpr("proc_id", "ts", "active", "1L AS n")
+    if dates.whole_months is None:
+        return single
+    in_whole_month = dates.whole_months.holds("ts")
+    return summed.where(in_whole_month).unionByName(single.where(~in_whole_month))
+
+
 def counts_in_range(tx: DataFrame, dates: DateRange) -> DataFrame:
     """Day-exact counts per procedure, year and month, before any catalogue rule."""
     return count_by_month(tx.where(dates.holds("ts"))).selectExpr(

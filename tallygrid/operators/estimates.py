@@ -26,7 +26,10 @@ def usage_sketches(tables: Tables) -> DataFrame:
     sketches = (
         used_cells(counted_years(tables))
         .groupBy("block_id", "month")
-        .agg(F.sum("n").alias("n"), F.theta_sketch_agg("proc_id", _THETA_LOG_ENTRIES).alias("sketch"))
+        .agg(
+            F.sum("n").alias("n"),
+            F.theta_sketch_agg("proc_id", _THETA_LOG_ENTRIES).alias("sketch"),
+        )
     )
     return sketches.select("block_id", month_start("month").alias("month_start"), "n", "sketch")
 
@@ -34,7 +37,8 @@ def usage_sketches(tables: Tables) -> DataFrame:
 def used_proc_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct procedures in use per month and per twelve months, from `usage_sketches` alone."""
     spread = sketches.selectExpr("*", "explode(sequence(0, 11)) AS age")
-    merged = spread.groupBy("block_id", F.add_months("month_start", "age").alias("month_start")).agg(
+    served_month = F.add_months("month_start", "age").alias("month_start")
+    merged = spread.groupBy("block_id", served_month).agg(
         F.expr("max(IF(age = 0, n, NULL)) AS n"),
         F.expr("max(IF(age = 0, theta_sketch_estimate(sketch), NULL)) AS used_procs"),
         F.theta_sketch_estimate(F.theta_union_agg("sketch", _THETA_LOG_ENTRIES)).alias(
@@ -90,7 +94,10 @@ def busiest_procs(tx: DataFrame, share: float = 0.002) -> DataFrame:
         .where("proc_id IS NOT NULL")
         .selectExpr("proc_id", "ts", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
         .groupBy(F.year("ts").alias("year"), "merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(proc_id, {tracked}) AS sketch"), F.count("*").alias("n"))
+        .agg(
+            F.expr(f"approx_top_k_accumulate(proc_id, {tracked}) AS sketch"),
+            F.count("*").alias("n"),
+        )
     )
     years = partial.groupBy("year").agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("n").alias("year_total")

@@ -84,12 +84,13 @@ class StatusGrid:
 
     @classmethod
     def counting(
-        cls, tx: DataFrame, catalog: DataFrame, dates: DateRange | None = None
+        cls, tx: DataFrame, catalog: DataFrame, dates: DateRange | None = None, weight: str = "1L"
     ) -> StatusGrid:
         """The grid of `catalog`. Without `dates` it spans all active rows of `tx`."""
         if dates is None:
-            return cls(catalog, *count_history(tx))
-        return cls(catalog, count_by_year(dated_active(tx).where(dates.holds("ts"))), dates.span)
+            return cls(catalog, *count_history(tx, weight))
+        in_range = dated_active(tx).where(dates.holds("ts"))
+        return cls(catalog, count_by_year(in_range, weight=weight), dates.span)
 
     @property
     def years(self) -> DataFrame:

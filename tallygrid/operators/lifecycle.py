@@ -122,7 +122,8 @@ def adoption(grid: StatusGrid) -> DataFrame:
     return (
         intakes.join(uses, ["live_from", "month"], "left")
         .withColumn("n_started", F.sum("n_starting").over(_months_of("live_from")))
-        .groupBy(year_of("live_from").alias("cohort_year"), F.expr("month - live_from AS age_months"))
+        .withColumn("age_months", F.expr("month - live_from"))
+        .groupBy(year_of("live_from").alias("cohort_year"), "age_months")
         .agg(
             F.sum("n_procs").alias("n_procs"),
             F.expr("coalesce(sum(n_started), 0) AS n_started"),

@@ -29,7 +29,8 @@ def variant_groups(procs: DataFrame) -> DataFrame:
         *key, "n_procs", "coalesce(root, node) AS group_id"
     )
     sizes = grouped.groupBy("group_id").agg(F.sum("n_procs").alias("group_size"))
-    variants = Lookup.of(grouped.join(sizes.where("group_size > 1"), "group_id"), *key)
+    groups = Lookup.of(sizes.where("group_size > 1"), "group_id")
+    variants = Lookup.of(groups.join(grouped, "inner", spread_by=key), *key)
     return variants.join(named, "inner", spread_by=["proc_id"]).select(
         "proc_id", "block_id", "proc_name", "group_id", "group_size"
     )

@@ -27,7 +27,8 @@ def fiscal_quarter_report(tables: Tables, first_month: int = 10) -> DataFrame:
         shown_procs(tables).withColumn("live_from", F.col("live_from") + shift),
     )
     quarters = [f"{cell_sql(3 * q - 2, 3 * q)} AS q{q}" for q in range(1, 5)]
-    return grid.years.selectExpr("proc_id", "year AS fiscal_year", *quarters, f"{sum_sql()} AS total")
+    total = f"{sum_sql()} AS total"
+    return grid.years.selectExpr("proc_id", "year AS fiscal_year", *quarters, total)
 
 
 def weekly_report(tables: Tables) -> DataFrame:

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.cells import sum_sql
 from tallygrid.operators.grid import counted_years
-from tallygrid.operators.skew import sliced_window
+from tallygrid.operators.skew import Lookup, sliced_window
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
 
 
 def _yearly_volumes(tables: Tables) -> DataFrame:
     volumes = counted_years(tables).selectExpr("block_id", "year", "proc_id", f"{sum_sql()} AS n")
-    return volumes.where("n > 0")
+    return checkpoint(volumes.where("n > 0"))
 
 
 def block_leaders(tables: Tables, places: int = 5) -> DataFrame:
@@ -21,23 +21,25 @@ def block_leaders(tables: Tables, places: int = 5) -> DataFrame:
     Spark cuts each task's rows to the top `places` before the shuffle. Last year's place, which
     can be any number, is found by counting who was ahead, not by ranking everyone.
     """
-    volumes = checkpoint(_yearly_volumes(tables))
+    volumes = _yearly_volumes(tables)
     ranking = Window.partitionBy("block_id", "year").orderBy(F.desc("n"), "proc_id")
-    leaders = volumes.withColumn("place", F.row_number().over(ranking)).where(f"place <= {places}")
-    own_prior = volumes.selectExpr("proc_id", "year + 1 AS year", "n AS prior_n")
-    leaders = checkpoint(leaders.join(own_prior, ["proc_id", "year"], "left"))
+    placed = volumes.withColumn("place", F.row_number().over(ranking))
+    leaders = Lookup.of(placed.where(f"place <= {places}"), "proc_id", "year")
 
-    rivals = volumes.selectExpr("block_id", "year + 1 AS year", "proc_id AS rival", "n AS rival_n")
+    prior = volumes.selectExpr("block_id", "year + 1 AS year", "proc_id", "n")
+    own_prior = Lookup.of(prior.join(leaders.side, leaders.key, "left_semi"), "block_id", "year")
+    rivals = prior.withColumnsRenamed({"proc_id": "rival", "n": "rival_n"})
     prior_places = (
-        rivals.join(leaders, ["block_id", "year"])
-        .where("rival_n > prior_n OR (rival_n = prior_n AND rival <= proc_id)")
+        own_prior.join(rivals, "inner", spread_by=["rival"])
+        .where("rival_n > n OR (rival_n = n AND rival <= proc_id)")
         .groupBy("proc_id", "year")
         .agg(F.expr("int(count(*)) AS prior_place"))
     )
     totals = volumes.groupBy("block_id", "year").agg(F.sum("n").alias("block_n"))
     return (
-        leaders.join(totals, ["block_id", "year"])
-        .join(tables.read("procs", "proc_id", "proc_name"), "proc_id")
+        tables.read("procs", "proc_id", "proc_name")
+        .join(leaders.side, "proc_id")
+        .join(totals, ["block_id", "year"])
         .join(prior_places, ["proc_id", "year"], "left")
         .selectExpr(
             "block_id",
@@ -62,8 +64,8 @@ def volume_classes(tables: Tables, a_percent: int = 80, b_percent: int = 95) ->
     ranked = sliced_window(
         volumes, by=["year"], order=["busiest_first", "proc_id"], sums={"place": "1", "so_far": "n"}
     )
-    totals = ranked.groupBy("year").agg(F.sum("n").alias("year_n"))
-    return ranked.join(F.broadcast(totals), "year").selectExpr(
+    one_per_year = volumes.groupBy("year").agg(F.sum("n").alias("year_n"))
+    return ranked.join(F.broadcast(one_per_year), "year").selectExpr(
         "year",
         "proc_id",
         "n",

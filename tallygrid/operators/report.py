@@ -11,7 +11,7 @@ from tallygrid.functions.cells import CELL_COLUMNS, merged_cells_sql, merged_cou
 from tallygrid.functions.months import DateRange
 from tallygrid.functions.names import NameList, folded, is_listed, parse_names
 from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
-from tallygrid.operators.counts import pool_unselected
+from tallygrid.operators.counts import from_summary, pool_unselected
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.sources.tables import Tables
 
@@ -35,6 +35,7 @@ def status_report(
     proc_list: NameList = None,
     *,
     ignore_case: bool = False,
+    monthly_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Each active procedure's transactions by year and month, in display order.
 
@@ -46,6 +47,8 @@ def status_report(
             from the earliest to the latest active transaction, whatever its procedure.
         block_list, proc_list: names to keep, as `a|b|c` or as a sequence. Both must match.
         ignore_case: match and group names regardless of case and trailing spaces.
+        monthly_counts: current counts `n` per `proc_id` and `month_start`, if they are stored.
+            The transactions are then only read for months that the range covers in part.
 
     Raises:
         ReportError: the dates are invalid, which is checked before any table is opened, or the
@@ -58,9 +61,13 @@ def status_report(
     catalog = shown_procs(tables)
     for column, names in filters.items():
         catalog = catalog.where(is_listed(column, names, ignore_case))
-    tx = pool_unselected(tables.activity, catalog) if filters else tables.activity
 
-    grid = require_history(StatusGrid.counting(tx, catalog, dates))
+    tx, weight = tables.activity, "1L"
+    if monthly_counts is not None:
+        tx, weight = from_summary(monthly_counts, tx, dates), "n"
+    if filters:
+        tx = pool_unselected(tx, catalog)
+    grid = require_history(StatusGrid.counting(tx, catalog, dates, weight))
     return report_rows(grid.years, ignore_case=ignore_case, in_order=True)
 
 

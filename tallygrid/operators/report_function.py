@@ -37,7 +37,8 @@ def _checked_bound(given: str, extreme: str, tx: str) -> str:
     """SQL for a date in the month at one end of the range; it fails if the request is invalid."""
     return f"""
         CASE WHEN start_date IS NULL AND end_date IS NULL
-             THEN coalesce((SELECT date({extreme}(ts)) FROM {tx}), {_fail("NO_ACTIVE_TRANSACTIONS")})
+             THEN coalesce((SELECT date({extreme}(ts)) FROM {tx}),
+                           {_fail("NO_ACTIVE_TRANSACTIONS")})
              WHEN start_date IS NULL THEN {_fail("RANGE_START_MISSING")}
              WHEN end_date IS NULL THEN {_fail("RANGE_END_MISSING")}
              WHEN start_date > end_date THEN {_fail("RANGE_INVERTED")}

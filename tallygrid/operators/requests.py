@@ -103,8 +103,12 @@ def run_requests(requests: DataFrame, key: str, tables: Tables) -> tuple[DataFra
         _count_pieces(tables.activity, requests), month_index("ts")
     )
     checked = check_requests(requests, key, history)
-    picks = _match(checked, _by_selector(shown_procs(tables)), "block_name").withColumns(
-        {"range_first": month_index("range_start"), "range_last": month_index("range_end")}
+    picks = (
+        Lookup.of(_selectors(checked), "kind", "name")
+        .join(_by_selector(shown_procs(tables)), "inner", spread_by=["proc_id"])
+        .where(_passes_block_list("block_name"))
+        .withColumn("range_first", month_index("range_start"))
+        .withColumn("range_last", month_index("range_end"))
     )
     in_range = picks.join(pieces, "proc_id").where("ts BETWEEN range_start AND range_end")
     counts = count_by_year(in_range, [key, "proc_id"], weight="n")
@@ -122,17 +126,18 @@ def request_totals(requests: DataFrame, key: str, tables: Tables) -> DataFrame:
     """
     catalog = shown_procs(tables)
     sizes = _by_scope(catalog.select(*DISPLAY_KEY).distinct()).groupBy(*_SCOPE).count()
-    scopes = checkpoint(sizes.withColumn("scope", F.monotonically_increasing_id()))
+    scopes = Lookup.of(sizes.withColumn("scope", F.monotonically_increasing_id()), "kind", "name")
+    both_ends = "stack(2, range_end, 1, count, date_sub(range_start, 1), -1, 0L)"
     probes = checkpoint(
-        _match(check_requests(requests, key, _ALL_TIME), scopes, "scope_block.name").selectExpr(
-            key,
-            "scope",
-            "stack(2, range_end, 1, count, date_sub(range_start, 1), -1, 0L) AS (day, sign, n_keys)",
-        )
+        scopes.join(_selectors(check_requests(requests, key, _ALL_TIME)), "inner", spread_by=[key])
+        .where(_passes_block_list("scope_block.name"))
+        .selectExpr(key, "scope", f"{both_ends} AS (day, sign, n_keys)")
     )
-    running, history = _running_counts(tables.activity, _memberships(catalog, scopes, probes), probes)
+    members = _memberships(catalog, scopes.rows, probes)
+    running, history = _running_counts(tables.activity, members, probes)
     sums = (
-        probes.join(running, ["scope", "day"])
+        Lookup.of(running.select("scope", "day", "so_far"), "scope", "day")
+        .join(probes, "inner", spread_by=[key])
         .groupBy(key)
         .agg(F.sum("n_keys").alias("n_keys"), F.expr("sum(sign * so_far) AS total"))
     )
@@ -158,22 +163,23 @@ def _by_scope(named: DataFrame) -> DataFrame:
     )
 
 
-def _match(checked: DataFrame, targets: DataFrame, block_name: str) -> DataFrame:
-    """Pair valid requests with the targets that pass both of their lists."""
+def _selectors(checked: DataFrame) -> DataFrame:
+    """Each valid request once per selector that it looks for, with its list of `blocks`."""
     listed = checked.where("status = 'OK'").selectExpr(
         "* EXCEPT (block_list, proc_list)",
         f"{tokens_sql('block_list')} AS blocks",
         f"{tokens_sql('proc_list')} AS procs",
     )
-    selectors = listed.selectExpr(
+    return listed.selectExpr(
         "* EXCEPT (procs)",
         """CASE WHEN procs IS NOT NULL THEN 'proc' WHEN blocks IS NOT NULL THEN 'block' ELSE 'all'
            END AS kind""",
         "explode(coalesce(procs, blocks, array(''))) AS name",
     )
-    return selectors.join(targets, ["kind", "name"]).where(
-        f"blocks IS NULL OR array_contains(blocks, {block_name})"
-    )
+
+
+def _passes_block_list(block_name: str) -> str:
+    return f"blocks IS NULL OR array_contains(blocks, {block_name})"
 
 
 def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
@@ -200,13 +206,15 @@ def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _memberships(catalog: DataFrame, scopes: DataFrame, probes: DataFrame) -> Lookup:
     """Per procedure, its scope of each kind, as far as some request takes it."""
-    taken = scopes.join(probes.select("scope").distinct(), "scope")
-    members = _by_scope(catalog).join(taken, _SCOPE).groupBy("proc_id", "live_from")
+    taken = Lookup.of(scopes.join(probes.select("scope").distinct(), "scope"), *_SCOPE)
+    members = taken.join(_by_scope(catalog), "inner", spread_by=["proc_id"])
     kinds = [f"max(IF(kind = '{k}', scope, NULL)) AS {k}_scope" for k in ("proc", "block", "all")]
-    return Lookup.of(members.agg(*map(F.expr, kinds)), "proc_id")
+    return Lookup.of(members.groupBy("proc_id", "live_from").agg(*map(F.expr, kinds)), "proc_id")
 
 
-def _running_counts(tx: DataFrame, members: Lookup, probes: DataFrame) -> tuple[DataFrame, MonthSpan]:
+def _running_counts(
+    tx: DataFrame, members: Lookup, probes: DataFrame
+) -> tuple[DataFrame, MonthSpan]:
     """The count `so_far` at each probed `scope` and `day`, and the history.
 
     There is one row per scope and day, however many transactions and requests there are, so no

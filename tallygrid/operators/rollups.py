@@ -29,7 +29,8 @@ def block_months(grid: StatusGrid, measures: DataFrame) -> DataFrame:
     )
     block = Window.partitionBy("block_id")
     n_live = F.sum("n_opened").over(block.orderBy("month"))
-    counted = monthly.withColumns({"n_live": n_live, "n_st": F.sum("n_opened").over(block) - n_live})
+    n_st = F.sum("n_opened").over(block) - n_live
+    counted = monthly.withColumns({"n_live": n_live, "n_st": n_st})
     return counted.where(f"month BETWEEN {first} AND {last}")
 
 

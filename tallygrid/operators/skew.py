@@ -5,22 +5,22 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
 
 from tallygrid.functions.frames import BEFORE_THIS_ROW, UP_TO_THIS_ROW
-from tallygrid.sources.workspace import checkpoint, checkpoint_noting
+from tallygrid.sources.workspace import checkpoint_noting
 
 BROADCAST_LIMIT_SETTING = "spark.tallygrid.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 _HOT_KEY_PROBE = 0.01
+_FIXED_WIDTH = {"boolean", "int", "bigint", "double", "date", "timestamp_ntz"}
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per `key`, to be joined with a far larger and possibly skewed one.
+    """A table with few rows per `key`, to be joined with a far larger and possibly skewed one.
 
     It is checkpointed and measured, texts included, and broadcast only if it `fits` the limit.
     """
@@ -32,7 +32,7 @@ class Lookup:
     @classmethod
     def of(cls, rows: DataFrame, *key: str) -> Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        rows, noted = checkpoint_noting(rows, size=F.expr(f"sum({_size_sql(rows.schema)})"))
+        rows, noted = checkpoint_noting(rows, size=F.sum(_row_bytes(rows)))
         return cls(rows, list(key), (noted["size"] or 0) <= int(limit))
 
     @property
@@ -75,19 +75,11 @@ class Lookup:
         return tallied.join(self.rows, self.key, how)
 
 
-def _size_sql(schema: StructType, prefix: str = "") -> str:
-    """SQL for the bytes of a row of fixed-width values, texts and structs of those."""
-    terms = [f"{8 * (len(schema) + 1)}L"]
-    for field in schema:
-        if isinstance(field.dataType, StructType):
-            terms.append(_size_sql(field.dataType, f"{prefix}{field.name}."))
-        elif isinstance(field.dataType, StringType):
-            terms.append(f"coalesce(octet_length({prefix}{field.name}), 0)")
-    return " + ".join(terms)
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _row_bytes(rows: DataFrame) -> Column:
+    """A word per column and one per row, plus the text of each value of variable width."""
+    texts = [name for name, kind in rows.dtypes if kind not in _FIXED_WIDTH]
+    lengths = [f"coalesce(octet_length(string({name})), 0)" for name in texts]
+    return F.expr(" + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths]))
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -96,9 +88,10 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     There cannot be more such keys than partitions. Shares are estimated from a probe; they only
     steer where rows go, never which rows are joined.
     """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     probed = rows.sample(_HOT_KEY_PROBE, seed=0).groupBy(F.xxhash64(*on).alias("key_hash")).count()
     probed, noted = checkpoint_noting(probed, total=F.sum("count"))
-    ways = F.ceil(F.col("count") * _partitions(rows) / (noted["total"] or 1))
+    ways = F.ceil(F.col("count") * partitions / (noted["total"] or 1))
     return probed.select("key_hash", ways.alias("ways")).where("ways > 1")
 
 
@@ -119,9 +112,8 @@ def sliced_window(
     value in the next row they take.
     """
     leads = leads or {}
-    sliced = checkpoint(
-        rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
-    )
+    sliced = rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
+    sliced, noted = checkpoint_noting(sliced, slices=F.expr("coalesce(max(slice), 0) + 1"))
 
     across = Window.partitionBy(*by).orderBy("slice")
     earlier = across.rowsBetween(*BEFORE_THIS_ROW)
@@ -140,7 +132,7 @@ def sliced_window(
     within = Window.partitionBy(*by, "slice").orderBy(*order)
     so_far = within.rowsBetween(*UP_TO_THIS_ROW)
     ends_slice = F.lead("slice").over(within).isNull()
-    one_per_task = sliced.repartitionById(_partitions(rows), "slice")
+    one_per_task = sliced.repartitionById(noted["slices"], "slice")
     is_own = F.struct(*by, "slice") == F.col("carried_to")
     return one_per_task.join(F.broadcast(carried), is_own, "left").select(
         *rows.columns,

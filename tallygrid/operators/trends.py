@@ -54,7 +54,8 @@ def running_sums(grid: StatusGrid) -> DataFrame:
 
 def year_over_year(grid: StatusGrid) -> DataFrame:
     """Each year against the one before, over only the months that are live in both."""
-    years = _with_prior_year(grid, _TO_DATE).selectExpr("*", "greatest(first_live + 11, 0) AS skipped")
+    skipped = F.expr("greatest(first_live + 11, 0)")
+    years = _with_prior_year(grid, _TO_DATE).withColumn("skipped", skipped)
     compared = years.where("skipped < last_live").selectExpr(
         "proc_id",
         "year",
@@ -88,7 +89,8 @@ def outliers(grid: StatusGrid, threshold: float = 5.0) -> DataFrame:
         .where(f"abs(n - baseline) > {threshold}")
         .selectExpr("*", f"explode(array(sort_array(array({deviations})))) AS deviations")
         .selectExpr(
-            "proc_id", "month_start", "n", "baseline", "(deviations[5] + deviations[6]) / 2 AS spread"
+            "* EXCEPT (recent, deviations)",
+            "(deviations[5] + deviations[6]) / 2 AS spread",
         )
         .selectExpr("*", "(n - baseline) / greatest(spread, 1) AS score")
         .where(f"abs(score) > {threshold}")

@@ -29,7 +29,8 @@ REPORT_SUBTOTALS = f"""
 
 FISCAL_QUARTER_STATUS_REPORT = f"""
     SELECT proc_id, fiscal_year, max(cell) FILTER (q = 1) AS q1, max(cell) FILTER (q = 2) AS q2,
-           max(cell) FILTER (q = 3) AS q3, max(cell) FILTER (q = 4) AS q4, sum(total)::BIGINT AS total
+           max(cell) FILTER (q = 3) AS q3, max(cell) FILTER (q = 4) AS q4,
+           sum(total)::BIGINT AS total
     FROM (SELECT proc_id, year + IF(month(month_start) >= 10, 1, 0) AS fiscal_year,
                  [2, 3, 4, 1][quarter(month_start)] AS q, sum(n) AS total,
                  IF(bool_or(live), sum(n)::VARCHAR, 'ST') AS cell
@@ -41,7 +42,8 @@ WEEKLY_STATUS_REPORT = f"""
         SELECT date_trunc('week', min(ts))::DATE AS first, date_trunc('week', max(ts))::DATE AS last
         FROM proc_tx WHERE active
     ), weeks AS (
-        SELECT monday, isoyear(monday)::INTEGER AS iso_year, monday BETWEEN first AND last AS in_range
+        SELECT monday, isoyear(monday)::INTEGER AS iso_year,
+               monday BETWEEN first AND last AS in_range
         FROM (SELECT *, unnest(generate_series(first - 7 * 53, last + 7 * 53, INTERVAL 7 DAY))::DATE
                         AS monday
               FROM bounds)
@@ -67,8 +69,9 @@ BLOCK_DAILY_SERIES = f"""
         LEFT JOIN ({COUNTED}) c ON c.block_id = b.block_id AND c.ts::DATE = day
         GROUP BY ALL
     )
-    SELECT *, (sum(n) OVER (PARTITION BY block_id ORDER BY day ROWS 6 PRECEDING))::BIGINT AS n_7_days,
-           (sum(n) OVER (PARTITION BY block_id, last_day(day) ORDER BY day))::BIGINT AS month_to_date
+    SELECT *,
+           sum(n) OVER (PARTITION BY block_id ORDER BY day ROWS 6 PRECEDING)::BIGINT AS n_7_days,
+           sum(n) OVER (PARTITION BY block_id, last_day(day) ORDER BY day)::BIGINT AS month_to_date
     FROM daily"""
 
 STATUS_TRANSITIONS = f"""
@@ -136,7 +139,8 @@ MONTHLY_VOLUME_OUTLIERS = f"""
         SELECT * EXCLUDE (recent), list_median([abs(x - baseline) FOR x IN recent]) AS spread
         FROM judged WHERE len(recent) = 12
     )
-    SELECT *, (n - baseline) / greatest(spread, 1) AS score, IF(score > 0, 'HIGH', 'LOW') AS direction
+    SELECT *, (n - baseline) / greatest(spread, 1) AS score,
+           IF(score > 0, 'HIGH', 'LOW') AS direction
     FROM scored WHERE abs(score) > 5"""
 
 TOP_PROCS_PER_BLOCK = f"""
@@ -145,7 +149,8 @@ TOP_PROCS_PER_BLOCK = f"""
                (row_number() OVER (PARTITION BY block_id, year ORDER BY n DESC, proc_id))::INTEGER
                    AS place,
                proc_id, proc_name, n, n / sum(n) OVER (PARTITION BY block_id, year) AS share
-        FROM (SELECT block_id, year, proc_id, proc_name, count(*) AS n FROM ({COUNTED}) GROUP BY ALL)
+        FROM (SELECT block_id, year, proc_id, proc_name, count(*) AS n
+              FROM ({COUNTED}) GROUP BY ALL)
     )
     SELECT a.*, b.place AS prior_place
     FROM ranked a LEFT JOIN ranked b ON b.proc_id = a.proc_id AND b.year = a.year - 1

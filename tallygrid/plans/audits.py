@@ -37,7 +37,7 @@ def double_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_arrival_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each block's monthly count filled up later, to judge when a figure can be trusted."""
+    """How each block's monthly count filled up later, to tell when a figure can be trusted."""
     return audits.arrival_triangle(Tables.in_folder(spark, data_dir))
 
 
@@ -47,7 +47,7 @@ def tx_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def status_cell_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published month cells that later changes to transactions or the catalogue have altered."""
+    """The published month cells that later changes to transactions or the catalogue alter."""
     return restatements(Tables.in_folder(spark, data_dir))
 
 

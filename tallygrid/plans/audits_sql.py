@@ -14,7 +14,7 @@ from tallygrid.plans.common_sql import (
 
 
 def _selectable(name: str) -> str:
-    return f"coalesce({name} NOT LIKE '%|%' AND {name} NOT LIKE ' %' AND {name} NOT LIKE '% ', false)"
+    return f"({name} LIKE '%|%' OR {name} LIKE ' %' OR {name} LIKE '% ') IS FALSE"
 
 
 CATALOG_VISIBILITY = f"""
@@ -64,10 +64,12 @@ DOUBLE_SUBMISSIONS = """
     QUALIFY tx_id != original_tx_id"""
 
 LATE_ARRIVAL_TRIANGLE = f"""
-    SELECT *, (sum(n) OVER (PARTITION BY block_id, month_start ORDER BY lag_months))::BIGINT AS n_known,
+    SELECT *,
+           sum(n) OVER (PARTITION BY block_id, month_start ORDER BY lag_months)::BIGINT AS n_known,
            n_known / sum(n) OVER (PARTITION BY block_id, month_start) AS share_known
     FROM (SELECT block_id, month_start,
-                 greatest(datediff('month', ts, recorded_at), 0)::INTEGER AS lag_months, count(*) AS n
+                 greatest(datediff('month', ts, recorded_at), 0)::INTEGER AS lag_months,
+                 count(*) AS n
           FROM ({COUNTED}) GROUP BY ALL)"""
 
 TX_FILE_AUDIT = f"""

@@ -30,7 +30,8 @@ def months_of(ranges: str) -> str:
     """Each row of `ranges` with each `month_start` that it touches."""
     return f"""
         SELECT *, unnest(generate_series(date_trunc('month', range_start)::TIMESTAMP,
-                                         range_end::TIMESTAMP, INTERVAL 1 MONTH))::DATE AS month_start
+                                         range_end::TIMESTAMP,
+                                         INTERVAL 1 MONTH))::DATE AS month_start
         FROM ({ranges})"""
 
 
@@ -79,10 +80,10 @@ def changed(table: str, log: str, key: str, values: str) -> str:
         WHERE op != 'D' AND change_id IN (SELECT max(change_id) FROM {log} GROUP BY {key}))"""
 
 
-CHANGED_TX = changed("proc_tx", "proc_tx_changes", "tx_id", "proc_id, ts, active")
-CHANGED_PROCS = changed(
-    "procs", "proc_changes", "proc_id", "block_id, proc_order, proc_name, active, enabled_on"
-)
+TX_VALUES = "proc_id, ts, active"
+PROC_VALUES = "block_id, proc_order, proc_name, active, enabled_on"
+CHANGED_TX = changed("proc_tx", "proc_tx_changes", "tx_id", TX_VALUES)
+CHANGED_PROCS = changed("procs", "proc_changes", "proc_id", PROC_VALUES)
 
 CELLS = cells()
 

@@ -21,7 +21,7 @@ PREDICTED_FROM = date(2025, 7, 1)
 
 
 def approx_used_procs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Distinct procedures in use per block, by month and over twelve months, from stored sketches."""
+    """Distinct procedures in use per block, by month and by twelve, from stored sketches."""
     root = out_dir or fresh_folder(spark, "sketches")
     store_sketches(Tables.in_folder(spark, data_dir), root)
     return estimates.used_proc_estimates(read_sketches(spark, root))

@@ -33,7 +33,8 @@ EXACT_BLOCK_YEAR_TOTALS = f"""
         FROM ({history()})
     )
     SELECT block_id, year, count(ts) AS n
-    FROM (SELECT * FROM proc_blocks, years WHERE active) LEFT JOIN ({COUNTED}) USING (block_id, year)
+    FROM (SELECT * FROM proc_blocks, years WHERE active)
+    LEFT JOIN ({COUNTED}) USING (block_id, year)
     GROUP BY ALL"""
 
 ACTUAL_AND_YEAR_EARLIER_COUNTS = f"""
@@ -51,7 +52,8 @@ DORMANCY_OUTCOMES = f"""
     FROM ({COUNTED}) GROUP BY proc_id HAVING n_last_year > 0"""
 
 COUNTS_BY_MONTH_OF_YEAR = f"""
-    SELECT proc_id, [{", ".join(f"count(*) FILTER (month(ts) = {m})" for m in range(1, 13))}] AS counts
+    SELECT proc_id,
+           [{", ".join(f"count(*) FILTER (month(ts) = {m})" for m in range(1, 13))}] AS counts
     FROM ({COUNTED}) GROUP BY proc_id HAVING count(*) >= 60"""
 
 KNOWN_AND_FINAL_COUNTS = f"""

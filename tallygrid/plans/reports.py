@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.months import DateRange, local_time
+from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
+from tallygrid.operators.changes import after_changes
 from tallygrid.operators.counts import calendar, counts_in_range
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.operators.report import status_report
@@ -14,8 +16,9 @@ from tallygrid.sources.report_csv import export_report, read_export
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import fresh_folder
 
-REVIEW_PERIOD = DateRange(date(2021, 3, 15), date(2024, 7, 10))
+REPORTING_PERIOD = DateRange(date(2021, 3, 15), date(2024, 7, 10))
 AUDITED_CLOSE = datetime(2024, 3, 6)
+EARLIER_EDITION = datetime(2026, 8, 15)
 
 
 def status_report_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +28,8 @@ def status_report_full_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_report_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report for a date range, exact to the day in its edge months."""
-    return status_report(Tables.in_folder(spark, data_dir), REVIEW_PERIOD.start, REVIEW_PERIOD.end)
+    tables = Tables.in_folder(spark, data_dir)
+    return status_report(tables, REPORTING_PERIOD.start, REPORTING_PERIOD.end)
 
 
 def status_report_by_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +71,29 @@ def status_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return status_report(tables.replacing(proc_tx=known))
 
 
-def status_report_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def status_report_earlier_edition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report as it stood on a past day, with only the changes that had been made by then."""
+    return status_report(after_changes(Tables.in_folder(spark, data_dir), until=EARLIER_EDITION))
+
+
+def status_report_export(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Export the whole-history report as CSV files, and give what reads back from them."""
     root = out_dir or fresh_folder(spark, "export")
     export_report(status_report(Tables.in_folder(spark, data_dir)), root)
     return read_export(spark, root)
 
 
+def active_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The procedures that the report shows, in display order: the choices for its name filters."""
+    return (
+        shown_procs(Tables.in_folder(spark, data_dir))
+        .selectExpr("proc_id", "block_id", *DISPLAY_KEY, "trunc(enabled_on, 'month') AS live_from")
+        .orderBy("block_order", "proc_order", "proc_id")
+    )
+
+
 def history_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of the available history: the report's default range, and a month picker."""
     return calendar(Tables.in_folder(spark, data_dir).activity)
@@ -81,7 +101,7 @@ def history_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Active transactions per procedure and month in a date range, before any catalogue rule."""
-    return counts_in_range(Tables.in_folder(spark, data_dir).activity, REVIEW_PERIOD)
+    return counts_in_range(Tables.in_folder(spark, data_dir).activity, REPORTING_PERIOD)
 
 
 def status_cells(spark: SparkSession, data_dir: str) -> DataFrame:

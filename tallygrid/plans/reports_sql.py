@@ -3,12 +3,16 @@
 from tallygrid.plans.common_sql import (
     CELLS,
     MONTH_CELLS,
+    PROC_VALUES,
+    TX_VALUES,
     cells,
+    changed,
     days,
     history,
     listed,
     months_of,
     report,
+    shown,
 )
 
 STATUS_REPORT_FULL_HISTORY = report(CELLS)
@@ -43,16 +47,28 @@ STATUS_REPORT_AS_OF = report(
     cells(tx="(SELECT * FROM proc_tx WHERE recorded_at < TIMESTAMP '2024-03-06')")
 )
 
+_MADE_BY_THEN = "(SELECT * FROM {} WHERE changed_at < TIMESTAMP '2026-08-15')"
+STATUS_REPORT_EARLIER_EDITION = report(
+    cells(
+        tx=changed("proc_tx", _MADE_BY_THEN.format("proc_tx_changes"), "tx_id", TX_VALUES),
+        procs=changed("procs", _MADE_BY_THEN.format("proc_changes"), "proc_id", PROC_VALUES),
+    )
+)
+
 STATUS_REPORT_EXPORT = f"""
     SELECT * FROM ({STATUS_REPORT_FULL_HISTORY}) AS exported(
         OrdenBloque, Bloque, OrdenTramite, Tramite, Anio,
         ENE, FEB, MAR, ABR, MAY, JUN, JUL, AGO, SEP, OCT, NOV, DIC, Cantidad)"""
 
+ACTIVE_CATALOG = f"""
+    SELECT * EXCLUDE (enabled_on), date_trunc('month', enabled_on)::DATE AS live_from
+    FROM ({shown()})"""
+
 HISTORY_CALENDAR = f"""
     SELECT month_start, last_day(month_start) AS month_end, year(month_start)::INTEGER AS year,
            month(month_start)::INTEGER AS month,
            (row_number() OVER (ORDER BY month_start))::INTEGER AS month_no,
-           (SELECT count(*) FROM proc_tx WHERE active AND date_trunc('month', ts) = month_start) AS n
+           (SELECT count(*) FROM proc_tx WHERE active AND last_day(ts) = month_end) AS n
     FROM ({months_of(history())})"""
 
 MONTHLY_COUNTS = """

@@ -1,13 +1,15 @@
 """Jobs that load, merge and refresh stored tables. Each gives what its table holds afterwards."""
 
-import math
-from datetime import datetime
+from datetime import date, datetime
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.months import DateRange
 from tallygrid.operators.changes import after_changes
 from tallygrid.operators.report import status_report
+from tallygrid.sources.store import Store
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import fresh_folder
 from tallygrid.upkeep.catalog_history import read_versions, store_versions
@@ -24,10 +26,11 @@ from tallygrid.upkeep.tx_table import (
 
 EXTRACT_CUTOFFS = datetime(2024, 3, 6), datetime(2025, 7, 1)
 CHANGE_BATCHES = 3
+RECENT_PERIOD = DateRange(date(2024, 11, 20), date(2026, 2, 10))
 
 
 def tx_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the offices' files, keeping each transaction's last version and quarantining bad lines."""
+    """Load the offices' files: each transaction's last version, and a quarantine of bad lines."""
     root = out_dir or fresh_folder(spark, "file-load")
     load_lines(Tables.in_folder(spark, data_dir).read("proc_tx_lines"), root)
     return read_loaded(spark, root)
@@ -63,7 +66,7 @@ def tx_monthly_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def tx_incremental_extract(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Copy the transactions in three runs, one of them interrupted, and sum up each run's months."""
+    """Copy the transactions in three runs, one of them interrupted, and sum up each by month."""
     root = out_dir or fresh_folder(spark, "extract")
     tx = Tables.in_folder(spark, data_dir).read("proc_tx")
     first, second = EXTRACT_CUTOFFS
@@ -87,12 +90,15 @@ def tx_changes_merge(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the transactions and merge their log of inserts, corrections and deletes into them."""
     root = out_dir or fresh_folder(spark, "merged-transactions")
     tables = Tables.in_folder(spark, data_dir)
-    store_transactions(tables.read("proc_tx"), root)
+    if not Store(spark, root).version:
+        store_transactions(tables.read("proc_tx"), root)
     merge_changes(tables.read("proc_tx_changes"), root)
     return read_transactions(spark, root).drop("recorded_at")
 
 
-def proc_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def proc_version_history(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store every version of each procedure, so that earlier reports can be explained."""
     root = out_dir or fresh_folder(spark, "proc-versions")
     tables = Tables.in_folder(spark, data_dir)
@@ -103,21 +109,32 @@ def proc_version_history(spark: SparkSession, data_dir: str, out_dir: str | None
 def monthly_counts_incremental(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the monthly counts, then correct them from the change log, a stretch of it at a time."""
+    """Store the monthly counts, then correct them from the change log, batch by batch."""
     root = out_dir or fresh_folder(spark, "monthly-counts")
     tables = Tables.in_folder(spark, data_dir)
     tx, changes = tables.read("proc_tx"), tables.read("proc_tx_changes")
     start_counts(tx, root)
     [(first, last)] = changes.agg(F.min("change_id"), F.max("change_id")).collect()
     if first is not None:
-        width = math.ceil((last - first + 1) / CHANGE_BATCHES)
-        for low in range(first, last + 1, width):
-            high = min(low + width - 1, last)
-            batch = changes.where(F.col("change_id").between(low, high))
-            apply_change_batch(batch, f"{low}..{high}", tx, root)
+        length = last - first + 1
+        edges = [first + length * k // CHANGE_BATCHES for k in range(CHANGE_BATCHES + 1)]
+        for low, beyond in pairwise(edges):
+            batch = changes.where(F.col("change_id").between(low, beyond - 1))
+            apply_change_batch(batch, f"{low}..{beyond - 1}", tx, root)
     return read_counts(spark, root)
 
 
+def status_report_from_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Serve a ranged report from stored monthly counts, reading only its edge months in detail."""
+    root = out_dir or fresh_folder(spark, "monthly-counts")
+    tables = Tables.in_folder(spark, data_dir)
+    start_counts(tables.activity, root)
+    counts = read_counts(spark, root)
+    return status_report(tables, RECENT_PERIOD.start, RECENT_PERIOD.end, monthly_counts=counts)
+
+
 def status_report_backfill_restart(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -132,9 +149,10 @@ def status_report_backfill_restart(
 def status_report_refresh(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish the report, then bring it up to date with the changes to transactions and catalogue."""
+    """Publish the report, then update it with the changes to transactions and catalogue."""
     root = out_dir or fresh_folder(spark, "published-report")
     tables = Tables.in_folder(spark, data_dir)
-    publish_report(tables, root)
+    if not Store(spark, root).version:
+        publish_report(tables, root)
     publish_report(after_changes(tables), root)
     return read_report(spark, root)

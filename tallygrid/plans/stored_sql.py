@@ -1,6 +1,14 @@
 """What the jobs of `plans.stored` return, in DuckDB SQL."""
 
-from tallygrid.plans.common_sql import CELLS, CHANGED_PROCS, CHANGED_TX, JUDGED_LINES, cells, report
+from tallygrid.plans.common_sql import (
+    CELLS,
+    CHANGED_PROCS,
+    CHANGED_TX,
+    JUDGED_LINES,
+    cells,
+    days,
+    report,
+)
 
 TX_FILE_LOAD = f"""
     SELECT tx_id, proc_id, ts, active, file_name, line_no
@@ -24,16 +32,19 @@ TX_INCREMENTAL_EXTRACT = """
     FROM proc_tx GROUP BY ALL"""
 
 TX_CHANGES_MERGE = f"""
-    SELECT *, (SELECT max(change_id) FROM proc_tx_changes c WHERE c.tx_id = t.tx_id) AS last_change_id
+    SELECT *,
+           (SELECT max(change_id) FROM proc_tx_changes c WHERE c.tx_id = t.tx_id) AS last_change_id
     FROM {CHANGED_TX} t"""
 
 PROC_VERSION_HISTORY = """
     WITH events AS (
-        SELECT *, lead(changed_at) OVER (PARTITION BY proc_id ORDER BY change_id NULLS FIRST) AS valid_to
+        SELECT *, lead(changed_at) OVER (PARTITION BY proc_id ORDER BY change_id NULLS FIRST)
+                  AS valid_to
         FROM (SELECT * FROM procs UNION ALL BY NAME SELECT DISTINCT * FROM proc_changes)
     )
     SELECT proc_id,
-           (row_number() OVER (PARTITION BY proc_id ORDER BY change_id NULLS FIRST))::INTEGER AS version,
+           row_number() OVER (PARTITION BY proc_id ORDER BY change_id NULLS FIRST)::INTEGER
+               AS version,
            change_id, block_id, proc_order, proc_name, active, enabled_on, changed_at AS valid_from,
            valid_to, valid_to IS NULL AS is_current
     FROM events WHERE op IS DISTINCT FROM 'D'"""
@@ -42,6 +53,8 @@ MONTHLY_COUNTS_INCREMENTAL = f"""
     SELECT proc_id, date_trunc('month', ts)::DATE AS month_start, count(*) AS n
     FROM {CHANGED_TX} WHERE active AND ts IS NOT NULL GROUP BY ALL"""
 
+STATUS_REPORT_FROM_COUNTS = report(cells(ranges=days("2024-11-20", "2026-02-10")))
+
 STATUS_REPORT_BACKFILL_RESTART = report(CELLS)
 
 STATUS_REPORT_REFRESH = report(cells(tx=CHANGED_TX, procs=CHANGED_PROCS))

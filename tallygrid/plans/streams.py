@@ -21,7 +21,9 @@ def _replay(spark: SparkSession, data_dir: str, root: str, table: str = "proc_tx
     return replay_table(spark, data_dir, table, scratch=f"{root}/_input")
 
 
-def stream_status_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_status_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Keep the whole-history status report current while transactions stream in."""
     root = out_dir or fresh_folder(spark, "live-report")
     drain(maintain_report(_replay(spark, data_dir, root), Tables.in_folder(spark, data_dir), root))

@@ -4,14 +4,22 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs share most of their generated code, but one job alone can fill the default cache.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site costs several JVM calls for each column expression.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
-def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session without a web UI.
 
-    The jobs need no special settings and run on any Spark 4.1 session. Leave `master` unset
-    under spark-submit, which supplies it along with the cluster's sizing.
+def open_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
+    """A session with `DEFAULTS` and `settings`. The jobs also run on any other Spark 4.1 session.
+
+    Leave `master` unset under spark-submit, which supplies it along with the cluster's sizing.
     """
-    builder = SparkSession.builder.appName("tallygrid").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName("tallygrid").config(map=DEFAULTS | dict(settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

@@ -4,7 +4,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.sources.store import Store
+from tallygrid.sources.store import Store, StoredTable
 
 # The column names that the reporting service expects, in the order of the report's columns.
 EXPORT_COLUMNS = {
@@ -17,6 +17,8 @@ EXPORT_COLUMNS = {
     "Cantidad": "bigint",
 }
 
+EXPORT = StoredTable("export", ", ".join(map(" ".join, EXPORT_COLUMNS.items())))
+
 # Quotes are doubled, spaces are data, a null is an empty field and an empty text is "".
 _DIALECT = {
     "header": True,
@@ -36,26 +38,20 @@ def export_report(report: DataFrame, root: str) -> str:
     only once it is complete, so the service never picks up half of it.
     """
     store = Store(report.sparkSession, root)
-    folder = store.new_folder("export")
-    report.toDF(*EXPORT_COLUMNS).write.options(**_DIALECT).csv(f"{store.root}/{folder}")
-    store.commit(export=folder)
-    return f"{store.root}/{folder}"
+    store.commit(store.stage_part(EXPORT, report.toDF(*EXPORT_COLUMNS), format="csv", **_DIALECT))
+    return store.path(EXPORT)
 
 
 def current_export(spark: SparkSession, root: str) -> str:
     """The folder of the latest complete export."""
-    store = Store(spark, root)
-    if "export" not in store.progress:
-        raise FileNotFoundError(f"no report has been exported to {root}")
-    return f"{store.root}/{store.progress['export']}"
+    return Store(spark, root).path(EXPORT)
 
 
 def read_export(spark: SparkSession, root: str) -> DataFrame:
     """Read the current export back, value for value."""
-    schema = ", ".join(f"{column} {kind}" for column, kind in EXPORT_COLUMNS.items())
     # Spark turns every text that equals nullValue into null, and by default that is the empty
     # text. With a marker that no file holds, only fields that are really empty become null.
-    reader = spark.read.schema(schema).options(
+    reader = spark.read.schema(EXPORT.schema).options(
         **_DIALECT, multiLine=True, mode="FAILFAST", nullValue=uuid4().hex
     )
     return reader.csv(current_export(spark, root))

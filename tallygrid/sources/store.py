@@ -4,7 +4,7 @@ Overwriting Parquet in place deletes before it writes, so a job that stops in be
 and a table and the note of how far it has got can disagree. Here a job *stages* rows in new
 folders and then *commits* one small file that names the current folder of each part:
 
-    <root>/<table>/<write id>/part=<label>/*.parquet
+    <root>/<table>/<commit number>-<write id>/part=<label>/*.parquet
     <root>/_commits/0000000007.json
 
 Staged folders that no commit names are never read. Nothing is ever deleted, so running readers
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Collection
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 from uuid import uuid4
@@ -24,6 +25,8 @@ from pyspark.sql import functions as F
 
 WHOLE = "all"
 
+_PART_FOLDERS = f"*/{'[0-9]' * 10}-*/part=*"
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -55,7 +58,7 @@ class Store:
         self.root = root.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        self._state = self._last_commit() or {"version": 0, "tables": {}, "progress": {}}
+        [self._state] = self._last_commits(1) or [{"version": 0, "tables": {}, "progress": {}}]
         self._notes: dict[str, Any] = {}
 
     @property
@@ -80,9 +83,11 @@ class Store:
         """The rows of a write that isn't committed yet, to derive another table from them."""
         return self._scan(staged.table, staged.folders.values())
 
-    def new_folder(self, name: str) -> str:
-        """An unused folder, relative to the root."""
-        return f"{name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+    def path(self, table: StoredTable, part: str = WHOLE) -> str:
+        """The full path of one part's current folder."""
+        if part not in self.folders(table):
+            raise FileNotFoundError(f"{self.root} holds no part {part!r} of {table.name}")
+        return f"{self.root}/{self.folders(table)[part]}"
 
     def stage(
         self, table: StoredTable, rows: DataFrame, replacing: Collection[str] | None = None
@@ -92,8 +97,8 @@ class Store:
         Rebalancing gathers a part's rows into few files, yet splits a large part over many tasks.
         """
         if table.divided_by is None:
-            return self.stage_part(table, rows, WHOLE, replacing=None)
-        folder = self.new_folder(table.name)
+            return self.stage_part(table, rows)
+        folder = self._new_folder(table)
         labelled = rows.withColumn("part", F.expr(table.part_sql)).hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         names = [entry.getPath().getName() for entry in self._glob(f"{folder}/part=*")]
@@ -101,11 +106,16 @@ class Store:
         return Staged(table, folders, replacing)
 
     def stage_part(
-        self, table: StoredTable, rows: DataFrame, part: str, replacing: Collection[str] | None = ()
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        part: str = WHOLE,
+        replacing: Collection[str] = (),
+        **options: Any,
     ) -> Staged:
         """Write `rows` as one part, without a shuffle; a new label appends to the table."""
-        folder = f"{self.new_folder(table.name)}/part={part}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        folder = f"{self._new_folder(table)}/part={part}"
+        rows.write.format("parquet").save(f"{self.root}/{folder}", **options)
         return Staged(table, {part: folder}, replacing)
 
     def note(self, **progress: Any) -> None:
@@ -128,24 +138,33 @@ class Store:
 
         draft = self._path(f"_commits/{uuid4().hex}.draft")
         final = self._path(f"_commits/{state['version']:010d}.json")
-        out = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as out:
             out.write(json.dumps(state, indent=1, sort_keys=True).encode())
-        finally:
-            out.close()
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise RuntimeError(f"another job has committed to {self.root}; run this one again")
         self._state = state
 
-    def _last_commit(self) -> dict[str, Any] | None:
-        commits = self._glob("_commits/*.json")
-        if not commits:
-            return None
-        source = self._fs.open(commits[len(commits) - 1].getPath())
-        try:
-            return json.loads(source.readAllBytes())
-        finally:
-            source.close()
+    def superseded(self, keep_commits: int = 2) -> list[str]:
+        """The folders that neither the last commits nor a write in progress use any more."""
+        in_use = {
+            folder
+            for state in [self._state, *self._last_commits(keep_commits)]
+            for folders in state["tables"].values()
+            for folder in folders.values()
+        }
+        found = (entry.getPath().toString().split("/")[-3:] for entry in self._glob(_PART_FOLDERS))
+        settled = {"/".join(steps) for steps in found if int(steps[1][:10]) <= self.version}
+        return [f"{self.root}/{folder}" for folder in sorted(settled - in_use)]
+
+    def _new_folder(self, table: StoredTable) -> str:
+        return f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
+
+    def _last_commits(self, count: int) -> list[dict[str, Any]]:
+        commits, states = self._glob("_commits/*.json"), []
+        for index in range(max(len(commits) - count, 0), len(commits)):
+            with closing(self._fs.open(commits[index].getPath())) as source:
+                states.append(json.loads(source.readAllBytes()))
+        return states
 
     def _scan(self, table: StoredTable, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]

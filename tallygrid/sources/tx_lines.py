@@ -1,6 +1,9 @@
 """The text files that offices send: one `tx_id,proc_id,ts,active` per line, without quoting."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from tallygrid.sources.workspace import checkpoint
 
 HEADER_LINE = "tx_id,proc_id,ts,active"
 _FIELDS = HEADER_LINE.split(",")
@@ -9,6 +12,31 @@ _ID = r"\A[0-9]{1,18}\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{3})?)?\z"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files in a folder as rows of `file_name`, `line_no` (from 1) and `raw_line`.
+
+    A large file is read in many blocks at once. Its lines are numbered from their place in their
+    block and the sizes of the blocks before it.
+    """
+    lines = checkpoint(
+        spark.read.text(folder).selectExpr(
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start AS block",
+            "monotonically_increasing_id() AS serial",
+            "value AS raw_line",
+        )
+    )
+    lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    blocks = (
+        lines.groupBy("file_name", "block")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
+        .withColumn("last_line_no", lines_so_far)
+    )
+    return lines.join(blocks, ["file_name", "block"]).selectExpr(
+        "file_name", "last_line_no - (last_serial - serial) AS line_no", "raw_line"
+    )
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Check each `raw_line` against the four-field schema. No line can fail the job.
 

@@ -6,7 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.sources.store import Staged, Store
+from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.sources.tables import Tables, ddl, table_path
 
 BatchStep = Callable[[Store, DataFrame], list[Staged]]
@@ -29,13 +29,11 @@ def replay_table(
     rows = Tables.in_folder(spark, data_dir).read(table)
     folder, files = table_path(data_dir, table), len(rows.inputFiles())
     if files < batches:
-        store = Store(spark, scratch)
+        store, copy = Store(spark, scratch), StoredTable(table, ddl(table))
         if not store.version:
-            copy, rows_per_file = store.new_folder(table), math.ceil(rows.count() / batches)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(f"{store.root}/{copy}")
-            store.commit(copy=copy)
-        folder = f"{store.root}/{store.progress['copy']}"
-        files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+            rows_per_file = math.ceil(rows.count() / batches)
+            store.commit(store.stage_part(copy, rows, maxRecordsPerFile=rows_per_file))
+        folder, files = store.path(copy), len(store.read(copy).inputFiles())
     per_batch = min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1))
     return follow_folder(spark, folder, table, max(per_batch, 1))
 

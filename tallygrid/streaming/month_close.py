@@ -15,7 +15,8 @@ from tallygrid.upkeep.writes import compact_appends, stage_append, stage_totals
 
 FIGURES = StoredTable(
     "figures",
-    "block_id bigint, month_start date, n_on_time bigint, n_late bigint, last_late_at timestamp_ntz",
+    "block_id bigint, month_start date, n_on_time bigint, n_late bigint, "
+    "last_late_at timestamp_ntz",
 )
 ADJUSTMENTS = StoredTable(
     "adjustments",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.counts import count_by_month, dated_active
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.upkeep.writes import (
     checkpoint_with_parts,
@@ -59,8 +60,9 @@ def stage_moves(store: Store, changes: DataFrame, tx: DataFrame) -> tuple[Staged
     starting = dated_active(tx).selectExpr(
         "tx_id", f"{_UNCHANGED}L AS change_id", "proc_id", "trunc(ts, 'month') AS month_start"
     )
+    changed_ids = Lookup.of(changes.select("tx_id").distinct(), "tx_id")
     known = starting.unionByName(store.read(MOVES).select(*state))
-    known = known.join(changes.select("tx_id"), "tx_id", "left_semi")
+    known = known.join(changed_ids.side, "tx_id", "left_semi")
     arriving = changes.selectExpr(
         *state[:3], "IF(op != 'D' AND active, trunc(ts, 'month'), NULL) AS month_start"
     )

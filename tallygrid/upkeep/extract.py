@@ -48,7 +48,7 @@ def write_run(tx: DataFrame, root: str, cutoff: datetime | None = None) -> Writt
 
 
 def extract(tx: DataFrame, root: str, cutoff: datetime | None = None) -> None:
-    """Append the next run. Its rows and its position commit together, so a repeat doubles nothing."""
+    """Append the next run. Rows and position commit together, so a repeat doubles nothing."""
     run = write_run(tx, root, cutoff)
     if run:
         run.finish()

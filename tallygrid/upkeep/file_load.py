@@ -11,10 +11,13 @@ from tallygrid.upkeep.writes import stage_upsert
 
 LOADED = StoredTable(
     "transactions",
-    "tx_id bigint, proc_id bigint, ts timestamp_ntz, active boolean, file_name string, line_no bigint",
+    "tx_id bigint, proc_id bigint, ts timestamp_ntz, active boolean, "
+    "file_name string, line_no bigint",
     "coalesce(string(year(ts)), 'undated')",
 )
-QUARANTINE = StoredTable("quarantine", "file_name string, line_no bigint, reason string, raw_line string")
+QUARANTINE = StoredTable(
+    "quarantine", "file_name string, line_no bigint, reason string, raw_line string"
+)
 
 
 def load_lines(lines: DataFrame, root: str) -> None:

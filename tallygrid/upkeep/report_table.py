@@ -44,7 +44,8 @@ def backfill_report(tables: Tables, root: str, max_years: int | None = None) ->
     store = Store(tables.spark, root)
     if "span" not in store.progress:
         grid = require_history(StatusGrid.of(tables))
-        store.commit(store.stage(YEAR_COUNTS, grid.counts), span=asdict(grid.span), finished_years=[])
+        counts = store.stage(YEAR_COUNTS, grid.counts)
+        store.commit(counts, span=asdict(grid.span), finished_years=[])
 
     span, finished = MonthSpan(**store.progress["span"]), store.progress["finished_years"]
     waiting = [year for year in span.years if year not in finished]

@@ -47,13 +47,14 @@ def stage_upsert(
     """Insert or replace rows by their keys, which are never null and unique in `incoming`.
 
     A stored row is only replaced where `supersedes`, SQL over the rows `new` and `old`, holds.
+    While the batch is small enough to broadcast, the table isn't shuffled by key.
     """
     if not store.folders(table):
         return store.stage(table, incoming)
 
-    # Spark can broadcast a small batch into the semi join, which spares the table a shuffle.
-    stored = store.read(table).join(incoming, keys, "left_semi")
-    pairs = _labelled(table, incoming, "new").join(_labelled(table, stored, "old"), keys, "left")
+    batch = Lookup.of(incoming, *keys)
+    stored = store.read(table).join(batch.side, keys, "left_semi")
+    pairs = _labelled(table, batch.rows, "new").join(_labelled(table, stored, "old"), keys, "left")
     edits, touched = _checkpoint_edits(
         pairs.where(f"old.part IS NULL OR {supersedes}"), incoming.columns, edited="true"
     )

@@ -25,7 +25,6 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # This zone used to skip midnight once a year. No result may depend on the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }

@@ -20,6 +20,7 @@ NEED_A_HISTORY = {
     "status_report_sql_entry",
     "status_report_case_insensitive",
     "status_report_as_of",
+    "status_report_earlier_edition",
     "status_report_export",
     "status_report_from_files",
     "status_report_backfill_restart",

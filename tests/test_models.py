@@ -77,7 +77,9 @@ def test_level_shifts_equal_exact_recursion(any_input):
     for proc_id, month, n in rows_of(run_sql(data_dir, estimates_sql.LIVE_CELLS)):
         series[proc_id][month] = n
     expected = [
-        run for no, cells in series.items() for run in expected_runs(no, [*cells], [*cells.values()])
+        run
+        for proc_id, cells in series.items()
+        for run in expected_runs(proc_id, list(cells), list(cells.values()))
     ]
     assert_same_rows(estimates.volume_level_shifts(session, data_dir), expected)
 
@@ -110,7 +112,8 @@ def test_forecast_beats_repeating_last_year(any_input):
     session, data_dir = any_input
     found = keyed(estimates.monthly_volume_forecast(session, data_dir), 2)
     exact = keyed(run_sql(data_dir, estimates_sql.ACTUAL_AND_YEAR_EARLIER_COUNTS), 2)
-    assert {key: row[0] for key, row in found.items()} == {key: row[0] for key, row in exact.items()}
+    assert found.keys() == exact.keys()
+    assert all(found[key][0] == exact[key][0] for key in exact)
     assert all(0 <= forecast < np.inf for _, forecast in found.values())
     error, naive_error = (sum(abs(a - b) for a, b in rows.values()) for rows in (found, exact))
     assert error <= 0.95 * naive_error

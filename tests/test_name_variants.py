@@ -21,14 +21,17 @@ def groups_by_all_pairs(procs):
         if a[1] == b[1] and within_one_edit(a[3], b[3]):
             joined = group[a[0]] | group[b[0]]
             group.update(dict.fromkeys(joined, joined))
-    return [(*row[:3], min(group[row[0]]), len(group[row[0]])) for row in named if len(group[row[0]]) > 1]
+    members = [(*row[:3], min(group[row[0]]), len(group[row[0]])) for row in named]
+    return [member for member in members if member[-1] > 1]
 
 
 def test_groups_equal_those_from_all_pairs(make_tables):
     rng = random.Random(1)
     names = ["".join(rng.choices("aAbé😀 ", k=rng.randrange(9))) for _ in range(500)]
-    procs = [(no, rng.choice([1, 1, 2, 3, None]), 1, name, None, None) for no, name in enumerate(names)]
-    assert_same_rows(variant_groups(make_tables(procs=procs).read("procs")), groups_by_all_pairs(procs))
+    blocks = [1, 1, 2, 3, None]
+    procs = [(no, rng.choice(blocks), 1, name, None, None) for no, name in enumerate(names)]
+    groups = variant_groups(make_tables(procs=procs).read("procs"))
+    assert_same_rows(groups, groups_by_all_pairs(procs))
 
 
 def test_whole_names_are_compared_and_swaps_are_two_edits(make_tables):

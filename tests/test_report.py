@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tallygrid import ReportError, Tables, register_status_report, status_report
+from tallygrid.operators.counts import count_by_month
 from tests.support import at, rows_of, transactions
 from tests.worked_example import (
     BLOCKS,
@@ -70,7 +71,7 @@ def test_range_may_span_centuries(report, example):
         ("tax|Tax\t| Tax|Legacy", None, []),
     ],
 )
-def test_name_lists_select_rows_but_keep_the_range(report, example, block_list, proc_list, expected):
+def test_lists_select_rows_but_keep_the_range(report, example, block_list, proc_list, expected):
     assert report(example, block_list=block_list, proc_list=proc_list) == expected
 
 
@@ -166,6 +167,15 @@ def test_ignoring_case_merges_spellings_under_the_least(make_tables):
     ]
 
 
+@pytest.mark.parametrize(
+    "dates",
+    [(), ("2024-01-31", "2024-03-30"), ("2024-02-01", "2024-02-29"), ("2024-02-02", "2024-02-28")],
+)
+def test_monthly_counts_serve_the_same_report(example, dates):
+    served = status_report(example, *dates, monthly_counts=count_by_month(example.activity))
+    assert rows_of(served) == rows_of(status_report(example, *dates))
+
+
 def test_totals_of_adjoining_ranges_add_up(awkward_tables):
     def total(start, end):
         return sum(row.total for row in status_report(awkward_tables, start, end).collect())

@@ -29,7 +29,8 @@ def test_files_in_name_order_hold_the_sorted_report(large_spark, awkward_dir, ro
         assert header == list(EXPORT_COLUMNS)
         lines += body
     assert len(files) > 1
-    assert lines == [["" if value is None else str(value) for value in row] for row in rows_of(report)]
+    texts = [["" if value is None else str(value) for value in row] for row in rows_of(report)]
+    assert lines == texts
 
 
 def test_rerun_replaces_the_export(spark, example, root):

@@ -56,4 +56,5 @@ def test_sliced_window_equals_the_plain_window(large_spark, size):
 
 def test_sliced_window_splits_a_single_group(large_spark):
     rows = large_spark.range(50_000).selectExpr("id", "0 AS key")
-    assert largest_share(sliced_window(rows, ["key"], ["id"], {"place": "1"}).where("place > 0")) < 1 / 4
+    placed = sliced_window(rows, ["key"], ["id"], {"place": "1"})
+    assert largest_share(placed.where("place > 0")) < 1 / 4

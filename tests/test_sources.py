@@ -5,9 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid import SchemaError, Tables, status_report
-from tallygrid.sources.tx_lines import parse_lines
+from tallygrid.sources.tx_lines import parse_lines, read_lines
 from tallygrid.sources.workspace import checkpoint_noting, shared_folder, side_by_side
-from tests.support import at, rows_of
+from tests.support import assert_same_rows, at, rows_of
 from tests.worked_example import FULL_HISTORY
 
 
@@ -31,6 +31,19 @@ def test_tables_can_come_from_a_database(spark, example):
     assert rows_of(status_report(Tables.in_database(spark, "global_temp"))) == FULL_HISTORY
 
 
+def test_lines_of_split_files_keep_their_numbers(spark, tmp_path):
+    many_lines = [f"line {no}" * (no % 3) for no in range(2000)]
+    files = {"big é+1.csv": many_lines, "small.csv": ["a", "b"]}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("\r\n".join([*lines, ""]), encoding="utf-8")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    assert_same_rows(
+        read_lines(session, str(tmp_path)),
+        [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)],
+    )
+
+
 def test_each_line_gets_its_first_defect_or_its_values(make_tables):
     # Made-up lines, most of them corrupted on purpose.
     rejected = {
@@ -79,7 +92,8 @@ def test_cluster_never_falls_back_to_a_local_folder(master):
 
 def test_local_session_gets_one_temporary_folder():
     session = unconfigured_session("local[8]")
-    assert shared_folder(session) == shared_folder(session) == session.sparkContext.getCheckpointDir()
+    folder = shared_folder(session)
+    assert shared_folder(session) == session.sparkContext.getCheckpointDir() == folder
 
 
 @pytest.mark.parametrize(("size", "expected"), [(0, (None, [])), (3, (2, [2024]))])

@@ -13,7 +13,8 @@ def scores(spark):
     def frame(*rows):
         values = ", ".join(str(row).replace("None", "NULL") for row in rows)
         return spark.sql(
-            f"SELECT bigint(id) id, year, bigint(score) score FROM VALUES {values} t(id, year, score)"
+            f"""SELECT bigint(id) AS id, year, bigint(score) AS score
+                FROM VALUES {values} AS scores(id, year, score)"""
         )
 
     return frame
@@ -52,6 +53,14 @@ def test_replacing_parts_spares_the_others_and_deletes_no_file(root, store, scor
     assert running_reader.count() == 3
 
 
+def test_superseded_folders_spare_recent_commits_and_running_writes(store, scores):
+    replaced = store.path(SCORES, "2020")
+    store.commit(store.stage(SCORES, scores((7, 2020, 1)), replacing=["2020"]))
+    store.stage(SCORES, scores((8, 2021, 1)))
+    assert store.superseded() == []
+    assert store.superseded(keep_commits=1) == [replaced]
+
+
 def test_second_writer_is_refused(spark, root, store):
     Store(spark, root).commit(step=2)
     with pytest.raises(RuntimeError, match="another job"):

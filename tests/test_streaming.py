@@ -1,4 +1,4 @@
-"""Streaming jobs give the batch result whatever the arrival order, and wherever they are stopped."""
+"""Streaming jobs give the batch result whatever the arrival order, and wherever they stop."""
 
 from datetime import timedelta
 from pathlib import Path

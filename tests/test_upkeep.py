@@ -45,7 +45,9 @@ def test_ranged_read_opens_only_its_months(spark, example, root):
     assert {row.tx_id for row in rows.collect()} == {2, 5, 6}
 
 
-def test_merging_a_log_in_reverse_with_a_stop(spark, awkward_tables, awkward_dir, root, stop_at_commit):
+def test_merging_a_log_in_reverse_with_a_stop(
+    spark, awkward_tables, awkward_dir, root, stop_at_commit
+):
     changes = awkward_tables.read("proc_tx_changes")
     tx_table.store_transactions(awkward_tables.read("proc_tx"), root)
     tx_table.merge_changes(changes.where("change_id >= 4e11"), root)
@@ -87,7 +89,8 @@ def test_files_may_be_loaded_in_any_order_and_again(spark, awkward_tables, awkwa
     rejected = f"""
         SELECT file_name, line_no, defect, raw_line
         FROM ({common_sql.JUDGED_LINES}) WHERE defect != 'HEADER'"""
-    assert_same_rows(file_load.read_loaded(spark, root), run_sql(awkward_dir, stored_sql.TX_FILE_LOAD))
+    loaded = run_sql(awkward_dir, stored_sql.TX_FILE_LOAD)
+    assert_same_rows(file_load.read_loaded(spark, root), loaded)
     assert_same_rows(file_load.read_quarantine(spark, root), run_sql(awkward_dir, rejected))
 
     version = Store(spark, root).version
@@ -120,7 +123,8 @@ def test_a_change_rewrites_only_the_years_that_it_affects(spark, make_tables, ro
     tables = make_tables(proc_tx=worked_example.TX, proc_tx_changes=[moved])
     counts_table.start_counts(tables.read("proc_tx"), root)
     before = Store(spark, root).folders(counts_table.COUNTS)
-    counts_table.apply_change_batch(tables.read("proc_tx_changes"), "b", tables.read("proc_tx"), root)
+    changes = tables.read("proc_tx_changes")
+    counts_table.apply_change_batch(changes, "only", tables.read("proc_tx"), root)
     after = Store(spark, root).folders(counts_table.COUNTS)
     assert {year for year in after if after[year] != before.get(year)} == {"2024", "2025"}
     assert_same_rows(
@@ -129,7 +133,7 @@ def test_a_change_rewrites_only_the_years_that_it_affects(spark, make_tables, ro
     )
 
 
-def test_backfill_resumes_without_touching_finished_years(spark, awkward_tables, root, stop_at_commit):
+def test_backfill_resumes_and_spares_finished_years(spark, awkward_tables, root, stop_at_commit):
     assert report_table.backfill_report(awkward_tables, root, 3) == list(range(2021, 2027))
     stop_at_commit(2)
     with pytest.raises(InterruptedError):
@@ -183,6 +187,7 @@ def test_saved_reports_are_stored_apart_from_refused_ones(spark, make_tables, ro
         [(*saved[2], "RANGE_END_MISSING"), (*saved[3], "RANGE_END_TOO_LATE")],
     )
 
-    saved_reports.run_saved_reports(make_tables(**worked_example.TABLES, saved_reports=saved[:1]), root)
+    fewer = make_tables(**worked_example.TABLES, saved_reports=saved[:1])
+    saved_reports.run_saved_reports(fewer, root)
     assert {row[0] for row in rows_of(saved_reports.read_saved_reports(spark, root))} == {1}
     assert saved_reports.read_refused(spark, root).isEmpty()
