@@ -2,25 +2,35 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.functions.months import ascending, index_of, month_start
+from tallygrid.functions.cells import COUNT_COLUMNS, sum_sql
+from tallygrid.functions.months import index_of, month_start
 from tallygrid.operators.grid import StatusGrid
+from tallygrid.operators.periods import fiscal_grid
+from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
 
 # The level forgets half of a month's evidence after this many months.
-HALF_LIFE = 4.0
+HALF_LIFE = 4
 
 # How many transactions per calendar month a seasonal pattern needs to count half: the smoothed
 # pattern against a flat year, and a single month against the smoothed pattern.
 SMOOTH_PRIOR = 0.5
-MONTH_PRIOR = 20.0
+MONTH_PRIOR = 20
 
-_SLOTS = range(12)
+# A count above SPIKE_FACTOR times the usual one, plus SPIKE_SLACK, is replaced by the usual one.
+SPIKE_FACTOR = 3
+SPIKE_SLACK = 10
 
+# In the estimate of growth, in transactions: the weight of "no growth", and the most that one
+# procedure may weigh.
+GROWTH_PRIOR = 100
+MAX_GROWTH_WEIGHT = 1000
 
-def forecast_year(grid: StatusGrid, first_month: date) -> DataFrame:
+
+def forecast_year(tables: Tables, first_month: date) -> DataFrame:
     """Forecast the twelve months from `first_month`, for procedures live a year before it.
 
     forecast = recent level * seasonal pattern * growth, all learned from earlier live months:
@@ -30,65 +40,87 @@ def forecast_year(grid: StatusGrid, first_month: date) -> DataFrame:
     - The level is an exponentially weighted Poisson estimate net of the pattern.
     - Growth is last year's, like for like, over all procedures.
 
-    The result is the median of a Poisson count with that mean, which minimises absolute error.
-    `actual` is the month's count, null for months beyond the grid.
+    None of the three follows a one-off spike. The result is the median of a Poisson count with
+    that mean, which minimises absolute error. `actual` is null for months beyond the history.
     """
-    cutoff = index_of(first_month)
-    summary = checkpoint(_summarise(grid, cutoff))
-    [(growth,)] = summary.where("months >= 24").selectExpr(
-        "coalesce((sum(last_year) + 1) / (sum(year_before) + 1), 1)"
-    ).collect()
-
-    smooth = f"""
-        ((seasons[pmod(slot - 1, 12)] + 2 * seasons[slot] + seasons[pmod(slot + 1, 12)]) / 4
-         + {SMOOTH_PRIOR}D) / (mean + {SMOOTH_PRIOR}D)"""
-    pattern = f"""transform(seasons, (count, slot) ->
-        (count + {MONTH_PRIOR}D * {smooth}) / (mean + {MONTH_PRIOR}D))"""
-    exposure = " + ".join(f"{_weight(11 - slot)} * pattern[{slot}]" for slot in _SLOTS)
-    fitted = summary.selectExpr("*", f"{pattern} AS pattern").selectExpr(
-        "proc_id", "actuals", "pattern", f"{growth}D * recent / ({exposure}) AS level"
-    )
-    return fitted.withColumn("slot", F.explode(ascending(0, 11))).select(
+    # In years that start with the first month, the forecast is for one whole year.
+    grid = fiscal_grid(tables, first_month.month)
+    year = first_month.year + (first_month.month > 1)
+
+    summary = checkpoint(_summarise(grid, year))
+    growth = _growth(summary)
+    fitted = _with_level(_with_pattern(summary))
+    return fitted.selectExpr("*", "posexplode(pattern) AS (m, share)").select(
         "proc_id",
-        month_start(f"{cutoff} + slot").alias("month_start"),
-        F.expr(f"IF({cutoff} + slot <= {grid.span.last}, actuals[slot], NULL) AS actual"),
-        F.expr("double(floor(level * pattern[slot] + 1 / 3)) AS forecast"),
+        month_start(f"{index_of(first_month)} + m").alias("month_start"),
+        F.expr(f"IF({year * 12} + m <= {grid.span.last}, actuals[m], NULL) AS actual"),
+        F.expr(f"double(floor({growth}D * level * share + 1 / 3)) AS forecast"),
     )
 
 
-def _weight(age: str | int) -> str:
-    return f"pow(0.5D, {age} / {HALF_LIFE}D)"
-
-
-def _summarise(grid: StatusGrid, cutoff: int) -> DataFrame:
-    """One row of sums per procedure. A month's `slot` is its place in a year from the cutoff on."""
-    months_live = f"{cutoff} - greatest(live_from, {grid.span.first})"
-    unused = grid.catalog.selectExpr("proc_id", "live_from", f"{cutoff} AS month", "0L AS n")
-    cells = (
-        grid.used.select(*unused.columns)
-        .unionByName(unused)
-        .selectExpr(
-            "proc_id",
-            "n",
-            f"{months_live} AS months",
-            f"{cutoff} - 1 - month AS age",
-            f"pmod(month - {cutoff}, 12) AS slot",
+def _summarise(grid: StatusGrid, year: int) -> DataFrame:
+    """One row per procedure, from its wholly live `years` before `year` and from `year` itself."""
+
+    def by_month(aggregate: str, years: str) -> Column:
+        terms = (f"{aggregate}(IF(year {years}, {count}, 0))" for count in COUNT_COLUMNS)
+        return F.expr(f"array({', '.join(terms)})")
+
+    return (
+        grid.years.where(f"first_live <= 1 AND year <= {year}")
+        .groupBy("proc_id")
+        .agg(
+            F.expr(f"count_if(year < {year}) AS years"),
+            F.expr(f"sum(IF(year = {year - 1}, {sum_sql()}, NULL)) AS last_total"),
+            F.expr(f"sum(IF(year = {year - 2}, {sum_sql()}, 0)) AS prior_total"),
+            by_month("sum", f"< {year}").alias("sums"),
+            by_month("max", f"< {year}").alias("peaks"),
+            by_month("sum", f"= {year - 1}").alias("recent"),
+            by_month("sum", f"= {year}").alias("actuals"),
         )
-        .where(f"months >= 12 AND {cutoff - 12} <= {grid.span.last}")
+        .where("last_total IS NOT NULL")
     )
 
-    def total(condition: str) -> str:
-        return f"sum(IF({condition}, n, 0))"
-
-    def by_slot(condition: str) -> str:
-        return f"array({', '.join(total(f'slot = {slot} AND {condition}') for slot in _SLOTS)})"
 
-    whole_years = "age >= 0 AND age < months - pmod(months, 12)"
-    return cells.groupBy("proc_id", "months").agg(
-        F.expr(f"{by_slot(whole_years)} AS seasons"),
-        F.expr(f"{total(whole_years)} / 12 AS mean"),
-        F.expr(f"sum(IF(age BETWEEN 0 AND 11, n * {_weight('age')}, 0)) AS recent"),
-        F.expr(f"{total('age BETWEEN 0 AND 11')} AS last_year"),
-        F.expr(f"{total('age BETWEEN 12 AND 23')} AS year_before"),
-        F.expr(f"{by_slot('age BETWEEN -12 AND -1')} AS actuals"),
+def _growth(summary: DataFrame) -> float:
+    """Last year's count over that of the year before, among procedures that were live in both."""
+    weight = f"least(1, {MAX_GROWTH_WEIGHT} / (last_total + prior_total + 1))"
+    sums = [f"coalesce(sum(bigint({year}_total * {weight})), 0)" for year in ("last", "prior")]
+    [(last, prior)] = summary.where("years > 1").selectExpr(*sums).collect()
+    return (last + GROWTH_PRIOR) / (prior + GROWTH_PRIOR)
+
+
+def _without_spike(count: str, usual: str) -> str:
+    return f"IF({count} > {SPIKE_FACTOR} * {usual} + {SPIKE_SLACK}, {usual}, {count})"
+
+
+def _total(values: str) -> str:
+    return f"aggregate({values}, 0D, (total, value) -> total + value)"
+
+
+def _with_pattern(summary: DataFrame) -> DataFrame:
+    """Add `pattern`: twelve factors around 1. A month's best year is judged by its other years."""
+    others = "(sums[m] - peak)"
+    peak = _without_spike("peak", f"try_divide({others}, years - 1)")
+    neighbours = "(seasons[pmod(m - 1, 12)] + 2 * count + seasons[pmod(m + 1, 12)]) / 4"
+    smooth = f"({neighbours} + {SMOOTH_PRIOR}D) / (mean + {SMOOTH_PRIOR}D)"
+    factor = f"(count + {MONTH_PRIOR} * {smooth}) / (mean + {MONTH_PRIOR})"
+    return summary.selectExpr(
+        "*",
+        f"transform(peaks, (peak, m) -> {others} + {peak}) AS seasons",
+        f"{_total('seasons')} / 12 AS mean",
+    ).selectExpr("*", f"transform(seasons, (count, m) -> {factor}) AS pattern")
+
+
+def _with_level(summary: DataFrame) -> DataFrame:
+    """Add `level`. A recent month is judged by the third highest, so that a lasting jump counts."""
+    weights = [0.5 ** ((11 - m) / HALF_LIFE) for m in range(12)]
+    counts = _without_spike("recent[m]", "usual * pattern[m]")
+    return summary.selectExpr(
+        "*",
+        f"array({', '.join(f'{weight}D' for weight in weights)}) AS weights",
+        "sort_array(zip_with(recent, pattern, (count, share) -> count / share))[9] AS usual",
+    ).selectExpr(
+        "*",
+        f"""{_total(f"transform(weights, (weight, m) -> weight * {counts})")}
+            / {_total("transform(weights, (weight, m) -> weight * pattern[m])")} AS level""",
     )

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.months import index_of, month_start
@@ -10,6 +10,10 @@ from tallygrid.operators.audits import arrivals
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
 
+# In learning the delays, no month of one block weighs more than this many transactions, so that a
+# single bulk delivery doesn't pass for the rule.
+MAX_MONTH_WEIGHT = 1000
+
 
 def nowcast(tables: Tables, as_of_month: date, open_months: int = 3) -> DataFrame:
     """Per block, the final count of each month just before `as_of_month`, as seen at its start.
@@ -45,15 +49,20 @@ def _growth_to_come(known: DataFrame, ages: int) -> list[float]:
     row is thus part of that base from its own lag until its month's present age, and two sums
     per age, bounded by the calendar, hold all there is to learn.
     """
+    size = F.sum("n").over(Window.partitionBy("block_id", "month"))
+    # As decimals, the weights add up to the same sums in any order.
+    weighted = (F.col("n") * F.least(F.lit(1), MAX_MONTH_WEIGHT / size)).cast("decimal(18, 9)")
     steps = (
-        known.selectExpr("stack(2, lag_months, n, 0L, age, 0L, n) AS (step, arriving, leaving)")
+        known.withColumn("n", weighted)
+        .selectExpr("stack(2, lag_months, n, NULL, age, NULL, n) AS (step, arriving, leaving)")
         .groupBy("step")
         .sum("arriving", "leaving")
+        .fillna(0)
     )
     growth, base = [1.0] * ages, 0
     for step, arriving, leaving in sorted(steps.collect()):
         if base:
             for age in range(min(step, ages)):
-                growth[age] *= 1 + arriving / base
+                growth[age] *= 1 + float(arriving / base)
         base += arriving - leaving
     return growth

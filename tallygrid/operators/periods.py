@@ -13,22 +13,25 @@ from tallygrid.sources.tables import Tables
 _MAX_WEEKS = 53
 
 
-def fiscal_quarter_report(tables: Tables, first_month: int = 10) -> DataFrame:
-    """Per procedure and fiscal year, four quarter cells and a total.
+def fiscal_grid(tables: Tables, first_month: int) -> StatusGrid:
+    """The whole-history grid by fiscal years, each named after the calendar year in which it ends.
 
-    The fiscal year starts in `first_month` and is named after the calendar year in which it ends.
-    Moving all dates forward until that month is January turns it into a calendar year.
+    Moving all dates forward until `first_month` is January turns those into calendar years.
     """
     if not 1 <= first_month <= 12:
         raise ValueError(f"first_month must be from 1 to 12, not {first_month}")
     shift = (13 - first_month) % 12
-    grid = StatusGrid.counting(
+    return StatusGrid.counting(
         tables.activity.withColumn("ts", F.add_months("ts", shift)),
         shown_procs(tables).withColumn("live_from", F.col("live_from") + shift),
     )
+
+
+def fiscal_quarter_report(tables: Tables, first_month: int = 10) -> DataFrame:
+    """Per procedure and fiscal year from `first_month` on, four quarter cells and a total."""
+    years = fiscal_grid(tables, first_month).years
     quarters = [f"{cell_sql(3 * q - 2, 3 * q)} AS q{q}" for q in range(1, 5)]
-    total = f"{sum_sql()} AS total"
-    return grid.years.selectExpr("proc_id", "year AS fiscal_year", *quarters, total)
+    return years.selectExpr("proc_id", "year AS fiscal_year", *quarters, f"{sum_sql()} AS total")
 
 
 def weekly_report(tables: Tables) -> DataFrame:

@@ -54,8 +54,8 @@ def volume_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each procedure's forecast for twelve months, beside what happened in them."""
-    grid = StatusGrid.of(Tables.in_folder(spark, data_dir))
-    return forecast_year(grid, PREDICTED_FROM).where("actual IS NOT NULL")
+    tables = Tables.in_folder(spark, data_dir)
+    return forecast_year(tables, PREDICTED_FROM).where("actual IS NOT NULL")
 
 
 def dormancy_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,19 +121,31 @@ def test_forecast_beats_repeating_last_year(any_input):
 
 def test_forecast_ignores_the_months_that_it_predicts(sample):
     def forecasts(tables):
-        return forecast_year(StatusGrid.of(tables), PREDICTED_FROM).drop("actual")
+        return forecast_year(tables, PREDICTED_FROM).drop("actual")
 
     assert_same_rows(forecasts(with_fewer_rows_from_july_2025(sample, "ts")), forecasts(sample))
 
 
 def test_forecast_of_the_future_continues_a_steady_pattern(make_tables):
     year = [100] * 6 + [300] * 6
-    grid = StatusGrid.of(make_tables(**monthly_tables({1: year * 3})))
-    rows = forecast_year(grid, date(2023, 1, 1)).orderBy("month_start").collect()
+    tables = make_tables(**monthly_tables({1: year * 3}))
+    rows = forecast_year(tables, date(2023, 1, 1)).orderBy("month_start").collect()
     assert [row.actual for row in rows] == [None] * 12
     assert [row.forecast for row in rows] == pytest.approx(year, rel=0.03)
 
 
+def test_forecast_ignores_a_spike_but_follows_a_jump(make_tables):
+    series = {
+        1: [20] * 30 + [5000] + [20] * 17,
+        2: [20] * 40 + [5000] + [20] * 7,
+        3: [20] * 36 + [60] * 12,
+        **{no: [40] * 48 for no in range(4, 40)},
+    }
+    rows = forecast_year(make_tables(**monthly_tables(series)), date(2024, 1, 1)).collect()
+    yearly = [sum(row.forecast for row in rows if row.proc_id == no) for no in (1, 2, 3, 4)]
+    assert yearly == pytest.approx([240, 240, 720, 480], rel=0.2)
+
+
 def test_dormancy_outcomes_and_score_range(any_input):
     session, data_dir = any_input
     found = rows_of(estimates.dormancy_prediction(session, data_dir))
@@ -199,6 +211,18 @@ def test_nowcast_ignores_rows_recorded_later(sample):
     )
 
 
+def test_nowcast_is_not_swayed_by_one_bulk_delivery(sample):
+    bulk = sample.spark.range(30_000).selectExpr(
+        "-id", "1L", "TIMESTAMP_NTZ '2023-02-10'", "true", "TIMESTAMP_NTZ '2023-02-10'"
+    )
+
+    def still_to_come(tables):
+        return sum(row.estimate - row.n_known for row in nowcast(tables, PREDICTED_FROM).collect())
+
+    with_bulk = sample.replacing(proc_tx=sample.read("proc_tx").union(bulk))
+    assert still_to_come(with_bulk) == pytest.approx(still_to_come(sample), rel=0.05)
+
+
 def test_nowcast_recovers_a_steady_delay_pattern(make_tables):
     lags = [0] * 6 + [1] * 3 + [3]
     times = [(month, month + lag) for month in range(1, 7) for lag in lags]
