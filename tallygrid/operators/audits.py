@@ -30,7 +30,7 @@ def reconciliation(tables: Tables) -> DataFrame:
 
 def early_activity(tables: Tables) -> DataFrame:
     """Procedures used before their enablement date, and how much of that use `ST` hides."""
-    days = dated_active(tables.activity).selectExpr("proc_id", "date(ts) AS day", "ts")
+    days = dated_active(tables.activity).select("proc_id", "day", "ts")
     months = (
         shown_lookup(tables, "enabled_on")
         .tally(days, least=["ts"])
@@ -75,13 +75,14 @@ def repeated_submissions(tx: DataFrame) -> DataFrame:
     Times at midnight only give the day, so they don't count as equal.
     """
     key = ["proc_id", "ts"]
-    timed = tx.where("active AND proc_id IS NOT NULL AND ts > date(ts)").select("tx_id", *key)
+    active = tx.where("active").select("tx_id", *key)
+    timed = active.where("proc_id IS NOT NULL AND ts > date(ts)")
     groups = timed.groupBy(*key).agg(
         F.min("tx_id").alias("original_tx_id"), F.count("*").alias("group_size")
     )
     return (
         Lookup.of(groups.where("group_size > 1"), *key)
-        .join(timed, "inner", spread_by=["tx_id"])
+        .join(active, "inner", spread_by=["tx_id"])
         .where("tx_id > original_tx_id")
         .select("tx_id", *key, "original_tx_id", "group_size")
     )
@@ -89,7 +90,7 @@ def repeated_submissions(tx: DataFrame) -> DataFrame:
 
 def arrivals(tables: Tables) -> DataFrame:
     """`n` counted transactions per block, `month` index and the months until they were recorded."""
-    month = month_index("ts")
+    month = month_index("day")
     rows = dated_active(tables.read("proc_tx")).select(
         "proc_id",
         month.alias("month"),

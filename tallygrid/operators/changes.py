@@ -117,13 +117,13 @@ def _counts_before_and_after(tables: Tables) -> DataFrame:
     stored = (
         dated_active(tables.read("proc_tx", "tx_id", *values))
         .join(deciding.side.select("tx_id", "change_id"), "tx_id", "left")
-        .selectExpr("proc_id", "ts", "1 AS old_n", "int(change_id IS NULL) AS new_n")
+        .selectExpr("proc_id", "day", "1 AS old_n", "int(change_id IS NULL) AS new_n")
     )
     changed = dated_active(deciding.rows.where("NOT deleted")).selectExpr(
-        "proc_id", "ts", "0 AS old_n", "1 AS new_n"
+        "proc_id", "day", "0 AS old_n", "1 AS new_n"
     )
     return (
         stored.unionByName(changed)
-        .groupBy("proc_id", month_index("ts").alias("month"))
+        .groupBy("proc_id", month_index("day").alias("month"))
         .agg(F.sum("old_n").alias("old_n"), F.sum("new_n").alias("new_n"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import Lookup
-from tallygrid.sources.workspace import checkpoint
+from tallygrid.sources.workspace import written
 
 
 def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -17,7 +17,7 @@ def component_roots(links: DataFrame, left: str, right: str) -> DataFrame:
     edges = links.selectExpr(f"greatest({left}, {right}) AS high", f"least({left}, {right}) AS low")
     edges = edges.where("high != low")
     while True:
-        edges = checkpoint(edges.distinct())
+        edges = written(edges.distinct())
         followers = _followers(edges)
         if followers.rows.where("links > 1").isEmpty():
             return edges.selectExpr("high AS node", "low AS root")

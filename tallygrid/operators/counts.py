@@ -12,19 +12,25 @@ from tallygrid.sources.workspace import checkpoint_noting
 
 
 def dated_active(tx: DataFrame) -> DataFrame:
-    """The transactions that can be counted: not voided, and with a time."""
-    return tx.where("active AND ts IS NOT NULL")
+    """The transactions that can be counted, being active and having a time, with their `day`.
+
+    Finding the day is the dearest step per row. The fallback is never used, but it tells Spark
+    that `day` isn't null, so that joins don't make it repeat that step for their null checks.
+    """
+    dated = tx.where("active AND ts IS NOT NULL")
+    return dated.selectExpr("*", "coalesce(date(ts), DATE '1970-01-01') AS day")
 
 
 def count_by_year(
     rows: DataFrame, keys: Sequence[str] = ("proc_id",), weight: str = "1L"
 ) -> DataFrame:
-    """One row per key and `year` of `ts`, with the monthly counts `n1`..`n12`.
+    """One row per key and `year` of `day`, with the monthly counts `n1`..`n12`.
 
-    Counting and pivoting are one aggregation, so the transactions are shuffled once, after each
-    task has folded its share of a busy procedure into one row per year.
+    `weight` is SQL for the number of transactions that a row stands for. Counting and pivoting
+    are one aggregation, so the rows are shuffled once, after each task has folded its share of a
+    busy procedure into one row per year.
     """
-    dated = rows.selectExpr("*", "year(ts) AS year", "month(ts) AS month")
+    dated = rows.selectExpr("*", "year(day) AS year", "month(day) AS month")
     return dated.groupBy(*keys, "year").agg(
         *(F.expr(f"sum(IF(month = {month}, {weight}, 0L)) AS n{month}") for month in MONTHS)
     )
@@ -54,11 +60,6 @@ def used_bounds() -> tuple[Column, Column]:
     return first_among(MONTHS), first_among(MONTHS[::-1])
 
 
-def count_history(tx: DataFrame, weight: str = "1L") -> tuple[DataFrame, MonthSpan]:
-    """`count_by_year` of all active transactions, checkpointed, and the months that they span."""
-    return checkpoint_with_span(count_by_year(dated_active(tx), weight=weight), *used_bounds())
-
-
 def history_span(tx: DataFrame) -> MonthSpan:
     """The months from the earliest to the latest active transaction, whatever its procedure."""
     bounds = dated_active(tx).selectExpr("min(ts) AS first", "max(ts) AS last")
@@ -83,7 +84,7 @@ def count_by_month(tx: DataFrame, *measures: Column) -> DataFrame:
     """`n` active transactions per `proc_id` (null included) and `month_start`, and any measures."""
     return (
         dated_active(tx)
-        .groupBy("proc_id", F.trunc("ts", "month").alias("month_start"))
+        .groupBy("proc_id", F.trunc("day", "month").alias("month_start"))
         .agg(F.count("*").alias("n"), *measures)
     )
 
@@ -114,7 +115,7 @@ def counts_in_range(tx: DataFrame, dates: DateRange) -> DataFrame:
 
 def calendar(tx: DataFrame) -> DataFrame:
     """Every month of the history, without gaps, with its number of active transactions."""
-    used = dated_active(tx).groupBy(month_index("ts").alias("index")).count()
+    used = dated_active(tx).groupBy(month_index("day").alias("index")).count()
     used, span = checkpoint_with_span(used, F.col("index"))
     months = tx.sparkSession.range(span.first, span.last + 1).selectExpr("int(id) AS index")
     return (

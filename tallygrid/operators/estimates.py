@@ -56,7 +56,7 @@ def delay_quantiles(tables: Tables, accuracy: int = 2000) -> DataFrame:
     delays = dated_active(tables.read("proc_tx")).select(
         "tx_id",
         "proc_id",
-        month_index("ts").alias("month"),
+        month_index("day").alias("month"),
         F.expr("greatest(bigint(recorded_at - ts), 0) AS seconds"),
     )
     summary = (
@@ -92,8 +92,8 @@ def busiest_procs(tx: DataFrame, share: float = 0.002) -> DataFrame:
     partial = (
         dated_active(tx)
         .where("proc_id IS NOT NULL")
-        .selectExpr("proc_id", "ts", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
-        .groupBy(F.year("ts").alias("year"), "merge_group")
+        .selectExpr("*", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
+        .groupBy(F.year("day").alias("year"), "merge_group")
         .agg(
             F.expr(f"approx_top_k_accumulate(proc_id, {tracked}) AS sketch"),
             F.count("*").alias("n"),
@@ -117,7 +117,7 @@ def sampled_totals(tables: Tables, one_in: int = 10) -> DataFrame:
     drawn = f"xxhash64(tx_id) <= {2**64 // one_in - 2**63 - 1}L"
     # Transactions that aren't drawn lose their procedure: they only widen the history.
     tx = tables.read("proc_tx").withColumn("proc_id", F.expr(f"IF({drawn}, proc_id, NULL)"))
-    grid = StatusGrid.counting(tx, shown_procs(tables))
+    grid = StatusGrid.counting(dated_active(tx), shown_procs(tables))
     sampled = grid.used.groupBy("block_id", year_of("month").alias("year")).agg(
         F.sum("n").alias("n_sampled")
     )

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame
 from tallygrid.functions.cells import COUNT_ARRAY, COUNT_COLUMNS, MONTHS, NOT_YET_ENABLED
 from tallygrid.functions.months import DateRange, MonthSpan
 from tallygrid.operators.catalog import shown_procs
-from tallygrid.operators.counts import count_by_year, count_history, dated_active
+from tallygrid.operators.counts import (
+    checkpoint_with_span,
+    count_by_year,
+    dated_active,
+    used_bounds,
+)
 from tallygrid.sources.tables import Tables
 
 
@@ -80,17 +85,17 @@ class StatusGrid:
     @classmethod
     def of(cls, tables: Tables, dates: DateRange | None = None) -> StatusGrid:
         """The grid of all shown procedures, by default over the whole history."""
-        return cls.counting(tables.activity, shown_procs(tables), dates)
+        return cls.counting(dated_active(tables.activity), shown_procs(tables), dates)
 
     @classmethod
     def counting(
         cls, tx: DataFrame, catalog: DataFrame, dates: DateRange | None = None, weight: str = "1L"
     ) -> StatusGrid:
-        """The grid of `catalog`. Without `dates` it spans all active rows of `tx`."""
+        """The grid of `catalog` over `dated_active` rows; without `dates`, over all of them."""
         if dates is None:
-            return cls(catalog, *count_history(tx, weight))
-        in_range = dated_active(tx).where(dates.holds("ts"))
-        return cls(catalog, count_by_year(in_range, weight=weight), dates.span)
+            counts = count_by_year(tx, weight=weight)
+            return cls(catalog, *checkpoint_with_span(counts, *used_bounds()))
+        return cls(catalog, count_by_year(tx.where(dates.holds("ts")), weight=weight), dates.span)
 
     @property
     def years(self) -> DataFrame:

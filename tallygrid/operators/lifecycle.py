@@ -76,7 +76,7 @@ def silent_stretches(grid: StatusGrid, min_months: int = 3) -> DataFrame:
 def first_uses(tables: Tables) -> DataFrame:
     """How long each procedure enabled within the history waited for its first and tenth use."""
     catalog = shown_lookup(tables, "block_id", "enabled_on")
-    days = dated_active(tables.activity).selectExpr("proc_id", "date(ts) AS day", "ts")
+    days = dated_active(tables.activity).select("proc_id", "day", "ts")
     up_to_day = Window.partitionBy("proc_id").orderBy("day").rowsBetween(*UP_TO_THIS_ROW)
     # Transactions that are nobody's use gather under a null id: they still widen the history.
     daily = (

@@ -22,7 +22,7 @@ def fiscal_grid(tables: Tables, first_month: int) -> StatusGrid:
         raise ValueError(f"first_month must be from 1 to 12, not {first_month}")
     shift = (13 - first_month) % 12
     return StatusGrid.counting(
-        tables.activity.withColumn("ts", F.add_months("ts", shift)),
+        dated_active(tables.activity).withColumn("day", F.add_months("day", shift)),
         shown_procs(tables).withColumn("live_from", F.col("live_from") + shift),
     )
 
@@ -39,7 +39,7 @@ def weekly_report(tables: Tables) -> DataFrame:
     by_week = ", ".join(f"count_if(week = {week})" for week in range(1, _MAX_WEEKS + 1))
     counts = (
         dated_active(tables.activity)
-        .selectExpr("*", "extract(YEAROFWEEK FROM ts) AS iso_year", "weekofyear(ts) AS week")
+        .selectExpr("*", "extract(YEAROFWEEK FROM day) AS iso_year", "weekofyear(day) AS week")
         .groupBy("proc_id", "iso_year")
         .agg(
             F.expr(f"array({by_week}) AS counts"),
@@ -83,7 +83,7 @@ def _week_index(moment: str) -> Column:
 def daily_series(tables: Tables) -> DataFrame:
     """Each active block's counted transactions per day, without gaps, with two running sums."""
     catalog = shown_lookup(tables, "block_id", "live_from")
-    days = dated_active(tables.activity).selectExpr("proc_id", "date(ts) AS day")
+    days = dated_active(tables.activity).select("proc_id", "day")
     # Uncounted transactions gather under a null block: they still widen the history.
     counting_block = F.when(month_index("day") >= F.col("live_from"), F.col("block_id"))
     used = (

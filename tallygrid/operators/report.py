@@ -11,7 +11,7 @@ from tallygrid.functions.cells import CELL_COLUMNS, merged_cells_sql, merged_cou
 from tallygrid.functions.months import DateRange
 from tallygrid.functions.names import NameList, folded, is_listed, parse_names
 from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
-from tallygrid.operators.counts import from_summary, pool_unselected
+from tallygrid.operators.counts import dated_active, from_summary, pool_unselected
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.sources.tables import Tables
 
@@ -67,7 +67,7 @@ def status_report(
         tx, weight = from_summary(monthly_counts, tx, dates), "n"
     if filters:
         tx = pool_unselected(tx, catalog)
-    grid = require_history(StatusGrid.counting(tx, catalog, dates, weight))
+    grid = require_history(StatusGrid.counting(dated_active(tx), catalog, dates, weight))
     return report_rows(grid.years, ignore_case=ignore_case, in_order=True)
 
 

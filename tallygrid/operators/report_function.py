@@ -50,7 +50,7 @@ def _checked_bound(given: str, extreme: str, tx: str) -> str:
 def _definition(name: str) -> str:
     first_day = _checked_bound("start_date", "min", f"{name}_tx")
     last_day = _checked_bound("end_date", "max", f"{name}_tx")
-    counts = ", ".join(f"count_if(month(ts) = {m}) AS c{m}" for m in MONTHS)
+    counts = ", ".join(f"count_if(month(day) = {m}) AS c{m}" for m in MONTHS)
     live = ", ".join(f"IF({m} >= first_live, coalesce(c{m}, 0), 0) AS n{m}" for m in MONTHS)
     key = ", ".join(REPORT_KEY)
     return f"""
@@ -74,10 +74,10 @@ def _definition(name: str) -> str:
             FROM (SELECT *, explode(sequence(year(first_day), year(last_day))) AS year
                   FROM selected)
         ), counts AS (
-            SELECT proc_id, year(ts) AS year, {counts}
+            SELECT proc_id, year(day) AS year, {counts}
             FROM {name}_tx
             WHERE start_date IS NULL OR (ts >= start_date AND ts < date_add(end_date, 1))
-            GROUP BY proc_id, year(ts)
+            GROUP BY proc_id, year(day)
         ), merged AS (
             SELECT {key}, {", ".join(merged_counts_sql())}
             FROM (SELECT years.*, {live} FROM years LEFT JOIN counts USING (proc_id, year))

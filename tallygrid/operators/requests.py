@@ -100,7 +100,7 @@ def run_requests(requests: DataFrame, key: str, tables: Tables) -> tuple[DataFra
     per piece. Every range is then a run of whole pieces, so its edge months are exact to the day.
     """
     pieces, history = checkpoint_with_span(
-        _count_pieces(tables.activity, requests), month_index("ts")
+        _count_pieces(tables.activity, requests), month_index("day")
     )
     checked = check_requests(requests, key, history)
     picks = (
@@ -110,7 +110,7 @@ def run_requests(requests: DataFrame, key: str, tables: Tables) -> tuple[DataFra
         .withColumn("range_first", month_index("range_start"))
         .withColumn("range_last", month_index("range_end"))
     )
-    in_range = picks.join(pieces, "proc_id").where("ts BETWEEN range_start AND range_end")
+    in_range = picks.join(pieces, "proc_id").where("day BETWEEN range_start AND range_end")
     counts = count_by_year(in_range, [key, "proc_id"], weight="n")
     reports = report_rows(year_rows(picks, counts, [key, "proc_id"]), per=[key])
     refused = checked.where("status != 'OK'").selectExpr(key, "status AS error_code")
@@ -183,7 +183,7 @@ def _passes_block_list(block_name: str) -> str:
 
 
 def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
-    """`n` per procedure and piece of a month; `ts` is the piece's first day."""
+    """`n` per procedure and piece of a month; `day` is the piece's first day."""
     cuts = (
         requests.selectExpr("explode(array(start_date, date_add(end_date, 1))) AS cut")
         .where("day(cut) > 1")
@@ -197,9 +197,8 @@ def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
     )
     return (
         dated_active(tx)
-        .selectExpr("proc_id", "date(ts) AS day")
         .join(F.broadcast(piece_of_day), "day", "left")
-        .groupBy("proc_id", F.expr("coalesce(cut, trunc(day, 'month')) AS ts"))
+        .groupBy("proc_id", F.expr("coalesce(cut, trunc(day, 'month')) AS day"))
         .agg(F.count("*").alias("n"))
     )
 
@@ -221,13 +220,13 @@ def _running_counts(
     window is longer than the calendar. Each transaction is also booked under a null scope, whose
     days make up the history.
     """
-    days = members.tally(dated_active(tx).selectExpr("proc_id", "date(ts) AS day"), "left")
-    counted = F.when(month_index("day") >= F.col("live_from"), F.col("n"))
+    days = members.tally(dated_active(tx).select("proc_id", "day"), "left")
+    own_scopes = "array(NULL, proc_scope, block_scope, all_scope)"
     booked = (
-        days.withColumn("n", counted)
-        .selectExpr("day", "n", "posexplode(array(NULL, proc_scope, block_scope, all_scope))")
-        .where("pos = 0 OR (col IS NOT NULL AND n > 0)")
-        .selectExpr("col AS scope", "day", "n", "false AS probed")
+        days.withColumn("counted", month_index("day") >= F.col("live_from"))
+        .selectExpr("*", f"posexplode({own_scopes}) AS (i, scope)")
+        .where("i = 0 OR (counted AND scope IS NOT NULL)")
+        .selectExpr("scope", "day", "n", "false AS probed")
     )
     up_to_day = Window.partitionBy("scope").orderBy("day").rowsBetween(*UP_TO_THIS_ROW)
     running = (

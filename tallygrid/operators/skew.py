@@ -49,6 +49,8 @@ class Lookup:
         """
         if self.fits:
             return rows.join(self.side, self.key, how)
+        if rows.select(self.key).dtypes != self.rows.select(self.key).dtypes:
+            raise TypeError(f"{self.key} must have the same types on both sides to hash alike")
         hot = F.broadcast(_hot_keys(rows, self.key))
         is_hot = F.xxhash64(*self.key) == F.col("key_hash")
         ways = F.coalesce("ways", F.lit(1))

@@ -42,6 +42,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame) -> DataFrame:
+    """Cut the lineage of `rows` by writing them as a table in the shared folder.
+
+    For loops. A checkpoint inherits its plan's size estimate, which joins multiply from pass to
+    pass until planning stalls on the arithmetic; a table has its true size.
+    """
+    folder = fresh_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def checkpoint_noting(rows: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Checkpoint `rows` and take some aggregates of bounded size in the same pass.
 

@@ -37,11 +37,11 @@ def close_months(tx: DataFrame, tables: Tables, root: str, grace_days: int = 5)
         compact_appends(store, ADJUSTMENTS)
         booked = (
             catalog.join(dated_active(batch), "inner", spread_by=["tx_id"])
-            .where(month_index("ts") >= F.col("live_from"))
+            .where(month_index("day") >= F.col("live_from"))
             .selectExpr(
-                "* EXCEPT (active, live_from)",
-                "trunc(ts, 'month') AS month_start",
-                f"date(recorded_at) > date_add(last_day(ts), {grace_days}) AS late",
+                "* EXCEPT (active, day, live_from)",
+                "trunc(day, 'month') AS month_start",
+                f"date(recorded_at) > date_add(last_day(day), {grace_days}) AS late",
             )
         )
         added = booked.groupBy("block_id", "month_start").agg(

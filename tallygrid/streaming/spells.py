@@ -49,7 +49,7 @@ def _stretches(tx: DataFrame, gap_days: int) -> DataFrame:
     return (
         dated_active(tx)
         .where("proc_id IS NOT NULL")
-        .groupBy("proc_id", F.expr(f"floor(unix_date(date(ts)) / {gap_days}) AS period"))
+        .groupBy("proc_id", F.expr(f"floor(unix_date(day) / {gap_days}) AS period"))
         .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
         .drop("period")
     )

@@ -58,7 +58,7 @@ def stage_moves(store: Store, changes: DataFrame, tx: DataFrame) -> tuple[Staged
     """
     state = ["tx_id", "change_id", "proc_id", "month_start"]
     starting = dated_active(tx).selectExpr(
-        "tx_id", f"{_UNCHANGED}L AS change_id", "proc_id", "trunc(ts, 'month') AS month_start"
+        "tx_id", f"{_UNCHANGED}L AS change_id", "proc_id", "trunc(day, 'month') AS month_start"
     )
     changed_ids = Lookup.of(changes.select("tx_id").distinct(), "tx_id")
     known = starting.unionByName(store.read(MOVES).select(*state))

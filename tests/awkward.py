@@ -26,7 +26,7 @@ BLOCKS = [
 
 NAMES = [
     *["Visado", "Visado", "visado ", " Visado", "Visad", "Bisado", "Zarpe", "Zarpe|Arribo"],
-    *["Devolución", "DEVOLUCIÓN", "Devolución", "O'Neil \\ \"x\"\r\ny", "a", "b", "a😀"],
+    *["Devolución", "DEVOLUCIÓN", "Devolucio\u0301n", "O'Neil \\ \"x\"\r\ny", "a", "b", "a😀"],
     *["", " ", None, None],
 ]
 

@@ -42,7 +42,13 @@ def test_whole_names_are_compared_and_swaps_are_two_edits(make_tables):
     assert_same_rows(groups.select("proc_id", "group_id"), [(2, 2), (3, 2), (4, 2)])
 
 
-def test_long_chain_becomes_one_component(spark):
+def test_many_passes_stay_cheap(spark):
+    ascending_chain = spark.range(50_000).selectExpr("id", "id + 1 AS next")
+    roots = component_roots(ascending_chain, "id", "next")
+    assert_same_rows(roots.groupBy("root").count(), [(0, 50_000)])
+
+
+def test_shuffled_chain_becomes_one_component(spark):
     nodes = random.Random(2).sample(range(1000), 1000)
     links = spark.createDataFrame([*pairwise(nodes), (2001, 2000), (3000, 3000)], "a long, b long")
     expected = [(node, 0) for node in range(1, 1000)] + [(2001, 2000)]

@@ -68,7 +68,7 @@ def test_range_may_span_centuries(report, example):
         ("  ", "", FULL_HISTORY),
         ("Permits", "Refund|Renew", FULL_HISTORY[2:4]),
         ("|", None, []),
-        ("tax|Tax\t| Tax|Legacy", None, []),
+        ("tax|Tax\t|\u00a0Tax|Legacy", None, []),
     ],
 )
 def test_lists_select_rows_but_keep_the_range(report, example, block_list, proc_list, expected):

@@ -11,7 +11,7 @@ from tests.worked_example import BLOCKS, FULL_HISTORY, TX
 
 
 def test_every_text_survives_the_files(spark, make_tables, root):
-    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "é😀", "null", "﻿", "\x00"]
+    pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "#", "é😀", "null", "\ufeff", "\x00"]
     names = [None, *{"".join(parts) for parts in product(pieces, repeat=3)}, "long " * 5000]
     procs = [(no, 10, no, name, True, None) for no, name in enumerate(names)]
     report = status_report(make_tables(proc_blocks=BLOCKS, procs=procs, proc_tx=TX))

@@ -35,6 +35,12 @@ def test_salted_join_equals_the_plain_join(large_spark, how):
     assert_same_rows(joined, rows.join(lookup, "key", how))
 
 
+def test_salting_refuses_keys_that_would_hash_differently(large_spark):
+    lookup = Lookup.of(large_spark.range(3).selectExpr("int(id) AS key"), "key")
+    with pytest.raises(TypeError, match="same types"):
+        lookup.join(lopsided(large_spark, 9), "inner", spread_by=["id"])
+
+
 def test_salting_spreads_a_hot_key(large_spark):
     rows = lopsided(large_spark, 120_000)
     lookup = large_spark.range(1000).selectExpr("id AS key", "-id AS value")
