@@ -1,6 +1,6 @@
 """Stored monthly counts, kept current from batches of changes without counting history again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.counts import count_by_month, dated_active
@@ -23,9 +23,6 @@ MOVES = StoredTable(
     "old_proc_id bigint, old_month_start date",
 )
 
-# The place in the log of a transaction's starting state: before every change.
-_UNCHANGED = -(2**63)
-
 
 def start_counts(tx: DataFrame, root: str) -> None:
     """Store the monthly counts of `tx`, unless `root` holds them already."""
@@ -56,31 +53,40 @@ def stage_moves(store: Store, changes: DataFrame, tx: DataFrame) -> tuple[Staged
 
     Only the changed transactions are taken from `tx` and from the earlier moves.
     """
-    state = ["tx_id", "change_id", "proc_id", "month_start"]
-    starting = dated_active(tx).selectExpr(
-        "tx_id", f"{_UNCHANGED}L AS change_id", "proc_id", "trunc(day, 'month') AS month_start"
-    )
     changed_ids = Lookup.of(changes.select("tx_id").distinct(), "tx_id")
-    known = starting.unionByName(store.read(MOVES).select(*state))
-    known = known.join(changed_ids.side, "tx_id", "left_semi")
+    starting = dated_active(tx).selectExpr("tx_id", "proc_id", "trunc(day, 'month') AS month_start")
+    applied = store.read(MOVES).selectExpr(
+        "tx_id", "change_id", "proc_id", "month_start", "change_id AS applied_id"
+    )
     arriving = changes.selectExpr(
-        *state[:3], "IF(op != 'D' AND active, trunc(ts, 'month'), NULL) AS month_start"
+        "tx_id",
+        "change_id",
+        "proc_id",
+        "IF(op != 'D' AND active, trunc(ts, 'month'), NULL) AS month_start",
     )
+
+    def before(column: str) -> Column:
+        """The value after the last applied change or, failing one, in the starting state."""
+        return F.expr(f"""
+            IF(max(applied_id) IS NOT NULL, max_by({column}, applied_id),
+               max(IF(change_id IS NULL, {column}, NULL))) AS old_{column}""")
+
     moves = (
-        known.selectExpr("*", "change_id AS known_id")
+        applied.unionByName(starting, allowMissingColumns=True)
+        .join(changed_ids.side, "tx_id", "left_semi")
         .unionByName(arriving, allowMissingColumns=True)
         .groupBy("tx_id")
         .agg(
             F.expr("max(change_id) AS change_id"),
             F.expr("max_by(proc_id, change_id) AS proc_id"),
             F.expr("max_by(month_start, change_id) AS month_start"),
-            F.expr("max_by(proc_id, known_id) AS old_proc_id"),
-            F.expr("max_by(month_start, known_id) AS old_month_start"),
-            F.expr("max(known_id) AS known_id"),
+            before("proc_id"),
+            before("month_start"),
+            F.expr("max(applied_id) AS applied_id"),
         )
-        .where("change_id IS DISTINCT FROM known_id")
+        .where("change_id IS DISTINCT FROM applied_id")
     )
-    staged = stage_append(store, MOVES, moves.drop("known_id"))
+    staged = stage_append(store, MOVES, moves.drop("applied_id"))
     deltas = (
         store.read_staged(staged)
         .selectExpr(
