@@ -2,8 +2,8 @@
 
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -47,7 +47,9 @@ def _learn(past: DataFrame) -> str:
         array_to_vector(F.expr(f"array({', '.join(_FEATURES)})")).alias("features"),
         F.expr("double(went_dormant) AS label"),
     )
-    model = LogisticRegression(regParam=1 / known, maxIter=25, tol=1e-4).fit(training)
+    # With so few features, reweighted least squares needs far fewer passes than L-BFGS.
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1 / known, tol=1e-2)
+    model = logistic.fit(training)
     weighted = zip(model.coefficients, _FEATURES, strict=True)
     terms = [f"{weight}D * {feature}" for weight, feature in weighted]
     return f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))"

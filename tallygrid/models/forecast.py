@@ -1,5 +1,6 @@
 """Twelve-month forecasts of each procedure's counts."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -50,11 +51,11 @@ def forecast_year(tables: Tables, first_month: date) -> DataFrame:
     summary = checkpoint(_summarise(grid, year))
     growth = _growth(summary)
     fitted = _with_level(_with_pattern(summary))
-    return fitted.selectExpr("*", "posexplode(pattern) AS (m, share)").select(
+    return fitted.selectExpr("*", "explode(sequence(0, 11)) AS m").select(
         "proc_id",
         month_start(f"{index_of(first_month)} + m").alias("month_start"),
         F.expr(f"IF({year * 12} + m <= {grid.span.last}, actuals[m], NULL) AS actual"),
-        F.expr(f"double(floor({growth}D * level * share + 1 / 3)) AS forecast"),
+        F.expr(f"double(floor({growth}D * level * pattern[m] + 1 / 3)) AS forecast"),
     )
 
 
@@ -93,34 +94,39 @@ def _without_spike(count: str, usual: str) -> str:
     return f"IF({count} > {SPIKE_FACTOR} * {usual} + {SPIKE_SLACK}, {usual}, {count})"
 
 
-def _total(values: str) -> str:
-    return f"aggregate({values}, 0D, (total, value) -> total + value)"
+def _by_month(term: Callable[[int], str]) -> Column:
+    """An array of twelve terms, spelt out: Spark compiles those, but interprets `transform`."""
+    return F.expr(f"array({', '.join(map(term, range(12)))})")
 
 
 def _with_pattern(summary: DataFrame) -> DataFrame:
     """Add `pattern`: twelve factors around 1. A month's best year is judged by its other years."""
-    others = "(sums[m] - peak)"
-    peak = _without_spike("peak", f"try_divide({others}, years - 1)")
-    neighbours = "(seasons[pmod(m - 1, 12)] + 2 * count + seasons[pmod(m + 1, 12)]) / 4"
-    smooth = f"({neighbours} + {SMOOTH_PRIOR}D) / (mean + {SMOOTH_PRIOR}D)"
-    factor = f"(count + {MONTH_PRIOR} * {smooth}) / (mean + {MONTH_PRIOR})"
-    return summary.selectExpr(
-        "*",
-        f"transform(peaks, (peak, m) -> {others} + {peak}) AS seasons",
-        f"{_total('seasons')} / 12 AS mean",
-    ).selectExpr("*", f"transform(seasons, (count, m) -> {factor}) AS pattern")
+
+    def season(m: int) -> str:
+        others = f"(sums[{m}] - peaks[{m}])"
+        return f"{others} + {_without_spike(f'peaks[{m}]', f'{others} * per_other_year')}"
+
+    def factor(m: int) -> str:
+        near = f"(seasons[{(m - 1) % 12}] + 2 * seasons[{m}] + seasons[{(m + 1) % 12}]) * 0.25D"
+        smooth = f"({near} + {SMOOTH_PRIOR}D) / (mean + {SMOOTH_PRIOR}D)"
+        return f"(seasons[{m}] + {MONTH_PRIOR} * {smooth}) / (mean + {MONTH_PRIOR})"
+
+    return (
+        summary.withColumn("per_other_year", F.expr("try_divide(1, years - 1)"))
+        .withColumn("seasons", _by_month(season))
+        .withColumn("mean", F.expr("aggregate(seasons, 0D, (total, n) -> total + n) / 12"))
+        .withColumn("pattern", _by_month(factor))
+    )
 
 
 def _with_level(summary: DataFrame) -> DataFrame:
     """Add `level`. A recent month is judged by the third highest, so that a lasting jump counts."""
-    weights = [0.5 ** ((11 - m) / HALF_LIFE) for m in range(12)]
-    counts = _without_spike("recent[m]", "usual * pattern[m]")
-    return summary.selectExpr(
-        "*",
-        f"array({', '.join(f'{weight}D' for weight in weights)}) AS weights",
-        "sort_array(zip_with(recent, pattern, (count, share) -> count / share))[9] AS usual",
-    ).selectExpr(
-        "*",
-        f"""{_total(f"transform(weights, (weight, m) -> weight * {counts})")}
-            / {_total("transform(weights, (weight, m) -> weight * pattern[m])")} AS level""",
-    )
+
+    def weighted_sum(term: Callable[[int], str]) -> Column:
+        weights = {m: 0.5 ** ((11 - m) / HALF_LIFE) for m in range(12)}
+        return F.expr(" + ".join(f"{weight}D * {term(m)}" for m, weight in weights.items()))
+
+    usual = F.expr("sort_array(zip_with(recent, pattern, (n, factor) -> n / factor), false)[2]")
+    counts = weighted_sum(lambda m: _without_spike(f"recent[{m}]", f"usual * pattern[{m}]"))
+    exposure = weighted_sum(lambda m: f"pattern[{m}]")
+    return summary.withColumn("usual", usual).withColumn("level", counts / exposure)

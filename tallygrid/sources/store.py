@@ -90,16 +90,26 @@ class Store:
         return f"{self.root}/{self.folders(table)[part]}"
 
     def stage(
-        self, table: StoredTable, rows: DataFrame, replacing: Collection[str] | None = None
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        replacing: Collection[str] | None = None,
+        kept: DataFrame | None = None,
     ) -> Staged:
         """Write the new content of the parts `replacing`, by default of the whole table.
 
-        Rebalancing gathers a part's rows into few files, yet splits a large part over many tasks.
+        Rebalancing gathers a part's `rows` into few files, yet splits a large part over many
+        tasks. The rows `kept` from the table's present files are gathered already, and skip it.
         """
-        if table.divided_by is None:
-            return self.stage_part(table, rows)
+        part = F.expr(table.part_sql)
+        labelled = rows.withColumn("part", part)
+        if table.divided_by:
+            labelled = labelled.hint("rebalance", "part")
+        if kept is not None:
+            labelled = labelled.unionByName(kept.withColumn("part", part))
+        if not table.divided_by:
+            return self.stage_part(table, labelled.drop("part"))
         folder = self._new_folder(table)
-        labelled = rows.withColumn("part", F.expr(table.part_sql)).hint("rebalance", "part")
         labelled.write.partitionBy("part").parquet(f"{self.root}/{folder}")
         names = [entry.getPath().getName() for entry in self._glob(f"{folder}/part=*")]
         folders = {name.removeprefix("part="): f"{folder}/{name}" for name in names}

@@ -31,8 +31,12 @@ def replay_table(
     if files < batches:
         store, copy = Store(spark, scratch), StoredTable(table, ddl(table))
         if not store.version:
-            rows_per_file = math.ceil(rows.count() / batches)
-            store.commit(store.stage_part(copy, rows, maxRecordsPerFile=rows_per_file))
+            # Small row groups let many tasks share the few files of one batch.
+            layout = {
+                "maxRecordsPerFile": math.ceil(rows.count() / batches),
+                "parquet.block.size": 4 * 1024 * 1024,
+            }
+            store.commit(store.stage_part(copy, rows, **layout))
         folder, files = store.path(copy), len(store.read(copy).inputFiles())
     per_batch = min(math.ceil(files / batches), (files - 1) // max(batches - 1, 1))
     return follow_folder(spark, folder, table, max(per_batch, 1))

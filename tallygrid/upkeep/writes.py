@@ -47,7 +47,7 @@ def stage_upsert(
     """Insert or replace rows by their keys, which are never null and unique in `incoming`.
 
     A stored row is only replaced where `supersedes`, SQL over the rows `new` and `old`, holds.
-    While the batch is small enough to broadcast, the table isn't shuffled by key.
+    While the batch is small enough to broadcast, the table isn't shuffled at all.
     """
     if not store.folders(table):
         return store.stage(table, incoming)
@@ -62,7 +62,7 @@ def stage_upsert(
         return Staged(table, {}, touched)
     replaced = Lookup.of(edits.where("old_part IS NOT NULL").select(*keys), *keys)
     kept = store.read(table, touched).join(replaced.side, keys, "left_anti")
-    return store.stage(table, kept.unionByName(edits.select(*incoming.columns)), touched)
+    return store.stage(table, edits.select(*incoming.columns), touched, kept)
 
 
 def stage_sync(store: Store, table: StoredTable, wanted: DataFrame, keys: list[str]) -> Staged:

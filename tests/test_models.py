@@ -171,6 +171,19 @@ def test_dormancy_without_earlier_years_still_scores(make_tables):
     assert 0 < scores[2] < scores[1] < 1
 
 
+@pytest.mark.parametrize(
+    "series",
+    [
+        {1: [5] * 66, 2: [1], 3: [0] * 54 + [1]},  # the features tell the outcomes apart perfectly
+        {1: [1] + [0] * 11 + [1], 2: [1], 3: [0] * 60 + [1]},  # most features never vary
+    ],
+)
+def test_dormancy_scores_survive_degenerate_examples(make_tables, series):
+    rows = dormancy_scores(make_tables(**monthly_tables(series)), PREDICTED_FROM).collect()
+    scores = {row.proc_id: row.score for row in rows}
+    assert 0 <= scores.get(1, 0) < scores[3] <= 1
+
+
 def test_season_clusters(any_input, sample_dir):
     session, data_dir = any_input
     found = keyed(estimates.seasonal_profile_clusters(session, data_dir), 1)
