@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.functions.months import month_index
-from tallygrid.functions.names import is_selectable
+from tallygrid.functions.names import folded, is_selectable
 from tallygrid.operators.skew import Lookup
 from tallygrid.sources.tables import Tables
 
@@ -30,6 +30,23 @@ def shown_procs(tables: Tables) -> DataFrame:
     return procs.join(blocks, "block_id").withColumn("live_from", _live_from())
 
 
+def unify_spellings(catalog: DataFrame) -> DataFrame:
+    """Give display keys that differ only in case or trailing spaces their least spellings."""
+    names = ["block_name", "proc_name"]
+    loose_key = F.struct("block_order", "proc_order", *(folded(name).alias(name) for name in names))
+    keyed = catalog.withColumn("loose_key", loose_key)
+    spellings = keyed.groupBy("loose_key").agg(
+        F.struct(*(F.min(name).alias(name) for name in names)).alias("least"),
+        F.count("*").alias("n_procs"),
+    )
+    return (
+        Lookup.of(spellings.where("n_procs > 1"), "loose_key")
+        .join(keyed, "left", spread_by=["proc_id"])
+        .withColumns({name: F.coalesce(f"least.{name}", name) for name in names})
+        .select(*catalog.columns)
+    )
+
+
 def shown_lookup(tables: Tables, *columns: str) -> Lookup:
     """Some columns of `shown_procs`, to be joined with transactions."""
     return Lookup.of(shown_procs(tables).select("proc_id", *columns), "proc_id")

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from tallygrid.errors import ReportError
 from tallygrid.functions.cells import CELL_COLUMNS, merged_cells_sql, merged_counts_sql
 from tallygrid.functions.months import DateRange
-from tallygrid.functions.names import NameList, folded, is_listed, parse_names
-from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
+from tallygrid.functions.names import NameList, is_listed, parse_names
+from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs, unify_spellings
 from tallygrid.operators.counts import dated_active, from_summary, pool_unselected
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.sources.tables import Tables
@@ -67,8 +67,10 @@ def status_report(
         tx, weight = from_summary(monthly_counts, tx, dates), "n"
     if filters:
         tx = pool_unselected(tx, catalog)
+    if ignore_case:
+        catalog = unify_spellings(catalog)
     grid = require_history(StatusGrid.counting(dated_active(tx), catalog, dates, weight))
-    return report_rows(grid.years, ignore_case=ignore_case, in_order=True)
+    return report_rows(grid.years, in_order=True)
 
 
 def require_history(grid: StatusGrid) -> StatusGrid:
@@ -78,22 +80,14 @@ def require_history(grid: StatusGrid) -> StatusGrid:
     return grid
 
 
-def report_rows(
-    years: DataFrame, per: Sequence[str] = (), *, ignore_case: bool = False, in_order: bool = False
-) -> DataFrame:
+def report_rows(years: DataFrame, per: Sequence[str] = (), *, in_order: bool = False) -> DataFrame:
     """Turn year rows into report rows, with one report for each value of the `per` columns.
 
     Readers tell procedures apart by their display key alone, so those that share one share a row:
     each month shows the greatest of their texts (`ST` > `2` > `10`), and their totals add up.
     Cells stay numbers until after the last shuffle.
     """
-    values = [F.expr(aggregate) for aggregate in merged_counts_sql()]
-    names = ["block_name", "proc_name"]
-    if ignore_case:
-        # Each task keeps the least spelling beside the numbers, at the price of a sort.
-        values += [F.min(name).alias(name) for name in names]
-        names = [folded(name).alias(f"folded_{name}") for name in names]
-    merged = years.groupBy("proc_order", "block_order", "year", *per, *names).agg(*values)
+    merged = years.groupBy(*per, *REPORT_KEY).agg(*map(F.expr, merged_counts_sql()))
     if in_order:
         merged = merged.orderBy(*per, *REPORT_ORDER)
     return merged.selectExpr(*per, *REPORT_KEY, *merged_cells_sql(), "total")

@@ -48,7 +48,10 @@ def store_transactions(tx: DataFrame, root: str, period: str | None = None) -> N
 
 
 def reload_month(tx: DataFrame, root: str, year: int, month: int) -> None:
-    """Replace one stored month with what `tx` holds for it. No other month is touched."""
+    """Replace one stored month with what `tx` holds for it. No other month is touched.
+
+    If changes have been merged into the table, `tx` must reflect them too.
+    """
     store = Store(tx.sparkSession, root)
     if store.progress.get("period") != "month":
         raise ValueError(f"{root} holds no transactions divided by month")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallygrid import DateRange, status_report
 from tallygrid.operators.changes import after_changes
-from tallygrid.plans import common_sql, stored_sql
+from tallygrid.plans import common_sql, stored, stored_sql
 from tallygrid.sources.store import Store
 from tallygrid.upkeep import (
     catalog_history,
@@ -23,18 +23,18 @@ from tests.support import assert_same_rows, at, rows_of, run_sql
 
 
 def test_reloading_a_month_replaces_only_that_month(spark, example, root):
-    def stored():
+    def table():
         return tx_table.read_transactions(spark, root).drop("last_change_id")
 
     tx = example.read("proc_tx")
     tx_table.store_transactions(tx, root, period="month")
-    assert_same_rows(stored(), worked_example.TX)
-    before = set(stored().inputFiles())
+    assert_same_rows(table(), worked_example.TX)
+    before = set(table().inputFiles())
 
     tx_table.reload_month(tx.where("tx_id NOT IN (1, 6)"), root, 2024, 2)
     tx_table.reload_month(tx.where("tx_id != 9"), root, 2024, 4)
-    assert_same_rows(stored(), [row for row in worked_example.TX if row[0] not in (6, 9)])
-    replaced = {path.split("/")[-2] for path in before ^ set(stored().inputFiles())}
+    assert_same_rows(table(), [row for row in worked_example.TX if row[0] not in (6, 9)])
+    replaced = {path.split("/")[-2] for path in before ^ set(table().inputFiles())}
     assert replaced == {"part=2024-02", "part=2024-04"}
 
 
@@ -159,6 +159,16 @@ def test_refresh_rewrites_only_years_that_differ(spark, make_tables, root):
     assert_same_rows(report_table.read_report(spark, root), status_report(after_changes(tables)))
 
 
+@pytest.mark.parametrize(
+    "job", [stored.tx_changes_merge, stored.tx_incremental_extract, stored.status_report_refresh]
+)
+def test_running_a_job_again_commits_nothing(spark, awkward_dir, root, job):
+    first = rows_of(job(spark, awkward_dir, root))
+    version = Store(spark, root).version
+    assert_same_rows(job(spark, awkward_dir, root), first)
+    assert Store(spark, root).version == version
+
+
 def test_current_versions_are_the_merged_catalogue(spark, awkward_tables, awkward_dir, root):
     for _ in range(2):
         catalog_history.store_versions(
