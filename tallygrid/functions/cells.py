@@ -4,6 +4,7 @@ A year row has the live counts `n1`..`n12` and three month numbers relative to i
 which may lie outside 1..12: `first_in_range`, `last_in_range` and `first_live`.
 """
 
+# What the report shows for a month that ended before the procedure was enabled.
 NOT_YET_ENABLED = "ST"
 
 MONTHS = range(1, 13)

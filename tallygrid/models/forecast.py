@@ -51,6 +51,7 @@ def forecast_year(tables: Tables, first_month: date) -> DataFrame:
     summary = checkpoint(_summarise(grid, year))
     growth = _growth(summary)
     fitted = _with_level(_with_pattern(summary))
+    # Exploding `pattern` itself would add a filter on it, into which Spark inlines the whole fit.
     return fitted.selectExpr("*", "explode(sequence(0, 11)) AS m").select(
         "proc_id",
         month_start(f"{index_of(first_month)} + m").alias("month_start"),
@@ -62,7 +63,7 @@ def forecast_year(tables: Tables, first_month: date) -> DataFrame:
 def _summarise(grid: StatusGrid, year: int) -> DataFrame:
     """One row per procedure, from its wholly live `years` before `year` and from `year` itself."""
 
-    def by_month(aggregate: str, years: str) -> Column:
+    def over_years(aggregate: str, years: str) -> Column:
         terms = (f"{aggregate}(IF(year {years}, {count}, 0))" for count in COUNT_COLUMNS)
         return F.expr(f"array({', '.join(terms)})")
 
@@ -73,10 +74,10 @@ def _summarise(grid: StatusGrid, year: int) -> DataFrame:
             F.expr(f"count_if(year < {year}) AS years"),
             F.expr(f"sum(IF(year = {year - 1}, {sum_sql()}, NULL)) AS last_total"),
             F.expr(f"sum(IF(year = {year - 2}, {sum_sql()}, 0)) AS prior_total"),
-            by_month("sum", f"< {year}").alias("sums"),
-            by_month("max", f"< {year}").alias("peaks"),
-            by_month("sum", f"= {year - 1}").alias("recent"),
-            by_month("sum", f"= {year}").alias("actuals"),
+            over_years("sum", f"< {year}").alias("sums"),
+            over_years("max", f"< {year}").alias("peaks"),
+            over_years("sum", f"= {year - 1}").alias("recent"),
+            over_years("sum", f"= {year}").alias("actuals"),
         )
         .where("last_total IS NOT NULL")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.sources.store import Staged, Store, StoredTable
-from tallygrid.sources.tables import Tables, ddl, table_path
+from tallygrid.sources.tables import SCHEMAS, Tables, ddl, table_path
 
 BatchStep = Callable[[Store, DataFrame], list[Staged]]
 
@@ -15,7 +15,7 @@ BatchStep = Callable[[Store, DataFrame], list[Staged]]
 def follow_folder(spark: SparkSession, folder: str, table: str, files_per_batch: int) -> DataFrame:
     """The Parquet files in a folder, present and future, as a stream with the table's schema."""
     reader = spark.readStream.schema(ddl(table)).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    return reader.parquet(folder).select(*SCHEMAS[table])
 
 
 def replay_table(
@@ -47,12 +47,16 @@ def once_per_batch(stream: DataFrame, root: str, step: BatchStep) -> DataStreamW
 
     The writes are committed together with the batch's number. After a stop, Spark hands over the
     last batch again: it is skipped if that commit was made, and otherwise redone from scratch.
+    Batch numbers only mean something within one stream, so a store refuses any other.
     """
 
     def apply(batch: DataFrame, batch_no: int) -> None:
         store = Store(batch.sparkSession, root)
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if store.progress.get("stream_id", stream_id) != stream_id:
+            raise RuntimeError(f"{root} was filled by a stream whose checkpoint is gone")
         if batch_no > store.progress.get("batch_no", -1):
-            store.commit(*step(store, batch), batch_no=batch_no)
+            store.commit(*step(store, batch), stream_id=stream_id, batch_no=batch_no)
 
     return stream.writeStream.option("checkpointLocation", f"{root}/_stream").foreachBatch(apply)
 

@@ -28,7 +28,8 @@ def spark():
         # This zone used to skip midnight once a year. No result may depend on the zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
-    session = open_session("local[*]", settings)
+    # As on a cluster, a failed task gets another attempt.
+    session = open_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

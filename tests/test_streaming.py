@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result whatever the arrival order, and wherever they stop."""
 
+import shutil
 from datetime import timedelta
 from pathlib import Path
 
@@ -84,6 +85,15 @@ def test_stops_lose_and_double_nothing(
         assert_same_rows(read(spark, root), run_sql(awkward_dir, sql))
 
 
+def test_store_refuses_a_stream_that_numbers_its_batches_anew(spark, tmp_path, root):
+    inbox = Inbox(spark, tmp_path / "inbox")
+    inbox.deliver(transactions([(1, at("2024-01-01"))]))
+    drain(maintain_counts(inbox.stream, root))
+    restored = shutil.copytree(root, tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(StreamingQueryException, match="checkpoint is gone"):
+        drain(maintain_counts(inbox.stream, str(restored)))
+
+
 def test_widening_the_history_gives_all_procedures_the_new_months(spark, example, tmp_path, root):
     inbox = Inbox(spark, tmp_path / "inbox")
 
@@ -126,7 +136,8 @@ def test_single_file_is_replayed_in_several_batches_and_only_once(spark, example
 
 
 def test_table_of_many_files_is_replayed_without_a_copy(spark, example, tmp_path, root):
-    example.read("proc_tx").repartition(6).write.parquet(str(tmp_path / "proc_tx.parquet"))
+    by_office = example.read("proc_tx").selectExpr("*", "tx_id % 6 AS office")
+    by_office.write.partitionBy("office").parquet(str(tmp_path / "proc_tx.parquet"))
     drain(maintain_counts(replay_table(spark, str(tmp_path), "proc_tx", f"{root}/_input"), root))
     assert not Path(root, "_input").exists()
     assert sum(row.n for row in read_live_counts(spark, root).collect()) == 10
