@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm.decontamination import find_contamination
+from tallygrid.llm.embedding_dedup import embedding_classes
 from tallygrid.llm.jaccard_join import jaccard_classes
+from tallygrid.llm.language_id import identify_languages, train_language_model
 from tallygrid.llm.line_dedup import remove_repeated_units
 from tallygrid.llm.packing import pack_documents
 from tallygrid.llm.pii import find_pii
@@ -56,6 +58,16 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_classes(read_table(spark, data_dir, "documents"))
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that hasn't seen the third of them that is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    model = train_language_model(docs.where("NOT held_out"))
+    return identify_languages(docs.select("doc_id", "held_out", "text"), model).selectExpr(
+        "doc_id", "held_out", "lang_pred", "score", "bigint(size(lang_spans)) AS n_spans"
+    )
+
+
 def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).selectExpr(
@@ -80,6 +92,11 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's class of near duplicates and its number of links."""
+    return embedding_classes(read_table(spark, data_dir, "embeddings"))
+
+
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document, with its end-of-text token, in a training sequence."""
     return pack_documents(read_table(spark, data_dir, "documents"), token_count("text") + 1)
