@@ -111,7 +111,8 @@ def linked_nodes(
                 i, j = deeper.any(axis=1), deeper.any(axis=0)
                 yield from descend(left[i], right[reached[j]], deeper[i][:, j])
 
-    return descend(one.nodes[:1], other.nodes[:1], np.ones((1, 1), bool))
+    above_root = np.array([(0, 0, 0, 1, 0.0)], NODE)
+    return descend(above_root, above_root, np.ones((1, 1), bool))
 
 
 def _children(tree: CoverTree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

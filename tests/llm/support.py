@@ -14,9 +14,9 @@ CLASHING = ["row", "shard", "start", "score", "kept", "items", "root", "doc", "g
 
 def frame(spark, rows, schema):
     """A DataFrame of two partitions, in the order of `rows`."""
-    schema = arrow_schema(schema)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
-    return spark.createDataFrame(table).coalesce(2)
+    fields = arrow_schema(schema)
+    table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields)
+    return spark.createDataFrame(table, schema).coalesce(2)
 
 
 def with_clashing_columns(rows):

@@ -42,7 +42,7 @@ def repetitive_rows():
 
 def test_scan_of_a_full_suffix_array_gives_exactly_the_maximal_repeats():
     text = bytes(random.Random(2).choices(b"ab", k=60))
-    order = sorted(range(len(text)), key=lambda start: text[start:])
+    order = sorted(range(len(text) + 1), key=lambda start: text[start:])
     repeats = maximal_repeats([text[s:] for s in order], [text[:s][::-1] for s in order], 3)
     found = {(r + d, *sorted(order[m] - r for m in members)) for r, d, members in repeats}
     expected = set()
