@@ -21,14 +21,9 @@ HALF_LIFE = 4
 SMOOTH_PRIOR = 0.5
 MONTH_PRIOR = 20
 
-# A count above SPIKE_FACTOR times the usual one, plus SPIKE_SLACK, is replaced by the usual one.
+# A count is a spike, and replaced by the expected one, if it exceeds this many times the sum of
+# that and the series' typical count in a month with any use.
 SPIKE_FACTOR = 3
-SPIKE_SLACK = 10
-
-# In the estimate of growth, in transactions: the weight of "no growth", and the most that one
-# procedure may weigh.
-GROWTH_PRIOR = 100
-MAX_GROWTH_WEIGHT = 1000
 
 
 def forecast_year(tables: Tables, first_month: date) -> DataFrame:
@@ -41,8 +36,9 @@ def forecast_year(tables: Tables, first_month: date) -> DataFrame:
     - The level is an exponentially weighted Poisson estimate net of the pattern.
     - Growth is last year's, like for like, over all procedures.
 
-    None of the three follows a one-off spike. The result is the median of a Poisson count with
-    that mean, which minimises absolute error. `actual` is null for months beyond the history.
+    None of the three follows a one-off spike, which is judged relative to its own series. The
+    result is the median of a Poisson count with that mean, which minimises absolute error.
+    `actual` is null for months beyond the history.
     """
     # In years that start with the first month, the forecast is for one whole year.
     grid = fiscal_grid(tables, first_month.month)
@@ -67,32 +63,47 @@ def _summarise(grid: StatusGrid, year: int) -> DataFrame:
         terms = (f"{aggregate}(IF(year {years}, {count}, 0))" for count in COUNT_COLUMNS)
         return F.expr(f"array({', '.join(terms)})")
 
+    without_peak = f"{sum_sql()} - greatest({', '.join(COUNT_COLUMNS)})"
+    used_months = " + ".join(f"int({count} > 0)" for count in COUNT_COLUMNS)
+    typical = "try_divide(aggregate(sums, -array_max(peaks), (total, n) -> total + n), used - 1)"
     return (
         grid.years.where(f"first_live <= 1 AND year <= {year}")
         .groupBy("proc_id")
         .agg(
             F.expr(f"count_if(year < {year}) AS years"),
-            F.expr(f"sum(IF(year = {year - 1}, {sum_sql()}, NULL)) AS last_total"),
-            F.expr(f"sum(IF(year = {year - 2}, {sum_sql()}, 0)) AS prior_total"),
+            F.expr(f"sum(IF(year = {year - 1}, {without_peak}, NULL)) AS last_total"),
+            F.expr(f"sum(IF(year = {year - 2}, {without_peak}, 0)) AS prior_total"),
+            F.expr(f"sum(IF(year < {year}, {used_months}, 0)) AS used"),
             over_years("sum", f"< {year}").alias("sums"),
             over_years("max", f"< {year}").alias("peaks"),
             over_years("sum", f"= {year - 1}").alias("recent"),
             over_years("sum", f"= {year}").alias("actuals"),
         )
         .where("last_total IS NOT NULL")
+        .withColumn("typical", F.expr(f"coalesce({typical}, array_max(peaks))"))
     )
 
 
 def _growth(summary: DataFrame) -> float:
-    """Last year's count over that of the year before, among procedures that were live in both."""
-    weight = f"least(1, {MAX_GROWTH_WEIGHT} / (last_total + prior_total + 1))"
-    sums = [f"coalesce(sum(bigint({year}_total * {weight})), 0)" for year in ("last", "prior")]
-    [(last, prior)] = summary.where("years > 1").selectExpr(*sums).collect()
-    return (last + GROWTH_PRIOR) / (prior + GROWTH_PRIOR)
+    """Last year's count over that of the year before, among procedures that were live in both.
+
+    Each year's best month is left out. A procedure weighs as the square root of its volume, so
+    that no single one decides, and one more of average weight stands for no growth. Multiplying
+    all counts by any factor changes nothing.
+    """
+    # As decimals, the terms add up to the same sums in any order.
+    terms = [f"{year}_total / sqrt(last_total + prior_total)" for year in ("last", "prior")]
+    sums = [f"sum(CAST({term} AS decimal(28, 9)))" for term in terms]
+    compared = summary.where("years > 1 AND last_total + prior_total > 0")
+    [(last, prior, n_procs)] = compared.selectExpr(*sums, "count(*)").collect()
+    if not n_procs:
+        return 1.0
+    steady = (last + prior) / (2 * n_procs)
+    return float((last + steady) / (prior + steady))
 
 
 def _without_spike(count: str, usual: str) -> str:
-    return f"IF({count} > {SPIKE_FACTOR} * {usual} + {SPIKE_SLACK}, {usual}, {count})"
+    return f"IF({count} > {SPIKE_FACTOR} * ({usual} + typical), {usual}, {count})"
 
 
 def _by_month(term: Callable[[int], str]) -> Column:

@@ -10,9 +10,9 @@ from tallygrid.operators.audits import arrivals
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
 
-# In learning the delays, no month of one block weighs more than this many transactions, so that a
-# single bulk delivery doesn't pass for the rule.
-MAX_MONTH_WEIGHT = 1000
+# A month of over this many times its block's median is a bulk delivery. In learning the delays it
+# weighs as much as a median month, so that it doesn't pass for the rule.
+BULK_FACTOR = 5
 
 
 def nowcast(tables: Tables, as_of_month: date, open_months: int = 3) -> DataFrame:
@@ -49,11 +49,16 @@ def _growth_to_come(known: DataFrame, ages: int) -> list[float]:
     row is thus part of that base from its own lag until its month's present age, and two sums
     per age, bounded by the calendar, hold all there is to learn.
     """
-    size = F.sum("n").over(Window.partitionBy("block_id", "month"))
+    month = Window.partitionBy("block_id", "month")
+    known = known.withColumns(
+        {"size": F.sum("n").over(month), "first_lag": F.min("lag_months").over(month)}
+    )
+    usual = F.median(F.when(F.col("lag_months") == F.col("first_lag"), F.col("size")))
+    usual = usual.over(Window.partitionBy("block_id"))
+    weight = F.when(F.col("size") > BULK_FACTOR * usual, usual / F.col("size")).otherwise(1)
     # As decimals, the weights add up to the same sums in any order.
-    weighted = (F.col("n") * F.least(F.lit(1), MAX_MONTH_WEIGHT / size)).cast("decimal(18, 9)")
     steps = (
-        known.withColumn("n", weighted)
+        known.withColumn("n", (F.col("n") * weight).cast("decimal(28, 9)"))
         .selectExpr("stack(2, lag_months, n, NULL, age, NULL, n) AS (step, arriving, leaving)")
         .groupBy("step")
         .sum("arriving", "leaving")

@@ -1,16 +1,20 @@
 """Models against brute-force versions of themselves, and against held-out months."""
 
+import os
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from datetime import date
 from fractions import Fraction
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrid import StatusGrid, Tables
+from tallygrid.functions.cells import COUNT_COLUMNS
 from tallygrid.models.dormancy import dormancy_scores
-from tallygrid.models.forecast import forecast_year
+from tallygrid.models.forecast import _growth, _summarise, forecast_year
 from tallygrid.models.level_shifts import level_runs
 from tallygrid.models.nowcast import nowcast
 from tallygrid.models.seasons import season_clusters
@@ -146,6 +150,12 @@ def test_forecast_ignores_a_spike_but_follows_a_jump(make_tables):
     assert yearly == pytest.approx([240, 240, 720, 480], rel=0.2)
 
 
+def test_growth_does_not_depend_on_volume(sample):
+    grid = StatusGrid.of(sample)
+    busy = replace(grid, counts=grid.counts.withColumns({n: F.col(n) * 100 for n in COUNT_COLUMNS}))
+    assert _growth(_summarise(busy, 2026)) == pytest.approx(_growth(_summarise(grid, 2026)))
+
+
 def test_dormancy_outcomes_and_score_range(any_input):
     session, data_dir = any_input
     found = rows_of(estimates.dormancy_prediction(session, data_dir))
@@ -216,6 +226,21 @@ def test_nowcast_is_closer_than_the_known_counts(any_input, sample_dir):
         assert error < sum(final - known for _, _, known, final, _ in found)
 
 
+def test_nowcast_halves_the_gap_once_there_are_enough_late_rows(spark):
+    found = rows_of(estimates.open_month_nowcast(spark, f"{os.environ['TEST_DATA_DIR']}/sf0.1"))
+    gap = sum(final - known for _, _, known, final, _ in found)
+    assert gap >= 400 and sum(abs(final - estimate) for *_, final, estimate in found) < gap / 2
+
+
+def test_delay_factors_do_not_depend_on_volume(awkward_tables):
+    def factors(copies):
+        tx = awkward_tables.read("proc_tx").selectExpr("*", f"explode(sequence(1, {copies}))")
+        found = nowcast(awkward_tables.replacing(proc_tx=tx), PREDICTED_FROM)
+        return {row[:2]: row.estimate / row.n_known for row in found.collect()}
+
+    assert factors(100) == pytest.approx(factors(1))
+
+
 def test_nowcast_ignores_rows_recorded_later(sample):
     thinned = with_fewer_rows_from_july_2025(sample, "recorded_at")
     assert_same_rows(
