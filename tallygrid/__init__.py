@@ -4,7 +4,7 @@ from tallygrid.errors import ReportError, SchemaError
 from tallygrid.functions.months import DateRange
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.operators.report import status_report
-from tallygrid.operators.report_function import register_status_report
+from tallygrid.operators.report_function import install_status_report, register_status_report
 from tallygrid.sources.tables import Tables
 
 __all__ = [
@@ -13,6 +13,7 @@ __all__ = [
     "SchemaError",
     "StatusGrid",
     "Tables",
+    "install_status_report",
     "register_status_report",
     "status_report",
 ]

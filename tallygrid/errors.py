@@ -6,6 +6,7 @@ MESSAGES = {
     "NO_ACTIVE_TRANSACTIONS": "no active transaction has a time, so there is no history",
     "RANGE_INVERTED": "the start date lies after the end date",
     "RANGE_END_TOO_LATE": "the end date must lie before 9999-12-31",
+    "CONTROL_TOTALS_DIFFER": "the report does not add up to the transactions that it should count",
 }
 
 

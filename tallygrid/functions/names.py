@@ -37,6 +37,11 @@ def folded(name: Column | str) -> Column:
     return F.rtrim(F.lower(name))
 
 
+def folded_sql(name: str) -> str:
+    """`folded` as SQL. It may be applied to a whole list, before that is split."""
+    return f"rtrim(lower({name}))"
+
+
 def is_listed(column: str, names: Sequence[str], ignore_case: bool = False) -> Column:
     """Whether a name column equals one of `names`. A null name never does."""
     if ignore_case:

@@ -54,6 +54,11 @@ def shown_lookup(tables: Tables, *columns: str) -> Lookup:
 
 def proc_verdicts(tables: Tables) -> DataFrame:
     """Every procedure with `block_name`, `live_from` and a `verdict` on whether it is shown."""
+    return with_verdicts(tables.read("procs"), tables)
+
+
+def with_verdicts(entries: DataFrame, tables: Tables) -> DataFrame:
+    """Like `proc_verdicts`, for any rows with a procedure's columns, such as its versions."""
     blocks = tables.read("proc_blocks").selectExpr(
         "block_id", "block_name", "active IS TRUE AS block_active"
     )
@@ -63,7 +68,7 @@ def proc_verdicts(tables: Tables) -> DataFrame:
              WHEN NOT block_active THEN 'INACTIVE_BLOCK'
              ELSE 'SHOWN'
         END""")
-    joined = tables.read("procs").join(blocks, "block_id", "left")
+    joined = entries.join(blocks, "block_id", "left")
     return joined.withColumns({"verdict": verdict, "live_from": _live_from()})
 
 

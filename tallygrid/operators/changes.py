@@ -38,9 +38,19 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return rows.join(deciding.side, key, "left_anti").unionByName(changed)
 
 
+def recorded_before(tables: Tables, moment: datetime) -> Tables:
+    """The tables without the transactions that were recorded at `moment` or later."""
+    known = tables.read("proc_tx").where(F.col("recorded_at") < local_time(moment))
+    return tables.replacing(proc_tx=known)
+
+
 def after_changes(tables: Tables, until: datetime | None = None) -> Tables:
-    """The tables once both change logs are applied, or only the changes made before `until`."""
+    """The tables once both change logs are applied, or as they stood just before `until`.
+
+    They then hold only the transactions that had been recorded and the changes that had been made.
+    """
     made = F.lit(True) if until is None else F.col("changed_at") < local_time(until)
+    tables = tables if until is None else recorded_before(tables, until)
     tx = tables.read("proc_tx", "tx_id", "proc_id", "ts", "active")
     tx_log, proc_log = tables.read("proc_tx_changes"), tables.read("proc_changes")
     return tables.replacing(

@@ -1,32 +1,74 @@
 """The status report as a table function for SQL clients."""
 
 import re
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
 
 from tallygrid.errors import ReportError
 from tallygrid.functions.cells import MONTHS, merged_cells_sql, merged_counts_sql
-from tallygrid.functions.names import tokens_sql
-from tallygrid.operators.catalog import shown_procs
-from tallygrid.operators.counts import dated_active
-from tallygrid.operators.report import REPORT_KEY, REPORT_ORDER
-from tallygrid.sources.tables import Tables
+from tallygrid.functions.names import folded_sql, tokens_sql
+from tallygrid.operators.report import REPORT_KEY, REPORT_ORDER, REPORT_SCHEMA
+from tallygrid.sources.tables import Tables, table_path
+
+_SOURCES = ("proc_tx", "procs", "proc_blocks")
+
+# Selected procedures are broadcast as their ids' remainders, of which there are never more than
+# this. Others with the same remainder are counted too, but meet no row of the report.
+_REMAINDERS = 2**20 - 3
 
 
-def register_status_report(tables: Tables, name: str = "status_report") -> None:
+def register_status_report(
+    tables: Tables, name: str = "status_report", *, ignore_case: bool = False
+) -> None:
     """Define `name(start_date, end_date, block_list, proc_list)` in the session.
 
-    All four parameters default to null and mean what they mean to `status_report`:
+    All four parameters default to null and mean what they mean to `status_report`, as does
+    `ignore_case`:
 
         SELECT * FROM status_report(block_list => 'Customs|Health')
 
-    Spark inlines the call, so the dates reach the scan as plain filters. An invalid request fails
-    with its error code in the message. Without dates, the call first reads the transactions'
-    `ts` and `active` to find the history, because a SQL function cannot keep a checkpoint.
+    Spark inlines the call, so the dates reach the scan as plain filters, and the lists thin out the
+    transactions before they are counted. An invalid request fails with its error code in the
+    message. Without dates, the call first reads the transactions' `ts` and `active` to find the
+    history, because a SQL function cannot keep a checkpoint.
+    """
+    views = {table: f"{_plain(name)}_{table}" for table in _SOURCES}
+    for table, view in views.items():
+        (tables.activity if table == "proc_tx" else tables.read(table)).createOrReplaceTempView(view)
+    tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{_definition(views, ignore_case)}")
+
+
+def install_status_report(
+    spark: SparkSession,
+    name: str = "status_report",
+    *,
+    database: str | None = None,
+    data_dir: str | None = None,
+    ignore_case: bool = False,
+) -> None:
+    """Store the function of `register_status_report` in the catalog, replacing an earlier one.
+
+    It goes into `database`, by default the current one, and any session that uses that database can
+    call it with SQL alone. Each call reads the database's tables as they are then or, given
+    `data_dir`, the Parquet files in that folder.
     """
+    home = _quoted(database or spark.catalog.currentDatabase())
+    sources = {
+        table: f"parquet.{_quoted(table_path(data_dir, table))}" if data_dir else f"{home}.{table}"
+        for table in _SOURCES
+    }
+    spark.sql(f"CREATE OR REPLACE FUNCTION {home}.{_plain(name)}{_definition(sources, ignore_case)}")
+
+
+def _plain(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
         raise ValueError(f"{name!r} is not a plain SQL name")
-    dated_active(tables.activity).createOrReplaceTempView(f"{name}_tx")
-    shown_procs(tables).createOrReplaceTempView(f"{name}_procs")
-    tables.spark.sql(_definition(name))
+    return name
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
 
 
 def _fail(code: str) -> str:
@@ -37,7 +79,7 @@ def _checked_bound(given: str, extreme: str, tx: str) -> str:
     """SQL for a date in the month at one end of the range; it fails if the request is invalid."""
     return f"""
         CASE WHEN start_date IS NULL AND end_date IS NULL
-             THEN coalesce((SELECT date({extreme}(ts)) FROM {tx}),
+             THEN coalesce((SELECT date({extreme}(ts)) FROM {tx} WHERE active),
                            {_fail("NO_ACTIVE_TRANSACTIONS")})
              WHEN start_date IS NULL THEN {_fail("RANGE_START_MISSING")}
              WHEN end_date IS NULL THEN {_fail("RANGE_END_MISSING")}
@@ -47,43 +89,58 @@ def _checked_bound(given: str, extreme: str, tx: str) -> str:
         END"""
 
 
-def _definition(name: str) -> str:
-    first_day = _checked_bound("start_date", "min", f"{name}_tx")
-    last_day = _checked_bound("end_date", "max", f"{name}_tx")
-    counts = ", ".join(f"count_if(month(day) = {m}) AS c{m}" for m in MONTHS)
+def _definition(sources: Mapping[str, str], ignore_case: bool) -> str:
+    tx, compared = sources["proc_tx"], folded_sql if ignore_case else str
+    first_day = _checked_bound("start_date", "min", tx)
+    last_day = _checked_bound("end_date", "max", tx)
+    blank = {kind: f"coalesce(trim({kind}_list), '') = ''" for kind in ("block", "proc")}
+    unfiltered = " AND ".join(blank.values())
+    listed = " AND ".join(
+        f"({is_blank} OR array_contains("
+        f"{tokens_sql(compared(f'{kind}_list'))}, {compared(f'{kind}_name')}))"
+        for kind, is_blank in blank.items()
+    )
+    counts = ", ".join(f"count_if(month = {m}) AS c{m}" for m in MONTHS)
     live = ", ".join(f"IF({m} >= first_live, coalesce(c{m}, 0), 0) AS n{m}" for m in MONTHS)
-    key = ", ".join(REPORT_KEY)
-    return f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+    names = ("block_name", "proc_name")
+    spellings = ", ".join(f"min({name}) AS {name}" if ignore_case else name for name in names)
+    return f"""(
             start_date DATE DEFAULT NULL, end_date DATE DEFAULT NULL,
             block_list STRING DEFAULT NULL, proc_list STRING DEFAULT NULL)
-        RETURNS TABLE
+        RETURNS TABLE ({REPORT_SCHEMA})
         RETURN
         WITH selected AS (
-            SELECT *, {first_day} AS first_day, {last_day} AS last_day
-            FROM {name}_procs
-            WHERE (coalesce(trim(block_list), '') = ''
-                   OR array_contains({tokens_sql("block_list")}, block_name))
-              AND (coalesce(trim(proc_list), '') = ''
-                   OR array_contains({tokens_sql("proc_list")}, proc_name))
+            SELECT proc_id, block_order, block_name, proc_order, proc_name, enabled_on
+            FROM {sources["procs"]} p JOIN {sources["proc_blocks"]} b USING (block_id)
+            WHERE p.active AND b.active AND {listed}
         ), years AS (
             SELECT *,
                    (year(first_day) - year) * 12 + month(first_day) AS first_in_range,
                    (year(last_day) - year) * 12 + month(last_day) AS last_in_range,
-                   live_from - year * 12 + 1 AS first_live
+                   coalesce((year(enabled_on) - year) * 12 + month(enabled_on), 1) AS first_live
             FROM (SELECT *, explode(sequence(year(first_day), year(last_day))) AS year
-                  FROM selected)
+                  FROM (SELECT *, {first_day} AS first_day, {last_day} AS last_day FROM selected))
+        ), in_range AS (
+            SELECT proc_id, ts FROM {tx}
+            WHERE active AND ts IS NOT NULL
+              AND (start_date IS NULL OR (ts >= start_date AND ts < date_add(end_date, 1)))
+        ), wanted AS (
+            SELECT * FROM in_range WHERE {unfiltered}
+            UNION ALL
+            SELECT /*+ BROADCAST(chosen) */ * FROM in_range
+            LEFT SEMI JOIN (SELECT DISTINCT pmod(proc_id, {_REMAINDERS}) AS remainder
+                            FROM selected) chosen ON pmod(proc_id, {_REMAINDERS}) = remainder
+            WHERE NOT ({unfiltered})
         ), counts AS (
-            SELECT proc_id, year(day) AS year, {counts}
-            FROM {name}_tx
-            WHERE start_date IS NULL OR (ts >= start_date AND ts < date_add(end_date, 1))
-            GROUP BY proc_id, year(day)
+            SELECT proc_id, year, {counts}
+            FROM (SELECT proc_id, year(ts) AS year, month(ts) AS month FROM wanted)
+            GROUP BY proc_id, year
         ), merged AS (
-            SELECT {key}, {", ".join(merged_counts_sql())}
+            SELECT block_order, proc_order, year, {spellings}, {", ".join(merged_counts_sql())}
             FROM (SELECT years.*, {live} FROM years LEFT JOIN counts USING (proc_id, year))
-            GROUP BY {key}
+            GROUP BY block_order, proc_order, year, {", ".join(map(compared, names))}
         )
-        SELECT {key}, {", ".join(merged_cells_sql())}, total FROM merged
+        SELECT {", ".join([*REPORT_KEY, *merged_cells_sql()])}, total FROM merged
         UNION ALL
         -- Never yields a row, but checks the request even when it selects no procedure.
         SELECT {", ".join(["NULL"] * (len(REPORT_KEY) + len(MONTHS) + 1))}

@@ -6,13 +6,15 @@ looks for its procedure names, failing that for its block names, failing that fo
 procedure answers to one selector of each kind.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.frames import UP_TO_THIS_ROW
 from tallygrid.functions.months import MonthSpan, month_index, month_start
-from tallygrid.functions.names import folded, tidy_list, tokens_sql
-from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
+from tallygrid.functions.names import folded, folded_sql, tidy_list, tokens_sql
+from tallygrid.operators.catalog import shown_procs, unify_spellings
 from tallygrid.operators.counts import checkpoint_with_span, count_by_year, dated_active
 from tallygrid.operators.grid import year_rows
 from tallygrid.operators.report import report_rows
@@ -22,7 +24,9 @@ from tallygrid.sources.workspace import checkpoint
 
 # A scope is a set of procedures that any request takes whole or not at all: all of them, those
 # of one block name, or those of one procedure name and one block name.
-_SCOPE = ["kind", "name", "scope_block"]
+# Names are `loose` where they are compared regardless of case and trailing spaces.
+_SELECTOR = ["loose", "kind", "name"]
+_SCOPE = [*_SELECTOR, "scope_block"]
 
 # Any history lies within these months, so a total over them is a whole-history total.
 _ALL_TIME = MonthSpan(0, 300_000 * 12)
@@ -93,20 +97,25 @@ def name_matches(requests: DataFrame, tables: Tables) -> DataFrame:
     )
 
 
-def run_requests(requests: DataFrame, key: str, tables: Tables) -> tuple[DataFrame, DataFrame]:
+def run_requests(
+    requests: DataFrame, key: str, tables: Tables, *, ignore_case: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """The status reports of all valid requests from one scan, and the refused requests.
 
     Months are cut into pieces wherever some request starts or ends, and transactions are counted
     per piece. Every range is then a run of whole pieces, so its edge months are exact to the day.
+    `ignore_case` means what it means to `status_report`.
     """
     pieces, history = checkpoint_with_span(
         _count_pieces(tables.activity, requests), month_index("day")
     )
     checked = check_requests(requests, key, history)
-    picks = (
-        Lookup.of(_selectors(checked), "kind", "name")
-        .join(_by_selector(shown_procs(tables)), "inner", spread_by=["proc_id"])
-        .where(_passes_block_list("block_name"))
+    catalog = unify_spellings(shown_procs(tables)) if ignore_case else shown_procs(tables)
+    picks = checkpoint(
+        Lookup.of(_selectors(checked, [ignore_case]), *_SELECTOR)
+        .join(_by_selector(_compared(catalog, [ignore_case])), "inner", spread_by=["proc_id"])
+        .where(_passes_block_list("block_match"))
+        .drop("blocks", "block_match", "proc_match", *_SELECTOR)
         .withColumn("range_first", month_index("range_start"))
         .withColumn("range_last", month_index("range_end"))
     )
@@ -117,58 +126,97 @@ def run_requests(requests: DataFrame, key: str, tables: Tables) -> tuple[DataFra
     return reports, requests.join(refused, key)
 
 
-def request_totals(requests: DataFrame, key: str, tables: Tables) -> DataFrame:
+def request_totals(
+    requests: DataFrame, key: str, tables: Tables, *, ignore_case: bool = False
+) -> DataFrame:
     """The row count `n_rows` and the grand `total` of each valid request's report.
 
     No report is built. A request's total over a scope is the scope's running count at the end of
     the range less that on the eve of its start, so the work grows with requests plus
     transactions, not with their product.
     """
-    catalog = shown_procs(tables)
-    sizes = _by_scope(catalog.select(*DISPLAY_KEY).distinct()).groupBy(*_SCOPE).count()
-    scopes = Lookup.of(sizes.withColumn("scope", F.monotonically_increasing_id()), "kind", "name")
+    return _totals(requests, key, tables, [ignore_case]).drop("loose")
+
+
+def collation_impact(requests: DataFrame, key: str, tables: Tables) -> DataFrame:
+    """The valid requests whose `request_totals` depend on `ignore_case`, with both outcomes.
+
+    One scan of the transactions serves both ways of comparing names.
+    """
+    figures = (
+        F.expr(f"max(IF(loose = {loose}, {figure}, NULL)) AS {figure}{'_loose' * loose}")
+        for loose in (False, True)
+        for figure in ("n_rows", "total")
+    )
+    both = _totals(requests, key, tables, [False, True]).groupBy(key).agg(*figures)
+    return both.where("n_rows != n_rows_loose OR total != total_loose")
+
+
+def _totals(requests: DataFrame, key: str, tables: Tables, modes: Sequence[bool]) -> DataFrame:
+    """`request_totals` for each of `modes`, as the value of `loose`."""
+    catalog = _compared(shown_procs(tables), modes)
+    rows = catalog.select("loose", "block_order", "block_match", "proc_order", "proc_match")
+    sizes = _by_scope(rows.distinct()).groupBy(*_SCOPE).count()
+    scopes = Lookup.of(sizes.withColumn("scope", F.monotonically_increasing_id()), *_SELECTOR)
+    asked = _selectors(check_requests(requests, key, _ALL_TIME), modes)
     both_ends = "stack(2, range_end, 1, count, date_sub(range_start, 1), -1, 0L)"
     probes = checkpoint(
-        scopes.join(_selectors(check_requests(requests, key, _ALL_TIME)), "inner", spread_by=[key])
+        scopes.join(asked, "inner", spread_by=[key])
         .where(_passes_block_list("scope_block.name"))
-        .selectExpr(key, "scope", f"{both_ends} AS (day, sign, n_keys)")
+        .selectExpr(key, "loose", "scope", f"{both_ends} AS (day, sign, n_keys)")
     )
-    members = _memberships(catalog, scopes.rows, probes)
+    members = _memberships(catalog, scopes.rows, probes, modes)
     running, history = _running_counts(tables.activity, members, probes)
     sums = (
         Lookup.of(running.select("scope", "day", "so_far"), "scope", "day")
         .join(probes, "inner", spread_by=[key])
-        .groupBy(key)
+        .groupBy(key, "loose")
         .agg(F.sum("n_keys").alias("n_keys"), F.expr("sum(sign * so_far) AS total"))
     )
     valid = check_requests(requests, key, history).where("status = 'OK'")
-    return valid.join(sums, key, "left").selectExpr(
+    return _in_modes(valid, modes).join(sums, [key, "loose"], "left").selectExpr(
         key,
+        "loose",
         "coalesce(n_keys, 0) * (year(range_end) - year(range_start) + 1) AS n_rows",
         "coalesce(total, 0) AS total",
     )
 
 
+def _in_modes(rows: DataFrame, modes: Sequence[bool]) -> DataFrame:
+    return rows.withColumn("loose", F.explode(F.lit(list(modes))))
+
+
+def _compared(catalog: DataFrame, modes: Sequence[bool]) -> DataFrame:
+    """Each procedure once per mode, with its names as they are compared in it."""
+    return _in_modes(catalog, modes).selectExpr(
+        "*", *(f"{_as_compared(f'{kind}_name')} AS {kind}_match" for kind in ("block", "proc"))
+    )
+
+
+def _as_compared(text: str) -> str:
+    return f"IF(loose, {folded_sql(text)}, {text})"
+
+
 def _by_selector(named: DataFrame) -> DataFrame:
     """Repeat each row under the selectors (`kind`, `name`) that it answers to."""
     return named.selectExpr(
-        "*", "stack(3, 'proc', proc_name, 'block', block_name, 'all', '') AS (kind, name)"
+        "*", "stack(3, 'proc', proc_match, 'block', block_match, 'all', '') AS (kind, name)"
     ).where("name IS NOT NULL")
 
 
 def _by_scope(named: DataFrame) -> DataFrame:
     """Repeat each row under its scopes. In a struct, a null block name joins like any other."""
     return _by_selector(named).selectExpr(
-        "*", "struct(IF(kind = 'all', NULL, block_name) AS name) AS scope_block"
+        "*", "struct(IF(kind = 'all', NULL, block_match) AS name) AS scope_block"
     )
 
 
-def _selectors(checked: DataFrame) -> DataFrame:
+def _selectors(checked: DataFrame, modes: Sequence[bool]) -> DataFrame:
     """Each valid request once per selector that it looks for, with its list of `blocks`."""
-    listed = checked.where("status = 'OK'").selectExpr(
+    listed = _in_modes(checked.where("status = 'OK'"), modes).selectExpr(
         "* EXCEPT (block_list, proc_list)",
-        f"{tokens_sql('block_list')} AS blocks",
-        f"{tokens_sql('proc_list')} AS procs",
+        f"{tokens_sql(_as_compared('block_list'))} AS blocks",
+        f"{tokens_sql(_as_compared('proc_list'))} AS procs",
     )
     return listed.selectExpr(
         "* EXCEPT (procs)",
@@ -203,11 +251,17 @@ def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
-def _memberships(catalog: DataFrame, scopes: DataFrame, probes: DataFrame) -> Lookup:
-    """Per procedure, its scope of each kind, as far as some request takes it."""
+def _memberships(
+    catalog: DataFrame, scopes: DataFrame, probes: DataFrame, modes: Sequence[bool]
+) -> Lookup:
+    """Per procedure, its scope of each kind and mode, as far as some request takes it."""
     taken = Lookup.of(scopes.join(probes.select("scope").distinct(), "scope"), *_SCOPE)
     members = taken.join(_by_scope(catalog), "inner", spread_by=["proc_id"])
-    kinds = [f"max(IF(kind = '{k}', scope, NULL)) AS {k}_scope" for k in ("proc", "block", "all")]
+    kinds = [
+        f"max(IF(kind = '{kind}' AND loose = {loose}, scope, NULL)) AS scope_{kind}_{loose:d}"
+        for kind in ("proc", "block", "all")
+        for loose in modes
+    ]
     return Lookup.of(members.groupBy("proc_id", "live_from").agg(*map(F.expr, kinds)), "proc_id")
 
 
@@ -220,11 +274,13 @@ def _running_counts(
     window is longer than the calendar. Each transaction is also booked under a null scope, whose
     days make up the history.
     """
-    days = members.tally(dated_active(tx).select("proc_id", "day"), "left")
-    own_scopes = "array(NULL, proc_scope, block_scope, all_scope)"
+    scopes = [column for column in members.rows.columns if column.startswith("scope_")]
+    # Transactions are counted by their finest scope first, and only those counts are repeated.
     booked = (
-        days.withColumn("counted", month_index("day") >= F.col("live_from"))
-        .selectExpr("*", f"posexplode({own_scopes}) AS (i, scope)")
+        members.tally(dated_active(tx).select("proc_id", "day"), "left")
+        .groupBy(*scopes, "day", (month_index("day") >= F.col("live_from")).alias("counted"))
+        .agg(F.sum("n").alias("n"))
+        .selectExpr("*", f"posexplode(array(NULL, {', '.join(scopes)})) AS (i, scope)")
         .where("i = 0 OR (counted AND scope IS NOT NULL)")
         .selectExpr("scope", "day", "n", "false AS probed")
     )

@@ -101,8 +101,9 @@ def sliced_window(
     rows: DataFrame,
     by: Sequence[str],
     order: Sequence[str],
-    sums: Mapping[str, str],
+    sums: Mapping[str, str] | None = None,
     leads: Mapping[str, str] | None = None,
+    maxima: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add running sums and next values per group, without gathering a group in one task.
 
@@ -111,9 +112,9 @@ def sliced_window(
 
     `order` names ascending columns that are unique within a group. `sums` maps new columns to
     the SQL to sum up to and including each row; `leads` maps new columns to the column whose
-    value in the next row they take.
+    value in the next row they take, and `maxima` to the column whose greatest value so far.
     """
-    leads = leads or {}
+    sums, leads, maxima = sums or {}, leads or {}, maxima or {}
     sliced = rows.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id())
     sliced, noted = checkpoint_noting(sliced, slices=F.expr("coalesce(max(slice), 0) + 1"))
 
@@ -122,6 +123,7 @@ def sliced_window(
     summaries = sliced.groupBy(*by, "slice").agg(
         *(F.expr(f"sum({term})").alias(name) for name, term in sums.items()),
         *(F.min_by(column, F.struct(*order)).alias(name) for name, column in leads.items()),
+        *(F.max(column).alias(name) for name, column in maxima.items()),
     )
     # Only a slice's first and last group can go on in another: at most two rows per slice.
     carried = summaries.select(
@@ -129,6 +131,7 @@ def sliced_window(
         F.count("*").over(Window.partitionBy(*by)).alias("slices"),
         *(F.sum(name).over(earlier).alias(f"carried_{name}") for name in sums),
         *(F.lead(name).over(across).alias(f"carried_{name}") for name in leads),
+        *(F.max(name).over(earlier).alias(f"carried_{name}") for name in maxima),
     ).where("slices > 1")
 
     within = Window.partitionBy(*by, "slice").orderBy(*order)
@@ -148,4 +151,8 @@ def sliced_window(
             .alias(name)
             for name, column in leads.items()
         ),
+        *(
+            F.greatest(F.max(column).over(so_far), f"carried_{name}").alias(name)
+            for name, column in maxima.items()
+        ),
     )

@@ -19,6 +19,13 @@ def last_versions(parsed: DataFrame) -> DataFrame:
     )
 
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The invalid lines other than headers, each with the `reason`."""
+    return parsed.where("defect != 'HEADER'").selectExpr(
+        "file_name", "line_no", "defect AS reason", "raw_line"
+    )
+
+
 def audit_lines(lines: DataFrame) -> DataFrame:
     """Per file, how many lines were LOADED, SUPERSEDED or rejected for each defect."""
     parsed = checkpoint(parse_lines(lines).select("file_name", "line_no", "tx_id", "defect"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.operators import audits
+from tallygrid.operators import audits, hindsight
 from tallygrid.operators.catalog import visibility
 from tallygrid.operators.changes import restatements
 from tallygrid.operators.grid import StatusGrid
@@ -51,6 +51,16 @@ def status_cell_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements(Tables.in_folder(spark, data_dir))
 
 
+def restatement_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each block's yearly total moved: which kind of change took transactions in or out."""
+    return hindsight.restatement_causes(Tables.in_folder(spark, data_dir))
+
+
+def block_history_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block's monthly count under the procedure versions of the time, beside today's."""
+    return hindsight.block_history(Tables.in_folder(spark, data_dir))
+
+
 def proc_name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of procedures in a block whose names are spellings of one another."""
     return variant_groups(Tables.in_folder(spark, data_dir).read("procs"))

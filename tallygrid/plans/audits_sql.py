@@ -103,3 +103,62 @@ PROC_NAME_VARIANT_GROUPS = """
     )
     SELECT proc_id, block_id, proc_name, min(b) AS group_id, count(*) AS group_size
     FROM named JOIN reach ON a = proc_id GROUP BY ALL HAVING count(*) > 1"""
+
+
+def _counted_under_version(made: str) -> str:
+    """Counts per block and month, each transaction under the last of its versions that is `made`."""
+    return f"""
+        SELECT v.block_id, date_trunc('month', ts)::DATE AS month_start, count(*) AS n
+        FROM (SELECT t.ts, v.*
+              FROM {CHANGED_TX} t
+              JOIN (SELECT * FROM procs UNION ALL BY NAME SELECT * FROM proc_changes) v
+                   USING (proc_id)
+              WHERE t.active AND t.ts IS NOT NULL AND (v.change_id IS NULL OR {made})
+              QUALIFY row_number() OVER (PARTITION BY tx_id ORDER BY change_id DESC NULLS LAST) = 1
+             ) v
+        JOIN proc_blocks b USING (block_id)
+        WHERE v.op IS DISTINCT FROM 'D' AND v.active AND b.active
+          AND coalesce(last_day(ts) >= enabled_on, true)
+        GROUP BY ALL"""
+
+
+BLOCK_HISTORY_POINT_IN_TIME = f"""
+    SELECT block_id, month_start, coalesce(a.n, 0) AS n_then, coalesce(b.n, 0) AS n_now
+    FROM ({_counted_under_version("changed_at <= ts")}) a
+    FULL JOIN ({_counted_under_version("true")}) b USING (block_id, month_start)"""
+
+
+def _placed(tx: str, procs: str) -> str:
+    """Each transaction with its procedure's block, and its `year` if it is counted there."""
+    return f"""
+        SELECT t.tx_id, t.proc_id, last_day(t.ts) AS month_end, t.active IS TRUE AS tx_active,
+               p.active IS TRUE AS proc_active, p.block_id,
+               IF(t.active AND p.active AND b.active AND coalesce(month_end >= enabled_on, true),
+                  year(t.ts)::INTEGER, NULL) AS year
+        FROM {tx} t
+        LEFT JOIN {procs} p ON p.proc_id = t.proc_id
+        LEFT JOIN proc_blocks b ON b.block_id = p.block_id"""
+
+
+RESTATEMENT_CAUSES = f"""
+    WITH moved AS (
+        SELECT o.block_id AS old_block, o.year AS old_year, n.block_id, n.year,
+               CASE WHEN o.tx_id IS NULL THEN 'TX_ADDED'
+                    WHEN n.tx_id IS NULL THEN 'TX_DELETED'
+                    WHEN o.tx_active != n.tx_active THEN 'TX_FLAG'
+                    WHEN o.proc_id IS DISTINCT FROM n.proc_id
+                      OR o.month_end IS DISTINCT FROM n.month_end THEN 'TX_CORRECTED'
+                    WHEN o.proc_active != n.proc_active THEN 'PROC_STATUS'
+                    WHEN o.block_id IS DISTINCT FROM n.block_id THEN 'PROC_MOVED'
+                    ELSE 'ENABLEMENT'
+               END AS cause
+        FROM ({_placed("proc_tx", "procs")}) o
+        FULL JOIN ({_placed(CHANGED_TX, CHANGED_PROCS)}) n ON n.tx_id = o.tx_id
+        WHERE o.year IS DISTINCT FROM n.year OR o.block_id != n.block_id
+    )
+    SELECT block_id, year, cause, count(*) FILTER (step = 1) AS n_in,
+           count(*) FILTER (step = -1) AS n_out, sum(step)::BIGINT AS delta
+    FROM (SELECT block_id, year, cause, 1 AS step FROM moved
+          UNION ALL
+          SELECT old_block, old_year, cause, -1 FROM moved)
+    WHERE year IS NOT NULL GROUP BY ALL"""

@@ -3,15 +3,14 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallygrid.functions.months import DateRange, local_time
+from tallygrid.functions.months import DateRange
 from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
-from tallygrid.operators.changes import after_changes
+from tallygrid.operators.changes import after_changes, recorded_before
 from tallygrid.operators.counts import calendar, counts_in_range
 from tallygrid.operators.grid import StatusGrid
 from tallygrid.operators.report import status_report
-from tallygrid.operators.report_function import register_status_report
+from tallygrid.operators.report_function import install_status_report, register_status_report
 from tallygrid.sources.report_csv import export_report, read_export
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import fresh_folder
@@ -58,6 +57,22 @@ def status_report_sql_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def status_report_installed_call(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Install the report in the catalog, ignoring case, and call it from a new session."""
+    client = spark.newSession()
+    install_status_report(
+        spark,
+        "status_report_any_case",
+        database=client.catalog.currentDatabase(),
+        data_dir=data_dir,
+        ignore_case=True,
+    )
+    return client.sql("""
+        SELECT * FROM status_report_any_case(
+            DATE '2019-06-10', DATE '2025-02-14', NULL,
+            'DESALMACENAJE|devolución| REEXPORTACIÓN|registro sanitario|interconexión')""")
+
+
 def status_report_case_insensitive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report with names matched and grouped regardless of case and trailing spaces."""
     tables = Tables.in_folder(spark, data_dir)
@@ -66,13 +81,11 @@ def status_report_case_insensitive(spark: SparkSession, data_dir: str) -> DataFr
 
 def status_report_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report from only the transactions that had been recorded when a past period closed."""
-    tables = Tables.in_folder(spark, data_dir)
-    known = tables.read("proc_tx").where(F.col("recorded_at") < local_time(AUDITED_CLOSE))
-    return status_report(tables.replacing(proc_tx=known))
+    return status_report(recorded_before(Tables.in_folder(spark, data_dir), AUDITED_CLOSE))
 
 
 def status_report_earlier_edition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report as it stood on a past day, with only the changes that had been made by then."""
+    """The report as it stood on a past day, with only the rows and changes known by then."""
     return status_report(after_changes(Tables.in_folder(spark, data_dir), until=EARLIER_EDITION))
 
 

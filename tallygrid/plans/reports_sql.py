@@ -35,22 +35,36 @@ STATUS_REPORT_SQL_ENTRY = report(
     cells(where="proc_name IN ('Desalmacenaje', 'Fumigación', 'Zarpe', 'Arribo', 'Visado')")
 )
 
-STATUS_REPORT_CASE_INSENSITIVE = f"""
-    SELECT block_order, min(block_name) AS block_name, proc_order, min(proc_name) AS proc_name,
-           year, {MONTH_CELLS}, sum(n)::BIGINT AS total
-    FROM ({CELLS}) c
-    WHERE rtrim(lower(c.block_name), ' ') IN ('aduanas', 'salud', 'energía', 'tributos')
-    GROUP BY block_order, rtrim(lower(c.block_name), ' '), proc_order,
-             rtrim(lower(c.proc_name), ' '), year"""
+
+def _report_ignoring_case(cell_rows: str, name: str, wanted: tuple[str, ...]) -> str:
+    return f"""
+        SELECT block_order, min(block_name) AS block_name, proc_order, min(proc_name) AS proc_name,
+               year, {MONTH_CELLS}, sum(n)::BIGINT AS total
+        FROM ({cell_rows}) c
+        WHERE rtrim(lower(c.{name}), ' ') IN {wanted}
+        GROUP BY block_order, rtrim(lower(c.block_name), ' '), proc_order,
+                 rtrim(lower(c.proc_name), ' '), year"""
+
+
+STATUS_REPORT_CASE_INSENSITIVE = _report_ignoring_case(
+    CELLS, "block_name", ("aduanas", "salud", "energía", "tributos")
+)
+
+STATUS_REPORT_INSTALLED_CALL = _report_ignoring_case(
+    cells(ranges=days("2019-06-10", "2025-02-14")),
+    "proc_name",
+    ("desalmacenaje", "devolución", "reexportación", "registro sanitario", "interconexión"),
+)
 
 STATUS_REPORT_AS_OF = report(
     cells(tx="(SELECT * FROM proc_tx WHERE recorded_at < TIMESTAMP '2024-03-06')")
 )
 
 _MADE_BY_THEN = "(SELECT * FROM {} WHERE changed_at < TIMESTAMP '2026-08-15')"
+_KNOWN_THEN = "(SELECT * FROM proc_tx WHERE recorded_at < TIMESTAMP '2026-08-15')"
 STATUS_REPORT_EARLIER_EDITION = report(
     cells(
-        tx=changed("proc_tx", _MADE_BY_THEN.format("proc_tx_changes"), "tx_id", TX_VALUES),
+        tx=changed(_KNOWN_THEN, _MADE_BY_THEN.format("proc_tx_changes"), "tx_id", TX_VALUES),
         procs=changed("procs", _MADE_BY_THEN.format("proc_changes"), "proc_id", PROC_VALUES),
     )
 )

@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.operators.counts import history_span
-from tallygrid.operators.requests import check_requests, name_matches, request_totals
+from tallygrid.operators.requests import (
+    check_requests,
+    collation_impact,
+    name_matches,
+    request_totals,
+)
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import fresh_folder
 from tallygrid.upkeep.saved_reports import read_saved_reports, run_saved_reports
@@ -27,6 +32,12 @@ def report_call_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return request_totals(tables.read("report_calls"), "call_id", tables)
 
 
+def report_call_collation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged requests whose row count or total depends on whether names ignore case."""
+    tables = Tables.in_folder(spark, data_dir)
+    return collation_impact(tables.read("report_calls"), "call_id", tables)
+
+
 def saved_reports_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run and store all saved reports in one job; an invalid one doesn't stop the others."""
     root = out_dir or fresh_folder(spark, "saved-reports")

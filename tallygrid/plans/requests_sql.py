@@ -53,9 +53,16 @@ REPORT_CALL_NAME_MATCHES = f"""
            ON k.list_kind = a.list_kind AND rtrim(lower(name), ' ') = rtrim(lower(token), ' ')
     GROUP BY ALL"""
 
-REPORT_CALL_TOTALS = f"""
-    WITH calls AS ({_valid("report_calls", "call_id")}),
-    picks AS (SELECT * FROM calls, ({shown()}) WHERE {_PASSES_LISTS}),
+
+def _call_totals(compared: str) -> str:
+    """`compared` turns a name or a list, written as `{}`, into the text that is compared."""
+    lists = ", ".join(f"{compared.format(c)} AS {c}" for c in ("block_list", "proc_list"))
+    names = ", ".join(f"{compared.format(c)} AS {c}" for c in ("block_name", "proc_name"))
+    return f"""
+    WITH calls AS (SELECT * REPLACE ({lists}) FROM ({_valid("report_calls", "call_id")})),
+    picks AS (
+        SELECT * FROM calls, (SELECT * REPLACE ({names}) FROM ({shown()})) WHERE {_PASSES_LISTS}
+    ),
     display_keys AS (
         SELECT call_id, count(*) AS n_keys
         FROM (SELECT DISTINCT call_id, block_order, block_name, proc_order, proc_name FROM picks)
@@ -70,6 +77,14 @@ REPORT_CALL_TOTALS = f"""
            coalesce(total, 0) AS total
     FROM calls LEFT JOIN display_keys USING (call_id) LEFT JOIN totals USING (call_id)"""
 
+
+REPORT_CALL_TOTALS = _call_totals("{}")
+
+REPORT_CALL_COLLATION_IMPACT = f"""
+    SELECT e.*, l.n_rows AS n_rows_loose, l.total AS total_loose
+    FROM ({REPORT_CALL_TOTALS}) e JOIN ({_call_totals("rtrim(lower({}), ' ')")}) l USING (call_id)
+    WHERE e.n_rows != l.n_rows OR e.total != l.total"""
+
 SAVED_REPORTS_RUN = report(
     cells(ranges=_valid("saved_reports", "report_id"), where=_PASSES_LISTS), "report_id,"
 )

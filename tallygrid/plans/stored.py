@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.months import DateRange
-from tallygrid.operators.changes import after_changes
 from tallygrid.operators.report import status_report
 from tallygrid.sources.store import Store
 from tallygrid.sources.tables import Tables
@@ -16,7 +15,14 @@ from tallygrid.upkeep.catalog_history import read_versions, store_versions
 from tallygrid.upkeep.counts_table import apply_change_batch, read_counts, start_counts
 from tallygrid.upkeep.extract import extract, read_extract, write_run
 from tallygrid.upkeep.file_load import load_lines, read_loaded
-from tallygrid.upkeep.report_table import backfill_report, publish_report, read_report
+from tallygrid.upkeep.release import read_release, release_report
+from tallygrid.upkeep.report_table import (
+    backfill_report,
+    publish_report,
+    read_report,
+    refresh_report,
+)
+from tallygrid.upkeep.summary_table import serve_report, update_summary
 from tallygrid.upkeep.tx_table import (
     merge_changes,
     read_transactions,
@@ -48,7 +54,7 @@ def tx_monthly_store(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Store the transactions by month, reload February 2024 alone, and sum up each stored month."""
     root = out_dir or fresh_folder(spark, "monthly-store")
     tx = Tables.in_folder(spark, data_dir).read("proc_tx")
-    store_transactions(tx, root, period="month")
+    store_transactions(tx, root)
     reload_month(tx, root, 2024, 2)
     return (
         read_transactions(spark, root)
@@ -119,20 +125,18 @@ def monthly_counts_incremental(
         length = last - first + 1
         edges = [first + length * k // CHANGE_BATCHES for k in range(CHANGE_BATCHES + 1)]
         for low, beyond in pairwise(edges):
-            batch = changes.where(F.col("change_id").between(low, beyond - 1))
-            apply_change_batch(batch, f"{low}..{beyond - 1}", tx, root)
+            apply_change_batch(changes.where(F.col("change_id").between(low, beyond - 1)), root)
     return read_counts(spark, root)
 
 
 def status_report_from_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Serve a ranged report from stored monthly counts, reading only its edge months in detail."""
-    root = out_dir or fresh_folder(spark, "monthly-counts")
+    """Add newly recorded rows to the stored counts of recent months, and serve a report from them."""
+    root = out_dir or fresh_folder(spark, "summary")
     tables = Tables.in_folder(spark, data_dir)
-    start_counts(tables.activity, root)
-    counts = read_counts(spark, root)
-    return status_report(tables, RECENT_PERIOD.start, RECENT_PERIOD.end, monthly_counts=counts)
+    update_summary(tables.read("proc_tx"), root, since=RECENT_PERIOD.start)
+    return serve_report(tables, root, RECENT_PERIOD.start, RECENT_PERIOD.end)
 
 
 def status_report_backfill_restart(
@@ -154,5 +158,14 @@ def status_report_refresh(
     tables = Tables.in_folder(spark, data_dir)
     if not Store(spark, root).version:
         publish_report(tables, root)
-    publish_report(after_changes(tables), root)
+    refresh_report(tables, root)
     return read_report(spark, root)
+
+
+def consolidated_report_release(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Consolidate the central table, the files and both logs, check the report, and publish it."""
+    root = out_dir or fresh_folder(spark, "release")
+    release_report(Tables.in_folder(spark, data_dir), root)
+    return read_release(spark, root)

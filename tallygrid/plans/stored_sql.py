@@ -5,7 +5,9 @@ from tallygrid.plans.common_sql import (
     CHANGED_PROCS,
     CHANGED_TX,
     JUDGED_LINES,
+    TX_VALUES,
     cells,
+    changed,
     days,
     report,
 )
@@ -58,3 +60,11 @@ STATUS_REPORT_FROM_COUNTS = report(cells(ranges=days("2024-11-20", "2026-02-10")
 STATUS_REPORT_BACKFILL_RESTART = report(CELLS)
 
 STATUS_REPORT_REFRESH = report(cells(tx=CHANGED_TX, procs=CHANGED_PROCS))
+
+_WITH_FILES = f"""(
+    SELECT tx_id, {TX_VALUES} FROM proc_tx WHERE tx_id NOT IN (SELECT tx_id FROM ({TX_FILE_LOAD}))
+    UNION ALL
+    SELECT tx_id, {TX_VALUES} FROM ({TX_FILE_LOAD}))"""
+CONSOLIDATED_REPORT_RELEASE = report(
+    cells(tx=changed(_WITH_FILES, "proc_tx_changes", "tx_id", TX_VALUES), procs=CHANGED_PROCS)
+)

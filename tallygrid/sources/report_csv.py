@@ -35,10 +35,12 @@ def export_report(report: DataFrame, root: str) -> str:
     """Write a sorted report as the current export under `root`, and return its folder.
 
     The files, taken in name order, keep the report's order. An export replaces the earlier one
-    only once it is complete, so the service never picks up half of it.
+    only once it is complete, so the service never picks up half of it. The service finds the
+    current folder in `CURRENT.json` under `root`.
     """
     store = Store(report.sparkSession, root)
     store.commit(store.stage_part(EXPORT, report.toDF(*EXPORT_COLUMNS), format="csv", **_DIALECT))
+    store.announce()
     return store.path(EXPORT)
 
 

@@ -14,16 +14,20 @@ are safe. A store takes one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection
 from contextlib import closing
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.sources.buckets import write_bucketed
+
 WHOLE = "all"
+CURRENT = "CURRENT.json"
 
 _PART_FOLDERS = f"*/{'[0-9]' * 10}-*/part=*"
 
@@ -43,11 +47,12 @@ class StoredTable:
 
 @dataclass(frozen=True)
 class Staged:
-    """Written but uncommitted parts, and the parts that they supersede (None: all of them)."""
+    """Written but uncommitted parts, the parts that they supersede (None: all), and progress."""
 
     table: StoredTable
     folders: dict[str, str]
     replacing: Collection[str] | None
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class Store:
@@ -58,8 +63,7 @@ class Store:
         self.root = root.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._fs = self._hadoop_path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
-        [self._state] = self._last_commits(1) or [{"version": 0, "tables": {}, "progress": {}}]
-        self._notes: dict[str, Any] = {}
+        self._state = self._state_at(self._last_version())
 
     @property
     def version(self) -> int:
@@ -128,37 +132,54 @@ class Store:
         rows.write.format("parquet").save(f"{self.root}/{folder}", **options)
         return Staged(table, {part: folder}, replacing)
 
-    def note(self, **progress: Any) -> None:
-        """Add progress notes to the next commit."""
-        self._notes |= progress
+    def stage_bucketed(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        key: str,
+        buckets: int,
+        part: str = WHOLE,
+        replacing: Collection[str] | None = (),
+    ) -> Staged:
+        """Write `rows` as one part that `buckets.read_bucketed` can join without a shuffle."""
+        folder = f"{self._new_folder(table)}/part={part}"
+        write_bucketed(rows, f"{self.root}/{folder}", key, buckets)
+        return Staged(table, {part: folder}, replacing)
 
     def commit(self, *writes: Staged, **progress: Any) -> None:
         """Make the staged writes and the progress notes current in one atomic step."""
-        tables = dict(self._state["tables"])
+        tables, notes = dict(self._state["tables"]), self.progress
         for write in writes:
             before = tables.get(write.table.name, {})
             gone = before if write.replacing is None else write.replacing
             kept = {part: folder for part, folder in before.items() if part not in gone}
             tables[write.table.name] = kept | write.folders
-        progress, self._notes = self.progress | self._notes | progress, {}
-        state = {"version": self.version, "tables": tables, "progress": progress}
+            notes |= write.notes
+        state = {"version": self.version, "tables": tables, "progress": notes | progress}
         if state == self._state:
             return
         state["version"] += 1
 
-        draft = self._path(f"_commits/{uuid4().hex}.draft")
-        final = self._path(f"_commits/{state['version']:010d}.json")
-        with closing(self._fs.create(draft, False)) as out:
-            out.write(json.dumps(state, indent=1, sort_keys=True).encode())
+        draft, final = self._draft(state), self._commit_path(state["version"])
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise RuntimeError(f"another job has committed to {self.root}; run this one again")
         self._state = state
 
+    def announce(self) -> None:
+        """Copy the last commit to `CURRENT`: the fixed name under which services find the folders."""
+        files, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
+        replace = gateway.new_array(files.Options.Rename, 1)
+        replace[0] = files.Options.Rename.OVERWRITE
+        context = files.FileContext.getFileContext(self._fs.getUri(), self._fs.getConf())
+        context.rename(self._draft(self._state), self._path(CURRENT), replace)
+
     def superseded(self, keep_commits: int = 2) -> list[str]:
         """The folders that neither the last commits nor a write in progress use any more."""
+        last = self._last_version()
+        recent = map(self._state_at, range(max(last - keep_commits, 0) + 1, last + 1))
         in_use = {
             folder
-            for state in [self._state, *self._last_commits(keep_commits)]
+            for state in [self._state, *recent]
             for folders in state["tables"].values()
             for folder in folders.values()
         }
@@ -169,12 +190,31 @@ class Store:
     def _new_folder(self, table: StoredTable) -> str:
         return f"{table.name}/{self.version + 1:010d}-{uuid4().hex[:12]}"
 
-    def _last_commits(self, count: int) -> list[dict[str, Any]]:
-        commits, states = self._glob("_commits/*.json"), []
-        for index in range(max(len(commits) - count, 0), len(commits)):
-            with closing(self._fs.open(commits[index].getPath())) as source:
-                states.append(json.loads(source.readAllBytes()))
-        return states
+    def _last_version(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without a listing."""
+
+        def is_missing(version: int) -> bool:
+            return not self._fs.exists(self._commit_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+
+    def _state_at(self, version: int) -> dict[str, Any]:
+        if not version:
+            return {"version": 0, "tables": {}, "progress": {}}
+        with closing(self._fs.open(self._commit_path(version))) as source:
+            return json.loads(source.readAllBytes())
+
+    def _draft(self, state: dict[str, Any]) -> Any:
+        draft = self._path(f"_commits/{uuid4().hex}.draft")
+        with closing(self._fs.create(draft, False)) as out:
+            out.write(json.dumps(state, indent=1, sort_keys=True).encode())
+        return draft
+
+    def _commit_path(self, version: int) -> Any:
+        return self._path(f"_commits/{version:010d}.json")
 
     def _scan(self, table: StoredTable, folders: Collection[str]) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]

@@ -1,47 +1,50 @@
 """The net effect of the transaction change log on each monthly count, from a stream of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.sources.store import Staged, Store, StoredTable
+from tallygrid.sources.store import Staged, Store
 from tallygrid.streaming.batches import once_per_batch
-from tallygrid.upkeep.counts_table import COUNTS, MOVES, stage_moves, start_counts
-from tallygrid.upkeep.writes import checkpoint_with_parts, compact_appends
+from tallygrid.upkeep.counts_table import COUNTS, start_counts
+from tallygrid.upkeep.layers import LayeredTable
+from tallygrid.upkeep.ledger import stage_moves
 
-CORRECTIONS = StoredTable(
+CORRECTIONS = LayeredTable(
     "corrections",
-    "proc_id bigint, month_start date, n_before bigint, n_after bigint, delta bigint",
+    "proc_id bigint, month_start date, delta bigint",
     COUNTS.divided_by,
+    keys=COUNTS.keys,
+    combine={"delta": "sum(delta)"},
+    keep="delta != 0",
 )
 
 
 def maintain_corrections(changes: DataFrame, tx: DataFrame, root: str) -> DataStreamWriter:
     """Keep one row for each count that differs from that of `tx`, the starting state.
 
-    Changes may repeat and come in any order. The starting counts are stored before the first run.
+    Changes may repeat and come in any order. `tx` is read once, before the first run, and a batch
+    writes only the corrections that it changes.
     """
     start_counts(tx, root)
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
-        compact_appends(store, MOVES)
-        moves, deltas = stage_moves(store, batch, tx)
-        deltas, years = checkpoint_with_parts(CORRECTIONS, deltas)
-        corrections = (
-            store.read(CORRECTIONS, years)
-            .select(*deltas.columns)
-            .unionByName(deltas)
-            .unionByName(store.read(COUNTS, years), allowMissingColumns=True)
-            .groupBy("proc_id", "month_start")
-            .agg(F.expr("coalesce(sum(n), 0) AS n_before"), F.sum("delta").alias("delta"))
-            .where("delta != 0")
-            .selectExpr("*", "n_before + delta AS n_after")
-        )
-        return [moves, store.stage(CORRECTIONS, corrections, years)]
+        if staged := stage_moves(store, batch):
+            moves, deltas = staged
+            return [moves, CORRECTIONS.stage_layer(store, deltas)]
+        return []
 
     return once_per_batch(changes, root, step)
 
 
 def read_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """The corrections as of the last finished batch."""
-    return Store(spark, root).read(CORRECTIONS)
+    """The corrections as of the last finished batch, with the counts before and after them."""
+    store = Store(spark, root)
+    fixes, counts = CORRECTIONS.read(store).alias("fix"), COUNTS.read(store)
+    same_count = [fixes[key].eqNullSafe(counts[key]) for key in COUNTS.keys]
+    return fixes.join(counts, same_count, "left").selectExpr(
+        "fix.proc_id",
+        "fix.month_start",
+        "coalesce(n, 0) AS n_before",
+        "coalesce(n, 0) + delta AS n_after",
+        "delta",
+    )

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.operators.counts import count_by_month
-from tallygrid.sources.store import Staged, Store, StoredTable
+from tallygrid.sources.store import Staged, Store
 from tallygrid.streaming.batches import once_per_batch
-from tallygrid.upkeep.writes import checkpoint_with_parts, stage_totals
+from tallygrid.upkeep.layers import LayeredTable
 
-LIVE_COUNTS = StoredTable(
+LIVE_COUNTS = LayeredTable(
     "counts",
     "proc_id bigint, month_start date, n bigint, last_recorded_at timestamp_ntz",
     "year(month_start)",
+    keys=["proc_id", "month_start"],
+    combine={"n": "sum(n)", "last_recorded_at": "max(last_recorded_at)"},
 )
 
 
@@ -21,13 +23,11 @@ def maintain_counts(tx: DataFrame, root: str) -> DataStreamWriter:
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
         added = count_by_month(batch, F.max("recorded_at").alias("last_recorded_at"))
-        added, years = checkpoint_with_parts(LIVE_COUNTS, added)
-        combine = {"n": "sum", "last_recorded_at": "max"}
-        return [stage_totals(store, LIVE_COUNTS, added, years, combine)]
+        return [LIVE_COUNTS.stage_layer(store, added)]
 
     return once_per_batch(tx, root, step)
 
 
 def read_live_counts(spark: SparkSession, root: str) -> DataFrame:
     """The counts as of the last finished batch."""
-    return Store(spark, root).read(LIVE_COUNTS)
+    return LIVE_COUNTS.read(Store(spark, root))

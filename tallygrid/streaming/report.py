@@ -1,54 +1,25 @@
 """The whole-history status report, kept current from a stream of transactions."""
 
-from dataclasses import asdict
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallygrid.functions.cells import COUNT_COLUMNS
-from tallygrid.functions.months import NO_MONTHS, MonthSpan
 from tallygrid.operators.catalog import shown_procs
-from tallygrid.operators.counts import count_by_year, dated_active, used_bounds
-from tallygrid.operators.grid import StatusGrid
-from tallygrid.operators.report import report_rows
+from tallygrid.operators.counts import count_by_year, dated_active
 from tallygrid.sources.store import Staged, Store
 from tallygrid.sources.tables import Tables
-from tallygrid.sources.workspace import checkpoint_noting
 from tallygrid.streaming.batches import once_per_batch
-from tallygrid.upkeep.report_table import REPORT, YEAR_COUNTS
-from tallygrid.upkeep.writes import stage_totals
+from tallygrid.upkeep.report_table import stage_update
 
 
 def maintain_report(tx: DataFrame, tables: Tables, root: str) -> DataStreamWriter:
     """Keep the table that `upkeep.report_table.read_report` reads up to date after each batch.
 
-    A batch rebuilds the years that it has transactions for, and those that gain months because it
-    widens the history. `tables` supplies the catalogue.
+    A batch writes the rows of its own procedures and years. Only if it widens the history do all
+    procedures get new rows, for the years that gain months. `tables` supplies the catalogue.
     """
     catalog = shown_procs(tables)
-    first_used, last_used = used_bounds()
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
-        added, noted = checkpoint_noting(
-            count_by_year(dated_active(batch)),
-            years=F.collect_set("year"),
-            first=F.min(first_used),
-            last=F.max(last_used),
-        )
-        if not noted["years"]:
-            return []
-        before = MonthSpan(**store.progress.get("span", asdict(NO_MONTHS)))
-        span = before.covering(MonthSpan(noted["first"], noted["last"]))
-        stale = {
-            str(year)
-            for year in span.years
-            if year in noted["years"] or span.within(year) != before.within(year)
-        }
-        counts = stage_totals(store, YEAR_COUNTS, added, stale, dict.fromkeys(COUNT_COLUMNS, "sum"))
-        years = StatusGrid(catalog, store.read_staged(counts), span).years
-        report = report_rows(years.where(f"year IN ({', '.join(sorted(stale))})"))
-        store.note(span=asdict(span))
-        return [counts, store.stage(REPORT, report, stale)]
+        return stage_update(store, count_by_year(dated_active(batch)), catalog)
 
     return once_per_batch(tx, root, step)

@@ -6,22 +6,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tallygrid.functions.frames import BEFORE_THIS_ROW
 from tallygrid.operators.counts import dated_active
-from tallygrid.sources.store import Staged, Store, StoredTable
+from tallygrid.operators.skew import Lookup
+from tallygrid.sources.store import Staged, Store
 from tallygrid.sources.workspace import checkpoint_noting
 from tallygrid.streaming.batches import once_per_batch
+from tallygrid.upkeep.layers import LayeredTable
 
 # Dividing by the year in which a spell ends lets a batch skip the spells that ended before it.
-SPELLS = StoredTable(
+SPELLS = LayeredTable.of_latest(
     "spells",
     "proc_id bigint, first_ts timestamp_ntz, last_ts timestamp_ntz, n bigint",
     "year(last_ts)",
+    keys=["proc_id", "first_ts"],
+    values=["last_ts", "n"],
 )
 
+_BEYOND_ANY_YEAR = 300_000
+
 
 def track_spells(tx: DataFrame, root: str, gap_days: int = 30) -> DataStreamWriter:
     """Keep the spells current. A silence of more than `gap_days` times 24 hours ends a spell.
 
-    A late row may lengthen a stored spell or join two, however old they are.
+    A late row may lengthen a stored spell or join two, however old they are. A batch reads only
+    the spells of its own procedures, and writes only those that it changes.
     """
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
@@ -29,16 +36,17 @@ def track_spells(tx: DataFrame, root: str, gap_days: int = 30) -> DataStreamWrit
         added, noted = checkpoint_noting(_stretches(batch, gap_days), reach=reach)
         if noted["reach"] is None:
             return []
-        within_reach = [year for year in store.folders(SPELLS) if int(year) >= noted["reach"]]
-        spells = _join_up(store.read(SPELLS, within_reach).unionByName(added), gap_days)
-        return [store.stage(SPELLS, spells, within_reach)]
+        procs = Lookup.of(added.select("proc_id").distinct(), "proc_id")
+        stored = SPELLS.read(store, range(noted["reach"], _BEYOND_ANY_YEAR), among=procs)
+        both = stored.selectExpr("*", "true AS stored").union(added.selectExpr("*", "false"))
+        return [SPELLS.stage_layer(store, _edits(both, gap_days))]
 
     return once_per_batch(tx, root, step)
 
 
 def read_spells(spark: SparkSession, root: str) -> DataFrame:
     """The spells as of the last finished batch, unfinished ones included."""
-    return Store(spark, root).read(SPELLS)
+    return SPELLS.read(Store(spark, root))
 
 
 def _stretches(tx: DataFrame, gap_days: int) -> DataFrame:
@@ -55,8 +63,11 @@ def _stretches(tx: DataFrame, gap_days: int) -> DataFrame:
     )
 
 
-def _join_up(stretches: DataFrame, gap_days: int) -> DataFrame:
-    """Merge each procedure's stretches where they overlap or lie at most the gap apart."""
+def _edits(stretches: DataFrame, gap_days: int) -> DataFrame:
+    """The spells that take in a new stretch, and an empty row for each stored one that they absorb.
+
+    A procedure's stretches merge where they overlap or lie at most the gap apart.
+    """
     in_order = Window.partitionBy("proc_id").orderBy("first_ts")
     reached = F.max("last_ts").over(in_order.rowsBetween(*BEFORE_THIS_ROW))
     after_silence = F.col("first_ts") > reached + F.expr(f"INTERVAL {24 * gap_days} HOURS")
@@ -68,6 +79,15 @@ def _join_up(stretches: DataFrame, gap_days: int) -> DataFrame:
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sum("n").alias("n"),
+            F.every("stored").alias("unchanged"),
+            F.expr("collect_list(IF(stored, first_ts, NULL)) AS stored_starts"),
+        )
+        .where("NOT unchanged")
+        .withColumn("start", F.expr("explode(array_union(stored_starts, array(first_ts)))"))
+        .selectExpr(
+            "proc_id",
+            "start AS first_ts",
+            "IF(start = first_ts, last_ts, NULL) AS last_ts",
+            "IF(start = first_ts, n, NULL) AS n",
         )
-        .drop("spell")
     )

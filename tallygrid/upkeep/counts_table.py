@@ -1,105 +1,42 @@
 """Stored monthly counts, kept current from batches of changes without counting history again."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.counts import count_by_month, dated_active
-from tallygrid.operators.skew import Lookup
-from tallygrid.sources.store import Staged, Store, StoredTable
-from tallygrid.upkeep.writes import (
-    checkpoint_with_parts,
-    compact_appends,
-    stage_append,
-    stage_totals,
-)
-
-COUNTS = StoredTable("counts", "proc_id bigint, month_start date, n bigint", "year(month_start)")
-
-# One row per change that took effect: where its transaction counted before, and where it counts
-# since. A null month means nowhere. This is the memory that makes repeats and disorder harmless.
-MOVES = StoredTable(
-    "moves",
-    "tx_id bigint, change_id bigint, proc_id bigint, month_start date, "
-    "old_proc_id bigint, old_month_start date",
+from tallygrid.sources.store import Store
+from tallygrid.upkeep.layers import LayeredTable
+from tallygrid.upkeep.ledger import stage_moves, stage_places
+
+COUNTS = LayeredTable(
+    "counts",
+    "proc_id bigint, month_start date, n bigint",
+    "year(month_start)",
+    keys=["proc_id", "month_start"],
+    combine={"n": "sum(n)"},
+    keep="n != 0",
 )
 
 
 def start_counts(tx: DataFrame, root: str) -> None:
-    """Store the monthly counts of `tx`, unless `root` holds them already."""
+    """Store the monthly counts of `tx` and where each row counts, unless `root` holds them."""
     store = Store(tx.sparkSession, root)
     if not store.version:
-        store.commit(store.stage(COUNTS, count_by_month(tx)))
-
-
-def apply_change_batch(changes: DataFrame, batch: str, tx: DataFrame, root: str) -> None:
-    """Correct the stored counts for one named batch of changes; a finished batch is skipped.
-
-    `tx` is the unchanged table that `start_counts` counted. Only the years with an affected count
-    are rewritten, and a count that falls to 0 is deleted.
-    """
-    store = Store(tx.sparkSession, root)
-    finished = store.progress.get("finished_batches", [])
-    if batch in finished:
-        return
-    moves, deltas = stage_moves(store, changes, tx)
-    deltas, years = checkpoint_with_parts(COUNTS, deltas.withColumnRenamed("delta", "n"))
-    counts = stage_totals(store, COUNTS, deltas, years, {"n": "sum"}, keep="n != 0")
-    store.commit(moves, counts, finished_batches=[*finished, batch])
-    compact_appends(store, MOVES)
+        places = stage_places(store, tx)
+        counts = store.read_staged(places).groupBy(*COUNTS.keys).agg(F.count("*").alias("n"))
+        store.commit(places, store.stage(COUNTS, counts))
 
 
-def stage_moves(store: Store, changes: DataFrame, tx: DataFrame) -> tuple[Staged, DataFrame]:
-    """Stage the moves of a batch of changes, and give their net `delta` per procedure and month.
+def apply_change_batch(changes: DataFrame, root: str) -> None:
+    """Correct the stored counts for one batch of changes; a finished batch is skipped.
 
-    Only the changed transactions are taken from `tx` and from the earlier moves.
+    Only the affected counts are written, and one that falls to 0 disappears.
     """
-    changed_ids = Lookup.of(changes.select("tx_id").distinct(), "tx_id")
-    starting = dated_active(tx).selectExpr("tx_id", "proc_id", "trunc(day, 'month') AS month_start")
-    applied = store.read(MOVES).selectExpr(
-        "tx_id", "change_id", "proc_id", "month_start", "change_id AS applied_id"
-    )
-    arriving = changes.selectExpr(
-        "tx_id",
-        "change_id",
-        "proc_id",
-        "IF(op != 'D' AND active, trunc(ts, 'month'), NULL) AS month_start",
-    )
-
-    def before(column: str) -> Column:
-        """The value after the last applied change or, failing one, in the starting state."""
-        return F.expr(f"""
-            IF(max(applied_id) IS NOT NULL, max_by({column}, applied_id),
-               max(IF(change_id IS NULL, {column}, NULL))) AS old_{column}""")
-
-    moves = (
-        applied.unionByName(starting, allowMissingColumns=True)
-        .join(changed_ids.side, "tx_id", "left_semi")
-        .unionByName(arriving, allowMissingColumns=True)
-        .groupBy("tx_id")
-        .agg(
-            F.expr("max(change_id) AS change_id"),
-            F.expr("max_by(proc_id, change_id) AS proc_id"),
-            F.expr("max_by(month_start, change_id) AS month_start"),
-            before("proc_id"),
-            before("month_start"),
-            F.expr("max(applied_id) AS applied_id"),
-        )
-        .where("change_id IS DISTINCT FROM applied_id")
-    )
-    staged = stage_append(store, MOVES, moves.drop("applied_id"))
-    deltas = (
-        store.read_staged(staged)
-        .selectExpr(
-            "stack(2, proc_id, month_start, 1, old_proc_id, old_month_start, -1)"
-            " AS (proc_id, month_start, delta)"
-        )
-        .where("month_start IS NOT NULL")
-        .groupBy("proc_id", "month_start")
-        .agg(F.sum("delta").alias("delta"))
-    )
-    return staged, deltas.where("delta != 0")
+    store = Store(changes.sparkSession, root)
+    if staged := stage_moves(store, changes):
+        moves, deltas = staged
+        store.commit(moves, COUNTS.stage_layer(store, deltas.withColumnRenamed("delta", "n")))
 
 
 def read_counts(spark: SparkSession, root: str) -> DataFrame:
     """The stored counts per `proc_id` and `month_start`."""
-    return Store(spark, root).read(COUNTS)
+    return COUNTS.read(Store(spark, root))

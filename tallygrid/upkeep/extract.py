@@ -1,7 +1,7 @@
 """Copying newly recorded transactions out of the source table, run by run."""
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,30 +21,43 @@ class WrittenRun:
     rows: Staged
     run_no: int
     position: datetime
+    reached_by: int
 
     def finish(self) -> None:
-        self.store.commit(self.rows, run_no=self.run_no, position=self.position.isoformat())
+        position = {"position": self.position.isoformat(), "reached_by": self.reached_by}
+        self.store.commit(self.rows, run_no=self.run_no, **position)
 
 
 def write_run(tx: DataFrame, root: str, cutoff: datetime | None = None) -> WrittenRun | None:
     """Write the rows recorded from the stored position until just before `cutoff`.
 
-    Without a cutoff the run takes all there is. Gives None if that leaves nothing to cover.
+    Without a cutoff the run takes all there is, and the position becomes the last instant copied.
+    More rows may yet be recorded in that instant, so the next run reads it again and leaves out the
+    transactions that it has. Gives None if there is nothing to cover.
     """
     store = Store(tx.sparkSession, root)
+    run_no = store.progress.get("run_no", 0) + 1
     position = None
     if "position" in store.progress:
         position = datetime.fromisoformat(store.progress["position"])
-        tx = tx.where(F.col("recorded_at") >= local_time(position))
+        tied = F.col("recorded_at") == local_time(position)
+        runs = [str(run) for run in range(store.progress["reached_by"], run_no)]
+        missed = tx.where(tied).join(store.read(EXTRACT, runs).where(tied), "tx_id", "left_anti")
+        tx = tx.where(F.col("recorded_at") > local_time(position)).unionByName(missed)
+
     if cutoff is None:
-        [(latest,)] = tx.agg(F.max("recorded_at")).collect()
-        cutoff = latest and latest + timedelta(microseconds=1)
-    if cutoff is None or (position and cutoff <= position):
+        [(reached,)] = tx.agg(F.max("recorded_at")).collect()
+        if reached is None:
+            return None
+        rows = tx.where(F.col("recorded_at") <= local_time(reached))
+    elif position and cutoff <= position:
         return None
+    else:
+        reached, rows = cutoff, tx.where(F.col("recorded_at") < local_time(cutoff))
 
-    run_no = store.progress.get("run_no", 0) + 1
-    rows = tx.where(F.col("recorded_at") < local_time(cutoff)).withColumn("run_no", F.lit(run_no))
-    return WrittenRun(store, store.stage_part(EXTRACT, rows, str(run_no)), run_no, cutoff)
+    staged = store.stage_part(EXTRACT, rows.withColumn("run_no", F.lit(run_no)), str(run_no))
+    reached_by = store.progress["reached_by"] if reached == position else run_no
+    return WrittenRun(store, staged, run_no, reached, reached_by)
 
 
 def extract(tx: DataFrame, root: str, cutoff: datetime | None = None) -> None:

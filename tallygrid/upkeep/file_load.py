@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.tx_files import last_versions
+from tallygrid.operators.tx_files import last_versions, rejected_lines
 from tallygrid.sources.store import Store, StoredTable
 from tallygrid.sources.tx_lines import parse_lines
 from tallygrid.sources.workspace import checkpoint, side_by_side
@@ -27,12 +27,8 @@ def load_lines(lines: DataFrame, root: str) -> None:
     of loads, and more than once. Header lines go nowhere.
     """
     store = Store(lines.sparkSession, root)
-    parsed = checkpoint(
-        parse_lines(lines).withColumn("raw_line", F.expr("IF(defect IS NULL, NULL, raw_line)"))
-    )
-    rejected = parsed.where("defect != 'HEADER'").selectExpr(
-        "file_name", "line_no", "defect AS reason", "raw_line"
-    )
+    parsed = parsed_once(lines)
+    rejected = rejected_lines(parsed)
     is_later = "(new.file_name, new.line_no) > (old.file_name, old.line_no)"
     writes = [
         lambda: stage_upsert(store, LOADED, last_versions(parsed), ["tx_id"], is_later),
@@ -41,6 +37,12 @@ def load_lines(lines: DataFrame, root: str) -> None:
     store.commit(*side_by_side(store.spark, writes))
 
 
+def parsed_once(lines: DataFrame) -> DataFrame:
+    """`parse_lines`, checkpointed, with the text of only the invalid lines."""
+    text = F.expr("IF(defect IS NULL, NULL, raw_line)")
+    return checkpoint(parse_lines(lines).withColumn("raw_line", text))
+
+
 def read_loaded(spark: SparkSession, root: str) -> DataFrame:
     """The typed transactions, each with the file and line that it came from."""
     return Store(spark, root).read(LOADED)

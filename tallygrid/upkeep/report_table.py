@@ -1,37 +1,119 @@
-"""The whole-history status report as a stored table, divided by year."""
+"""The whole-history status report as a stored table, beside the counts that it was made from."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallygrid.functions.cells import COUNT_COLUMNS
-from tallygrid.functions.months import MonthSpan
-from tallygrid.operators.catalog import shown_procs
+from tallygrid.errors import ReportError
+from tallygrid.functions.cells import COUNT_COLUMNS, sum_sql
+from tallygrid.functions.months import NO_MONTHS, MonthSpan
+from tallygrid.operators.catalog import DISPLAY_KEY, shown_procs
+from tallygrid.operators.changes import apply_changes
+from tallygrid.operators.counts import count_by_year
 from tallygrid.operators.grid import StatusGrid
-from tallygrid.operators.report import REPORT_KEY, REPORT_SCHEMA, report_rows, require_history
-from tallygrid.sources.store import Store, StoredTable
+from tallygrid.operators.report import (
+    REPORT_KEY,
+    REPORT_SCHEMA,
+    REPORT_VALUES,
+    report_rows,
+    require_history,
+)
+from tallygrid.operators.skew import Lookup
+from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.sources.tables import Tables
-from tallygrid.sources.workspace import side_by_side
-from tallygrid.upkeep.writes import stage_sync
+from tallygrid.sources.workspace import checkpoint, checkpoint_noting, side_by_side
+from tallygrid.upkeep.layers import LayeredTable
+from tallygrid.upkeep.ledger import MOVES, stage_moves, stage_places
 
-REPORT = StoredTable("report", REPORT_SCHEMA, "year")
-YEAR_COUNTS = StoredTable(
+REPORT = LayeredTable.of_latest("report", REPORT_SCHEMA, "year", REPORT_KEY, REPORT_VALUES)
+YEAR_COUNTS = LayeredTable(
     "year_counts",
     "proc_id bigint, year int, " + ", ".join(f"{count} bigint" for count in COUNT_COLUMNS),
     "year",
+    keys=["proc_id", "year"],
+    combine={count: f"sum({count})" for count in COUNT_COLUMNS},
+    keep=f"{sum_sql()} > 0",
+)
+SHOWN = StoredTable(
+    "shown_procs",
+    "proc_id bigint, block_order int, block_name string, proc_order int, proc_name string, "
+    "live_from int",
 )
 
+# The active transactions of each month by year, as noted with a commit. They give the range.
+MonthTotals = dict[str, list[int]]
+
 
 def publish_report(tables: Tables, root: str) -> None:
-    """Make the table under `root` equal the report over `tables`.
+    """Write the whole report over `tables`, and what `refresh_report` needs to keep it current."""
+    store = Store(tables.spark, root)
+    places = stage_places(store, tables.read("proc_tx", "tx_id", "proc_id", "ts", "active"))
+    counts = checkpoint(_by_year(store.read_staged(places), "1L"))
+    totals = _added_up({}, counts)
+    grid = require_history(StatusGrid(_entries(shown_procs(tables)), counts, _span(totals)))
+    contents = [(REPORT, report_rows(grid.years)), (YEAR_COUNTS, counts), (SHOWN, grid.catalog)]
+    writes = side_by_side(tables.spark, [partial(store.stage, *content) for content in contents])
+    store.commit(places, Staged(MOVES, {}, None), *writes, month_totals=totals)
+
+
+def refresh_report(tables: Tables, root: str) -> None:
+    """Apply both change logs to the published report, without reading the transactions again.
 
-    The first call writes it. Later calls upsert new and changed rows and delete vanished ones;
-    years without a difference keep their files.
+    `proc_tx_changes` may be any part of its log; `procs` and `proc_changes` must make up the whole
+    catalogue. Refreshing again with the same logs commits nothing.
+
+    Raises:
+        ReportError: the changes leave no history. The published report then stays.
     """
     store = Store(tables.spark, root)
-    report = report_rows(require_history(StatusGrid.of(tables)).years)
-    store.commit(stage_sync(store, REPORT, report, REPORT_KEY))
+    procs = apply_changes(tables.read("procs"), tables.read("proc_changes"), "proc_id")
+    catalog = _entries(shown_procs(tables.replacing(procs=procs)))
+    in_either = catalog.unionByName(store.read(SHOWN)).groupBy(*catalog.columns).count()
+    edited, noted = checkpoint_noting(in_either.where("count = 1"), entries=F.count("*"))
+
+    writes = [store.stage(SHOWN, catalog)] if noted["entries"] else []
+    added = store.read(YEAR_COUNTS, [])
+    if staged := stage_moves(store, tables.read("proc_tx_changes")):
+        writes.append(staged[0])
+        added = _by_year(staged[1], "delta")
+    if writes:
+        counts, report = stage_update(store, added, catalog, edited)
+        if not _span(counts.notes["month_totals"]):
+            raise ReportError("NO_ACTIVE_TRANSACTIONS")
+        store.commit(*writes, counts, report)
+
+
+def stage_update(
+    store: Store, added: DataFrame, catalog: DataFrame, edited: DataFrame | None = None
+) -> list[Staged]:
+    """Stage `added`, rows of `count_by_year` that may be negative, and the report rows to replace.
+
+    Those are the rows of the added procedures and years, all rows of the display keys in `edited`,
+    and the rows of the years that gain or lose months. Rows that no longer exist are deleted.
+    """
+    counts = YEAR_COUNTS.stage_layer(store, added)
+    added = store.read_staged(counts)
+    before = store.progress.get("month_totals", {})
+    totals = _added_up(before, added)
+    span = _span(totals)
+
+    catalog = _entries(catalog).withColumn("key", F.struct(*DISPLAY_KEY))
+    stale = Lookup.of(_stale_years(catalog, added, edited, _span(before), span), "key")
+    members = Lookup.of(stale.join(catalog, "inner", spread_by=["proc_id"]), "proc_id")
+    current = YEAR_COUNTS.combined(YEAR_COUNTS.read(store, among=members).unionByName(added))
+    years = StatusGrid(members.rows, current, span).years
+    rows = report_rows(years.where("array_contains(stale_years, year)"))
+    if edited is not None:
+        in_use = members.rows.selectExpr("key", "true AS in_use").distinct()
+        gone = (
+            stale.rows.join(in_use, "key", "left")
+            .selectExpr("key.*", "in_use", "explode(stale_years) AS year")
+            .where(f"in_use IS NULL OR year < {span.years.start} OR year >= {span.years.stop}")
+        )
+        rows = rows.unionByName(gone.drop("in_use"), allowMissingColumns=True)
+    return [replace(counts, notes={"month_totals": totals}), REPORT.stage_layer(store, rows)]
 
 
 def backfill_report(tables: Tables, root: str, max_years: int | None = None) -> list[int]:
@@ -62,4 +144,39 @@ def backfill_report(tables: Tables, root: str, max_years: int | None = None) ->
 
 def read_report(spark: SparkSession, root: str) -> DataFrame:
     """The stored report, unsorted."""
-    return Store(spark, root).read(REPORT)
+    return REPORT.read(Store(spark, root))
+
+
+def _entries(catalog: DataFrame) -> DataFrame:
+    """What the report takes from each shown procedure."""
+    return catalog.select("proc_id", *DISPLAY_KEY, "live_from")
+
+
+def _by_year(monthly: DataFrame, weight: str) -> DataFrame:
+    return count_by_year(monthly.withColumnRenamed("month_start", "day"), weight=weight)
+
+
+def _added_up(totals: MonthTotals, counts: DataFrame) -> MonthTotals:
+    """`totals` plus rows of `count_by_year`. One row per year reaches the driver."""
+    return totals | {
+        str(year): [old + new for old, new in zip(totals.get(str(year), [0] * 12), months)]
+        for year, *months in counts.groupBy("year").sum(*COUNT_COLUMNS).collect()
+    }
+
+
+def _span(totals: MonthTotals) -> MonthSpan:
+    used = [int(year) * 12 + m for year, months in totals.items() for m in range(12) if months[m]]
+    return MonthSpan(min(used), max(used)) if used else NO_MONTHS
+
+
+def _stale_years(
+    catalog: DataFrame, added: DataFrame, edited: DataFrame | None, old: MonthSpan, new: MonthSpan
+) -> DataFrame:
+    """Each display `key` whose rows may have changed, with their `stale_years`."""
+    either = old.covering(new)
+    stale = catalog.join(added, "proc_id").select("key", "year")
+    if reshaped := [year for year in either.years if old.within(year) != new.within(year)]:
+        stale = stale.union(catalog.select("key", F.explode(F.lit(reshaped))))
+    if edited is not None:
+        stale = stale.union(edited.select(F.struct(*DISPLAY_KEY), F.explode(either.year_array())))
+    return stale.groupBy("key").agg(F.collect_set("year").alias("stale_years"))

@@ -12,12 +12,16 @@ REPORTS = StoredTable("reports", f"report_id bigint, {REPORT_SCHEMA}", "report_i
 REFUSED = StoredTable("refused", f"{ddl('saved_reports')}, error_code string")
 
 
-def run_saved_reports(tables: Tables, root: str) -> None:
-    """Replace the reports and the list of refused parameter sets under `root`, both at once."""
-    store = Store(tables.spark, root)
-    reports, refused = run_requests(tables.read("saved_reports"), "report_id", tables)
+def run_saved_reports(tables: Tables, root: str, *, ignore_case: bool = False) -> None:
+    """Replace the reports and the list of refused parameter sets under `root`, both at once.
+
+    `CURRENT.json` under `root` names each report's folder.
+    """
+    store, saved = Store(tables.spark, root), tables.read("saved_reports")
+    reports, refused = run_requests(saved, "report_id", tables, ignore_case=ignore_case)
     writes = [lambda: store.stage(REPORTS, reports), lambda: store.stage(REFUSED, refused)]
     store.commit(*side_by_side(tables.spark, writes))
+    store.announce()
 
 
 def read_saved_reports(spark: SparkSession, root: str, report_id: int | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The stored transaction table, divided by the month (or year) of `ts`."""
+"""The stored transaction table, divided by the month of `ts`."""
 
 from calendar import monthrange
 from datetime import date
@@ -14,37 +14,27 @@ from tallygrid.upkeep.writes import stage_upsert
 UNDATED = "undated"
 DELETED = "deleted"
 
-# A part's label is the start of an ISO date: 2024-02 or 2024.
-_LABEL_LENGTH = {"month": 7, "year": 4}
+# A part's label is the start of an ISO date, such as 2024-02.
+_LABEL_LENGTH = 7
 
-# Below this many rows, monthly parts would be files of a few megabytes at most.
-_ROWS_FOR_MONTHLY_PARTS = 20_000_000
+TRANSACTIONS = StoredTable(
+    "transactions", ddl("proc_tx"), f"coalesce(left(string(date(ts)), {_LABEL_LENGTH}), '{UNDATED}')"
+)
 
+# The same table with the two columns that merges add; they read as null from other files. A deleted
+# transaction leaves a marker in a part of its own, so that an older change that is delivered later
+# cannot bring it back.
+MERGED = StoredTable(
+    TRANSACTIONS.name,
+    f"{TRANSACTIONS.schema}, last_change_id bigint, deleted boolean",
+    f"IF(deleted, '{DELETED}', {TRANSACTIONS.divided_by})",
+)
 
-def _table(period: str) -> StoredTable:
-    label = f"coalesce(left(string(date(ts)), {_LABEL_LENGTH[period]}), '{UNDATED}')"
-    return StoredTable("transactions", ddl("proc_tx"), label)
 
-
-def _merged_table(store: Store) -> StoredTable:
-    """The table with the two columns that merges add; they read as null from other files.
-
-    A deleted transaction leaves a marker in a part of its own, so that an older change that is
-    delivered later cannot bring it back.
-    """
-    plain = _table(store.progress["period"])
-    return StoredTable(
-        plain.name,
-        f"{plain.schema}, last_change_id bigint, deleted boolean",
-        f"IF(deleted, '{DELETED}', {plain.divided_by})",
-    )
-
-
-def store_transactions(tx: DataFrame, root: str, period: str | None = None) -> None:
-    """Store all of `tx` by "month" or "year"; by default by month unless it is too small for it."""
-    period = period or ("month" if tx.count() >= _ROWS_FOR_MONTHLY_PARTS else "year")
+def store_transactions(tx: DataFrame, root: str) -> None:
+    """Store all of `tx`, month by month."""
     store = Store(tx.sparkSession, root)
-    store.commit(store.stage(_table(period), tx), period=period)
+    store.commit(store.stage(TRANSACTIONS, tx))
 
 
 def reload_month(tx: DataFrame, root: str, year: int, month: int) -> None:
@@ -53,15 +43,13 @@ def reload_month(tx: DataFrame, root: str, year: int, month: int) -> None:
     If changes have been merged into the table, `tx` must reflect them too.
     """
     store = Store(tx.sparkSession, root)
-    if store.progress.get("period") != "month":
-        raise ValueError(f"{root} holds no transactions divided by month")
     days = DateRange(date(year, month, 1), date(year, month, monthrange(year, month)[1]))
-    label = days.start.isoformat()[: _LABEL_LENGTH["month"]]
-    store.commit(store.stage(_table("month"), tx.where(days.holds("ts")), [label]))
+    label = days.start.isoformat()[:_LABEL_LENGTH]
+    store.commit(store.stage(TRANSACTIONS, tx.where(days.holds("ts")), [label]))
 
 
 def merge_changes(changes: DataFrame, root: str) -> None:
-    """Apply a change log, or any part of one, rewriting the periods that rows leave or enter.
+    """Apply a change log, or any part of one, rewriting the months that rows leave or enter.
 
     A change only takes effect if it is later than the one that last set its row. The row's
     `recorded_at` becomes the time of the change.
@@ -72,17 +60,15 @@ def merge_changes(changes: DataFrame, root: str) -> None:
         "tx_id", *values, "changed_at AS recorded_at", "change_id AS last_change_id", "deleted"
     )
     is_later = "coalesce(new.last_change_id > old.last_change_id, true)"
-    store.commit(stage_upsert(store, _merged_table(store), incoming, ["tx_id"], is_later))
+    store.commit(stage_upsert(store, MERGED, incoming, ["tx_id"], is_later))
 
 
 def read_transactions(spark: SparkSession, root: str, dates: DateRange | None = None) -> DataFrame:
     """The stored transactions with their `last_change_id`; given `dates`, from those parts only."""
     store = Store(spark, root)
-    table = _merged_table(store)
-    parts = store.folders(table).keys() - {DELETED}
+    parts = store.folders(MERGED).keys() - {DELETED}
     if dates is None:
-        return store.read(table, parts).drop("deleted")
-    length = _LABEL_LENGTH[store.progress["period"]]
-    first, last = dates.start.isoformat()[:length], dates.end.isoformat()[:length]
+        return store.read(MERGED, parts).drop("deleted")
+    first, last = dates.start.isoformat()[:_LABEL_LENGTH], dates.end.isoformat()[:_LABEL_LENGTH]
     wanted = {part for part in parts if first <= part <= last}
-    return store.read(table, wanted).where(dates.holds("ts")).drop("deleted")
+    return store.read(MERGED, wanted).where(dates.holds("ts")).drop("deleted")

@@ -1,8 +1,10 @@
 """Ways to update a stored table that rewrite only the parts concerned. The caller commits."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections import Counter
+from collections.abc import Collection, Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.operators.skew import Lookup
@@ -12,12 +14,6 @@ from tallygrid.sources.workspace import checkpoint_noting
 APPENDS_PER_COMPACTION = 64
 
 
-def checkpoint_with_parts(table: StoredTable, rows: DataFrame) -> tuple[DataFrame, set[str]]:
-    """Checkpoint `rows` and learn which parts of `table` they belong to."""
-    rows, noted = checkpoint_noting(rows, parts=F.collect_set(F.expr(table.part_sql)))
-    return rows, set(noted["parts"])
-
-
 def stage_totals(
     store: Store,
     table: StoredTable,
@@ -47,17 +43,24 @@ def stage_upsert(
     """Insert or replace rows by their keys, which are never null and unique in `incoming`.
 
     A stored row is only replaced where `supersedes`, SQL over the rows `new` and `old`, holds.
-    While the batch is small enough to broadcast, the table isn't shuffled at all.
+    While the batch is small enough to broadcast, the table isn't shuffled at all. A larger batch
+    meets it in a single join.
     """
     if not store.folders(table):
         return store.stage(table, incoming)
 
     batch = Lookup.of(incoming, *keys)
+    if not batch.fits:
+        return _stage_merged(store, table, merged_rows(store, table, batch, supersedes))
     stored = store.read(table).join(batch.side, keys, "left_semi")
     pairs = _labelled(table, batch.rows, "new").join(_labelled(table, stored, "old"), keys, "left")
-    edits, touched = _checkpoint_edits(
-        pairs.where(f"old.part IS NULL OR {supersedes}"), incoming.columns, edited="true"
+    edits = pairs.where(f"old.part IS NULL OR {supersedes}").selectExpr(
+        *(f"new.{column}" for column in incoming.columns),
+        "new.part AS new_part",
+        "old.part AS old_part",
     )
+    edits, noted = checkpoint_noting(edits, touched=_touched_parts())
+    touched = noted["touched"]
     if not touched:
         return Staged(table, {}, touched)
     replaced = Lookup.of(edits.where("old_part IS NOT NULL").select(*keys), *keys)
@@ -65,24 +68,33 @@ def stage_upsert(
     return store.stage(table, edits.select(*incoming.columns), touched, kept)
 
 
-def stage_sync(store: Store, table: StoredTable, wanted: DataFrame, keys: list[str]) -> Staged:
-    """Upsert the rows of `wanted` that are new or changed, and delete those that it lacks.
+def merged_rows(store: Store, table: StoredTable, batch: Lookup, supersedes: str) -> DataFrame:
+    """The whole table after an upsert, from one scan and one shuffle of it.
 
-    Null keys match each other. Parts without any such row keep their files.
+    Edited rows carry the `new_part` that they enter and the `old_part` that they leave. The join
+    has as many partitions as the largest part has files, so writing it needs no further shuffle.
     """
-    if not store.folders(table):
-        return store.stage(table, wanted)
-
-    same_key = F.expr(" AND ".join(f"new.{key} <=> old.{key}" for key in keys))
-    stored = _labelled(table, store.read(table), "old")
-    pairs = _labelled(table, wanted, "new").join(stored, same_key, "full")
-    values = [column for column in stored.columns if column not in keys]
-    differs = " OR ".join(f"new.{value} IS DISTINCT FROM old.{value}" for value in values)
-    rows, touched = _checkpoint_edits(pairs, wanted.columns, edited=differs)
-    if not touched:
-        return Staged(table, {}, touched)
-    rewritten = rows.where(F.col("new_part").isin(touched)).select(*wanted.columns)
-    return store.stage(table, rewritten, touched)
+    stored = store.read(table)
+    files = Counter(path.rpartition("/")[0] for path in stored.inputFiles())
+    new, old = (
+        _labelled(table, rows.repartition(max(files.values(), default=1), *batch.key), alias)
+        for rows, alias in ((batch.rows, "new"), (stored, "old"))
+    )
+    edited = f"new.part IS NOT NULL AND (old.part IS NULL OR {supersedes})"
+    values = (column for column in stored.columns if column not in batch.key)
+    return new.join(old, batch.key, "full").selectExpr(
+        *batch.key,
+        *(f"IF({edited}, new.{value}, old.{value}) AS {value}" for value in values),
+        *(f"IF({edited}, {side}.part, NULL) AS {side}_part" for side in ("new", "old")),
+    )
+
+
+def _stage_merged(store: Store, table: StoredTable, merged: DataFrame) -> Staged:
+    """Write `merged_rows`. Parts that turn out to have no edit keep their present files."""
+    staged = store.stage(table, merged.limit(0), kept=merged)
+    marks = replace(staged, table=replace(table, schema="new_part string, old_part string"))
+    [(touched,)] = store.read_staged(marks).agg(_touched_parts()).collect()
+    return Staged(table, {p: folder for p, folder in staged.folders.items() if p in touched}, touched)
 
 
 def _labelled(table: StoredTable, rows: DataFrame, alias: str) -> DataFrame:
@@ -90,32 +102,23 @@ def _labelled(table: StoredTable, rows: DataFrame, alias: str) -> DataFrame:
     return rows.selectExpr("*", f"{table.part_sql} AS part").alias(alias)
 
 
-def _checkpoint_edits(
-    pairs: DataFrame, columns: Sequence[str], edited: str
-) -> tuple[DataFrame, set[str]]:
-    """The new side of each pair, checkpointed, and the parts that edited rows enter or leave."""
-    rows = pairs.selectExpr(
-        *(f"new.{column}" for column in columns),
-        "new.part AS new_part",
-        "old.part AS old_part",
-        f"{edited} AS edited",
-    )
-    rows, noted = checkpoint_noting(
-        rows,
-        entered=F.expr("collect_set(IF(edited, new_part, NULL))"),
-        left=F.expr("collect_set(IF(edited, old_part, NULL))"),
-    )
-    return rows, {*noted["entered"], *noted["left"]}
+def _touched_parts() -> Column:
+    return F.array_union(F.collect_set("new_part"), F.collect_set("old_part"))
 
 
 def stage_append(store: Store, table: StoredTable, rows: DataFrame) -> Staged:
-    """Add `rows` to an undivided table as a part of their own."""
+    """Add `rows` to a table as a part of their own."""
     return store.stage_part(table, rows, f"append-{store.version + 1}")
 
 
+def appended_parts(store: Store, table: StoredTable) -> list[str]:
+    """The parts that `stage_append` has added since the last compaction."""
+    return [part for part in store.folders(table) if part.startswith("append-")]
+
+
 def compact_appends(store: Store, table: StoredTable) -> None:
     """Once enough appends have piled up, rewrite them as one part, and commit."""
-    appends = [part for part in store.folders(table) if part.startswith("append-")]
+    appends = appended_parts(store, table)
     if len(appends) >= APPENDS_PER_COMPACTION:
         rows = store.read(table, appends).hint("rebalance")
         store.commit(store.stage_part(table, rows, f"compact-{store.version + 1}", appends))

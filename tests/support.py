@@ -98,6 +98,11 @@ def files_under(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}
 
 
+def rows_written(folder):
+    """The number of rows in all data files under a folder, current or not."""
+    return sum(pq.read_metadata(path).num_rows for path in files_under(folder))
+
+
 def executed_plan(frame):
     """Run a DataFrame and give the physical plan that Spark ended up with."""
     frame.collect()

@@ -25,6 +25,7 @@ NEED_A_HISTORY = {
     "status_report_from_files",
     "status_report_backfill_restart",
     "status_report_refresh",
+    "consolidated_report_release",
 }
 
 

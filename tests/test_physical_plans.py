@@ -39,6 +39,15 @@ def test_ranged_report_scans_three_columns_of_its_days_once(tables, report):
     assert [step for step in UNSCALABLE if step in plan] == []
 
 
+def test_sql_lists_thin_out_the_transactions_before_they_are_counted(tables):
+    register_status_report(tables)
+    call = "SELECT * FROM status_report(DATE '2023-03-15', DATE '2024-07-10', proc_list => ?)"
+    plan = executed_plan(tables.spark.sql(call, ["Visado"]))
+    [scan] = transaction_scans(plan)
+    below_the_count = plan[plan.index("partial_count") : plan.index(scan)]
+    assert "LeftSemi" in below_the_count and "Exchange" not in below_the_count
+
+
 def test_report_from_stored_counts_scans_only_its_edge_months(tables):
     stored = count_by_month(tables.activity).checkpoint()
     report = status_report(tables, "2023-03-15", "2024-07-10", monthly_counts=stored)

@@ -6,9 +6,16 @@ from functools import partial
 import pytest
 from pyspark.errors import PySparkException
 
-from tallygrid import ReportError, Tables, register_status_report, status_report
+from tallygrid import (
+    ReportError,
+    Tables,
+    install_status_report,
+    register_status_report,
+    status_report,
+)
 from tallygrid.operators.counts import count_by_month
-from tests.support import at, rows_of, transactions
+from tallygrid.operators.requests import request_totals, run_requests
+from tests.support import at, rows_of, transactions, write_tables
 from tests.worked_example import (
     BLOCKS,
     FULL_HISTORY,
@@ -17,6 +24,7 @@ from tests.worked_example import (
     REFUND,
     REGISTER,
     RENEW,
+    TABLES,
     TAX,
     TX,
     report_row,
@@ -144,6 +152,20 @@ def test_sql_parameters_default_to_null(example):
     assert rows_of(example.spark.sql("SELECT * FROM with_defaults()")) == FULL_HISTORY
 
 
+def test_installed_call_serves_other_sessions_from_the_present_tables(spark, tmp_path):
+    def call(arguments):
+        return rows_of(spark.newSession().sql(f"SELECT * FROM installed({arguments})"))
+
+    data_dir = write_tables(tmp_path, proc_blocks=BLOCKS, procs=PROCS)
+    install_status_report(spark.newSession(), "installed", data_dir=data_dir)
+    with pytest.raises(PySparkException, match="NO_ACTIVE_TRANSACTIONS"):
+        spark.newSession().sql("SELECT * FROM installed()").collect()
+    write_tables(tmp_path, **TABLES)
+    assert call("block_list => 'Permits|TAX'") == FULL_HISTORY[:4]
+    install_status_report(spark.newSession(), "installed", data_dir=data_dir, ignore_case=True)
+    assert call("block_list => 'Permits|TAX'") == FULL_HISTORY
+
+
 def test_sql_function_name_must_be_plain(example):
     with pytest.raises(ValueError, match="plain SQL name"):
         register_status_report(example, "two words")
@@ -161,10 +183,15 @@ def test_ignoring_case_merges_spellings_under_the_least(make_tables):
         proc_blocks=[(1, 1, "tax", True), (2, 1, "Tax ", True)],
         procs=[(no, no % 2 + 1, 1, name, True, None) for no, name in enumerate(names)],
         proc_tx=transactions([(no, at("2024-01-05")) for no in (0, 1, 1, 2, 3)]),
+        saved_reports=[(1, None, None, None, "TAX", "Énvío")],
     )
-    assert rows_of(status_report(tables, None, None, "TAX", "Énvío", ignore_case=True)) == [
-        report_row((1, "Tax "), (1, "ÉNVÍO"), 2024, "2", 3)
-    ]
+    merged = report_row((1, "Tax "), (1, "ÉNVÍO"), 2024, "2", 3)
+    assert rows_of(status_report(tables, None, None, "TAX", "Énvío", ignore_case=True)) == [merged]
+    register_status_report(tables, "any_case", ignore_case=True)
+    assert rows_of(tables.spark.sql("FROM any_case(NULL, NULL, 'TAX', 'Énvío')")) == [merged]
+    saved = tables.read("saved_reports"), "report_id", tables
+    assert rows_of(run_requests(*saved, ignore_case=True)[0]) == [(1, *merged)]
+    assert rows_of(request_totals(*saved, ignore_case=True)) == [(1, 1, 3)]
 
 
 @pytest.mark.parametrize(

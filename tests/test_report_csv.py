@@ -1,4 +1,5 @@
 import csv
+import json
 from itertools import product
 from pathlib import Path
 
@@ -37,5 +38,7 @@ def test_rerun_replaces_the_export(spark, example, root):
     with pytest.raises(FileNotFoundError):
         read_export(spark, root)
     for block_list, expected in [(None, FULL_HISTORY), ("Tax", FULL_HISTORY[4:]), ("nope", [])]:
-        export_report(status_report(example, block_list=block_list), root)
+        folder = export_report(status_report(example, block_list=block_list), root)
+        announced = json.loads(Path(root, "CURRENT.json").read_text())
+        assert folder == f"{root}/{announced['tables']['export']['all']}"
         assert_same_rows(read_export(spark, root), expected)

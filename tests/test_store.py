@@ -1,7 +1,10 @@
+from dataclasses import replace
+
 import pytest
 
 from tallygrid.sources.store import Store, StoredTable
 from tallygrid.upkeep import writes
+from tallygrid.upkeep.layers import LayeredTable
 from tests.support import assert_same_rows, files_under
 
 SCORES = StoredTable("scores", "id bigint, year int, score bigint", "year")
@@ -34,7 +37,7 @@ def test_unwritten_table_is_empty_but_typed(spark, root):
 
 def test_staged_rows_and_notes_appear_together_at_the_commit(spark, root, store, scores):
     staged = [store.stage(SCORES, scores((9, 2020, 1))), store.stage(NOTES, spark.range(2))]
-    store.note(step=2)
+    staged[1] = replace(staged[1], notes={"step": 2})
 
     def seen():
         reader = Store(spark, root)
@@ -77,16 +80,30 @@ def test_upsert_moves_rows_between_parts(store, scores):
     assert store.folders(SCORES)["2021"] == untouched
 
 
-def test_sync_deletes_absent_rows_and_matches_null_keys(store, scores):
-    untouched = store.folders(SCORES)["2022"]
-    wanted = scores((2, 2021, None), (3, 2021, 1), (None, 2022, 5))
-    store.commit(writes.stage_sync(store, SCORES, wanted, ["id"]))
-    assert_same_rows(store.read(SCORES), wanted)
-    assert store.folders(SCORES)["2022"] == untouched
+def test_layers_replace_move_and_delete_rows_and_match_null_keys(store, scores):
+    table = LayeredTable.of_latest("scores", SCORES.schema, "year", ["id"], ["year", "score"])
+    untouched = store.folders(table)["2021"]
+    store.commit(table.stage_layer(store, scores((1, 2020, 6), (None, 2023, 7), (3, 2020, 1))))
+    store.commit(table.stage_layer(store, scores((1, 2020, None))))
+    expected = [(2, 2021, 5), (None, 2023, 7), (3, 2020, 1)]
+    assert_same_rows(table.read(store), expected)
+    assert_same_rows(table.read(store, range(2021, 2023)), expected[:1])
+    table.compact(store)
+    assert_same_rows(table.read(store), expected)
+    assert store.folders(table).keys() == {"2020", "2021", "2023"}
+    assert store.folders(table)["2021"] == untouched
+
+
+def test_last_commit_is_found_without_a_listing(spark, root, monkeypatch):
+    monkeypatch.delattr(Store, "_glob")
+    for step in range(10):
+        store = Store(spark, root)
+        assert store.version == step == store.progress.get("step", 0)
+        store.commit(step=step + 1)
 
 
 def test_totals_are_added_and_dropped(store, scores):
-    added, years = writes.checkpoint_with_parts(SCORES, scores((1, 2020, -5), (None, 2022, 1)))
+    added, years = scores((1, 2020, -5), (None, 2022, 1)), ["2020", "2022"]
     store.commit(writes.stage_totals(store, SCORES, added, years, {"score": "sum"}, "score != 0"))
     assert_same_rows(store.read(SCORES), [(2, 2021, 5), (None, 2022, 6)])
 

@@ -16,9 +16,17 @@ from tallygrid.streaming.counts import maintain_counts, read_live_counts
 from tallygrid.streaming.month_close import close_months, read_adjustments, read_figures
 from tallygrid.streaming.report import maintain_report
 from tallygrid.streaming.spells import read_spells, track_spells
-from tallygrid.upkeep.report_table import REPORT, read_report
+from tallygrid.upkeep.report_table import read_report
 from tests import awkward
-from tests.support import assert_same_rows, at, rows_of, run_sql, transactions, write_rows
+from tests.support import (
+    assert_same_rows,
+    at,
+    rows_of,
+    rows_written,
+    run_sql,
+    transactions,
+    write_rows,
+)
 from tests.worked_example import PERMITS, REGISTER, report_row
 
 LATE_ROWS = f"""
@@ -108,10 +116,9 @@ def test_widening_the_history_gives_all_procedures_the_new_months(spark, example
         report_row(PERMITS, REGISTER, 2022, "0 " * 12, 0),
         report_row(PERMITS, REGISTER, 2023, "0", 0),
     ]
-    before = Store(spark, root).folders(REPORT)
-    register_rows_after(1, "2022-06-01")
-    after = Store(spark, root).folders(REPORT)
-    assert [year for year in after if after[year] != before[year]] == ["2022"]
+    before = rows_written(root)
+    assert register_rows_after(1, "2022-06-01")[1][-1] == 1
+    assert rows_written(root) - before == 2
 
 
 def test_late_row_joins_two_spells_across_a_year_end(spark, tmp_path, root):

@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid import DateRange, status_report
+from tallygrid import DateRange, ReportError, status_report
 from tallygrid.operators.changes import after_changes
 from tallygrid.plans import common_sql, stored, stored_sql
 from tallygrid.sources.store import Store
@@ -16,10 +16,11 @@ from tallygrid.upkeep import (
     file_load,
     report_table,
     saved_reports,
+    summary_table,
     tx_table,
 )
 from tests import worked_example
-from tests.support import assert_same_rows, at, rows_of, run_sql
+from tests.support import assert_same_rows, at, rows_of, run_sql, write_tables
 
 
 def test_reloading_a_month_replaces_only_that_month(spark, example, root):
@@ -27,7 +28,7 @@ def test_reloading_a_month_replaces_only_that_month(spark, example, root):
         return tx_table.read_transactions(spark, root).drop("last_change_id")
 
     tx = example.read("proc_tx")
-    tx_table.store_transactions(tx, root, period="month")
+    tx_table.store_transactions(tx, root)
     assert_same_rows(table(), worked_example.TX)
     before = set(table().inputFiles())
 
@@ -39,7 +40,7 @@ def test_reloading_a_month_replaces_only_that_month(spark, example, root):
 
 
 def test_ranged_read_opens_only_its_months(spark, example, root):
-    tx_table.store_transactions(example.read("proc_tx"), root, period="month")
+    tx_table.store_transactions(example.read("proc_tx"), root)
     rows = tx_table.read_transactions(spark, root, DateRange(date(2024, 1, 31), date(2024, 2, 20)))
     assert {path.split("/")[-2] for path in rows.inputFiles()} == {"part=2024-01", "part=2024-02"}
     assert {row.tx_id for row in rows.collect()} == {2, 5, 6}
@@ -104,7 +105,7 @@ def test_counts_survive_disordered_repeated_and_stopped_batches(
     tx, changes = awkward_tables.read("proc_tx"), awkward_tables.read("proc_tx_changes")
 
     def apply(condition):
-        counts_table.apply_change_batch(changes.where(condition), condition, tx, root)
+        counts_table.apply_change_batch(changes.where(condition), root)
 
     counts_table.start_counts(tx, root)
     apply("op = 'D'")
@@ -118,19 +119,38 @@ def test_counts_survive_disordered_repeated_and_stopped_batches(
     assert_same_rows(counts_table.read_counts(spark, root), expected)
 
 
-def test_a_change_rewrites_only_the_years_that_it_affects(spark, make_tables, root):
-    moved = (1, "U", 8, 3, at("2025-01-01"), True, at("2025-02-01"))
-    tables = make_tables(proc_tx=worked_example.TX, proc_tx_changes=[moved])
-    counts_table.start_counts(tables.read("proc_tx"), root)
-    before = Store(spark, root).folders(counts_table.COUNTS)
-    changes = tables.read("proc_tx_changes")
-    counts_table.apply_change_batch(changes, "only", tables.read("proc_tx"), root)
-    after = Store(spark, root).folders(counts_table.COUNTS)
-    assert {year for year in after if after[year] != before.get(year)} == {"2024", "2025"}
-    assert_same_rows(
-        counts_table.read_counts(spark, root).where("proc_id = 3"),
-        [(3, date(2024, 2, 1), 1), (3, date(2025, 1, 1), 1)],
-    )
+def test_change_that_arrives_inside_a_finished_range_is_applied(spark, tmp_path_factory, root):
+    for change_ids in ([1, 9], [1, 9, 5], [1, 9, 5, 2]):
+        log = [(no, "I", no, 1, at("2024-01-05"), True, at("2025-01-01")) for no in change_ids]
+        data_dir = write_tables(tmp_path_factory.mktemp("log"), proc_tx_changes=log)
+        counts = stored.monthly_counts_incremental(spark, data_dir, root)
+        assert rows_of(counts) == [(1, date(2024, 1, 1), len(log))]
+
+
+def test_extract_copies_rows_that_tie_with_its_position(spark, make_tables, root):
+    tied = [(no, 1, None, True, at("2024-05-01")) for no in (3, 1, 2, 4)]
+    later = (5, 1, None, True, at("2024-05-02"))
+    for rows in (tied[:1], tied[:2], tied[:2], tied[:3], [*tied, later]):
+        extract.extract(make_tables(proc_tx=rows).read("proc_tx"), root)
+    copied = extract.read_extract(spark, root).select("tx_id", "run_no")
+    assert_same_rows(copied, [(3, 1), (1, 2), (2, 3), (4, 4), (5, 4)])
+
+
+def test_served_report_follows_new_rows_and_opens_only_its_years(make_tables, root):
+    def recorded(tx_id, ts, day):
+        return tx_id, 1, at(ts), True, at(day)
+
+    old = [*worked_example.TX, recorded(20, "2024-02-03", "2024-06-01")]
+    new = [recorded(21, "2024-02-04", "2024-06-01"), recorded(22, "2024-01-20", "2024-06-02")]
+    tables = make_tables(**worked_example.TABLES | {"proc_tx": old + new})
+    dates = "2024-01-15", "2024-04-10"
+    direct = rows_of(status_report(tables, *dates))
+    for known in (make_tables(proc_tx=old), tables):
+        summary_table.update_summary(known.read("proc_tx"), root, since=date(2023, 12, 1))
+        served = summary_table.serve_report(tables, root, *dates)
+        assert rows_of(served) == direct
+        assert not any("part=2023" in path for path in served.inputFiles())
+    assert rows_of(summary_table.serve_report(tables, root)) == rows_of(status_report(tables))
 
 
 def test_backfill_resumes_and_spares_finished_years(spark, awkward_tables, root, stop_at_commit):
@@ -146,17 +166,31 @@ def test_backfill_resumes_and_spares_finished_years(spark, awkward_tables, root,
     assert_same_rows(report_table.read_report(spark, root), status_report(awkward_tables))
 
 
-def test_refresh_rewrites_only_years_that_differ(spark, make_tables, root):
-    voided = (1, "U", 8, 3, at("2024-03-31 08:00"), False, at("2025-02-01"))
-    tables = make_tables(**worked_example.TABLES, proc_tx_changes=[voided])
-    report_table.publish_report(tables, root)
-    published = Store(spark, root).folders(report_table.REPORT)
-
-    for _ in range(2):
-        report_table.publish_report(after_changes(tables), root)
-        assert Store(spark, root).version == 2
-    assert Store(spark, root).folders(report_table.REPORT)["2023"] == published["2023"]
-    assert_same_rows(report_table.read_report(spark, root), status_report(after_changes(tables)))
+def test_refresh_follows_every_kind_of_change(spark, make_tables, root):
+    made, deleted = at("2025-02-01"), [None] * 3
+    twins = worked_example.TABLES | {"procs": [*worked_example.PROCS, (6, 10, 2, "Renew", True, None)]}
+    proc_log = [
+        (1, "U", 1, 10, 1, "Enrol", True, None, made),
+        (2, "U", 3, 20, 1, "Refund", True, date(2024, 2, 1), made),
+        (3, "U", 6, 10, None, None, True, None, made),
+        (4, "D", 6, *[None] * 5, made),
+    ]
+    tx_log = [
+        (1, "I", 20, 6, at("2026-02-01"), True, made),
+        *((no, "D", tx_id, *deleted, made) for no, tx_id in enumerate([20, 1, 11], 2)),
+    ]
+    report_table.publish_report(make_tables(**twins), root)
+    # A rename, an earlier start and a split; then a wider range; then a narrower one.
+    for n_proc_changes, n_tx_changes in [(3, 0), (3, 1), (4, 4)]:
+        logs = {"proc_changes": proc_log[:n_proc_changes], "proc_tx_changes": tx_log[:n_tx_changes]}
+        tables = make_tables(**twins, **logs)
+        report_table.refresh_report(tables, root)
+        assert_same_rows(report_table.read_report(spark, root), status_report(after_changes(tables)))
+
+    emptied = make_tables(**twins, proc_tx_changes=[(9 + n, "D", n, *deleted, made) for n in range(13)])
+    with pytest.raises(ReportError, match="NO_ACTIVE_TRANSACTIONS"):
+        report_table.refresh_report(emptied, root)
+    assert Store(spark, root).version == 4
 
 
 @pytest.mark.parametrize(
