@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import unite
 from tallygrid.llm.cover_tree import NODE, SLACK, CoverTree, chord, linked_nodes
+from tallygrid.llm.samples import draw, turn
 from tallygrid.llm.tasks import salted_join, shuffle_partitions
 from tallygrid.operators.components import component_roots
 from tallygrid.sources.workspace import checkpoint, written
@@ -50,8 +51,9 @@ def embedding_classes(
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
     vectors = written(rows.where(_USABLE).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
-    n_pivots = min(MAX_PIVOTS, 4 * vectors.count() // (3 * block_rows) + 1)
-    drawn = vectors.orderBy(F.xxhash64("vec_id")).limit(n_pivots).collect()
+    n_vectors = vectors.count()
+    n_pivots = min(MAX_PIVOTS, 4 * n_vectors // (3 * block_rows) + 1)
+    drawn = draw(vectors.select("embedding", turn("vec_id", among=n_vectors)), n_pivots)
     pivots = _pivots_by_length([row.embedding for row in drawn])
 
     place = F.arrow_udf(lambda batch: _nearest(pivots, batch), "cell int, distance double")

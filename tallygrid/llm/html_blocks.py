@@ -40,9 +40,9 @@ _PART_WORDS = {
     "promotion sponsor sponsored",
     "comments": "comment commentlist comments discussion disqus feedback replies reply respond "
     "responses",
-    "footer": "bottom colophon contentinfo copyright foot footer legal",
+    "footer": "colophon contentinfo copyright foot footer legal",
     "form": "form login newsletter search signin signup subscribe subscription",
-    "header": "head header logo masthead top topbar",
+    "header": "header logo masthead topbar",
     "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall "
     "popup",
@@ -79,6 +79,7 @@ class Element:
     parts: set[str]
     chars: int = 0
     has_title: bool = False
+    has_content: bool = False
     is_leaf: bool = True
     context: frozenset[str] = frozenset()
     container: Element | None = None
@@ -115,7 +116,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
         if tag in _BLOCKS:
             while (name := stack[stack[-1][2]][0]) == "p" or name in _CLOSES.get(tag, ()):
                 close(stack[-1][2])
-        if tag in _VOID or (attributes[-1:] == "/" and tag not in _BLOCKS):
+        if tag in _VOID or (attributes[-1:] == "/" and tag != "a" and tag not in _BLOCKS):
             return
         _, element, block_depth, in_link, unseen = stack[-1]
         parts = _parts(tag, attributes)
@@ -155,6 +156,9 @@ def describe(html: str) -> list[tuple[str, tuple]]:
     blocks, elements = read_blocks(html)
     _inherit_contexts(blocks, elements)
     core = _core(blocks, elements)
+    clue = ("titled " if any(e.has_title for e in core) else "") + (
+        "marked" if elements[0].has_content else "unmarked"
+    )
     described, place = [], "before"
     for block in blocks:
         text, element = block.text, block.element
@@ -165,24 +169,25 @@ def describe(html: str) -> list[tuple[str, tuple]]:
             text[-1] in ".!?",
             "©" in text,
         )
-        described.append((text, (element.context, element.tag, place, *shape)))
+        described.append((text, (element.context, element.tag, place, clue, *shape)))
     return described
 
 
 def features(description: tuple) -> list[str]:
     """The names of a block's ancestor-tag, position and text features."""
-    context, tag, place, length, links, ends_sentence, has_copyright = description
+    context, tag, place, clue, length, links, ends_sentence, has_copyright = description
     zone = "furniture" if context & _FURNITURE else "content" if "in content" in context else "plain"
     return [
         *sorted(context),
         f"tag {tag}",
         f"zone {zone}",
         f"{zone} {place}",
+        f"{zone} {place} {clue} core",
         f"{zone} {place} tag {tag}",
         f"{zone} {place} length {length}",
         f"{zone} {place} links {links}",
         f"{zone} {place} sentence {ends_sentence}",
-        f"{zone} in article {'under article' in context}",
+        f"{zone} {place} article {'under article' in context}",
         f"{zone} copyright {has_copyright}",
     ]
 
@@ -201,15 +206,16 @@ def _inherit_contexts(blocks: list[Block], elements: list[Element]) -> None:
         block.element.chars += len(block.text) - block.link_chars
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
-        element.parent.has_title |= element.has_title or element.tag == "h1"
+        element.parent.has_title |= element.has_title or (element.tag == "h1" and element.chars > 0)
+        element.parent.has_content |= element.has_content or "content" in element.parts
         element.parent.is_leaf &= element.tag not in _BLOCKS
 
     page = elements[0].container = elements[0]
     for element in elements[1:]:
         parent, parts = element.parent, element.parts
-        # Whatever wraps the title and most of the text is the page's frame, however it is named.
-        is_frame = element.has_title and 2 * element.chars > page.chars
-        if is_frame and element.tag not in ("header", "footer", "aside", "nav"):
+        # Whatever wraps the title and the content is the page's frame, however it is named.
+        wraps = element.has_content or "content" in parts or 2 * element.chars > page.chars
+        if element.has_title and wraps and element.tag not in ("header", "footer", "aside", "nav"):
             parts = parts & {"content"}
         elif "header" in parts and element.has_title and "in content" in parent.context:
             parts = parts - {"header"} | {"headline"}

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.crf import ChainCrf, Chains, split_by_chain
 from tallygrid.llm.html_blocks import describe, features
+from tallygrid.llm.samples import draw, turn
 from tallygrid.llm.tasks import text_function
 
 BLOCK_SEPARATOR = "\n\n"
@@ -43,7 +44,8 @@ def train_extractor(
     """
     usable = labelled.select("html", "main_text").dropna()
     usable = usable.where(F.octet_length("html") <= max_page_bytes)
-    sample = usable.orderBy(F.xxhash64("html", "main_text")).limit(max_pages).collect()
+    [(n_pages,)] = usable.agg(F.approx_count_distinct("html")).collect()
+    sample = draw(usable.select("*", turn("html", among=n_pages)), max_pages)
     pages, labels = [describe(row.html) for row in sample], []
     for row, page in zip(sample, pages):
         wanted = {" ".join(block.split()) for block in row.main_text.split(BLOCK_SEPARATOR)}
