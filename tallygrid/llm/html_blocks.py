@@ -43,7 +43,8 @@ _PART_WORDS = {
     "footer": "colophon contentinfo copyright foot footer legal",
     "form": "form login newsletter search signin signup subscribe subscription",
     "header": "header logo masthead topbar",
-    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip toolbar",
+    "menu": "breadcrumb breadcrumbs crumbs menu nav navbar navigation pager pagination skip "
+    "toolbar",
     "notice": "alert consent cookie cookies dialog disclaimer gdpr modal notice overlay paywall "
     "popup",
     "sidebar": "aside complementary popular rail recommended related share sharing side sidebar "
@@ -104,7 +105,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
 
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
-            blocks.append(Block(text, len(" ".join("".join(linked).split())), holder))
+            blocks.append(Block(text, min(len(" ".join(linked)), len(text)), holder))
         pieces.clear()
         linked.clear()
 
@@ -135,7 +136,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
             holder = element if not pieces or element is holder else stack[block_depth][1]
             pieces.append(unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text)
             if in_link:
-                linked.append(pieces[-1])
+                linked.extend(pieces[-1].split())
         if not tag:
             continue
         tag = tag.lower()
@@ -155,14 +156,17 @@ def describe(html: str) -> list[tuple[str, tuple]]:
     """Each block's text and its description, from which `features` derives the features."""
     blocks, elements = read_blocks(html)
     _inherit_contexts(blocks, elements)
-    core = _core(blocks, elements)
-    clue = ("titled " if any(e.has_title for e in core) else "") + (
-        "marked" if elements[0].has_content else "unmarked"
-    )
+    core = _core(blocks) or Element("", None, set())
+    marking = core.context & {"under article", "in content"}
+    clue = f"{'titled' if core.has_title else 'untitled'} {len(marking)}"
+    within = {core}
+    for element in elements:
+        if element.parent in within:
+            within.add(element)
     described, place = [], "before"
     for block in blocks:
         text, element = block.text, block.element
-        place = "inside" if element in core else "before" if place == "before" else "after"
+        place = "inside" if element in within else "before" if place == "before" else "after"
         shape = (
             min(len(text).bit_length(), 9),
             round(3 * block.link_chars / len(text)),
@@ -176,7 +180,8 @@ def describe(html: str) -> list[tuple[str, tuple]]:
 def features(description: tuple) -> list[str]:
     """The names of a block's ancestor-tag, position and text features."""
     context, tag, place, clue, length, links, ends_sentence, has_copyright = description
-    zone = "furniture" if context & _FURNITURE else "content" if "in content" in context else "plain"
+    zone = "content" if "in content" in context else "plain"
+    zone = "furniture" if context & _FURNITURE else zone
     return [
         *sorted(context),
         f"tag {tag}",
@@ -220,12 +225,12 @@ def _inherit_contexts(blocks: list[Block], elements: list[Element]) -> None:
         elif "header" in parts and element.has_title and "in content" in parent.context:
             parts = parts - {"header"} | {"headline"}
         element.context = parent.context.union([f"in {p}" for p in parts], [f"under {element.tag}"])
-        holds_blocks = element.tag in _CONTAINERS and not element.is_leaf and "headline" not in parts
-        element.container = element if holds_blocks else parent.container
+        is_holder = element.tag in _CONTAINERS and not element.is_leaf and "headline" not in parts
+        element.container = element if is_holder else parent.container
 
 
-def _core(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The container with the most running text, all the more if it has the title, and all in it."""
+def _core(blocks: list[Block]) -> Element | None:
+    """The container with the most running text, all the more if it has the title."""
     prose = defaultdict(float)
     for block in blocks:
         if not block.element.context & _FURNITURE:
@@ -233,9 +238,4 @@ def _core(blocks: list[Block], elements: list[Element]) -> set[Element]:
             prose[container] += chars
             if container.parent and container.parent.container.tag not in ("body", "html"):
                 prose[container.parent.container] += chars / 2
-    best = max(prose, key=lambda e: prose[e] * (4 if e.has_title else 1), default=None)
-    core = {best} - {None}
-    for element in elements:
-        if element.parent in core:
-            core.add(element)
-    return core
+    return max(prose, key=lambda e: prose[e] * (4 if e.has_title else 1), default=None)
