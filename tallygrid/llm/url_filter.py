@@ -2,8 +2,8 @@
 
 Dated list entries become validity intervals. The as-of join sorts the intervals' ends and the
 captures onto one timeline per list and target, on which a running sum is the entry in force. The
-timeline is cut into slices of even size, so neither a host with a third of all captures nor one with
-a long history burdens a single task. Only DataFrame functions are used.
+timeline is cut into slices of even size, so neither a host with a third of all captures nor one
+with a long history burdens a single task. Only DataFrame functions are used.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -44,20 +44,22 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ordered = sliced_window(decided, _LISTING, ["valid_from"], {}, {"replaced_at": "valid_from"})
     return ordered.selectExpr(
         *_LISTING, "entry.action", "valid_from", "least(replaced_at, entry.expires_at) AS valid_to"
-    ).where("valid_to IS NULL OR valid_to > valid_from")
+    ).where("action != 'lift' AND (valid_to IS NULL OR valid_to > valid_from)")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "page_id") -> DataFrame:
+def judge_captures(
+    captures: DataFrame, entries: DataFrame, id_column: str = "page_id"
+) -> DataFrame:
     """One row per row of `captures`: its id, `url`, `fetched_at`, `host`, `verdict` and `kept`.
 
     A target covers its domain's subdomains and, by whole segments, the paths below its own. Hosts
     match in any case, paths exactly. Of the entries valid at `fetched_at` (see
-    `validity_intervals`), that with the longest domain decides, then the longest path, then `block`,
-    then the greatest list name. Its `list_name`, `target` and `listed_since` are given.
+    `validity_intervals`), that with the longest domain decides, then the longest path, then
+    `block`, then the greatest list name. Its `list_name`, `target` and `listed_since` are given.
 
-    The verdict is `blocked`, `allowed` or `unlisted`; or `malformed` for a URL that is null or has no
-    host, and else `undated` for a null `fetched_at`. Only allowed and unlisted captures are `kept`.
-    Repeated rows are each judged, and other columns are ignored. Times are compared without a zone.
+    The verdict is `blocked`, `allowed` or `unlisted`; or `malformed` for a URL that is null or has
+    no host, and else `undated` for a null `fetched_at`. Only allowed and unlisted captures are
+    `kept`. Repeated rows are each judged, and other columns are ignored. Times have no zone.
     """
     intervals, noted = checkpoint_noting(
         validity_intervals(entries), depth=F.max(F.regexp_count("target", F.lit("/")))
@@ -70,7 +72,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, id_column: str = "pa
         F.monotonically_increasing_id().alias("capture"),
     )
     captures = checkpoint(captures)
-    listed = checkpoint(intervals.groupBy("target").agg(F.collect_set(F.struct("list_name")).alias("in")))
+    listed = checkpoint(
+        intervals.groupBy("target").agg(F.collect_set(F.struct("list_name")).alias("in"))
+    )
     targets = _targets(captures, noted["depth"] or 0)
     probes = salted_join(targets, listed, "target", "inner", ["capture"])
     in_force = _as_of(probes.select(*targets.columns, F.inline("in")), intervals)

@@ -71,10 +71,8 @@ def test_as_of_join_equals_replaying_the_lists(large_spark):
     def moment():
         return day(chance.randrange(20)) + timedelta(microseconds=chance.randrange(2))
 
-    entries = [
-        (chance.choice("pq"), url(), chance.choice(ACTIONS), moment(), chance.choice([None, moment()]))
-        for _ in range(80)
-    ]
+    expiries = [chance.choice([None, moment()]) for _ in range(80)]
+    entries = [(chance.choice("pq"), url(), chance.choice(ACTIONS), moment(), e) for e in expiries]
     captures = [(i, url(), moment()) for i in range(4000)]
     judged = judge(large_spark, captures, entries).drop("host", "kept")
     assert_same_rows(judged, [(*row, *replayed(*row[1:], entries)) for row in captures])
