@@ -3,12 +3,16 @@
 Units are normalised and hashed, equal digests are grouped over the whole corpus, and all but the
 earliest occurrence are cut out. Only digests and offsets are shuffled. The earliest occurrence is
 found by partial aggregation and joined back with salt, so a line in every document is no burden.
+
+A passage that was pasted into the middle of a line leaves the line as a whole unique. A line of
+several sentences is therefore hashed in parts, whose ends depend only on the sentences themselves.
 """
 
 import re
 import unicodedata
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 import xxhash
@@ -23,7 +27,7 @@ from tallygrid.sources.workspace import written
 # What separates the units of each kind. A paragraph ends at a blank line.
 SEPARATORS = {"line": r"(\n)", "paragraph": r"(\n(?:[^\S\n]*+\n)++)"}
 
-_REMOVED = ("start", "end", "first_doc_id", "first_start")
+_SENTENCE_END = re.compile(r"[.!?]\s++")
 _RESULT = (
     "doc_id long, text string, "
     "removed array<struct<start: long, end: long, first_doc_id: long, first_start: long>>"
@@ -31,7 +35,11 @@ _RESULT = (
 
 
 def remove_repeated_units(
-    docs: DataFrame, unit: str = "line", min_chars: int = 30, rank: Column | None = None
+    docs: DataFrame,
+    unit: str = "line",
+    min_chars: int = 30,
+    rank: Column | None = None,
+    in_parts: bool = True,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the remaining `text`, and what was `removed`.
 
@@ -40,8 +48,11 @@ def remove_repeated_units(
     blank ones. Of equal units the one with the least `rank` (by default `doc_id`; null ranks last)
     stays, then the one in the earlier row, then the earlier one in the text.
 
-    `removed` lists `start` and `end` in code points of the original text, the unit's separator
-    included, with the `first_doc_id` and `first_start` of the occurrence that stayed.
+    With `in_parts`, a line or paragraph is cut before each sentence of `min_chars` or more but the
+    first, and each part is a unit. One that is repeated whole is still removed whole.
+
+    `removed` lists `start` and `end` in code points of the original text, with the `first_doc_id`
+    and `first_start` of the occurrence that stayed. A line's separator goes only if all of it does.
 
     Every row is a document, whatever its id: a repeated row loses its units to the first. Null
     and empty texts stay as they are. Other columns are ignored; no rows give no rows.
@@ -51,8 +62,9 @@ def remove_repeated_units(
     rank = F.col("doc_id") if rank is None else rank
     shards = Shards.of(docs, F.make_valid_utf8("text"), rank=rank)
     rank_type = shards.rows.schema["rank"].dataType.simpleString()
+    separator = re.compile(SEPARATORS[unit])
     units = shards.scan(
-        partial(_units, re.compile(SEPARATORS[unit]), max(1, min_chars)),
+        partial(_units, separator, max(1, min_chars), in_parts),
         f"digest binary, start long, end long, row long, doc_id long, rank {rank_type}",
         "doc_id",
         "rank",
@@ -65,32 +77,62 @@ def remove_repeated_units(
     later = repeated.where("row != first.row OR start != first.start").selectExpr(
         "row", "start", "end", "first.doc_id AS first_doc_id", "first.start AS first_start"
     )
-    return shards.revisit(later, _without_units, _RESULT, "doc_id")
+    return shards.revisit(later, partial(_without_units, separator), _RESULT, "doc_id")
+
+
+def _normalised(text: str) -> str:
+    return " ".join(unicodedata.normalize("NFC", text).lower().split())
+
+
+def _parts(line: str, min_chars: int, in_parts: bool) -> Iterator[tuple[int, int, str]]:
+    """(start, end, normalised text) of each unit of a line or paragraph."""
+    ends = [match.end() for match in _SENTENCE_END.finditer(line)] if in_parts else []
+    opened, sentences, has_long = 0, [], False
+    for start, end in pairwise([0, *ends, len(line)]):
+        if sentence := _normalised(line[start:end]):
+            if len(sentence) >= min_chars:
+                if has_long:
+                    yield opened, start, " ".join(sentences)
+                    opened, sentences = start, []
+                has_long = True
+            sentences.append(sentence)
+    yield opened, len(line), " ".join(sentences)
 
 
-def _units(separator: re.Pattern, min_chars: int, docs: pa.RecordBatch) -> Iterator[Columns]:
+def _units(
+    separator: re.Pattern, min_chars: int, in_parts: bool, docs: pa.RecordBatch
+) -> Iterator[Columns]:
     found = []
     for index, text in enumerate(docs["text"].to_pylist()):
-        pieces, start = [*separator.split(text or ""), ""], 0
-        for unit, ending in zip(pieces[0::2], pieces[1::2]):
-            end = start + len(unit) + len(ending)
-            normal = " ".join(unicodedata.normalize("NFC", unit).lower().split())
-            if len(normal) >= min_chars:
-                found.append((index, xxhash.xxh3_128_digest(normal.encode()), start, end))
-            start = end
+        pieces, at = [*separator.split(text or ""), ""], 0
+        for line, ending in zip(pieces[0::2], pieces[1::2]):
+            found += [
+                (index, xxhash.xxh3_128_digest(unit.encode()), at + start, at + end)
+                for start, end, unit in _parts(line, min_chars, in_parts)
+                if len(unit) >= min_chars
+            ]
+            at += len(line) + len(ending)
     if found:
         owners, digests, starts, ends = map(list, zip(*found))
         origin = {name: docs[name].take(owners) for name in ("row", "doc_id", "rank")}
         yield {"digest": digests, "start": starts, "end": ends, **origin}
 
 
-def _without_units(docs: pa.Table, later: pa.Table) -> Iterator[Columns]:
+def _without_units(separator: re.Pattern, docs: pa.Table, later: pa.Table) -> Iterator[Columns]:
     later = later.sort_by([("row", "ascending"), ("start", "ascending")])
     owners, texts = positions(docs, later), docs["text"].to_pylist()
     starts, ends = later["start"].to_numpy().tolist(), later["end"].to_numpy().tolist()
     for run in equal_runs(owners):
-        index = owners[run.start]
+        text, reached, from_line_start = texts[owners[run.start]], 0, True
+        for unit in range(run.start, run.stop):
+            if starts[unit] != reached:
+                from_line_start = text[starts[unit] - 1] == "\n"
+            if from_line_start and (ending := separator.match(text, ends[unit])):
+                ends[unit] = ending.end()
+            reached = ends[unit]
         gaps = zip([0, *ends[run]], [*starts[run], None])
-        texts[index] = "".join(texts[index][start:end] for start, end in gaps)
-    fields = {name: later[name].combine_chunks() for name in _REMOVED}
-    yield {"doc_id": docs["doc_id"], "text": texts, "removed": lists_of(owners, len(docs), **fields)}
+        texts[owners[run.start]] = "".join(text[start:end] for start, end in gaps)
+    firsts = {name: later[name].combine_chunks() for name in ("first_doc_id", "first_start")}
+    starts, ends = pa.array(starts, pa.int64()), pa.array(ends, pa.int64())
+    removed = lists_of(owners, len(docs), start=starts, end=ends, **firsts)
+    yield {"doc_id": docs["doc_id"], "text": texts, "removed": removed}

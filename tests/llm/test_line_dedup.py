@@ -14,19 +14,37 @@ def results(frame):
     return [(i, text, [tuple(r.values()) for r in removed]) for i, text, removed in rows_of(frame)]
 
 
-def test_job_equals_a_single_pass_with_a_set(spark, sample_dir):
-    seen, expected = set(), []
+def test_whole_lines_equal_a_single_pass_with_a_set(spark, sample_dir):
+    seen, expected = {}, []
     for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
         kept, spans = "", []
         for line in re.finditer(r".*\n|.+", text):
-            normal = " ".join(line[0].lower().split())
-            if len(normal) >= 30 and normal in seen:
-                spans.append(f"{line.start()}:{line.end()}")
+            normal, here = " ".join(line[0].lower().split()), (doc_id, line.start())
+            if len(normal) >= 30 and seen.setdefault(normal, here) != here:
+                spans.append((*line.span(), *seen[normal]))
             else:
                 kept += line[0]
-            seen.add(normal)
-        expected.append((doc_id, kept, len(spans), len(text) - len(kept), ",".join(spans)))
-    assert_same_rows(jobs.line_dedup(spark, sample_dir), expected)
+        expected.append((doc_id, kept, spans))
+    docs = jobs.read_table(spark, sample_dir, "documents")
+    assert_same_rows(results(remove_repeated_units(docs, in_parts=False)), expected)
+
+
+def test_job_finds_a_passage_inside_a_line(spark, tmp_path):
+    a, b, c, d, e = (f"{prose(seed, 7)}. " for seed in range(5))
+    line, passage = f"Hi. {a}{b}No! {c}", f"{b}No! {c}"
+    rows = [
+        (1, line), (2, f"{d}{passage}{e}"), (3, f"{FOOTER} {passage}\nEnd"), (4, f"{line}\nEnd")
+    ]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    assert_same_rows(
+        jobs.line_dedup(spark, str(tmp_path)),
+        [
+            (1, line, 0, 0, ""),
+            (2, d + e, 2, 104, "50:104,104:154"),
+            (3, f"{FOOTER} \nEnd", 2, 104, "40:94,94:144"),
+            (4, "End", 3, 159, "0:54,54:108,108:159"),
+        ],
+    )
 
 
 def test_normalisation_offsets_and_odd_rows(large_spark):
