@@ -19,6 +19,7 @@ _URL = (
     r"(\[[0-9A-Fa-f:.]++\]|[^\s/?#\\:\[\]]{1,254}+)(?::[0-9]*+)?(?=[/?#\\]|\s*+$)([^?#\s]*+)"
 )
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 _LISTING = ["list_name", "target"]
 
 
@@ -143,11 +144,11 @@ def _as_of(probes: DataFrame, intervals: DataFrame) -> DataFrame:
         sums={
             "open": "coalesce(sign, 0)",
             "blocking": "IF(action = 'block', sign, 0)",
-            "since": f"coalesce(sign * timestampdiff(MICROSECOND, {_EPOCH}, valid_from), 0)",
+            "since": f"coalesce(sign * ((valid_from - {_EPOCH}) div {_MICROSECOND}), 0)",
         },
     )
     return timeline.where("capture IS NOT NULL AND open = 1").selectExpr(
         *probes.columns,
         "blocking = 1 AS blocks",
-        f"{_EPOCH} + since * INTERVAL '0.000001' SECOND AS listed_since",
+        f"{_EPOCH} + since * {_MICROSECOND} AS listed_since",
     )
