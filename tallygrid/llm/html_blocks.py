@@ -226,7 +226,9 @@ def _inherit_contexts(blocks: list[Block], elements: list[Element]) -> None:
             parts = parts - {"header"} | {"headline"}
         element.context = parent.context.union([f"in {p}" for p in parts], [f"under {element.tag}"])
         is_holder = element.tag in _CONTAINERS and not element.is_leaf and "headline" not in parts
-        element.container = element if is_holder else parent.container
+        is_chapter = element.tag == "section" and not element.has_title and not parts
+        is_chapter = is_chapter and "content" in parent.parts and not parent.has_content
+        element.container = element if is_holder and not is_chapter else parent.container
 
 
 def _core(blocks: list[Block]) -> Element | None:
