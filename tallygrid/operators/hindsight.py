@@ -19,7 +19,7 @@ def block_history(tables: Tables) -> DataFrame:
 
     A transaction's version is the greatest change to its procedure that had been made when it took
     place. Versions and transactions share one timeline per procedure, on which that is a running
-    maximum. Transactions before a procedure's first change, which are most, enter as monthly counts.
+    maximum. Transactions before a procedure's first change enter as monthly counts.
     """
     log = tables.read("proc_changes")
     entries = tables.read("procs").unionByName(log.distinct(), allowMissingColumns=True)
@@ -30,7 +30,9 @@ def block_history(tables: Tables) -> DataFrame:
                   IF(verdict = 'SHOWN' AND op IS DISTINCT FROM 'D', block_id, NULL) AS block_id,
                   live_from) AS version""",
     )
-    procs = versions.groupBy("proc_id").agg(F.min("at").alias("since"), F.max("version").alias("now"))
+    procs = versions.groupBy("proc_id").agg(
+        F.min("at").alias("since"), F.max("version").alias("now")
+    )
 
     tx = tables.read("proc_tx", "tx_id", *_TX_VALUES)
     tx = dated_active(apply_changes(tx, tables.read("proc_tx_changes"), "tx_id"))
@@ -90,7 +92,7 @@ def restatement_causes(tables: Tables) -> DataFrame:
 
 
 def _fates(tables: Tables) -> DataFrame:
-    """`n` transactions per procedure and active month before and after their log, and `tx_cause`."""
+    """`n` transactions per procedure and active month, before and after, and `tx_cause`."""
     month = month_index("IF(active, ts, NULL)").alias("month")
     state = F.struct("proc_id", F.expr("active IS TRUE AS active"), month)
     stored = tables.read("proc_tx", "tx_id", *_TX_VALUES).select("tx_id", state.alias("old"))

@@ -35,8 +35,11 @@ def register_status_report(
     """
     views = {table: f"{_plain(name)}_{table}" for table in _SOURCES}
     for table, view in views.items():
-        (tables.activity if table == "proc_tx" else tables.read(table)).createOrReplaceTempView(view)
-    tables.spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{_definition(views, ignore_case)}")
+        rows = tables.activity if table == "proc_tx" else tables.read(table)
+        rows.createOrReplaceTempView(view)
+    tables.spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{_definition(views, ignore_case)}"
+    )
 
 
 def install_status_report(
@@ -58,7 +61,9 @@ def install_status_report(
         table: f"parquet.{_quoted(table_path(data_dir, table))}" if data_dir else f"{home}.{table}"
         for table in _SOURCES
     }
-    spark.sql(f"CREATE OR REPLACE FUNCTION {home}.{_plain(name)}{_definition(sources, ignore_case)}")
+    spark.sql(
+        f"CREATE OR REPLACE FUNCTION {home}.{_plain(name)}{_definition(sources, ignore_case)}"
+    )
 
 
 def _plain(name: str) -> str:

@@ -106,7 +106,7 @@ PROC_NAME_VARIANT_GROUPS = """
 
 
 def _counted_under_version(made: str) -> str:
-    """Counts per block and month, each transaction under the last of its versions that is `made`."""
+    """Counts per block and month, each transaction under its last version that is `made`."""
     return f"""
         SELECT v.block_id, date_trunc('month', ts)::DATE AS month_start, count(*) AS n
         FROM (SELECT t.ts, v.*

@@ -132,7 +132,7 @@ def monthly_counts_incremental(
 def status_report_from_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Add newly recorded rows to the stored counts of recent months, and serve a report from them."""
+    """Add newly recorded rows to the stored monthly counts, and serve a report from them."""
     root = out_dir or fresh_folder(spark, "summary")
     tables = Tables.in_folder(spark, data_dir)
     update_summary(tables.read("proc_tx"), root, since=RECENT_PERIOD.start)

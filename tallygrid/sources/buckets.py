@@ -23,7 +23,9 @@ def write_bucketed(rows: DataFrame, folder: str, key: str, buckets: int) -> None
     rows.sparkSession.sql(f"DROP TABLE {name}")
 
 
-def read_bucketed(spark: SparkSession, folder: str, schema: str, key: str, buckets: int) -> DataFrame:
+def read_bucketed(
+    spark: SparkSession, folder: str, schema: str, key: str, buckets: int
+) -> DataFrame:
     """The rows that `write_bucketed` wrote with the same `key` and number of `buckets`."""
     name = f"tallygrid_{uuid4().hex}"
     path = _qualified(spark, folder).replace("\\", "\\\\").replace("'", "\\'")

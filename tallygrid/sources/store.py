@@ -166,7 +166,7 @@ class Store:
         self._state = state
 
     def announce(self) -> None:
-        """Copy the last commit to `CURRENT`: the fixed name under which services find the folders."""
+        """Copy the last commit to `CURRENT`, the fixed name by which services find the folders."""
         files, gateway = self.spark._jvm.org.apache.hadoop.fs, self.spark.sparkContext._gateway
         replace = gateway.new_array(files.Options.Rename, 1)
         replace[0] = files.Options.Rename.OVERWRITE

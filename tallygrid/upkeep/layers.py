@@ -47,7 +47,9 @@ class LayeredTable(StoredTable):
             self.compact(store)
         return stage_append(store, self, rows.selectExpr("*", f"{store.version + 1}L AS layer"))
 
-    def read(self, store: Store, years: range | None = None, among: Lookup | None = None) -> DataFrame:
+    def read(
+        self, store: Store, years: range | None = None, among: Lookup | None = None
+    ) -> DataFrame:
         """The current rows, or only those of some years and with a match in `among`.
 
         No other year's folder is opened, and no other row is shuffled.

@@ -72,7 +72,9 @@ def moves_of(store: Store, batch: DataFrame, first_id: int, last_id: int) -> Dat
     The sorted files are read only between the batch's first and last `tx_id`.
     """
     buckets = store.progress["buckets"]
-    parts = [*((MOVES, part) for part in sorted(store.folders(MOVES), reverse=True)), (PLACES, WHOLE)]
+    parts = [
+        *((MOVES, part) for part in sorted(store.folders(MOVES), reverse=True)), (PLACES, WHOLE)
+    ]
     rows, newest_first = batch.repartition(buckets, "tx_id"), []
     for table, part in parts:
         newest_first.append(f"in_{part}")

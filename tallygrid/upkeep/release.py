@@ -67,7 +67,9 @@ def consolidate(tables: Tables, parsed_lines: DataFrame) -> DataFrame:
 
 def control_totals(consolidated: DataFrame, tables: Tables) -> DataFrame:
     """Per feed, the transactions that the report should count and leave out, judged one by one."""
-    rows = consolidated.select("feed", "proc_id", month_index("IF(active, ts, NULL)").alias("month"))
+    rows = consolidated.select(
+        "feed", "proc_id", month_index("IF(active, ts, NULL)").alias("month")
+    )
     counted = F.when(exclusion_reason().isNull(), F.col("n")).otherwise(0)
     return (
         verdict_lookup(tables)

@@ -59,5 +59,7 @@ def _summed_up(store: Store) -> Column:
     """Whether the stored counts include a transaction."""
     if not store.version:
         return F.lit(False)
-    since, position = (datetime.fromisoformat(store.progress[note]) for note in ("since", "position"))
+    since, position = (
+        datetime.fromisoformat(store.progress[note]) for note in ("since", "position")
+    )
     return (F.col("ts") >= local_time(since)) & (F.col("recorded_at") < local_time(position))

@@ -18,7 +18,9 @@ DELETED = "deleted"
 _LABEL_LENGTH = 7
 
 TRANSACTIONS = StoredTable(
-    "transactions", ddl("proc_tx"), f"coalesce(left(string(date(ts)), {_LABEL_LENGTH}), '{UNDATED}')"
+    "transactions",
+    ddl("proc_tx"),
+    f"coalesce(left(string(date(ts)), {_LABEL_LENGTH}), '{UNDATED}')",
 )
 
 # The same table with the two columns that merges add; they read as null from other files. A deleted

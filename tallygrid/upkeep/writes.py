@@ -94,7 +94,9 @@ def _stage_merged(store: Store, table: StoredTable, merged: DataFrame) -> Staged
     staged = store.stage(table, merged.limit(0), kept=merged)
     marks = replace(staged, table=replace(table, schema="new_part string, old_part string"))
     [(touched,)] = store.read_staged(marks).agg(_touched_parts()).collect()
-    return Staged(table, {p: folder for p, folder in staged.folders.items() if p in touched}, touched)
+    return Staged(
+        table, {p: folder for p, folder in staged.folders.items() if p in touched}, touched
+    )
 
 
 def _labelled(table: StoredTable, rows: DataFrame, alias: str) -> DataFrame:

@@ -8,7 +8,7 @@ from tallygrid import status_report
 from tallygrid.operators.changes import after_changes, recorded_before
 from tallygrid.plans.registry import JOBS
 from tests.support import assert_same_rows, at, monthly_tables, rows_of, transactions, write_tables
-from tests.worked_example import BLOCKS, PERMITS, PROCS, REGISTER, TABLES, report_row
+from tests.worked_example import PERMITS, PROCS, REGISTER, TABLES, report_row
 
 JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5))
 CHANGED = at("2026-08-01")
@@ -32,7 +32,9 @@ def test_edition_ignores_rows_and_changes_from_its_day_on(run):
 
 
 def test_edition_without_changes_is_the_report_as_of_its_day(awkward_tables):
-    no_logs = {log: awkward_tables.read(log).limit(0) for log in ("proc_changes", "proc_tx_changes")}
+    no_logs = {
+        log: awkward_tables.read(log).limit(0) for log in ("proc_changes", "proc_tx_changes")
+    }
     tables, day = awkward_tables.replacing(**no_logs), at("2024-03-06")
     edition, as_of = after_changes(tables, day), recorded_before(tables, day)
     assert_same_rows(status_report(edition), status_report(as_of))
@@ -44,7 +46,9 @@ def test_catalogue_is_in_display_order_with_nulls_first(run):
 
 
 def test_restatements_skip_renamings_and_changes_that_cancel(run):
-    tx_log = [(1, "D", 5, None, None, None, CHANGED), (2, "I", 20, 2, at("2024-02-09"), True, CHANGED)]
+    tx_log = [
+        (1, "D", 5, None, None, None, CHANGED), (2, "I", 20, 2, at("2024-02-09"), True, CHANGED)
+    ]
     proc_log = [
         (1, "U", 1, 10, 1, "Enrol", True, None, CHANGED),
         (2, "U", 3, 20, 1, "Refund", True, date(2024, 1, 31), CHANGED),
@@ -54,7 +58,9 @@ def test_restatements_skip_renamings_and_changes_that_cancel(run):
 
 
 def test_new_year_belongs_to_week_53(run):
-    uses = [(1, at(time)) for time in ("2020-12-27", "2020-12-28", "2021-01-03 23:59", "2021-01-04")]
+    uses = [
+        (1, at(time)) for time in ("2020-12-27", "2020-12-28", "2021-01-03 23:59", "2021-01-04")
+    ]
     procs = [(1, 10, 1, "Register", True, date(2021, 1, 3))]
     assert_same_rows(
         run("weekly_status_report", procs=procs, proc_tx=transactions(uses)),
@@ -133,7 +139,10 @@ def test_shares_of_exactly_80_and_95_percent_start_the_next_class(run):
 def test_early_use_is_hidden_only_before_the_month_of_enablement(run):
     assert_same_rows(
         run("pre_enablement_activity"),
-        [(2, date(2024, 2, 15), at("2024-01-20"), 26, 1, 1, 1), (3, MARCH, at("2024-02-29"), 1, 1, 1, 0)],
+        [
+            (2, date(2024, 2, 15), at("2024-01-20"), 26, 1, 1, 1),
+            (3, MARCH, at("2024-02-29"), 1, 1, 1, 0),
+        ],
     )
 
 
@@ -153,7 +162,9 @@ def test_lags_count_calendar_months_and_are_never_negative(run):
 
 
 def test_first_verdict_that_applies_and_unselectable_names(run):
-    procs = [(1, 99, 1, "a|b", None, None), (2, None, 1, "", True, None), (3, 30, 1, "x ", True, None)]
+    procs = [
+        (1, 99, 1, "a|b", None, None), (2, None, 1, "", True, None), (3, 30, 1, "x ", True, None)
+    ]
     assert sorted(run("catalog_visibility", procs=[*procs, (4, 10, 1, None, True, None)])) == [
         (1, 99, None, "a|b", "INACTIVE_PROC", False, False),
         (2, None, None, "", "UNKNOWN_BLOCK", True, False),
@@ -163,7 +174,10 @@ def test_first_verdict_that_applies_and_unselectable_names(run):
 
 
 def test_tokens_count_once_per_call_and_lose_only_spaces(run):
-    calls = [(1, CHANGED, None, None, "Tax| Tax |", " "), (2, CHANGED, MARCH, None, None, "RENEW|Renew\t")]
+    calls = [
+        (1, CHANGED, None, None, "Tax| Tax |", " "),
+        (2, CHANGED, MARCH, None, None, "RENEW|Renew\t"),
+    ]
     assert_same_rows(
         run("report_call_name_matches", report_calls=calls),
         [

@@ -25,7 +25,9 @@ def test_a_release_replaces_the_last_only_if_it_adds_up(
     tables = make_tables(
         **TABLES,
         proc_tx_lines=[("a.csv", no, line) for no, line in enumerate(LINES, 1)],
-        proc_tx_changes=[(1, "U", 20, 1, at("2024-02-02"), True, made), (2, "D", 12, *[None] * 3, made)],
+        proc_tx_changes=[
+            (1, "U", 20, 1, at("2024-02-02"), True, made), (2, "D", 12, *[None] * 3, made)
+        ],
     )
     release.release_report(example, root)
     with monkeypatch.context() as patch, pytest.raises(ReportError, match="CONTROL_TOTALS_DIFFER"):
@@ -35,7 +37,9 @@ def test_a_release_replaces_the_last_only_if_it_adds_up(
     assert_same_rows(announced_report(spark, root), FULL_HISTORY)
 
     release.release_report(tables, root)
-    expected = [FULL_HISTORY[0], report_row(PERMITS, REGISTER, 2024, "1 1 1 0", 3), *FULL_HISTORY[2:]]
+    expected = [
+        FULL_HISTORY[0], report_row(PERMITS, REGISTER, 2024, "1 1 1 0", 3), *FULL_HISTORY[2:]
+    ]
     assert rows_of(release.read_release(spark, root)) == expected
     assert_same_rows(announced_report(spark, root), expected)
     store = Store(spark, root)

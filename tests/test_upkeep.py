@@ -168,7 +168,9 @@ def test_backfill_resumes_and_spares_finished_years(spark, awkward_tables, root,
 
 def test_refresh_follows_every_kind_of_change(spark, make_tables, root):
     made, deleted = at("2025-02-01"), [None] * 3
-    twins = worked_example.TABLES | {"procs": [*worked_example.PROCS, (6, 10, 2, "Renew", True, None)]}
+    twins = worked_example.TABLES | {
+        "procs": [*worked_example.PROCS, (6, 10, 2, "Renew", True, None)]
+    }
     proc_log = [
         (1, "U", 1, 10, 1, "Enrol", True, None, made),
         (2, "U", 3, 20, 1, "Refund", True, date(2024, 2, 1), made),
@@ -185,9 +187,13 @@ def test_refresh_follows_every_kind_of_change(spark, make_tables, root):
         logs = {"proc_changes": proc_log[:n_proc_changes], "proc_tx_changes": tx_log[:n_tx_changes]}
         tables = make_tables(**twins, **logs)
         report_table.refresh_report(tables, root)
-        assert_same_rows(report_table.read_report(spark, root), status_report(after_changes(tables)))
+        assert_same_rows(
+            report_table.read_report(spark, root), status_report(after_changes(tables))
+        )
 
-    emptied = make_tables(**twins, proc_tx_changes=[(9 + n, "D", n, *deleted, made) for n in range(13)])
+    emptied = make_tables(
+        **twins, proc_tx_changes=[(9 + n, "D", n, *deleted, made) for n in range(13)]
+    )
     with pytest.raises(ReportError, match="NO_ACTIVE_TRANSACTIONS"):
         report_table.refresh_report(emptied, root)
     assert Store(spark, root).version == 4
