@@ -6,7 +6,6 @@ several passes, each with tables for its share of the items.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable
 from functools import partial
 
 import numpy as np
@@ -19,7 +18,8 @@ from tallygrid.llm.tasks import text_function, with_fields
 from tallygrid.llm.wu_manber import PhraseSearch, Words
 from tallygrid.sources.workspace import checkpoint
 
-TABLE_BYTES = 2 << 20
+# The tables take about six times the bytes of their items.
+TABLE_BYTES = 8 << 20
 
 _FOUND = "n_words long, hits array<struct<start: long, end: long>>, items array<string>"
 
@@ -43,15 +43,18 @@ def find_contamination(
     and repeated items count once. Each document is judged whole and by itself, so repeated rows and
     null ids pass through. Columns that have a result's name are replaced.
     """
-    items = benchmark.select(F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text"))
+    items = benchmark.select(
+        F.col("item_id").cast("string"), F.make_valid_utf8("text").alias("text")
+    )
     items = items.where("text != ''").distinct()
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     passes = size // table_bytes + 1
 
     found = docs.withColumns({"hits": F.lit(None), "items": F.lit(None)})
     for share in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == share).collect()
-        search = text_function(partial(_search, *_tables(own, window)), _FOUND)
+        own = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == share).toArrow()
+        tables = PhraseSearch(own["text"].combine_chunks(), window)
+        search = text_function(partial(_search, tables, own["item_id"].to_pylist()), _FOUND)
         found = checkpoint(found) if share else found
         found = with_fields(found, search("text", "hits", "items"))
 
@@ -60,39 +63,23 @@ def find_contamination(
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def _tables(
-    items: Iterable[tuple[str | None, str]], window: int
-) -> tuple[list[PhraseSearch], dict[bytes, list[str | None]]]:
-    """A search for each length of pattern, so that short items don't shorten the others' skips."""
-    owners = defaultdict(list)
-    for item_id, text in items:
-        words = Words(pa.array([text]))
-        if length := min(window, len(words)):
-            for phrase in {words.phrase(at, length) for at in range(len(words) - length + 1)}:
-                owners[phrase].append(item_id)
-    by_length = defaultdict(list)
-    for phrase in owners:
-        by_length[phrase.count(b" ") + 1].append(phrase)
-    return [PhraseSearch(phrases, length) for length, phrases in by_length.items()], dict(owners)
-
-
 def _search(
-    searches: list[PhraseSearch],
-    owners: dict[bytes, list[str | None]],
+    search: PhraseSearch,
+    item_ids: list[str | None],
     texts: pa.Array,
     earlier_hits: pa.Array,
     earlier_items: pa.Array,
 ) -> list[tuple]:
     words = Words(texts)
-    spans, phrases = defaultdict(list), defaultdict(set)
-    for search in searches:
-        for text, start, phrase in search.occurrences(words):
-            spans[text].append((start, start + search.length))
-            phrases[text].add(phrase)
+    spans, owners = defaultdict(list), defaultdict(set)
+    for text, start, end, items in search.occurrences(words):
+        spans[text].append((start, end))
+        owners[text].add(items)
 
     hits = [[(h["start"], h["end"]) for h in own or ()] for own in earlier_hits.to_pylist()]
     items = [own or [] for own in earlier_items.to_pylist()]
     for text, found in spans.items():
         hits[text] = list(zip(*merged_spans(*np.array(hits[text] + found).T)))
-        items[text] = sorted(set(items[text]).union(*map(owners.get, phrases[text])) - {None})
+        ids = {item_ids[item] for item in frozenset.union(*owners[text])}
+        items[text] = sorted(ids.union(items[text]) - {None})
     return list(zip(np.diff(words.first).tolist(), hits, items))

@@ -6,12 +6,12 @@ allows no skip, the hash of the last block selects a bucket of patterns, the fir
 it, and the words themselves are compared.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from tallygrid.llm.arrays import SpanHashes, joined_bytes, true_runs
+from tallygrid.llm.arrays import SpanHashes, joined_bytes, ranges, slices, true_runs
 
 _SPACE = ord(" ")
 _LANE_WORDS = 128
@@ -21,6 +21,8 @@ _FOLDING = bytes(
     code if code > 127 or chr(code).isalnum() else _SPACE for code in range(256)
 ).lower()
 
+WordHashes = Callable[[np.ndarray], np.ndarray]
+
 
 class Words:
     """The folded words of some texts, numbered through. `first` is each text's first number."""
@@ -40,45 +42,74 @@ class Words:
         """`length` words from word `start` on, with one space between them."""
         return b" ".join(self._folded[self._starts[start] : self._ends[start + length - 1]].split())
 
-    def block_hashes(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """A hash of the `length` words from each of `starts` on."""
-        hashes = np.zeros(len(starts), np.uint64)
-        for words in (starts + step for step in range(length)):
-            hashes = hashes * 31 + self._hashes.of(self._starts[words], self._ends[words])
-        return hashes
+    def hashes(self, numbers: np.ndarray) -> np.ndarray:
+        """A hash of each of these words."""
+        return self._hashes.of(self._starts[numbers], self._ends[numbers])
 
 
 class PhraseSearch:
-    """Finds phrases of `length` words, given as `Words.phrase` spells them."""
-
-    def __init__(self, phrases: Sequence[bytes], length: int):
+    """Finds every run of `window` words of some items, or all the words of a shorter item.
+
+    The items are kept once, as text, and the tables point into it. Each length of pattern has its
+    own tables, so that short items don't shorten the others' skips.
+    """
+
+    def __init__(self, items: pa.Array, window: int):
+        texts, hashes, counts = [], [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+        for words in (Words(items[part]) for part in slices(items)):
+            texts.append(words.phrase(0, len(words)) + b" " if len(words) else b"")
+            hashes.append(words.hashes(np.arange(len(words))))
+            counts.append(np.diff(words.first))
+        self._text, hashes, counts = b"".join(texts), np.concatenate(hashes), np.concatenate(counts)
+        self._offsets = true_runs(np.frombuffer(self._text, np.uint8) != _SPACE)[0].astype(np.int32)
+        self._first = np.cumsum(counts) - counts
+
+        lengths, self._tables = np.minimum(counts, window), []
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            starts = ranges(self._first[lengths == length], counts[lengths == length] - length + 1)
+            self._tables.append(_Tables(hashes.take, starts, length))
+
+    def occurrences(self, words: Words) -> Iterator[tuple[int, int, int, frozenset[int]]]:
+        """(text, first word, exclusive last word, items) of each occurrence, overlaps included."""
+        compared: dict[bytes, frozenset[int]] = {}
+        for tables in self._tables:
+            for text, start, bucket in tables.candidates(words):
+                phrase = words.phrase(start, tables.length) + b" "
+                if phrase not in compared:
+                    equal = [
+                        at for at in bucket if self._text.startswith(phrase, self._offsets[at])
+                    ]
+                    items = np.searchsorted(self._first, equal, "right") - 1
+                    compared[phrase] = frozenset(items.tolist())
+                if compared[phrase]:
+                    start -= int(words.first[text])
+                    yield text, start, start + tables.length, compared[phrase]
+
+
+class _Tables:
+    """The shift table and the hash buckets of the patterns of `length` words at `starts`."""
+
+    def __init__(self, hashes: WordHashes, starts: np.ndarray, length: int):
         self.length, self._block = length, 1 if length < 4 else 2
         self._last = length - self._block
-        words = Words(pa.array(phrases, pa.binary()))
-        starts = words.first[:-1]
-
-        self._mask = (1 << (16 * len(phrases) + 4096).bit_length()) - 1
+        self._mask = (1 << (8 * len(starts) + 4096).bit_length()) - 1
         self._shifts = np.full(self._mask + 1, min(self._last + 1, 255), np.uint8)
         for offset in range(max(0, self._last - 255), self._last + 1):
-            slots = words.block_hashes(starts + offset, self._block) & self._mask
-            self._shifts[slots] = self._last - offset
+            self._shifts[self._blocks(hashes, starts + offset) & self._mask] = self._last - offset
 
-        keys = self._bucket_keys(words, starts)
-        self._keys = np.unique(keys)
-        self._buckets: dict[int, set[bytes]] = {}
-        for key, phrase in zip(keys.tolist(), phrases):
-            self._buckets.setdefault(key, set()).add(phrase)
+        keys = self._bucket_keys(hashes, starts)
+        order = np.argsort(keys)
+        self._keys, self._patterns = keys[order], starts[order].astype(np.int32)
 
-    def occurrences(self, words: Words) -> Iterator[tuple[int, int, bytes]]:
-        """(text, word number within it, phrase) of each occurrence, overlapping ones included."""
+    def candidates(self, words: Words) -> Iterator[tuple[int, int, np.ndarray]]:
+        """(text, word, the patterns of its bucket) wherever a pattern may start."""
         starts = self._unskipped(words)
-        keys = self._bucket_keys(words, starts)
+        keys = self._bucket_keys(words.hashes, starts)
+        lows, highs = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
         texts = np.searchsorted(words.first, starts, "right") - 1
-        known = self._keys[np.searchsorted(self._keys, keys) % len(self._keys)] == keys
-        tested = known & (starts + self.length <= words.first[texts + 1])
-        for text, start, key in zip(*(column[tested].tolist() for column in (texts, starts, keys))):
-            if (phrase := words.phrase(start, self.length)) in self._buckets[key]:
-                yield text, start - int(words.first[text]), phrase
+        possible = (lows < highs) & (starts + self.length <= words.first[texts + 1])
+        for text, start, low, high in np.stack([texts, starts, lows, highs]).T[possible].tolist():
+            yield text, start, self._patterns[low:high]
 
     def _unskipped(self, words: Words) -> np.ndarray:
         """The starts at which the shift is zero. Many cursors advance at once, each in its lane."""
@@ -87,14 +118,16 @@ class PhraseSearch:
         stops = np.minimum(cursors + _LANE_WORDS, n_starts)
         found = [cursors[:0]]
         while len(cursors):
-            shifts = self._shifts[words.block_hashes(cursors + self._last, self._block) & self._mask]
+            shifts = self._shifts[self._blocks(words.hashes, cursors + self._last) & self._mask]
             found.append(cursors[shifts == 0])
             cursors = cursors + np.maximum(shifts, 1)
             going = cursors < stops
             cursors, stops = cursors[going], stops[going]
         return np.concatenate(found)
 
-    def _bucket_keys(self, words: Words, starts: np.ndarray) -> np.ndarray:
+    def _bucket_keys(self, hashes: WordHashes, starts: np.ndarray) -> np.ndarray:
         """The hash of the last block in the high half and that of the first in the low half."""
-        suffixes = words.block_hashes(starts + self._last, self._block)
-        return suffixes << 32 | words.block_hashes(starts, self._block) >> 32
+        return self._blocks(hashes, starts + self._last) << 32 | self._blocks(hashes, starts) >> 32
+
+    def _blocks(self, hashes: WordHashes, starts: np.ndarray) -> np.ndarray:
+        return sum(hashes(starts + step) * 31**step for step in range(self._block))

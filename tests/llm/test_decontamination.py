@@ -56,7 +56,9 @@ def test_skipping_misses_no_occurrence(spark, table_bytes):
 
 def test_odd_rows_and_the_five_percent_boundary(spark):
     item = prose(1, 13)
-    items = [(10, item), (10, item), (9, item), (2, None), (3, "?!"), (None, "Lone"), (4, "up down")]
+    items = [
+        (10, item), (10, item), (9, item), (2, None), (3, "?!"), (None, "Lone"), (4, "up down")
+    ]
     rows = [(1, f"{item} {prose(2, 247)}"), (2, f"{item} {prose(2, 248)}"), (3, "up"), (4, "down")]
     rows += [(None, "lone"), (5, None), (6, ""), (6, ""), (7, f"{prose(3, 120_000)} {item}")]
     found = rows_of(search(spark, rows, items))
