@@ -28,6 +28,7 @@ def maintain_corrections(changes: DataFrame, tx: DataFrame, root: str) -> DataSt
     start_counts(tx, root)
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
+        CORRECTIONS.compact_if_due(store)
         if staged := stage_moves(store, batch):
             moves, deltas = staged
             return [moves, CORRECTIONS.stage_layer(store, deltas)]

@@ -22,6 +22,7 @@ def maintain_counts(tx: DataFrame, root: str) -> DataStreamWriter:
     """Upsert the counts that each batch changes. A late row counts in the month of its `ts`."""
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
+        LIVE_COUNTS.compact_if_due(store)
         added = count_by_month(batch, F.max("recorded_at").alias("last_recorded_at"))
         return [LIVE_COUNTS.stage_layer(store, added)]
 

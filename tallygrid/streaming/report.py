@@ -8,7 +8,7 @@ from tallygrid.operators.counts import count_by_year, dated_active
 from tallygrid.sources.store import Staged, Store
 from tallygrid.sources.tables import Tables
 from tallygrid.streaming.batches import once_per_batch
-from tallygrid.upkeep.report_table import stage_update
+from tallygrid.upkeep.report_table import compact_report, stage_update
 
 
 def maintain_report(tx: DataFrame, tables: Tables, root: str) -> DataStreamWriter:
@@ -20,6 +20,7 @@ def maintain_report(tx: DataFrame, tables: Tables, root: str) -> DataStreamWrite
     catalog = shown_procs(tables)
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
+        compact_report(store)
         return stage_update(store, count_by_year(dated_active(batch)), catalog)
 
     return once_per_batch(tx, root, step)

@@ -32,6 +32,7 @@ def track_spells(tx: DataFrame, root: str, gap_days: int = 30) -> DataStreamWrit
     """
 
     def step(store: Store, batch: DataFrame) -> list[Staged]:
+        SPELLS.compact_if_due(store)
         reach = F.expr(f"min(year(date_sub(date(first_ts), {gap_days})))")
         added, noted = checkpoint_noting(_stretches(batch, gap_days), reach=reach)
         if noted["reach"] is None:

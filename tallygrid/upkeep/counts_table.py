@@ -32,6 +32,7 @@ def apply_change_batch(changes: DataFrame, root: str) -> None:
     Only the affected counts are written, and one that falls to 0 disappears.
     """
     store = Store(changes.sparkSession, root)
+    COUNTS.compact_if_due(store)
     if staged := stage_moves(store, changes):
         moves, deltas = staged
         store.commit(moves, COUNTS.stage_layer(store, deltas.withColumnRenamed("delta", "n")))

@@ -42,9 +42,7 @@ class LayeredTable(StoredTable):
         )
 
     def stage_layer(self, store: Store, rows: DataFrame) -> Staged:
-        """Write a batch's rows, at most one per key. Compacts first, and commits that, if due."""
-        if len(appended_parts(store, self)) >= LAYERS_PER_COMPACTION:
-            self.compact(store)
+        """Write a batch's rows, at most one per key."""
         return stage_append(store, self, rows.selectExpr("*", f"{store.version + 1}L AS layer"))
 
     def read(
@@ -69,6 +67,11 @@ class LayeredTable(StoredTable):
         values = (F.expr(sql).alias(name) for name, sql in self.combine.items())
         return rows.groupBy(*self.keys).agg(*values).where(self.keep)
 
+    def compact_if_due(self, store: Store) -> None:
+        """Once enough layers have piled up, `compact`. Call it before staging a batch."""
+        if len(appended_parts(store, self)) >= LAYERS_PER_COMPACTION:
+            self.compact(store)
+
     def compact(self, store: Store) -> None:
         """Fold the layers into the years in which their keys lie or lay, and commit."""
         layers = appended_parts(store, self)

@@ -68,6 +68,7 @@ def refresh_report(tables: Tables, root: str) -> None:
         ReportError: the changes leave no history. The published report then stays.
     """
     store = Store(tables.spark, root)
+    compact_report(store)
     procs = apply_changes(tables.read("procs"), tables.read("proc_changes"), "proc_id")
     catalog = _entries(shown_procs(tables.replacing(procs=procs)))
     in_either = catalog.unionByName(store.read(SHOWN)).groupBy(*catalog.columns).count()
@@ -85,6 +86,12 @@ def refresh_report(tables: Tables, root: str) -> None:
         store.commit(*writes, counts, report)
 
 
+def compact_report(store: Store) -> None:
+    """Fold in the layers of the report and its counts, if due."""
+    for table in (YEAR_COUNTS, REPORT):
+        table.compact_if_due(store)
+
+
 def stage_update(
     store: Store, added: DataFrame, catalog: DataFrame, edited: DataFrame | None = None
 ) -> list[Staged]:

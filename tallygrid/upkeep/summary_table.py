@@ -29,6 +29,7 @@ def update_summary(tx: DataFrame, root: str, since: date = date.min) -> None:
     [(latest,)] = new.agg(F.max("recorded_at")).collect()
     if latest is None or latest.isoformat() == store.progress.get("position"):
         return
+    COUNTS.compact_if_due(store)
     counts = count_by_month(new.where(F.col("recorded_at") < local_time(latest)))
     staged = COUNTS.stage_layer(store, counts) if store.version else store.stage(COUNTS, counts)
     store.commit(staged, since=since.isoformat(), position=latest.isoformat())
