@@ -119,9 +119,11 @@ def run_requests(
         .withColumn("range_first", month_index("range_start"))
         .withColumn("range_last", month_index("range_end"))
     )
-    in_range = picks.join(pieces, "proc_id").where("day BETWEEN range_start AND range_end")
-    counts = count_by_year(in_range, [key, "proc_id"], weight="n")
-    reports = report_rows(year_rows(picks, counts, [key, "proc_id"]), per=[key])
+    # Requests with the same range share their counts.
+    wanted = ["proc_id", "range_start", "range_end"]
+    counted = picks.select(wanted).distinct().join(pieces, "proc_id")
+    counts = count_by_year(counted.where("day BETWEEN range_start AND range_end"), wanted, "n")
+    reports = report_rows(year_rows(picks, counts, wanted), per=[key])
     refused = checked.where("status != 'OK'").selectExpr(key, "status AS error_code")
     return reports, requests.join(refused, key)
 
