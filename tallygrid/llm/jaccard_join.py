@@ -5,13 +5,17 @@
    a time, and a pair is dropped once it is too unlikely to reach the threshold (`minhash`).
 3. The surviving pairs connect documents into clusters, and only their members' texts are reread.
 4. Within a cluster, every surviving pair is verified on its shingle sets. A member travels as its
-   difference from the cluster's first member, which is small for a near copy.
+   difference from the cluster's consensus, which is small for a near copy.
 
 No step emits pairs. A large bucket or cluster is cut into blocks, a task compares two blocks at a
 time, and it reports per document only a count of links and one document that it is connected with.
+Members that are *settled* aren't compared with each other at all, so the work on a large group of
+close copies grows with its size, not with its square. In a bucket, those are the ones that survive
+against its leader. In a cluster, they are so close to the consensus that the triangle inequality
+proves every pair of them similar.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -19,9 +23,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.months import ascending
 from tallygrid.llm import arrays, minhash
 from tallygrid.llm.shards import Columns, Shards, positions
 from tallygrid.llm.tasks import map_groups, salted_join, with_group_totals
@@ -31,8 +36,8 @@ from tallygrid.sources.workspace import checkpoint, written
 BLOCK_ROWS = 1024
 
 _SHINGLES_PER_ROW = 2048
-_SKETCH = "row long, digest binary, n_shingles long, signature binary, buckets array<long>"
-_MEMBER = "row long, cluster long, blocks long, copies long, signature binary"
+_SKETCH = "row long, doc_id long, digest binary, signature binary, buckets array<long>"
+_MEMBER = "row long, cluster long, copies long, signature binary, shingles array<long>"
 
 
 def jaccard_classes(
@@ -89,28 +94,36 @@ def _linked_rows(
         raise ValueError("threshold must lie in (0, 1] and n_words must be positive")
     pruner = minhash.BayesianPruner(threshold, tolerance)
     sketch = partial(_sketches, n_words, minhash.band_width(threshold, tolerance))
-    sketches = written(shards.scan(sketch, _SKETCH))
-
-    copies = with_group_totals(
-        sketches.select("row", "digest"), "digest", "row", original=F.min("row"), copies=F.count("*")
+    sketches = written(shards.scan(sketch, _SKETCH, "doc_id"))
+    originals = sketches.groupBy("digest").agg(
+        F.min("row").alias("row"),
+        F.count("*").alias("copies"),
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row")).alias("first"),
+        *(F.first(shared).alias(shared) for shared in ("signature", "buckets")),
     )
-    copies = checkpoint(copies.drop("digest"))
-    originals = sketches.join(copies.where("row = original"), "row")
+    originals = written(originals)
+
     clusters = _candidate_clusters(originals, pruner, block_rows)
-    members = _cluster_members(shards, clusters.join(originals, "row"), n_words, block_rows)
-    verify = partial(_verified_links, pruner, Fraction(threshold).limit_denominator(10**6))
-    found = checkpoint(_in_tiles(members, "cluster", verify, "row long, root long, links long"))
-
-    roots = component_roots(found, "row", "root").withColumnRenamed("node", "original")
-    links = found.groupBy(F.col("row").alias("original")).agg(F.sum("links").alias("links"))
-    linked = salted_join(copies, links.join(roots, "original", "left"), "original", "left", ["row"])
-    linked = linked.selectExpr(
-        "row", "coalesce(root, original) AS root", "coalesce(links, 0) + copies - 1 AS n_links"
+    members = clusters.join(originals.select("row", "copies", "signature"), "row")
+    members = shards.revisit(members, partial(_shingle_sets, n_words), _MEMBER)
+    found = _links(members, pruner, Fraction(threshold).limit_denominator(10**6), block_rows)
+
+    roots = component_roots(found, "row", "root").selectExpr("node AS row", "root", "0L AS links")
+    linked = found.unionByName(roots).groupBy("row").agg(
+        F.min("root").alias("root"), F.sum("links").alias("links")
     )
-    named = linked.where("n_links > 0").join(shards.rows.select("row", "doc_id"), "row")
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))
-    return with_group_totals(named, "root", "row", first=first).selectExpr(
-        "row", "first.doc_id AS class_id", "n_links", "row = first.row AS kept"
+    linked = originals.join(linked, "row", "left").selectExpr(
+        "digest",
+        "first",
+        "coalesce(root, row) AS root",
+        "coalesce(links, 0) + copies - 1 AS n_links",
+    )
+    classes = with_group_totals(
+        linked.where("n_links > 0"), "root", "digest", keeper=F.min("first")
+    )
+    copies = sketches.select("row", "digest")
+    return salted_join(copies, classes, "digest", "inner", ["row"]).selectExpr(
+        "row", "keeper.doc_id AS class_id", "n_links", "row = keeper.row AS kept"
     )
 
 
@@ -118,53 +131,86 @@ def _candidate_clusters(
     originals: DataFrame, pruner: minhash.BayesianPruner, block_rows: int
 ) -> DataFrame:
     """`row` and `cluster` of the documents that are in a pair which survives pruning."""
-    entries = checkpoint(originals.select("row", "buckets"))
-    entries = entries.select("row", F.explode("buckets").alias("bucket"))
+    entries = originals.select("row", F.explode("buckets").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(
         F.count("*").alias("n"), F.bit_xor(F.xxhash64("row")).alias("members")
     )
     # Close pairs share most of their buckets. Of buckets with the same members, one is enough.
     shared = buckets.where("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket"))
-    shared = shared.select("bucket", F.ceil(F.col("n") / block_rows).alias("blocks"))
-    entries = salted_join(entries, shared, "bucket", "inner", ["row"])
-    signed = entries.join(originals, "row").select("bucket", "blocks", "row", "signature")
-    edges = _in_tiles(signed, "bucket", partial(_surviving_edges, pruner), "row long, root long")
-    roots = component_roots(edges, "row", "root")
-    leaders = roots.select("root").distinct().selectExpr("root AS node", "root")
-    return roots.unionByName(leaders).selectExpr("node AS row", "root AS cluster")
-
-
-def _cluster_members(shards: Shards, members: DataFrame, n_words: int, block_rows: int) -> DataFrame:
-    """Each member's number of shingles, and those in which it differs from the cluster's first."""
-    members = members.select("row", "cluster", "copies", "signature", "n_shingles")
-    weight = F.greatest(F.col("n_shingles") / _SHINGLES_PER_ROW, F.lit(1))
-    members = with_group_totals(members, "cluster", "row", blocks=F.ceil(F.sum(weight) / block_rows))
-    returns = f"{_MEMBER}, shingles array<long>"
-    members = written(shards.revisit(members, partial(_shingle_sets, n_words), returns))
-    pivots = members.where("row = cluster").selectExpr(
-        "cluster", "explode(sequence(0L, blocks - 1)) AS block", "shingles AS pivot"
+    entries = salted_join(entries, shared.select("bucket"), "bucket", "inner", ["row"])
+    signed = entries.join(originals.select("row", "signature"), "row")
+
+    anyone = F.min(F.struct(F.xxhash64("row", "bucket"), "row", "signature"))
+    survives = F.arrow_udf(lambda own, other: _survive(pruner, own, other), "boolean")
+    judged = with_group_totals(signed, "bucket", "row", leader=anyone).withColumns(
+        {"settled": survives("signature", "leader.signature"), "leader": F.col("leader.row")}
     )
-    return _with_block(members).join(pivots, ["cluster", "block"]).selectExpr(
-        "cluster",
-        "blocks",
-        "row",
-        "signature",
-        "copies",
+    judged = _in_blocks(judged, "bucket", "1", block_rows)
+    connect = partial(_surviving_edges, pruner)
+    edges = _in_tiles(judged, "bucket", ["signature"], connect, "row long, leader long")
+    edges = edges.unionByName(judged.where("settled").select("row", "leader"))
+    roots = component_roots(edges, "row", "leader")
+    return roots.selectExpr("explode(array(node, root)) AS row", "root AS cluster").distinct()
+
+
+def _links(
+    members: DataFrame, pruner: minhash.BayesianPruner, threshold: Fraction, block_rows: int
+) -> DataFrame:
+    """Rows of (`row`, `root`, `links`): some of a document's links, and one that they lead to."""
+    a, b, c = (F.min_by("shingles", F.xxhash64("row", F.lit(draw))) for draw in range(3))
+    in_two_of_three = F.array_union(F.array_intersect(a, b), F.array_intersect(c, F.concat(a, b)))
+    members = with_group_totals(members, "cluster", "row", consensus=in_two_of_three).selectExpr(
+        "* EXCEPT (shingles, consensus)",
         "size(shingles) AS size",
-        "array_except(shingles, pivot) || array_except(pivot, shingles) AS difference",
+        "size(consensus) AS consensus_size",
+        "array_except(shingles, consensus) || array_except(consensus, shingles) AS difference",
     )
+    # The Jaccard distance from the consensus is at most half of what a link allows.
+    apart = F.size("difference").cast("long")
+    twice_union = apart + F.col("size") + F.col("consensus_size")
+    allowed = (1 - threshold) / 2
+    settled = 2 * apart * allowed.denominator <= twice_union * allowed.numerator
+    members = _in_blocks(
+        members.withColumn("settled", settled),
+        "cluster",
+        f"1 + size(difference) div {_SHINGLES_PER_ROW}",
+        block_rows,
+        root=F.expr("min(IF(settled, row, NULL))"),
+        n_settled=F.expr("sum(IF(settled, copies, 0))"),
+    )
+    columns = ["signature", "copies", "size", "difference", "block"]
+    verify = partial(_verified_links, pruner, threshold)
+    verified = _in_tiles(members, "cluster", columns, verify, "row long, root long, links long")
+    proven = members.where("settled").selectExpr("row", "root", "n_settled - copies AS links")
+    return checkpoint(verified.unionByName(proven))
 
 
-def _with_block(members: DataFrame) -> DataFrame:
-    return members.withColumn("block", F.pmod(F.xxhash64("row"), F.col("blocks")))
+def _in_blocks(
+    members: DataFrame, group: str, weight: str, block_rows: int, **totals: Column
+) -> DataFrame:
+    """Give each member, which counts as `weight` rows, its `block`. Unsettled blocks come first."""
+    sized = with_group_totals(
+        members,
+        group,
+        "row",
+        open_blocks=F.expr(f"ceil(sum(IF(settled, 0, {weight})) / {block_rows})"),
+        settled_blocks=F.expr(f"ceil(sum(IF(settled, {weight}, 0)) / {block_rows})"),
+        **totals,
+    )
+    block = """IF(settled, open_blocks + pmod(xxhash64(row), settled_blocks),
+                  pmod(xxhash64(row), open_blocks))"""
+    return checkpoint(sized.withColumn("block", F.expr(block)))
 
 
-def _in_tiles(members: DataFrame, group: str, compare, returns: str) -> DataFrame:
-    """Call `compare` on each block of a group alone and on each two of its `blocks` together."""
-    tiles = _with_block(members).withColumn("other", F.expr("explode(sequence(0L, blocks - 1))"))
-    tiles = tiles.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    keys = [group, "low", "high"]
-    return map_groups(tiles.drop("blocks", "other"), keys, compare, returns, ["row"])
+def _in_tiles(
+    members: DataFrame, group: str, columns: list[str], compare, returns: str
+) -> DataFrame:
+    """Call `compare` on each unsettled block alone, and together with each other of its group."""
+    others = ascending(0, "open_blocks + IF(settled, 0, settled_blocks) - 1")
+    tiles = members.withColumn("other", F.explode(others)).selectExpr(
+        group, "least(block, other) AS low", "greatest(block, other) AS high", "row", *columns
+    )
+    return map_groups(tiles, [group, "low", "high"], compare, returns, ["row"])
 
 
 def _sketches(n_words: int, band_width: int, docs: pa.RecordBatch) -> Iterator[Columns]:
@@ -176,8 +222,8 @@ def _sketches(n_words: int, band_width: int, docs: pa.RecordBatch) -> Iterator[C
             minima = minhash.min_hashes(hashes, starts)
             yield {
                 "row": piece["row"].take(worded),
+                "doc_id": piece["doc_id"].take(worded),
                 "digest": [xxhash.xxh3_128_digest(hashes[s:e]) for s, e in zip(starts, ends)],
-                "n_shingles": ends - starts,
                 "signature": [values.tobytes() for values in minima.astype(np.uint8)],
                 "buckets": list(minhash.band_keys(minima, band_width)),
             }
@@ -192,18 +238,28 @@ def _shingle_sets(n_words: int, docs: pa.Table, members: pa.Table) -> Iterator[C
         yield {**dict(zip(members.column_names, members[part].columns)), "shingles": sets}
 
 
-def _as_matrix(signatures: tuple[bytes, ...]) -> np.ndarray:
+def _as_matrix(signatures: Sequence[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(signatures), np.uint8).reshape(len(signatures), -1)
 
 
-def _surviving_edges(pruner: minhash.BayesianPruner, _: tuple, tile: list[tuple]) -> Iterator[tuple]:
+def _survive(pruner: minhash.BayesianPruner, own: pa.Array, other: pa.Array) -> pa.Array:
+    own, other = (_as_matrix(side.to_numpy(zero_copy_only=False)) for side in (own, other))
+    pairs = np.arange(len(own))
+    return pa.array(np.isin(pairs, pruner.survivors(own, pairs, other)))
+
+
+def _surviving_edges(
+    pruner: minhash.BayesianPruner, _: tuple, tile: list[tuple]
+) -> Iterator[tuple]:
     """(row, root) for a forest over the surviving pairs. Connected rows aren't compared again."""
-    rows, signatures, _ = zip(*tile)
+    rows, signatures = zip(*tile)
     signatures, waiting = _as_matrix(signatures), np.ones(len(rows), bool)
     for root in range(len(rows)):
         frontier, waiting[root] = [root] * int(waiting[root]), False
         while frontier and waiting.any():
-            reached = pruner.survivors(signatures, frontier.pop(), np.flatnonzero(waiting))
+            reached = pruner.survivors(
+                signatures, np.flatnonzero(waiting), signatures[frontier.pop()]
+            )
             waiting[reached] = False
             frontier += reached.tolist()
             yield from ((rows[index], rows[root]) for index in reached)
@@ -221,7 +277,7 @@ def _verified_links(
     partners = np.flatnonzero(blocks == high)
     for one in np.flatnonzero(blocks == low):
         others = partners[one + 1 :] if low == high else partners
-        if len(others) and len(others := pruner.survivors(signatures, one, others)):
+        if len(others) and len(others := pruner.survivors(signatures, others, signatures[one])):
             # Twice the intersection over twice the union.
             both, apart = sizes[one] + sizes[others], sets.distances(one, others)
             similar = (both - apart) * threshold.denominator >= (both + apart) * threshold.numerator
@@ -246,7 +302,9 @@ class _Differences:
         own = self._elements[self._starts[one] :][: self._sizes[one]]
         sizes = self._sizes[others]
         self._marks[own] = True
-        hits = np.flatnonzero(self._marks[self._elements[arrays.ranges(self._starts[others], sizes)]])
+        hits = np.flatnonzero(
+            self._marks[self._elements[arrays.ranges(self._starts[others], sizes)]]
+        )
         self._marks[own] = False
         shared = np.diff(np.searchsorted(hits, np.cumsum(sizes)), prepend=0)
         return len(own) + sizes - 2 * shared

@@ -34,7 +34,7 @@ def shingles(texts: pa.Array | pa.ChunkedArray, n_words: int) -> tuple[np.ndarra
 
 
 def min_hashes(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """A row of `N_HASHES` scrambled minima for each of the non-empty sets that begin at `starts`."""
+    """A row of `N_HASHES` scrambled minima for each non-empty set; they begin at `starts`."""
     values = (hashes >> 32).astype(np.uint32)
     factors = mixed(np.arange(1, N_HASHES + 1)).astype(np.uint32) | 1
     return mixed(np.stack([np.minimum.reduceat(values * f, starts) for f in factors], axis=1))
@@ -72,14 +72,17 @@ class BayesianPruner:
             posterior = likelihood[:, similarity >= threshold].sum(axis=1) / likelihood.sum(axis=1)
             self.least_agreements[compared] = int(np.argmax(posterior >= tolerance))
 
-    def survivors(self, signatures: np.ndarray, one: int, others: np.ndarray) -> np.ndarray:
-        """Those of the rows `others` that may still be similar to row `one`."""
+    def survivors(
+        self, signatures: np.ndarray, others: np.ndarray, against: np.ndarray
+    ) -> np.ndarray:
+        """The rows among `others` that may be similar to `against`: a signature, or one each."""
         agreed = np.zeros(len(others), np.int64)
         for compared, least in self.least_agreements.items():
             step = slice(compared - HASHES_PER_STEP, compared)
-            agreed += (signatures[others, step] == signatures[one, step]).sum(axis=1)
+            agreed += (signatures[others, step] == against[..., step]).sum(axis=1)
             likely = agreed >= least
             others, agreed = others[likely], agreed[likely]
+            against = against[likely] if against.ndim > 1 else against
             if not len(others):
                 break
         return others

@@ -14,6 +14,7 @@ from tallygrid.operators.skew import Lookup
 from tallygrid.sources.workspace import checkpoint
 
 _ROWS_AT_ONCE = 8192
+_MOST_SALTS = 1024
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -92,7 +93,13 @@ def salted_join(
 
 
 def with_group_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) -> DataFrame:
-    """`rows` with aggregates over their `key`: a window function that gathers no group."""
-    rows = checkpoint(rows)
-    per_key = rows.groupBy(key).agg(*(total.alias(name) for name, total in totals.items()))
-    return salted_join(rows, per_key, key, "inner", [spread_by])
+    """`rows` with aggregates over their `key`: a window function that gathers no group.
+
+    Rows are salted by the hash of `spread_by`, and a key's totals go to each salt that it has.
+    """
+    salts = min(shuffle_partitions(rows), _MOST_SALTS)
+    salted = checkpoint(rows).withColumn("salt", F.pmod(F.xxhash64(spread_by), salts).cast("short"))
+    per_key = salted.groupBy(key).agg(
+        F.collect_set("salt").alias("salt"), *(total.alias(name) for name, total in totals.items())
+    )
+    return salted.join(per_key.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")

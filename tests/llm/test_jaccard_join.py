@@ -4,8 +4,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallygrid.llm import jobs, minhash
+from tallygrid.llm import jaccard_join, jobs, minhash
 from tallygrid.llm.jaccard_join import drop_near_duplicates, jaccard_classes
+from tallygrid.llm.tasks import map_groups
 from tests.llm.support import classes_of, documents, prose, sample_rows
 from tests.support import assert_same_rows, rows_of
 
@@ -45,7 +46,22 @@ def test_hot_groups_chains_and_the_threshold_in_small_blocks(large_spark):
     texts += [f"{prose(5, 60)} {prose(seed, 25)}" for seed in range(10, 70)]
     chance.shuffle(texts)
     rows = list(enumerate(texts))[::-1]
-    assert_same_rows(jaccard_classes(documents(large_spark, rows), block_rows=32), pair_by_pair(rows))
+    assert_same_rows(
+        jaccard_classes(documents(large_spark, rows), block_rows=32), pair_by_pair(rows)
+    )
+
+
+def test_a_large_group_of_close_copies_is_linked_without_pairing_blocks(spark, monkeypatch):
+    def counting(tiles, *arguments):
+        tiled.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    tiled, base = [], prose(1, 120)
+    monkeypatch.setattr(jaccard_join, "map_groups", counting)
+    rows = [(i, f"{base} copy {i}") for i in range(5000)]
+    found = jaccard_classes(documents(spark, rows), block_rows=32)
+    assert_same_rows(found, [(i, 0, 4999, i == 0) for i in range(5000)])
+    assert tiled == [0, 0]
 
 
 def test_odd_rows(spark):
@@ -64,5 +80,5 @@ def test_pruning_spares_pairs_at_the_threshold_and_drops_distant_ones(shared, le
     sets = np.stack([elements[:, :size], elements[:, -size:]], axis=1).ravel()
     signatures = minhash.min_hashes(sets, np.arange(0, len(sets), size)).astype(np.uint8)
     pruner = minhash.BayesianPruner(0.8, 1e-5)
-    alive = [len(pruner.survivors(signatures, i, np.array([i + 1]))) for i in range(0, 4000, 2)]
-    assert least <= np.mean(alive) <= most
+    alive = pruner.survivors(signatures, np.arange(1, 4000, 2), signatures[::2])
+    assert least <= len(alive) / 2000 <= most
