@@ -1,16 +1,17 @@
 """Exact near-duplicate classes of embeddings, by dual traversal of cover trees.
 
-Vectors go to the cell of their nearest pivot, a large cell is split into blocks, and each block
-becomes a cover tree. The cells are the level above the trees' roots: two are paired only if their
-covering radii let them hold a link. A task then traverses one pair of trees (`cover_tree`) and
-reports, per vector, a count of links and one vector that it is connected with; never the pairs.
+Exact copies become one vector with a weight. Vectors go to the cell of their nearest pivot, a large
+cell is split into blocks, and each block becomes a cover tree.
+
+The cells are the level above the trees' roots: two are paired only if their covering radii let them
+hold a link. A task then traverses one pair of trees (`cover_tree`) and reports, per vector, a count
+of links and one vector that it is connected with; never the pairs.
 
 Pruning pays where the data has a low intrinsic dimension. For vectors spread evenly over many
 dimensions no exact method can prune, and the work grows with the square of their number.
 """
 
 from collections import defaultdict
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tallygrid.llm.arrays import unite
 from tallygrid.llm.cover_tree import NODE, SLACK, CoverTree, chord, linked_nodes
 from tallygrid.llm.samples import draw, turn
-from tallygrid.llm.tasks import salted_join, shuffle_partitions
+from tallygrid.llm.tasks import salted_join, shuffle_partitions, with_group_totals
 from tallygrid.operators.components import component_roots
 from tallygrid.sources.workspace import checkpoint, written
 
@@ -32,7 +33,7 @@ MAX_PIVOTS = 1024
 _USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
-_TREE = "cell int, block long, ids binary, points binary, nodes binary"
+_TREE = "cell int, block long, ids binary, copies binary, points binary, nodes binary"
 
 
 def embedding_classes(
@@ -50,35 +51,49 @@ def embedding_classes(
     are one vector, the least of their usable embeddings. Other columns are ignored.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    vectors = written(rows.where(_USABLE).groupBy("vec_id").agg(F.min("embedding").alias("embedding")))
+    usable = rows.where(_USABLE).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    totals = {"original": F.min("vec_id"), "copies": F.count("*")}
+    usable = written(with_group_totals(usable, "embedding", "vec_id", **totals))
+    found = _links(usable.where("vec_id = original").drop("original"), threshold, block_rows)
+
+    roots = component_roots(found, "original", "root").selectExpr("node", "root", "0L")
+    linked = found.union(roots).groupBy("original").agg(
+        F.min("root").alias("root"), F.sum("links").alias("links")
+    )
+    members = salted_join(usable.drop("embedding"), linked, "original", "left", ["vec_id"])
+    return rows.select("vec_id").dropna().distinct().join(members, "vec_id", "left").selectExpr(
+        "vec_id",
+        "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
+        "least(root, original, vec_id) AS component_id",
+        "least(root, original, vec_id) = vec_id AS kept",
+    )
+
+
+def _links(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows of (`original`, `root`, `links`): some of a vector's links, and where they lead."""
     n_vectors = vectors.count()
     n_pivots = min(MAX_PIVOTS, 4 * n_vectors // (3 * block_rows) + 1)
     drawn = draw(vectors.select("embedding", turn("vec_id", among=n_vectors)), n_pivots)
     pivots = _pivots_by_length([row.embedding for row in drawn])
 
     place = F.arrow_udf(lambda batch: _nearest(pivots, batch), "cell int, distance double")
-    placed = checkpoint(vectors.withColumn("at", place("embedding")).select(*vectors.columns, "at.*"))
+    placed = checkpoint(
+        vectors.withColumn("at", place("embedding")).select(*vectors.columns, "at.*")
+    )
     cells = placed.groupBy("cell").agg(
         F.max("distance").alias("radius"), F.ceil(F.count("*") / block_rows).alias("blocks")
     )
     cells = checkpoint(cells)
     blocks = salted_join(placed, cells, "cell", "inner", ["vec_id"]).select(
-        "cell", F.pmod(F.xxhash64("vec_id", "cell"), F.col("blocks")).alias("block"), *vectors.columns
+        "cell",
+        F.pmod(F.xxhash64("vec_id", "cell"), F.col("blocks")).alias("block"),
+        *vectors.columns,
     )
     trees = checkpoint(_each(blocks, ["cell", "block"], _planted, _TREE))
 
     paired = _tree_pairs(cells, pivots, threshold).join(trees, ["cell", "block"])
     traverse = partial(_links_between, threshold)
-    found = checkpoint(_each(paired, ["pair"], traverse, "vec_id long, root long, links long"))
-    links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    roots = component_roots(found, "vec_id", "root").withColumnRenamed("node", "vec_id")
-    ids = rows.select("vec_id").dropna().distinct()
-    return ids.join(links, "vec_id", "left").join(roots, "vec_id", "left").selectExpr(
-        "vec_id",
-        "coalesce(links, 0) AS n_links",
-        "coalesce(root, vec_id) AS component_id",
-        "root IS NULL AS kept",
-    )
+    return checkpoint(_each(paired, ["pair"], traverse, "original long, root long, links long"))
 
 
 def _each(rows: DataFrame, keys: list[str], apply, returns: str) -> DataFrame:
@@ -102,18 +117,22 @@ def _pivots_by_length(drawn: list[list[float]]) -> dict[int, tuple[np.ndarray, n
     cells = defaultdict(list)
     for cell, vector in enumerate(drawn):
         cells[len(vector)].append(cell)
-    return {n: (np.array(own), _unit(np.array([drawn[c] for c in own]))) for n, own in cells.items()}
+    return {
+        n: (np.array(own), _unit(np.array([drawn[c] for c in own]))) for n, own in cells.items()
+    }
 
 
 def _nearest(pivots: dict, embeddings: pa.Array) -> pa.Array:
-    """Each vector's cell and distance from its pivot. A length without pivots is a cell by itself."""
+    """Each vector's cell and distance from its pivot. A length without pivots is one cell."""
     lengths = pc.list_value_length(embeddings).to_numpy()
     cells, distances = -lengths.astype(np.int32), np.zeros(len(lengths))
     for length, (numbers, centres) in pivots.items():
         rows = np.flatnonzero(lengths == length)
         for some in (rows[first : first + 1024] for first in range(0, len(rows), 1024)):
             cosines = _unit_rows(embeddings.take(some)) @ centres.T
-            cells[some], distances[some] = numbers[cosines.argmax(axis=1)], chord(cosines.max(axis=1))
+            cells[some], distances[some] = numbers[
+                cosines.argmax(axis=1)
+            ], chord(cosines.max(axis=1))
     return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
 
@@ -130,17 +149,21 @@ def _tree_pairs(cells: DataFrame, pivots: dict, threshold: float) -> DataFrame:
     pairs = across.unionByName(cells.selectExpr("cell AS low", "cell AS high"))
     for side in ("low", "high"):
         pairs = pairs.join(cells.selectExpr(f"cell AS {side}", "blocks"), side)
-        pairs = pairs.selectExpr("* EXCEPT (blocks)", f"explode(sequence(0L, blocks - 1)) AS {side}_block")
-    both = "array(struct(low AS cell, low_block AS block), struct(high AS cell, high_block AS block))"
+        pairs = pairs.selectExpr(
+            "* EXCEPT (blocks)", f"explode(sequence(0L, blocks - 1)) AS {side}_block"
+        )
+    both = ", ".join(f"struct({side} AS cell, {side}_block AS block)" for side in ("low", "high"))
     return pairs.where("low < high OR low_block <= high_block").selectExpr(
-        "concat_ws(' ', low, low_block, high, high_block) AS pair", f"inline(array_distinct({both}))"
+        "concat_ws(' ', low, low_block, high, high_block) AS pair",
+        f"inline(array_distinct(array({both})))",
     )
 
 
 def _planted(block: pa.Table) -> pa.Table:
     block = block.sort_by("vec_id")
     tree, order = CoverTree.of(_unit_rows(block["embedding"]))
-    packed = {"ids": block["vec_id"].to_numpy()[order], "points": tree.points, "nodes": tree.nodes}
+    ids, copies = (block[name].to_numpy()[order] for name in ("vec_id", "copies"))
+    packed = {"ids": ids, "copies": copies, "points": tree.points, "nodes": tree.nodes}
     keys = {"cell": block["cell"][:1], "block": block["block"][:1]}
     return pa.table(keys | {name: [values.tobytes()] for name, values in packed.items()})
 
@@ -154,6 +177,8 @@ def _links_between(threshold: float, pair: pa.Table) -> pa.Table:
         trees.append(CoverTree(points, np.frombuffer(packed["nodes"], NODE)))
     shift = len(ids[0]) * (len(trees) - 1)
     ids = np.concatenate(ids)
+    copies = np.frombuffer(b"".join(pair["copies"].to_pylist()), np.int64)
+    copies_before = np.concatenate([[0], np.cumsum(copies)])
 
     # A node is a run of points, so both tallies are kept as differences from point to point.
     links, joined = np.zeros((2, len(ids) + 1), np.int64)
@@ -161,7 +186,8 @@ def _links_between(threshold: float, pair: pa.Table) -> pa.Table:
     for left, right in linked_nodes(trees[0], trees[-1], threshold):
         for own, offset, partners in ((left, 0, right), (right, shift, left)):
             starts, ends = own["start"] + offset, own["end"] + offset
-            sizes = (partners["end"] - partners["start"]).astype(np.int64)
+            theirs = copies_before[shift - offset :]
+            sizes = theirs[partners["end"]] - theirs[partners["start"]]
             np.add.at(links, starts, sizes)
             np.add.at(links, ends, -sizes)
             np.add.at(joined, starts, 1)
@@ -171,6 +197,6 @@ def _links_between(threshold: float, pair: pa.Table) -> pa.Table:
     unite(roots, with_next, with_next + 1)
 
     # Within one tree, each link was met from both ends, and each point met itself.
-    links = np.cumsum(links[:-1]) if shift else np.cumsum(links[:-1]) // 2 - 1
+    links = np.cumsum(links[:-1]) if shift else np.cumsum(links[:-1]) // 2 - copies
     linked = np.flatnonzero(links > 0)
-    return pa.table({"vec_id": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
+    return pa.table({"original": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
