@@ -24,11 +24,12 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.frames import BEFORE_THIS_ROW
 from tallygrid.llm import arrays
 from tallygrid.llm.interval_tree import maximal_repeats
 from tallygrid.llm.shards import Columns, Shards, positions
-from tallygrid.llm.tasks import map_groups, with_group_totals
-from tallygrid.sources.workspace import written
+from tallygrid.llm.tasks import map_groups, salted_join, with_group_totals
+from tallygrid.sources.workspace import checkpoint, written
 
 BUCKET_ROWS = 4096
 
@@ -68,7 +69,9 @@ def remove_repeats(
     returns = "row long, start int, end int, rank long, digest binary"
     found = written(_scan(suffixes, partial(_later_occurrences, min_length), returns))
     across_parts = Window.partitionBy("digest").orderBy("rank", "row", "start")
-    unsettled = found.where("digest IS NOT NULL").withColumn("nth", F.row_number().over(across_parts))
+    unsettled = found.where("digest IS NOT NULL").withColumn(
+        "nth", F.row_number().over(across_parts)
+    )
     later = found.where("digest IS NULL").unionByName(unsettled.where("nth > 1").drop("nth"))
     cut = shards.revisit(later.select("row", "start", "end"), _without_spans, _RESULT, "doc_id")
     return cut.withColumn("text", F.make_valid_utf8(F.col("kept").cast("string")))
@@ -79,16 +82,42 @@ def repeat_groups(
 ) -> DataFrame:
     """Every occurrence of every repeat: `group_id`, `length`, `n_occurrences`, `doc_id`, `start`.
 
-    A repeat is maximal within its segment, so one of more than about `min_length` and a half comes
-    as a chain of overlapping groups. Around an anchor with more than `bucket_rows` occurrences, the
-    groups are the repeated windows. Odd rows are treated as in `remove_repeats`.
+    The scan finds repeats that are maximal within their segments. Overlapping ones with the same
+    occurrences are joined here, so a long repeat is one group. It ends where its copies differ, or
+    where a stretch of it that occurs elsewhere too has a group of its own. Odd rows are treated as
+    in `remove_repeats`.
     """
     shards, suffixes = _suffix_buckets(docs, min_length, bucket_rows)
     returns = "group_id binary, length int, row long, start int"
     found = _scan(suffixes, partial(_all_occurrences, min_length), returns)
-    groups = with_group_totals(found, "group_id", "row", n_occurrences=F.count("*"))
-    named = groups.where("n_occurrences > 1").join(shards.rows.select("row", "doc_id"), "row")
-    return named.select("group_id", "length", "n_occurrences", "doc_id", "start")
+    found = checkpoint(with_group_totals(found, "group_id", "row", origin=F.min("start")))
+    pieces = found.groupBy("group_id", "origin", "length").agg(
+        F.count("*").alias("n_occurrences"),
+        F.expr("bit_xor(xxhash64(row, start - origin)) AS places"),
+    )
+    occurrences = found.select("group_id", "row", "start")
+    groups = _joined_up(pieces.where("n_occurrences > 1"))
+    return (
+        salted_join(occurrences, groups, "group_id", "inner", ["row", "start"])
+        .join(shards.rows.select("row", "doc_id"), "row")
+        .select("group_id", "length", "n_occurrences", "doc_id", "start")
+    )
+
+
+def _joined_up(pieces: DataFrame) -> DataFrame:
+    """Merge overlapping pieces whose occurrences lie alike. They all lie within one text."""
+    along = Window.partitionBy("places").orderBy("origin", "length")
+    end = F.col("origin") + F.col("length")
+    after_gap = F.col("origin") > F.max(end).over(along.rowsBetween(*BEFORE_THIS_ROW))
+    return (
+        pieces.withColumn("after_gap", after_gap)
+        .withColumn("run", F.count_if("after_gap").over(along))
+        .groupBy("places", "run", "n_occurrences")
+        .agg(
+            F.min_by("group_id", F.struct("origin", "length")).alias("group_id"),
+            (F.max(end) - F.min("origin")).alias("length"),
+        )
+    )
 
 
 def _suffix_buckets(docs: DataFrame, min_length: int, bucket_rows: int) -> tuple[Shards, DataFrame]:
@@ -167,7 +196,7 @@ def _suffixes(min_length: int, docs: pa.Table, wanted: pa.Table) -> Iterator[Col
 
 
 def _tandems(starts: Iterator[int], period: int) -> list[list[int]]:
-    """[start, copies] for ascending starts. The first stands alone, being the only possible first."""
+    """[start, copies] for ascending starts. The first stands alone, as it may be kept."""
     runs = []
     for start in starts:
         if len(runs) > 1 and start == runs[-1][0] + runs[-1][1] * period:
@@ -252,7 +281,9 @@ def _without_spans(docs: pa.Table, later: pa.Table) -> Iterator[Columns]:
     n_bytes = list(map(len, texts))
     # With the document in the high bits, all documents' spans are merged in one go.
     owners = positions(docs, later) << 32
-    spans = arrays.merged_spans(owners + later["start"].to_numpy(), owners + later["end"].to_numpy())
+    spans = arrays.merged_spans(
+        owners + later["start"].to_numpy(), owners + later["end"].to_numpy()
+    )
     owners, (starts, ends) = spans[0] >> 32, np.array(spans) & 0xFFFFFFFF
     for run in arrays.equal_runs(owners):
         index = owners[run.start]

@@ -81,10 +81,20 @@ def test_groups_list_all_occurrences_and_cover_every_repeat(spark, bucket_rows):
     assert covered == set().union(*(places for places in windows.values() if len(places) > 1))
 
 
+def test_a_long_repeat_is_one_group(spark):
+    passage = prose(1, 300)
+    rows = [(1, f"1{passage}1"), (2, passage), (3, f"22{passage}3{passage}4")]
+    size = len(passage.encode())
+    groups = repeat_groups(documents(spark, rows)).drop("group_id")
+    assert_same_rows(groups, [(size, 4, *at) for at in [(1, 1), (2, 0), (3, 2), (3, size + 3)]])
+
+
 def test_odd_rows_and_the_edges_of_the_rule(large_spark):
     passage, long_text = prose(1, 30).replace("é", "e"), prose(2, 90_000) + "=" * 200_000
     rows = [(1, passage[:60]), (2, passage[60:120]), (3, passage), (4, passage[:99] + "!")]
-    rows += [(5, passage[5:105]), (6, long_text), (6, long_text), (7, None), (8, ""), (None, passage)]
+    rows += [
+        (5, passage[5:105]), (6, long_text), (6, long_text), (7, None), (8, ""), (None, passage)
+    ]
     cut = remove_repeats(documents(large_spark, rows[::-1]))
     assert_same_rows(results(cut), list(window_by_window(rows, 100)))
     assert rows_of(remove_repeats(documents(large_spark, []))) == []
