@@ -54,7 +54,9 @@ class CoverTree:
             radius = np.linalg.norm(own - own[0], axis=1).max()
             centres = _next_level(own, radius)
             order[start:end] = order[start:end][np.argsort(centres, kind="stable")]
-            children = [(start + run.start, start + run.stop) for run in equal_runs(np.sort(centres))]
+            children = [
+                (start + run.start, start + run.stop) for run in equal_runs(np.sort(centres))
+            ]
             nodes.append((start, end, len(spans), len(children), radius))
             spans += sorted(children, key=lambda span: span[0] - span[1])
         return cls(points[order], np.array(nodes, NODE)), order
@@ -118,4 +120,5 @@ def linked_nodes(
 def _children(tree: CoverTree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The children of all `nodes`, and the index of each one's parent among them."""
     counts = nodes["n_children"]
-    return tree.nodes[ranges(nodes["first_child"], counts)], np.repeat(np.arange(len(nodes)), counts)
+    parents = np.repeat(np.arange(len(nodes)), counts)
+    return tree.nodes[ranges(nodes["first_child"], counts)], parents

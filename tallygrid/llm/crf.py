@@ -85,7 +85,9 @@ class ChainCrf:
             errors = _normalised(forward * backward)[chains.slots]
             errors[np.arange(len(labels)), labels] -= 1
             by_kind = (np.bincount(chains.kinds, error, chains.n_kinds) for error in errors.T)
-            by_feature = [np.bincount(chains.features, e[chains.owners], n_features) for e in by_kind]
+            by_feature = [
+                np.bincount(chains.features, e[chains.owners], n_features) for e in by_kind
+            ]
 
             moves = np.exp(model.transitions)
             leaving = forward[chains.slots[follows - 1]]
@@ -116,7 +118,9 @@ class ChainCrf:
         return labels[chains.slots]
 
     def _scores(self, chains: Chains) -> np.ndarray:
-        sums = [np.bincount(chains.owners, w[chains.features], chains.n_kinds) for w in self.weights]
+        sums = [
+            np.bincount(chains.owners, w[chains.features], chains.n_kinds) for w in self.weights
+        ]
         return np.ascontiguousarray((sums - np.max(sums, axis=0)).T, np.float32)
 
     def _forward_backward(self, chains: Chains) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -98,5 +98,6 @@ def _packed_pool(
         sequence_id, offset = sequence * pools + key[0], 0
         for index in indexes:
             _, unnamed, doc_id, token_start = pieces[index]
-            yield sequence_id, length, offset, None if unnamed else doc_id, token_start, sizes[index]
+            doc_id = None if unnamed else doc_id
+            yield sequence_id, length, offset, doc_id, token_start, sizes[index]
             offset += sizes[index]

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallygrid.llm.arrays import equal_runs, slices
-from tallygrid.llm.tasks import arrow_schema, shuffle_partitions
+from tallygrid.llm.tasks import arrow_schema
+from tallygrid.sources.buckets import bucket_count
 from tallygrid.sources.workspace import fresh_folder
 
 SHARD_BYTES = 8 << 20
@@ -46,11 +47,9 @@ class Shards:
         columns = {"doc_id": F.col("doc_id").cast("long"), "text": text, **carried}
         docs = docs.select(*(column.alias(name) for name, column in columns.items()))
         schema = StructType(list(docs.schema)).add("shard", "long").add("row", "long")
-        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         table = f"tallygrid_shards_{uuid4().hex}"
-        docs.mapInArrow(_numbered, schema).write.bucketBy(
-            min(shuffle_partitions(docs), most_buckets), "shard"
-        ).saveAsTable(table, "parquet", path=fresh_folder(spark, "shards"), compression="zstd")
+        writer = docs.mapInArrow(_numbered, schema).write.bucketBy(bucket_count(spark), "shard")
+        writer.saveAsTable(table, "parquet", path=fresh_folder(spark, "shards"), compression="zstd")
         # The DataFrame remembers the layout and the files stay, so the name is no longer needed.
         rows = spark.table(table)
         spark.sql(f"DROP TABLE {table}")
@@ -86,7 +85,9 @@ class Shards:
             findings = findings.withColumn("shard", F.shiftright("row", _ROW_BITS))
 
         def each_shard(docs: pa.Table, found: pa.Table) -> pa.Table:
-            parts = [pa.table(columns, schema=schema) for columns in apply(docs.sort_by("row"), found)]
+            parts = [
+                pa.table(columns, schema=schema) for columns in apply(docs.sort_by("row"), found)
+            ]
             return pa.concat_tables(parts) if parts else schema.empty_table()
 
         docs = self.rows.select("shard", "row", "text", *carried).groupBy("shard")

@@ -50,7 +50,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
 
 
 def _counts(texts: pa.Array, of_word: Callable[[str], int]) -> np.ndarray:
-    """No token runs from a visible character into a space, so each distinct word is encoded once."""
+    """No token runs on into a following space, so each distinct word is encoded only once."""
     data, offsets = joined_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)

@@ -16,7 +16,9 @@ def planted(spark, sample_dir):
     words = " ".join(text for _, lang, text in rows if lang == "en").split()
     own, other, third = (" ".join(filter(str.isalpha, words[start::499])) for start in range(3))
     item = sample_rows(sample_dir, "benchmark", "text")[0][0]
-    texts = [None, "12 34", own, own, f"{own} the", f"{item} {other[:300]}", f"{third} jo@mail.example"]
+    texts = [
+        None, "12 34", own, own, f"{own} the", f"{item} {other[:300]}", f"{third} jo@mail.example"
+    ]
     extra = [(doc_id, text, None, None, None) for doc_id, text in enumerate(texts, 5000)]
     extra = frame(spark, [*extra, extra[2], (None, other, "en", None, 0)], DOCUMENT)
     return with_clashing_columns(read_table(spark, sample_dir, "documents").unionByName(extra))

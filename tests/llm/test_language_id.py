@@ -11,7 +11,9 @@ from tests.support import keyed, rows_of
 
 @pytest.fixture(scope="module")
 def model(spark, sample_dir):
-    return train_language_model(jobs.read_table(spark, sample_dir, "documents").where("doc_id < 700"))
+    return train_language_model(
+        jobs.read_table(spark, sample_dir, "documents").where("doc_id < 700")
+    )
 
 
 @pytest.fixture(scope="module")

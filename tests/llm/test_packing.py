@@ -53,7 +53,10 @@ def test_counting_by_distinct_words_equals_encoding_whole_texts(spark):
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(500)]
     texts += [None, "", prose(1, 50_000), " " * 1_100_000 + "x"]
     encoding = tiktoken.Encoding(
-        "whole", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=tokens.read_ranks(), special_tokens={}
+        "whole",
+        pat_str=tokens.SPLIT_PATTERN,
+        mergeable_ranks=tokens.read_ranks(),
+        special_tokens={},
     )
     counted = documents(spark, enumerate(texts)).select("doc_id", tokens.token_count("text"))
     expected = [len(encoding.encode_ordinary(text or "")) for text in texts]
@@ -62,5 +65,7 @@ def test_counting_by_distinct_words_equals_encoding_whole_texts(spark):
 
 def test_job_wastes_little(spark, sample_dir):
     placed = rows_of(jobs.sequence_packing(spark, sample_dir))
-    assert len({row[3] for row in placed}) == jobs.read_table(spark, sample_dir, "documents").count()
+    assert len({row[3] for row in placed}) == jobs.read_table(
+        spark, sample_dir, "documents"
+    ).count()
     assert padded_tokens(placed, [512, 1024, 2048, 4096, 8192]) < 1.01 * sum(r[5] for r in placed)

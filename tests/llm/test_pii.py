@@ -71,7 +71,9 @@ def test_checksums_confirm_and_context_scores(spark):
 
 def test_masking_keeps_odd_rows(spark):
     long_runs = "7" * 300_000 + " " + "a" * 300_000 + " 1.1.1." + "9" * 9000
-    rows = [(1, "😀 a@b.cc, 10.0.0.1@x.yy!"), (None, None), (2, ""), (2, ""), (3, long_runs + " z@y.x")]
+    rows = [
+        (1, "😀 a@b.cc, 10.0.0.1@x.yy!"), (None, None), (2, ""), (2, ""), (3, long_runs + " z@y.x")
+    ]
     masked = [(1, "😀 [EMAIL], [EMAIL]!"), *rows[1:4], (3, long_runs + " [EMAIL]")]
     assert_same_rows(pii.mask_pii(documents(spark, rows)), documents(spark, masked))
     assert spans_in(spark, [None, ""]) == [[], []]

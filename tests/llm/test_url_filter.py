@@ -19,7 +19,7 @@ def lists(spark, entries):
     return with_clashing_columns(frame(spark, entries, ENTRY.format("timestamp_ntz")))
 
 
-def judge(spark, captures, entries):
+def verdicts(spark, captures, entries):
     captures = frame(spark, captures, "page_id long, url string, fetched_at timestamp_ntz")
     return judge_captures(with_clashing_columns(captures), lists(spark, entries))
 
@@ -74,7 +74,7 @@ def test_as_of_join_equals_replaying_the_lists(large_spark):
     expiries = [chance.choice([None, moment()]) for _ in range(80)]
     entries = [(chance.choice("pq"), url(), chance.choice(ACTIONS), moment(), e) for e in expiries]
     captures = [(i, url(), moment()) for i in range(4000)]
-    judged = judge(large_spark, captures, entries).drop("host", "kept")
+    judged = verdicts(large_spark, captures, entries).drop("host", "kept")
     assert_same_rows(judged, [(*row, *replayed(*row[1:], entries)) for row in captures])
     assert not any(step in executed_plan(judged) for step in ("Python", "Arrow", "NestedLoop"))
 
@@ -91,6 +91,10 @@ def test_odd_captures(spark):
     ] * 2
     captures = [(None, url, moment) for url, moment, _ in cases]
     entries = [(None, "a.example/x", "block", day(1), None)]
-    assert_same_rows(judge(spark, captures, entries).select("url", "fetched_at", "verdict"), cases)
-    assert rows_of(judge(spark, captures[:1], []).select("verdict", "kept")) == [("unlisted", True)]
-    assert rows_of(judge(spark, [], entries)) == []
+    assert_same_rows(
+        verdicts(spark, captures, entries).select("url", "fetched_at", "verdict"), cases
+    )
+    assert rows_of(
+        verdicts(spark, captures[:1], []).select("verdict", "kept")
+    ) == [("unlisted", True)]
+    assert rows_of(verdicts(spark, [], entries)) == []
