@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
 from tallygrid.llm.crf import ChainCrf, Chains
+from tallygrid.llm.samples import draw, turn
 from tallygrid.llm.tasks import text_function, with_fields
 from tallygrid.operators.skew import Lookup
 
@@ -54,17 +55,20 @@ def train_language_model(
 
     Each gives one passage of up to `passage_chars`, from a place picked by its hash. Rows are drawn
     by the hash of their text, evenly over the languages as far as these have rows, so the model
-    doesn't depend on ids, order or partitioning. Rows without a language or a letter are ignored.
-    Without any other, the model calls everything undetermined.
+    doesn't depend on ids, order or partitioning. Repeated rows count once, and those without a
+    language or a letter not at all. Without any other, the model calls everything undetermined.
     """
     usable = labelled.select(F.col("lang").cast("string"), F.make_valid_utf8("text").alias("text"))
-    sizes = Lookup.of(usable.groupBy("lang").agg(F.count("*").alias("n")), "lang")
-    draw = F.pmod(F.xxhash64("text"), 2**40) / 2**40
+    sizes = Lookup.of(
+        usable.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")), "lang"
+    )
     start = F.pmod(F.hash("text"), F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    drawn = usable.where(F.col("text").rlike(r"\p{L}")).join(sizes.side, "lang").select(
-        (draw * F.col("n")).alias("turn"), "lang", F.substring("text", start, passage_chars)
+    offered = usable.join(sizes.side, "lang").select(
+        turn("text", among=F.col("n")),
+        "lang",
+        F.substring("text", start, passage_chars).alias("text"),
     )
-    sample = drawn.toDF("turn", "lang", "text").orderBy("turn", "lang").limit(max_passages).collect()
+    sample = draw(offered, max_passages)
     words = _Words(pa.array([row.text for row in sample], pa.string()))
     if not words.n_kinds:
         return LanguageModel((), (), None)
