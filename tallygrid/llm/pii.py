@@ -31,13 +31,17 @@ Span = tuple[str, int, int, float]
 
 @dataclass(frozen=True)
 class Recognizer:
-    """One kind of personal data: a confirmed span has `score` before its context is weighed."""
+    """One kind of personal data: a confirmed span has `score` before its context is weighed.
+
+    The span of a `fallback` counts only where no other span holds it already.
+    """
 
     kind: str
     propose: Callable[[str], Iterable[tuple[int, int]]]
     confirm: Callable[[str], bool]
     score: float
     context: frozenset[str]
+    fallback: bool = False
 
 
 def passes_luhn(digits: str) -> bool:
@@ -117,6 +121,9 @@ def _words(listed: str) -> frozenset[str]:
     return frozenset(listed.split())
 
 
+_CARD_WORDS = _words("amex card carte credit debit karte mastercard tarjeta visa")
+_PHONE_WORDS = _words("call fax mobile phone tel telefon teléfono téléphone")
+
 # The first five kinds score so high that no context takes them below the default threshold.
 RECOGNIZERS = (
     Recognizer("email", _emails, bool, 0.9, _words("contact correo courriel email mail mailto")),
@@ -132,15 +139,9 @@ RECOGNIZERS = (
         _matches(r"[0-9](?:[ -]?[0-9])++"),
         _is_card,
         0.85,
-        _words("amex card carte credit debit karte mastercard tarjeta visa"),
-    ),
-    Recognizer(
-        "phone",
-        _matches(r"\+[0-9][ ().0-9-]+[0-9]"),
-        _is_phone,
-        0.85,
-        _words("call fax mobile phone tel telefon teléfono téléphone"),
+        _CARD_WORDS,
     ),
+    Recognizer("phone", _matches(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone, 0.85, _PHONE_WORDS),
     Recognizer(
         "iban", _accounts, _is_account, 0.9, _words("account bank compte cuenta iban konto")
     ),
@@ -158,6 +159,23 @@ RECOGNIZERS = (
         0.3,
         _words("apikey authorization key passwd password secret token"),
     ),
+    # Numbers of a fixed form, which also stand out when other digits run on after them.
+    Recognizer(
+        "local_phone",
+        _matches(r"(?:\+1 ?\(|\()[0-9]{3}\) ?[0-9]{3}-[0-9]{4}(?![0-9])"),
+        _is_phone,
+        0.6,
+        _PHONE_WORDS,
+        fallback=True,
+    ),
+    Recognizer(
+        "bare_card",
+        _matches(r"[2-6](?<![\w.].)[0-9]{14,15}(?!\w)"),
+        _is_card,
+        0.6,
+        _CARD_WORDS,
+        fallback=True,
+    ),
 )
 
 
@@ -199,7 +217,13 @@ def _spans(text: str, min_score: float, recognizers: Sequence[Recognizer]) -> li
         for start, end in recognizer.propose(text)
         if recognizer.confirm(text[start:end])
     ]
-    return sorted((span for span in scored if span[3] >= min_score), key=lambda span: span[1])
+    fallbacks = {recognizer.kind for recognizer in recognizers if recognizer.fallback}
+    spans, reached = [], 0
+    for kind, start, end, score in sorted(scored, key=lambda span: span[1]):
+        if score >= min_score and (end > reached or kind not in fallbacks):
+            spans.append((kind, start, end, score))
+            reached = max(reached, end)
+    return spans
 
 
 def _score(recognizer: Recognizer, text: str, start: int, end: int) -> float:

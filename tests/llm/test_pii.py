@@ -46,6 +46,7 @@ def test_fast_patterns_find_what_the_plain_ones_do(spark):
     pieces = [*"a.@- +(é😀0189", "x.y", "@b.c", "255", "256.", "1.", "4111111111111111", "+4915"]
     texts = ["".join(chance.choices(pieces, k=40)) for _ in range(5000)]
     found = [[(s["kind"], s["start"], s["end"]) for s in spans] for spans in spans_in(spark, texts)]
+    found = [[span for span in spans if span[0] in PLAIN_PATTERNS] for spans in found]
     assert found == list(map(plain_spans, texts))
     assert {span[0] for spans in found for span in spans} == set(PLAIN_PATTERNS)
 
@@ -58,6 +59,11 @@ def test_checksums_confirm_and_context_scores(spark):
         "4111 1111 1111 1111": [("card", 0.85)],
         "4111 1111 1111 1112": [],
         "my Visa 4111 1111 1111 1111": [("card", 1.0)],
+        "4111111111111111": [("card", 0.85)],
+        "4111111111111111 12 2030": [("bare_card", 0.6)],
+        "+1 (202) 555-0100": [("phone", 0.85)],
+        "+1 (202) 555-0100 192.0.2.1": [("local_phone", 0.6), ("ip", 0.85)],
+        "call (202) 555-0100": [("local_phone", 0.95)],
         "version 1.2.3.4": [("ip", 0.5)],
         "123-45-6789": [],
         "SSN 123-45-6789": [("ssn", 0.75)],
