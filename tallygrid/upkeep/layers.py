@@ -50,7 +50,7 @@ class LayeredTable(StoredTable):
     ) -> DataFrame:
         """The current rows, or only those of some years and with a match in `among`.
 
-        No other year's folder is opened, and no other row is shuffled.
+        No other year's folder is opened. While `among` can be broadcast, no other row is shuffled.
         """
         layers = appended_parts(store, self)
         parts = [p for p in store.folders(self) if p in layers or years is None or int(p) in years]
