@@ -2,23 +2,35 @@
 
 Best-fit decreasing for variable-sized bins, after Kang and Park, "Algorithms for the variable sized
 bin packing problem" (2003). Pieces are dealt by hash into pools of bounded size, each a fair sample
-of the lengths, and the pools are packed side by side. Only ids and lengths are shuffled.
+of the lengths, and the pools are packed side by side. `pack_documents` plans the sequences and
+shuffles only ids and lengths; `pack_tokens` fills them, and shuffles each token once.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.llm.arrays import lists_of, ranges
 from tallygrid.llm.tasks import map_groups
 from tallygrid.sources.workspace import checkpoint_noting
 
 # Each permitted length and its cost: its tokens, plus a fixed overhead per sequence.
 SEQUENCE_COSTS = {length: length + 64 for length in (512, 1024, 2048, 4096, 8192)}
 POOL_PIECES = 20_000
+POOL_TOKENS = 8_000_000
 
+# What a piece takes in memory besides its tokens, counted in tokens.
+_PIECE_OVERHEAD = 64
+_FILLED = (
+    "sequence_id long, tokens array<int>, "
+    "pieces array<struct<offset: long, doc_id: long, token_start: long, n_tokens: long>>"
+)
 _PLACED = (
     "sequence_id long, sequence_length long, offset long, "
     "doc_id long, token_start long, n_tokens long"
@@ -42,26 +54,67 @@ def pack_documents(
     ones and null ids too. Ties go by id, so the result doesn't depend on how rows are partitioned.
     Other columns are ignored; no rows give no rows.
     """
-    if not costs or min(costs) < 1:
-        raise ValueError("costs must name at least one length, and only positive ones")
-    longest = max(costs)
+    longest = _longest(costs)
     sizes, noted = checkpoint_noting(
         docs.select(F.col("doc_id").cast("long"), n_tokens.cast("long").alias("size")),
         pieces=F.sum(F.ceil(F.greatest("size", F.lit(0)) / longest)),
     )
     pools = (noted["pieces"] or 0) // pool_pieces + 1
     starts = F.explode(F.sequence(F.lit(0), F.col("size") - 1, F.lit(longest)))
-    pieces = sizes.where("size > 0").withColumn("token_start", starts).select(
-        F.pmod(F.xxhash64("doc_id", "token_start", "size"), pools).alias("pool"),
+    # Rows that are alike would all hash to one pool, so they are counted and dealt out in turn.
+    shares = sizes.where("size > 0").groupBy("doc_id", "size").count().selectExpr(
+        "*", f"explode(sequence(0L, least(count, {pools}) - 1)) AS share"
+    )
+    first_pool = F.pmod(F.xxhash64("doc_id", "token_start", "size"), pools)
+    pieces = shares.withColumn("token_start", starts).select(
+        ((first_pool + F.col("share")) % pools).alias("pool"),
         (-F.least(F.col("size") - F.col("token_start"), F.lit(longest))).alias("minus_tokens"),
         F.isnull("doc_id").alias("unnamed"),
         F.coalesce("doc_id", F.lit(0)).alias("doc_id"),
         "token_start",
+        F.expr(f"(count - share - 1) div {pools} + 1 AS copies"),
     )
     pack = partial(_packed_pool, dict(costs), pools)
     return map_groups(pieces, ["pool"], pack, _PLACED, pieces.columns[1:])
 
 
+def pack_tokens(
+    docs: DataFrame,
+    tokens: Column,
+    padding: int,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pool_tokens: int = POOL_TOKENS,
+) -> DataFrame:
+    """One row per training sequence: `sequence_id`, its `tokens`, and the `pieces` that they are.
+
+    `tokens` gives each document's array of token ids. Documents are cut and fitted by the rules of
+    `pack_documents`, and `padding` fills each sequence up to a permitted length. A piece names its
+    `offset`, `doc_id`, `token_start` and `n_tokens`, from which attention masks follow. A task
+    holds about `pool_tokens` tokens.
+
+    A null or empty array has no piece, and a null token becomes `padding`. Every row is packed,
+    repeated ones and null ids too. Pools and ties follow the rows' order and partitioning. Other
+    columns are ignored; no rows give no rows.
+    """
+    longest = _longest(costs)
+    encoded = docs.select(
+        F.col("doc_id").cast("long"),
+        tokens.cast("array<int>").alias("tokens"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    encoded, noted = checkpoint_noting(encoded, load=F.sum(F.size("tokens") + _PIECE_OVERHEAD))
+    pools = (noted["load"] or 0) // pool_tokens + 1
+    piece = f"struct(bigint(start) AS token_start, slice(tokens, start + 1, {longest}) AS tokens)"
+    cut = f"inline(transform(sequence(0, size(tokens) - 1, {longest}), start -> {piece}))"
+    pieces = encoded.where("size(tokens) > 0").selectExpr("row", "doc_id", cut).selectExpr(
+        "*",
+        "bigint(size(tokens)) AS n_tokens",
+        f"pmod(xxhash64(row, token_start), {pools}) AS pool",
+    )
+    fill = partial(_filled_pool, dict(costs), pools, padding)
+    return pieces.groupBy("pool").applyInArrow(lambda pool: fill(pool), _FILLED)
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, list[int]]]:
     """(length, indexes of its pieces) for each sequence, given `sizes` in descending order.
 
@@ -90,9 +143,16 @@ def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int
     return list(zip(lengths, contents))
 
 
+def _longest(costs: Mapping[int, float]) -> int:
+    if not costs or min(costs) < 1:
+        raise ValueError("costs must name at least one length, and only positive ones")
+    return max(costs)
+
+
 def _packed_pool(
-    costs: Mapping[int, float], pools: int, key: tuple, pieces: list[tuple]
+    costs: Mapping[int, float], pools: int, key: tuple, counted: list[tuple]
 ) -> Iterator[tuple]:
+    pieces = [piece for *piece, copies in counted for _ in range(copies)]
     sizes = [-piece[0] for piece in pieces]
     for sequence, (length, indexes) in enumerate(best_fit(sizes, costs)):
         sequence_id, offset = sequence * pools + key[0], 0
@@ -101,3 +161,29 @@ def _packed_pool(
             doc_id = None if unnamed else doc_id
             yield sequence_id, length, offset, doc_id, token_start, sizes[index]
             offset += sizes[index]
+
+
+def _filled_pool(
+    costs: Mapping[int, float], pools: int, padding: int, pieces: pa.Table
+) -> pa.Table:
+    ties = [("row", "ascending"), ("token_start", "ascending")]
+    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
+    lengths, contents = zip(*best_fit(pieces["n_tokens"].to_pylist(), costs))
+    pieces = pieces.take(np.concatenate(contents))
+    sequences, sizes = np.arange(len(lengths)), pieces["n_tokens"].to_numpy()
+    owners = np.repeat(sequences, list(map(len, contents)))
+    before = np.cumsum(sizes) - sizes
+    offsets = before - before[np.searchsorted(owners, owners)]
+
+    bounds = np.cumsum([0, *lengths])
+    tokens = np.full(bounds[-1], padding, np.int32)
+    given = pc.list_flatten(pieces["tokens"]).fill_null(padding)
+    tokens[ranges(bounds[owners] + offsets, sizes)] = given.to_numpy()
+    origins = {name: pieces[name].combine_chunks() for name in ("doc_id", "token_start")}
+    return pa.table(
+        {
+            "sequence_id": sequences * pools + pieces["pool"][0].as_py(),
+            "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens),
+            "pieces": lists_of(owners, len(lengths), offset=offsets, **origins, n_tokens=sizes),
+        }
+    )

@@ -1,4 +1,4 @@
-"""Token counts under a published byte-level BPE vocabulary."""
+"""Token ids and counts under a published byte-level BPE vocabulary."""
 
 import base64
 import os
@@ -38,9 +38,7 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     ranks = read_ranks(vocabulary)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = tiktoken.Encoding(
-            "counted", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
-        )
+        encoding = _encoding(ranks)
         of_word = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encoding.encode_ordinary(word)))
         for texts in batches:
             counts = [_counts(texts[part], of_word) for part in slices(texts, _SLICE_BYTES)]
@@ -49,6 +47,23 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     return F.arrow_udf(count, "long")(F.make_valid_utf8(text))
 
 
+def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """The tokens of the whole of `text`; none for null. Executors don't need the file."""
+    ranks = read_ranks(vocabulary)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        of_text = _encoding(ranks).encode_ordinary
+        for texts in batches:
+            ids = [np.array(of_text(own.as_py() or ""), np.int32) for own in texts]
+            yield pa.array(ids, pa.list_(pa.int32()))
+
+    return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text))
+
+
+def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
+    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def _counts(texts: pa.Array, of_word: Callable[[str], int]) -> np.ndarray:
     """No token runs on into a following space, so each distinct word is encoded only once."""
     data, offsets = joined_bytes(texts)

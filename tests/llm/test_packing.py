@@ -1,12 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import tiktoken
 from pyspark.sql import functions as F
 
 from tallygrid.llm import jobs, tokens
-from tallygrid.llm.packing import best_fit, pack_documents
+from tallygrid.llm.packing import best_fit, pack_documents, pack_tokens
 from tests.llm.support import documents, frame, prose, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -48,6 +48,34 @@ def test_every_token_is_placed_once_whatever_the_partitioning(spark):
     assert pack(spark, []) == []
 
 
+def test_rows_that_are_alike_spread_evenly_over_the_pools(spark):
+    placed = pack(spark, [(None, 8)] * 1003, pool_pieces=101)
+    assert sorted(Counter(row[0] % 10 for row in placed).values()) == [100] * 7 + [101] * 3
+
+
+def test_filled_sequences_decode_to_the_texts(spark):
+    rows = [(i, prose(i, i % 40)) for i in range(200)]
+    rows += [(None, "no id"), (200, None), (201, "twice 😀"), (201, "twice 😀")]
+    rows += [(202, prose(0, 20_000))]
+    spelling = {rank: token for token, rank in tokens.read_ranks().items()}
+
+    def filled(given):
+        ids = tokens.token_ids("text")
+        return pack_tokens(documents(spark, given), ids, -1, COSTS, pool_tokens=20_000).collect()
+
+    placed, texts = [], defaultdict(list)
+    for sequence_id, ids, pieces in filled(rows):
+        assert set(ids[sum(piece.n_tokens for piece in pieces) :]) <= {-1}
+        for offset, doc_id, token_start, n_tokens in pieces:
+            placed.append((sequence_id, len(ids), offset, doc_id, token_start, n_tokens))
+            texts[doc_id].append((token_start, ids[offset : offset + n_tokens]))
+    assert padded_tokens(placed, COSTS) < 1.03 * sum(row[5] for row in placed)
+    for doc_id in dict(rows):
+        decoded = b"".join(spelling[token] for _, ids in sorted(texts[doc_id]) for token in ids)
+        assert decoded.decode() == "".join(text or "" for own, text in rows if own == doc_id)
+    assert filled([]) == []
+
+
 def test_counting_by_distinct_words_equals_encoding_whole_texts(spark):
     chance, pieces = random.Random(1), [*" \n\t\xa0é😀.'s7", "  ", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(500)]
