@@ -2,21 +2,24 @@
 
 The search tables of the benchmark go to the tasks, so the corpus is read in place and nothing of it
 is shuffled. The benchmark is measured first. One that exceeds `table_bytes` is searched for in
-several passes, each with tables for its share of the items.
+several passes, each with tables for its share of the items. They read one stored copy of the corpus
+and write only their hits, so the space needed doesn't grow with the number of passes.
 """
 
 from collections import defaultdict
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.arrays import ROW_BYTES, merged_spans
+from tallygrid.llm.arrays import ROW_BYTES, merged_spans, slices
+from tallygrid.llm.shards import Columns, Shards, positions
 from tallygrid.llm.tasks import text_function, with_fields
 from tallygrid.llm.wu_manber import PhraseSearch, Words
-from tallygrid.sources.workspace import checkpoint
+from tallygrid.sources.workspace import written
 
 # The tables take about six times the bytes of their items.
 TABLE_BYTES = 8 << 20
@@ -50,36 +53,64 @@ def find_contamination(
     size = items.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 0
     passes = size // table_bytes + 1
 
-    found = docs.withColumns({"hits": F.lit(None), "items": F.lit(None)})
-    for share in range(passes):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), passes) == share).toArrow()
-        tables = PhraseSearch(own["text"].combine_chunks(), window)
-        search = text_function(partial(_search, tables, own["item_id"].to_pylist()), _FOUND)
-        found = checkpoint(found) if share else found
-        found = with_fields(found, search("text", "hits", "items"))
+    share = F.pmod(F.xxhash64("item_id", "text"), passes)
+    searches = (_search_for(items.where(share == own), window) for own in range(passes))
+    found = with_fields(docs, next(searches)("text")) if passes == 1 else _in_passes(docs, searches)
 
     found = found.withColumn("n_hit", F.expr("aggregate(hits, 0L, (n, h) -> n + h.end - h.start)"))
     enough = F.col("n_hit") * 100 >= F.col("n_words") * min_percent
     return found.withColumn("contaminated", (F.col("n_hit") > 0) & enough)
 
 
-def _search(
-    search: PhraseSearch,
-    item_ids: list[str | None],
-    texts: pa.Array,
-    earlier_hits: pa.Array,
-    earlier_items: pa.Array,
-) -> list[tuple]:
+def _search_for(items: DataFrame, window: int) -> Callable[..., Column]:
+    """A column function that searches a text for `items`, which the caller has measured."""
+    own = items.toArrow()
+    tables = PhraseSearch(own["text"].combine_chunks(), window)
+    return text_function(partial(_search, tables, own["item_id"].to_pylist()), _FOUND)
+
+
+def _in_passes(docs: DataFrame, searches: Iterable[Callable[..., Column]]) -> DataFrame:
+    """`docs` with what all `searches` find together. They run one after the other."""
+    others = F.struct(docs.drop("n_words", "hits", "items")["*"]).withField("text", F.lit(""))
+    packed = docs.select(F.lit(0).alias("doc_id"), "text", others.alias("others"))
+    shards = Shards.of(packed, F.col("text").cast("binary"), others=F.col("others"))
+    text = F.col("text").cast("string")
+
+    def hits_of(search: Callable[..., Column]) -> DataFrame:
+        found = shards.rows.select("row", search(text).alias("found"))
+        return written(found.select("row", "found.hits", "found.items").where("size(hits) > 0"))
+
+    returns = f"{shards.rows.select('text', 'others').schema.toDDL()}, {_FOUND}"
+    findings = reduce(DataFrame.unionByName, map(hits_of, searches))
+    merged = shards.revisit(findings, _with_findings, returns, "others")
+    merged = merged.withColumn("others", F.col("others").withField("text", text))
+    return merged.select("others.*", "n_words", "hits", "items")
+
+
+def _search(search: PhraseSearch, item_ids: list[str | None], texts: pa.Array) -> list[tuple]:
     words = Words(texts)
     spans, owners = defaultdict(list), defaultdict(set)
     for text, start, end, items in search.occurrences(words):
         spans[text].append((start, end))
         owners[text].add(items)
+    ids = {text: {item_ids[item] for item in frozenset.union(*own)} for text, own in owners.items()}
+    return list(zip(np.diff(words.first).tolist(), *_per_text(len(texts), spans, ids)))
+
+
+def _with_findings(docs: pa.Table, findings: pa.Table) -> Iterator[Columns]:
+    spans, ids = defaultdict(list), defaultdict(set)
+    for text, found in zip(positions(docs, findings).tolist(), findings.to_pylist()):
+        spans[text] += [(hit["start"], hit["end"]) for hit in found["hits"]]
+        ids[text].update(found["items"])
+    texts, (hits, items) = docs["text"], _per_text(len(docs), spans, ids)
+    counts = np.concatenate([np.diff(Words(texts[part]).first) for part in slices(texts)])
+    yield {"text": texts, "others": docs["others"], "n_words": counts, "hits": hits, "items": items}
+
 
-    hits = [[(h["start"], h["end"]) for h in own or ()] for own in earlier_hits.to_pylist()]
-    items = [own or [] for own in earlier_items.to_pylist()]
+def _per_text(n_texts: int, spans: dict[int, list], ids: dict[int, set]) -> tuple[list, list]:
+    """Every text's merged spans and sorted item ids, given those of the texts that have any."""
+    hits, items = [[]] * n_texts, [[]] * n_texts
     for text, found in spans.items():
-        hits[text] = list(zip(*merged_spans(*np.array(hits[text] + found).T)))
-        ids = {item_ids[item] for item in frozenset.union(*owners[text])}
-        items[text] = sorted(ids.union(items[text]) - {None})
-    return list(zip(np.diff(words.first).tolist(), hits, items))
+        hits[text] = list(zip(*merged_spans(*np.array(found).T)))
+        items[text] = sorted(ids[text] - {None})
+    return hits, items

@@ -69,6 +69,16 @@ def test_odd_rows_and_the_five_percent_boundary(spark):
     assert rows_of(search(spark, [], items)) == []
 
 
+def test_several_passes_give_the_same_columns_and_odd_rows_as_one(spark):
+    items = [(i, prose(i, 20)) for i in range(6)] + [(None, "lone")]
+    rows = [(1, " ".join(text for _, text in items)), (None, "lone"), (3, None), (4, ""), (4, "")]
+    docs, benchmark = documents(spark, rows), frame(spark, items, "item_id long, text string")
+    at_once = find_contamination(docs, benchmark)
+    in_passes = find_contamination(docs, benchmark, table_bytes=500)
+    assert in_passes.dtypes == at_once.dtypes
+    assert sorted(map(str, in_passes.collect())) == sorted(map(str, at_once.collect()))
+
+
 def test_job_digests_the_items(spark, sample_dir):
     rows = sample_rows(sample_dir, "documents", "doc_id", "text")
     items = sample_rows(sample_dir, "benchmark", "item_id", "text")
