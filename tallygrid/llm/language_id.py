@@ -11,11 +11,12 @@ are spliced together from runs of words of different documents.
 from __future__ import annotations
 
 import unicodedata
+from collections import Counter
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallygrid.llm import arrays
@@ -30,6 +31,7 @@ _AFFIX_LENGTHS = (1, 2, 3, 4)
 _NGRAM_LENGTHS = (1, 2, 3)
 _HASH_BITS = 17
 _LEXICON_PASSAGES = 3
+_ALPHABET_SHARE = 0.02
 _MEAN_RUN_WORDS = 20
 _CHAIN_WORDS = 100
 _TRAINING_PASSES = 30
@@ -41,10 +43,11 @@ _PREDICTED = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The `languages`, the hashes of each one's common words, and the field over them."""
+    """The `languages`, the hashes of each one's common words, their letters, and the field."""
 
     languages: tuple[str, ...]
     lexicons: tuple[np.ndarray, ...]
+    alphabet: tuple[int, ...]
     field: ChainCrf | None
 
 
@@ -68,10 +71,10 @@ def train_language_model(
         "lang",
         F.substring("text", start, passage_chars).alias("text"),
     )
-    sample = draw(offered, max_passages)
+    sample = [row for row in draw(offered, max_passages) if any(map(str.isalpha, row.text or ""))]
     words = _Words(pa.array([row.text for row in sample], pa.string()))
     if not words.n_kinds:
-        return LanguageModel((), (), None)
+        return LanguageModel((), (), (), None)
 
     languages = tuple(sorted({row.lang for row in sample}))
     passages = np.repeat(np.arange(len(sample)), words.lengths)
@@ -86,7 +89,7 @@ def train_language_model(
     chains = replace(words.chains(lexicons), kinds=words.kinds[order], lengths=lengths)
     shape = len(languages), (1 << _HASH_BITS) + len(languages)
     field = ChainCrf.fit(chains, labels[order], shape, _TRAINING_PASSES, penalty=3.0)
-    return LanguageModel(languages, tuple(lexicons), field)
+    return LanguageModel(languages, tuple(lexicons), _alphabet(sample), field)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -97,6 +100,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     (`start`, exclusive `end`, in code points). A text that is null or has no letter is `und`, with
     score 0 and no spans. Each row is judged by itself, so repeated rows and null ids pass through
     and nothing is shuffled. Columns that have a result's name are replaced.
+
+    A word without any letter that the learned languages use belongs to none of them: its span is
+    `und` and it lowers the score, down to 0 for a text that is wholly in another script.
     """
     predict = text_function(lambda texts: _predictions(model, texts), _PREDICTED, _SLICE_BYTES)
     return with_fields(docs, predict("text"))
@@ -130,9 +136,15 @@ class _Words:
         # Features are computed once for each distinct word.
         _, bounds, letters = words.dictionary.buffers()
         self._bounds = np.frombuffer(bounds, np.int64, self.n_kinds + 1) // 4
-        self._spans = arrays.SpanHashes(np.frombuffer(letters, np.uint32, self._bounds[-1]))
+        self._letters = np.frombuffer(letters, np.uint32, self._bounds[-1])
+        self._spans = arrays.SpanHashes(self._letters)
         self.hashes = self._spans.of(self._bounds[:-1], self._bounds[1:])
 
+    def written_in(self, alphabet: tuple[int, ...]) -> np.ndarray:
+        """Whether each word has at least one of these code points."""
+        known = np.isin(self._letters, alphabet)
+        return np.logical_or.reduceat(known, self._bounds[:-1])[self.kinds]
+
     def chains(self, lexicons: tuple[np.ndarray, ...]) -> Chains:
         """One chain per text, with affix, n-gram and lexicon features."""
         starts, ends, kinds = self._bounds[:-1], self._bounds[1:], np.arange(self.n_kinds)
@@ -153,6 +165,14 @@ class _Words:
         return Chains(self.lengths, self.kinds, self.n_kinds, features, owners)
 
 
+def _alphabet(sample: list[Row]) -> tuple[int, ...]:
+    """The code points that some language uses in more than the odd passage."""
+    passages = Counter(row.lang for row in sample)
+    uses = Counter((row.lang, char) for row in sample for char in set(row.text.lower()))
+    usual = {ord(char) for (lang, char), n in uses.items() if n >= _ALPHABET_SHARE * passages[lang]}
+    return tuple(sorted(usual))
+
+
 def _spliced(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """An order of the words that mixes runs from different passages, and lengths of chains."""
     random, n_words = np.random.default_rng(0), len(passages)
@@ -167,14 +187,15 @@ def _predictions(model: LanguageModel, texts: pa.Array) -> pa.Array | list:
     words = _Words(texts)
     if model.field is None or not words.n_kinds:
         return [(UNDETERMINED, 0.0, [])] * len(texts)
-    posteriors = model.field.marginals(words.chains(model.lexicons))
+    known = words.written_in(model.alphabet)
+    posteriors = model.field.marginals(words.chains(model.lexicons)) * known[:, None]
     owners = np.repeat(np.arange(len(texts)), words.lengths)
     expected = np.array([np.bincount(owners, column, len(texts)) for column in posteriors.T])
     names = pa.array([*model.languages, UNDETERMINED])
     best = np.where(words.lengths > 0, expected.argmax(axis=0), len(model.languages))
     scores = np.round(expected.max(axis=0) / np.maximum(words.lengths, 1), 4)
 
-    labels = posteriors.argmax(axis=1)
+    labels = np.where(known, posteriors.argmax(axis=1), len(model.languages))
     first = arrays.run_starts(owners * len(names) + labels)
     last, origins = np.append(first[1:], len(labels)) - 1, words.origins[owners[first]]
     spans = arrays.lists_of(

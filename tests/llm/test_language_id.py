@@ -60,6 +60,15 @@ def test_odd_rows_and_whole_texts(spark, model, unseen):
     assert predict(spark, model, []) == []
 
 
+def test_words_in_an_unknown_script_count_for_no_language(spark, model, unseen):
+    english = " ".join(words for lang, words in unseen if lang == "en")
+    russian = " ".join(["привет"] * len(english.split()))
+    foreign, mixed = predict(spark, model, [(1, russian), (2, f"{russian} {english}")])
+    unknown = {"start": 0, "end": len(russian), "lang": "und"}
+    assert foreign[1] in model.languages and foreign[2:] == (0.0, [unknown])
+    assert mixed[1] == "en" and 0.4 < mixed[2] < 0.6 and mixed[3][0] == unknown
+
+
 @pytest.mark.parametrize(
     "labelled, lang", [([], "und"), ([(None, "word"), ("xx", None)], "und"), ([("xx", "a")], "xx")]
 )
