@@ -4,20 +4,24 @@ Exact copies become one vector with a weight. Vectors go to the cell of their ne
 cell is split into blocks, and each block becomes a cover tree.
 
 The cells are the level above the trees' roots: two are paired only if their covering radii let them
-hold a link. A task then traverses one pair of trees (`cover_tree`) and reports, per vector, a count
-of links and one vector that it is connected with; never the pairs.
+hold a link. Trees travel in groves of bounded size, so that one transfer serves many traversals. A
+task takes two groves, traverses their pairs of trees (`cover_tree`) and reports, per vector, a
+count of links and one vector that it is connected with; never the pairs.
 
 Pruning pays where the data has a low intrinsic dimension. For vectors spread evenly over many
 dimensions no exact method can prune, and the work grows with the square of their number.
 """
 
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import unite
@@ -25,11 +29,15 @@ from tallygrid.llm.cover_tree import NODE, SLACK, CoverTree, chord, linked_nodes
 from tallygrid.llm.samples import draw, turn
 from tallygrid.llm.tasks import salted_join, shuffle_partitions, with_group_totals
 from tallygrid.operators.components import component_roots
+from tallygrid.operators.skew import Lookup
 from tallygrid.sources.workspace import checkpoint, written
 
 BLOCK_ROWS = 4096
+GROVE_BYTES = 32 << 20
 MAX_PIVOTS = 1024
 
+_TASKS_PER_CORE = 2
+_TREE_BYTES_PER_VECTOR = 64
 _USABLE = """
     vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
@@ -44,7 +52,8 @@ def embedding_classes(
     Two vectors are linked if the cosine of their `embedding`s, in double precision, is `threshold`
     or more; every such pair is found. `n_links` counts direct links, `component_id` is the least
     id that links lead to, and that vector is `kept`. A tree holds about `block_rows` vectors, and a
-    task two trees. At most `MAX_PIVOTS` vectors are drawn as pivots, which only steer the work.
+    task two groves of up to `GROVE_BYTES`, or one tree each if that is more. At most `MAX_PIVOTS`
+    vectors are drawn as pivots. Pivots and groves only steer the work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing; nor do vectors of different lengths. Rows without an id are ignored. Rows with one id
@@ -81,7 +90,9 @@ def _links(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         vectors.withColumn("at", place("embedding")).select(*vectors.columns, "at.*")
     )
     cells = placed.groupBy("cell").agg(
-        F.max("distance").alias("radius"), F.ceil(F.count("*") / block_rows).alias("blocks")
+        F.max("distance").alias("radius"),
+        F.ceil(F.count("*") / block_rows).alias("blocks"),
+        F.max(F.size("embedding")).alias("length"),
     )
     cells = checkpoint(cells)
     blocks = salted_join(placed, cells, "cell", "inner", ["vec_id"]).select(
@@ -91,9 +102,11 @@ def _links(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     )
     trees = checkpoint(_each(blocks, ["cell", "block"], _planted, _TREE))
 
-    paired = _tree_pairs(cells, pivots, threshold).join(trees, ["cell", "block"])
-    traverse = partial(_links_between, threshold)
-    return checkpoint(_each(paired, ["pair"], traverse, "original long, root long, links long"))
+    near = _near_cells(cells, pivots, threshold)
+    meetings = _meetings(trees, _groves(cells, block_rows), near)
+    traverse = partial(_links_in_meeting, threshold, near)
+    returns = "original long, root long, links long"
+    return checkpoint(_each(meetings, ["length", "low", "high"], traverse, returns))
 
 
 def _each(rows: DataFrame, keys: list[str], apply, returns: str) -> DataFrame:
@@ -130,33 +143,54 @@ def _nearest(pivots: dict, embeddings: pa.Array) -> pa.Array:
         rows = np.flatnonzero(lengths == length)
         for some in (rows[first : first + 1024] for first in range(0, len(rows), 1024)):
             cosines = _unit_rows(embeddings.take(some)) @ centres.T
-            cells[some], distances[some] = numbers[
-                cosines.argmax(axis=1)
-            ], chord(cosines.max(axis=1))
+            cells[some] = numbers[cosines.argmax(axis=1)]
+            distances[some] = chord(cosines.max(axis=1))
     return pa.StructArray.from_arrays([cells, distances], ["cell", "distance"])
 
 
-def _tree_pairs(cells: DataFrame, pivots: dict, threshold: float) -> DataFrame:
-    """Each `pair` of trees that the cells' radii cannot rule out, once for each of its trees."""
+def _near_cells(cells: DataFrame, pivots: dict, threshold: float) -> np.ndarray:
+    """For each two different pivots, whether the radii of their cells allow a link between them."""
     radii = dict(cells.where("cell >= 0").select("cell", "radius").collect())
-    neighbours = [np.empty((0, 2), np.int32)]
+    near = np.zeros([sum(len(numbers) for numbers, _ in pivots.values())] * 2, bool)
     for numbers, centres in pivots.values():
         own = np.array([radii.get(number, -np.inf) for number in numbers.tolist()])
-        near = chord(centres @ centres.T) - own[:, None] - own <= chord(threshold) + SLACK
-        neighbours.append(numbers[np.argwhere(np.triu(near, 1))])
-    low, high = np.concatenate(neighbours).astype(np.int32).T
-    across = cells.sparkSession.createDataFrame(pa.table({"low": low, "high": high}))
-    pairs = across.unionByName(cells.selectExpr("cell AS low", "cell AS high"))
-    for side in ("low", "high"):
-        pairs = pairs.join(cells.selectExpr(f"cell AS {side}", "blocks"), side)
-        pairs = pairs.selectExpr(
-            "* EXCEPT (blocks)", f"explode(sequence(0L, blocks - 1)) AS {side}_block"
-        )
-    both = ", ".join(f"struct({side} AS cell, {side}_block AS block)" for side in ("low", "high"))
-    return pairs.where("low < high OR low_block <= high_block").selectExpr(
-        "concat_ws(' ', low, low_block, high, high_block) AS pair",
-        f"inline(array_distinct(array({both})))",
+        gaps = chord(centres @ centres.T) - own[:, None] - own
+        near[np.ix_(numbers, numbers)] = np.triu(gaps <= chord(threshold) + SLACK, 1)
+    return near | near.T
+
+
+def _groves(cells: DataFrame, block_rows: int) -> DataFrame:
+    """`cells` with the number of their `first_tree` and how many trees there are `per_grove`.
+
+    A tree is sent once for each grove that it meets, so groves are as large as memory allows while
+    their pairs still keep every core busy.
+    """
+    fewest = isqrt(2 * _TASKS_PER_CORE * cells.sparkSession.sparkContext.defaultParallelism) + 1
+    alike = Window.partitionBy("length")
+    fitting = F.floor(GROVE_BYTES / block_rows / (8 * F.col("length") + _TREE_BYTES_PER_VECTOR))
+    per_grove = F.least(F.ceil(F.sum("blocks").over(alike) / fewest), F.greatest(fitting, F.lit(1)))
+    first_tree = F.sum("blocks").over(alike.orderBy("cell")) - F.col("blocks")
+    return cells.withColumns({"first_tree": first_tree, "per_grove": per_grove})
+
+
+def _meetings(trees: DataFrame, cells: DataFrame, near: np.ndarray) -> DataFrame:
+    """Each tree with its `grove`, once for each pair (`low`, `high`) in which it may have links."""
+    cell, neighbour = np.argwhere(near).astype(np.int32).T
+    neighbours = cells.sparkSession.createDataFrame(pa.table({"cell": cell, "near": neighbour}))
+    neighbours = neighbours.unionByName(cells.selectExpr("cell", "cell AS near"))
+    spans = cells.selectExpr(
+        "cell AS near",
+        "array(first_tree div per_grove, (first_tree + blocks - 1) div per_grove) AS span",
+    )
+    # A cell has no more neighbours than there are pivots.
+    met = neighbours.join(spans, "near").groupBy("cell").agg(F.collect_set("span").alias("spans"))
+    routed = Lookup.of(cells.join(met, "cell"), "cell").join(trees, "inner", ["block"]).selectExpr(
+        *trees.columns,
+        "length",
+        "(first_tree + block) div per_grove AS grove",
+        "explode(array_distinct(flatten(transform(spans, s -> sequence(s[0], s[1]))))) AS other",
     )
+    return routed.selectExpr("*", "least(grove, other) AS low", "greatest(grove, other) AS high")
 
 
 def _planted(block: pa.Table) -> pa.Table:
@@ -168,16 +202,41 @@ def _planted(block: pa.Table) -> pa.Table:
     return pa.table(keys | {name: [values.tobytes()] for name, values in packed.items()})
 
 
-def _links_between(threshold: float, pair: pa.Table) -> pa.Table:
-    """The linked vectors of two trees, or of one tree with itself."""
+def _links_in_meeting(threshold: float, near: np.ndarray, meeting: pa.Table) -> pa.Table:
+    """The linked vectors of two groves, or of one grove with itself."""
+    trees = meeting.to_pylist()
+    ids = np.sort(np.frombuffer(b"".join(tree["ids"] for tree in trees), np.int64))
+    roots, links = np.arange(len(ids)), np.zeros(len(ids), np.int64)
+    for pair in _tree_pairs(trees, near):
+        *ends, counts = _links_between(threshold, pair)
+        own, connected = np.searchsorted(ids, ends)
+        links[own] += counts
+        unite(roots, own, connected)
+    linked = np.flatnonzero(links)
+    return pa.table({"original": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
+
+
+def _tree_pairs(trees: list[dict], near: np.ndarray) -> Iterator[list[dict]]:
+    """The traversals that fall to this meeting and no other. A lone tree meets itself."""
+    at_home = trees[0]["low"] == trees[0]["high"]
+    if at_home:
+        yield from ([tree] for tree in trees)
+    for one, other in combinations(trees, 2):
+        in_reach = one["cell"] == other["cell"] or near[one["cell"], other["cell"]]
+        if in_reach and (at_home or one["grove"] != other["grove"]):
+            yield [one, other]
+
+
+def _links_between(threshold: float, pair: list[dict]) -> tuple[np.ndarray, ...]:
+    """The ids, roots and numbers of links of the linked vectors of two trees, or of one alone."""
     ids, trees = [], []
-    for packed in pair.to_pylist():
+    for packed in pair:
         ids.append(np.frombuffer(packed["ids"], np.int64))
         points = np.frombuffer(packed["points"]).reshape(len(ids[-1]), -1)
         trees.append(CoverTree(points, np.frombuffer(packed["nodes"], NODE)))
     shift = len(ids[0]) * (len(trees) - 1)
     ids = np.concatenate(ids)
-    copies = np.frombuffer(b"".join(pair["copies"].to_pylist()), np.int64)
+    copies = np.frombuffer(b"".join(packed["copies"] for packed in pair), np.int64)
     copies_before = np.concatenate([[0], np.cumsum(copies)])
 
     # A node is a run of points, so both tallies are kept as differences from point to point.
@@ -199,4 +258,4 @@ def _links_between(threshold: float, pair: pa.Table) -> pa.Table:
     # Within one tree, each link was met from both ends, and each point met itself.
     links = np.cumsum(links[:-1]) if shift else np.cumsum(links[:-1]) // 2 - copies
     linked = np.flatnonzero(links > 0)
-    return pa.table({"original": ids[linked], "root": ids[roots[linked]], "links": links[linked]})
+    return ids[linked], ids[roots[linked]], links[linked]

@@ -3,7 +3,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from tallygrid.llm import jobs
+from tallygrid.llm import embedding_dedup, jobs
 from tallygrid.llm.cover_tree import CoverTree, linked_nodes
 from tallygrid.llm.embedding_dedup import embedding_classes
 from tests.llm.support import classes_of, frame, sample_rows, with_clashing_columns
@@ -55,6 +55,16 @@ def test_equals_comparing_all_pairs(large_spark, dimensions, block_rows):
     assert_same_rows(classes(large_spark, rows, block_rows=block_rows), pair_by_pair(rows))
 
 
+def test_a_tree_travels_once_for_each_grove_in_reach(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "GROVE_BYTES", 2 * 100 * 128)
+    sizes = [(0, 101, 8), (1, 99, 8), (2, 4, 8), (-3, 1, 3)]
+    cells = frame(spark, sizes, "cell int, blocks long, length int")
+    trees = cells.selectExpr("cell", "explode(sequence(0L, blocks - 1)) AS block")
+    near = np.array([[0, 1, 0], [1, 0, 0], [0, 0, 0]], bool)
+    sent = embedding_dedup._meetings(trees, embedding_dedup._groves(cells, 100), near)
+    assert_same_rows(sent.groupBy("cell").count(), [(0, 10100), (1, 9900), (2, 8), (-3, 1)])
+
+
 def test_odd_vectors_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0, 0, 0], [3, None, 0], [3, float("nan"), 0], [float("inf"), 1, 0]]
     rows = [*enumerate(unusable * 2), (None, [3, 1, 0]), (20, [3, 1, 0]), (20, [3, 1, 0])]
