@@ -97,11 +97,12 @@ def linked_nodes(
             some = slice(first, first + _ROWS_AT_ONCE)
             left = lefts[some]
             cosines = one.points[left["start"]] @ centres
-            radii = left["radius"][:, None] + right_radii
+            # Most columns are out of reach even of the widest row, which one pass can tell.
+            widest = left["radius"].max() + right_radii
+            reached = np.flatnonzero(cosines.max(axis=0) >= 1 - (widest + (reach + SLACK)) ** 2 / 2)
+            cosines, radii = cosines[:, reached], left["radius"][:, None] + right_radii[reached]
             near = cosines >= 1 - (radii + (reach + SLACK)) ** 2 / 2
-            reached = np.flatnonzero(near.any(axis=0))
-            near = near[:, reached] & undecided[left_parents[some]][:, right_parents[reached]]
-            cosines, radii = cosines[:, reached], radii[:, reached]
+            near &= undecided[left_parents[some]][:, right_parents[reached]]
 
             leaves = (left["n_children"] == 1)[:, None] & right_leaves[reached]
             within = chord(cosines) + radii <= reach - SLACK
