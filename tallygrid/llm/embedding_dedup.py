@@ -38,16 +38,18 @@ MAX_PIVOTS = 1024
 
 _TASKS_PER_CORE = 2
 _TREE_BYTES_PER_VECTOR = 64
-_USABLE = """
-    vec_id IS NOT NULL AND exists(embedding, x -> x != 0)
-    AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf'))"""
+# Copies are known by a 128-bit digest. A vector without a direction has none.
+_DIGEST = """
+    IF(exists(embedding, x -> x != 0)
+       AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')),
+       array(xxhash64(0, embedding), xxhash64(1, reverse(embedding))), NULL)"""
 _TREE = "cell int, block long, ids binary, copies binary, points binary, nodes binary"
 
 
 def embedding_classes(
     embeddings: DataFrame, threshold: float = 0.9, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """One row per `vec_id`: `n_links`, `component_id` and `kept`.
+    """One row per row of `embeddings`: `vec_id`, `n_links`, `component_id` and `kept`.
 
     Two vectors are linked if the cosine of their `embedding`s, in double precision, is `threshold`
     or more; every such pair is found. `n_links` counts direct links, `component_id` is the least
@@ -56,25 +58,44 @@ def embedding_classes(
     vectors are drawn as pivots. Pivots and groves only steer the work.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
-    nothing; nor do vectors of different lengths. Rows without an id are ignored. Rows with one id
-    are one vector, the least of their usable embeddings. Other columns are ignored.
+    nothing; nor do vectors of different lengths. Every row is a vector, whatever its id: repeated
+    rows are linked like any copies, all rows with the least id are `kept`, and a null id is kept
+    only if its component has no other. Other columns are ignored; no rows give no rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    usable = rows.where(_USABLE).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    totals = {"original": F.min("vec_id"), "copies": F.count("*")}
-    usable = written(with_group_totals(usable, "embedding", "vec_id", **totals))
-    found = _links(usable.where("vec_id = original").drop("original"), threshold, block_rows)
+    rows = rows.withColumn("digest", F.expr(_DIGEST))
+    originals = rows.where("digest IS NOT NULL").groupBy("digest").agg(
+        F.first("embedding").alias("embedding"),
+        F.min("vec_id").alias("least_id"),
+        F.count("*").alias("copies"),
+    )
+    originals = written(originals.withColumn("original", F.monotonically_increasing_id()))
+    found = _links(originals.select("original", "embedding", "copies"), threshold, block_rows)
+
+    members = rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("row"))
+    classes = _classes(originals, found)
+    return salted_join(checkpoint(members), classes, "digest", "left", ["row"]).selectExpr(
+        "vec_id",
+        "coalesce(n_links, 0) AS n_links",
+        "least(least_linked, vec_id) AS component_id",
+        "least(least_linked, vec_id) <=> vec_id AS kept",
+    )
 
+
+def _classes(originals: DataFrame, found: DataFrame) -> DataFrame:
+    """`digest`, `n_links` and the `least_linked` id of the vectors that have a link or a copy."""
     roots = component_roots(found, "original", "root").selectExpr("node", "root", "0L")
     linked = found.union(roots).groupBy("original").agg(
         F.min("root").alias("root"), F.sum("links").alias("links")
     )
-    members = salted_join(usable.drop("embedding"), linked, "original", "left", ["vec_id"])
-    return rows.select("vec_id").dropna().distinct().join(members, "vec_id", "left").selectExpr(
-        "vec_id",
-        "coalesce(links, 0) + coalesce(copies - 1, 0) AS n_links",
-        "least(root, original, vec_id) AS component_id",
-        "least(root, original, vec_id) = vec_id AS kept",
+    linked = originals.join(linked, "original", "left").selectExpr(
+        "digest",
+        "least_id",
+        "least(root, original) AS root",
+        "coalesce(links, 0) + copies - 1 AS n_links",
+    )
+    return with_group_totals(
+        linked.where("n_links > 0"), "root", "digest", least_linked=F.min("least_id")
     )
 
 
@@ -82,7 +103,7 @@ def _links(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Rows of (`original`, `root`, `links`): some of a vector's links, and where they lead."""
     n_vectors = vectors.count()
     n_pivots = min(MAX_PIVOTS, 4 * n_vectors // (3 * block_rows) + 1)
-    drawn = draw(vectors.select("embedding", turn("vec_id", among=n_vectors)), n_pivots)
+    drawn = draw(vectors.select("embedding", turn("embedding", among=n_vectors)), n_pivots)
     pivots = _pivots_by_length([row.embedding for row in drawn])
 
     place = F.arrow_udf(lambda batch: _nearest(pivots, batch), "cell int, distance double")
@@ -95,9 +116,9 @@ def _links(vectors: DataFrame, threshold: float, block_rows: int) -> DataFrame:
         F.max(F.size("embedding")).alias("length"),
     )
     cells = checkpoint(cells)
-    blocks = salted_join(placed, cells, "cell", "inner", ["vec_id"]).select(
+    blocks = salted_join(placed, cells, "cell", "inner", ["original"]).select(
         "cell",
-        F.pmod(F.xxhash64("vec_id", "cell"), F.col("blocks")).alias("block"),
+        F.pmod(F.xxhash64("original", "cell"), F.col("blocks")).alias("block"),
         *vectors.columns,
     )
     trees = checkpoint(_each(blocks, ["cell", "block"], _planted, _TREE))
@@ -194,9 +215,9 @@ def _meetings(trees: DataFrame, cells: DataFrame, near: np.ndarray) -> DataFrame
 
 
 def _planted(block: pa.Table) -> pa.Table:
-    block = block.sort_by("vec_id")
+    block = block.sort_by("original")
     tree, order = CoverTree.of(_unit_rows(block["embedding"]))
-    ids, copies = (block[name].to_numpy()[order] for name in ("vec_id", "copies"))
+    ids, copies = (block[name].to_numpy()[order] for name in ("original", "copies"))
     packed = {"ids": ids, "copies": copies, "points": tree.points, "nodes": tree.nodes}
     keys = {"cell": block["cell"][:1], "block": block["block"][:1]}
     return pa.table(keys | {name: [values.tobytes()] for name, values in packed.items()})

@@ -67,7 +67,7 @@ def test_a_tree_travels_once_for_each_grove_in_reach(spark, monkeypatch):
 
 def test_odd_vectors_and_a_tie_with_the_threshold(spark):
     unusable = [None, [], [0, 0, 0], [3, None, 0], [3, float("nan"), 0], [float("inf"), 1, 0]]
-    rows = [*enumerate(unusable * 2), (None, [3, 1, 0]), (20, [3, 1, 0]), (20, [3, 1, 0])]
+    rows = [*enumerate(unusable * 2), (20, [3, 1, 0])]
     rows += [(21, [3, 0, 1]), (22, [3, 1]), (23, [3e200, 1e200]), (24, [3, -1.001, 0]), (25, [1])]
     alone = [(i, 0, i, True) for i in [*range(12), 24, 25]]
     linked = [(20, 1, 20, True), (21, 1, 20, False), (22, 1, 22, True), (23, 1, 22, False)]
@@ -75,6 +75,16 @@ def test_odd_vectors_and_a_tie_with_the_threshold(spark):
     assert rows_of(classes(spark, [])) == []
 
 
+def test_every_row_is_a_vector_whatever_its_id(spark):
+    east, between, north_east, west, south = [1, 0], [1, 0.4], [1, 0.9], [-1, 0], [0, -1]
+    rows = [(5, east), (None, between), (3, north_east), (5, west), (7, west), (7, west)]
+    rows += [(None, south), (8, [-1, None, 0]), (8, [-1, None, 0])]
+    bridged = [(5, 1, 3, False), (None, 2, 3, False), (3, 1, 3, True)]
+    copies = [(5, 2, 5, True), (7, 2, 5, False), (7, 2, 5, False)]
+    alone = [(None, 0, None, True), (8, 0, 8, True), (8, 0, 8, True)]
+    assert_same_rows(classes(spark, rows), bridged + copies + alone)
+
+
 def test_job(spark, sample_dir):
     rows = sample_rows(sample_dir, "embeddings", "vec_id", "embedding")
     assert_same_rows(jobs.embedding_dedup(spark, sample_dir), pair_by_pair(rows))
