@@ -59,8 +59,11 @@ def jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's language, by a model that hasn't seen the third of them that is held out."""
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    """Each document's language, by a model that hasn't seen the third of them that is held out.
+
+    The checksum of its id says whether a document is held out. One without an id never is.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
     model = train_language_model(docs.where("NOT held_out"))
     return identify_languages(docs.select("doc_id", "held_out", "text"), model).selectExpr(

@@ -75,3 +75,12 @@ def test_words_in_an_unknown_script_count_for_no_language(spark, model, unseen):
 def test_training_on_next_to_nothing(spark, labelled, lang):
     model = train_language_model(frame(spark, labelled, "lang string, text string"))
     assert predict(spark, model, [(1, "b")])[0][1] == lang
+
+
+def test_job_learns_from_a_document_without_an_id(spark, tmp_path):
+    held = next(n for n in range(100) if zlib.crc32(str(n).encode()) % 3 == 1)
+    rows = [(None, "one word", "en"), (held, "ein Wort", "de")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = jobs.language_id(spark, str(tmp_path)).select("doc_id", "held_out", "lang_pred")
+    assert set(rows_of(found)) == {(None, False, "en"), (held, True, "en")}
