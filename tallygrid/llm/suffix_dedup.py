@@ -126,7 +126,8 @@ def _suffix_buckets(docs: DataFrame, min_length: int, bucket_rows: int) -> tuple
         raise ValueError("min_length must be positive")
     shards = Shards.of(docs, F.col("text").cast("binary"))
     counted = shards.scan(partial(_anchor_counts, min_length), "anchor long, shard long, n int")
-    # Anchors are already counted per shard, so the window holds about one row for each shard.
+    # Anchors are already counted per shard. Even one that is in every text thus has about one row
+    # for each shard, beside the many thousands that the shard's other anchors give.
     total = F.sum("n").over(Window.partitionBy("anchor"))
     repeated = counted.select("anchor", "shard", total.alias("n")).where("n > 1")
     parts = F.ceil(F.least(F.col("n") / bucket_rows, F.sqrt("n")))
