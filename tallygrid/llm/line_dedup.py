@@ -6,6 +6,9 @@ found by partial aggregation and joined back with salt, so a line in every docum
 
 A passage that was pasted into the middle of a line leaves the line as a whole unique. A line of
 several sentences is therefore hashed in parts, whose ends depend only on the sentences themselves.
+
+Short lines also repeat by chance. They are hashed and counted like any other, and only then told
+from boilerplate and copied text, by how often they occur and by what stands next to them.
 """
 
 import re
@@ -14,6 +17,7 @@ from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -40,13 +44,19 @@ def remove_repeated_units(
     min_chars: int = 30,
     rank: Column | None = None,
     in_parts: bool = True,
+    common_from: int = 5,
 ) -> DataFrame:
     """One row per row of `docs`: `doc_id`, the remaining `text`, and what was `removed`.
 
     Units are equal if they are so after Unicode composition, lower-casing and collapsing white
-    space. Those of under `min_chars` normalised characters repeat by chance and always stay, as do
-    blank ones. Of equal units the one with the least `rank` (by default `doc_id`; null ranks last)
-    stays, then the one in the earlier row, then the earlier one in the text.
+    space. Blank ones always stay. Of equal units the one with the least `rank` (by default
+    `doc_id`; null ranks last) stays, then the one in the earlier row, then the earlier one in the
+    text. The others are repeats.
+
+    A repeat of any length goes if the unit occurs `common_from` times or more in the corpus. So
+    does a run of one or more repeats, with only white space between them, that has `min_chars`
+    normalised characters or is the whole text. What is left is short, rare and next to original
+    text, and stays as a chance repeat; `common_from=2` removes that too.
 
     With `in_parts`, a line or paragraph is cut before each sentence of `min_chars` or more but the
     first, and each part is a unit. One that is repeated whole is still removed whole.
@@ -64,7 +74,7 @@ def remove_repeated_units(
     rank_type = shards.rows.schema["rank"].dataType.simpleString()
     separator = re.compile(SEPARATORS[unit])
     units = shards.scan(
-        partial(_units, separator, max(1, min_chars), in_parts),
+        partial(_units, separator, min_chars, in_parts),
         f"digest binary, start long, end long, row long, doc_id long, rank {rank_type}",
         "doc_id",
         "rank",
@@ -75,9 +85,14 @@ def remove_repeated_units(
     groups = units.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = salted_join(units, groups.where("n > 1"), "digest", "inner", ["row", "start"])
     later = repeated.where("row != first.row OR start != first.start").selectExpr(
-        "row", "start", "end", "first.doc_id AS first_doc_id", "first.start AS first_start"
+        "row",
+        "start",
+        "end",
+        "first.doc_id AS first_doc_id",
+        "first.start AS first_start",
+        f"n >= {common_from} AS common",
     )
-    return shards.revisit(later, partial(_without_units, separator), _RESULT, "doc_id")
+    return shards.revisit(later, partial(_without_units, separator, min_chars), _RESULT, "doc_id")
 
 
 def _normalised(text: str) -> str:
@@ -109,7 +124,7 @@ def _units(
             found += [
                 (index, xxhash.xxh3_128_digest(unit.encode()), at + start, at + end)
                 for start, end, unit in _parts(line, min_chars, in_parts)
-                if len(unit) >= min_chars
+                if unit
             ]
             at += len(line) + len(ending)
     if found:
@@ -118,9 +133,35 @@ def _units(
         yield {"digest": digests, "start": starts, "end": ends, **origin}
 
 
-def _without_units(separator: re.Pattern, docs: pa.Table, later: pa.Table) -> Iterator[Columns]:
+def _copied(text: str, starts: list[int], ends: list[int], min_chars: int) -> Iterator[slice]:
+    """The runs of adjacent repeats that have `min_chars` in all, or are the whole text."""
+    breaks = [unit for unit in range(1, len(starts)) if text[ends[unit - 1] : starts[unit]].strip()]
+    for first, stop in pairwise([0, *breaks, len(starts)]):
+        passage = text[starts[first] : ends[stop - 1]]
+        is_whole = not breaks and passage.strip() == text.strip()
+        if is_whole or len(_normalised(passage)) >= min_chars:
+            yield slice(first, stop)
+
+
+def _beyond_chance(
+    texts: list[str], owners: np.ndarray, later: pa.Table, min_chars: int
+) -> np.ndarray:
+    """Which of the repeats, given in the order of the texts, are common or lie in a copied run."""
+    starts, ends = later["start"].to_numpy().tolist(), later["end"].to_numpy().tolist()
+    goes = later["common"].to_numpy().copy()
+    for run in equal_runs(owners):
+        for copied in _copied(texts[owners[run.start]], starts[run], ends[run], min_chars):
+            goes[run][copied] = True
+    return goes
+
+
+def _without_units(
+    separator: re.Pattern, min_chars: int, docs: pa.Table, later: pa.Table
+) -> Iterator[Columns]:
     later = later.sort_by([("row", "ascending"), ("start", "ascending")])
     owners, texts = positions(docs, later), docs["text"].to_pylist()
+    goes = _beyond_chance(texts, owners, later, min_chars)
+    later, owners = later.filter(goes), owners[goes]
     starts, ends = later["start"].to_numpy().tolist(), later["end"].to_numpy().tolist()
     for run in equal_runs(owners):
         text, reached, from_line_start = texts[owners[run.start]], 0, True

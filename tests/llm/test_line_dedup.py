@@ -1,4 +1,6 @@
 import re
+from collections import Counter
+from itertools import groupby
 
 from pyspark.sql import functions as F
 
@@ -14,21 +16,58 @@ def results(frame):
     return [(i, text, [tuple(r.values()) for r in removed]) for i, text, removed in rows_of(frame)]
 
 
+def normal(text):
+    return " ".join(text.lower().split())
+
+
 def test_whole_lines_equal_a_single_pass_with_a_set(spark, sample_dir):
+    rows = sample_rows(sample_dir, "documents", "doc_id", "text")
+    counts = Counter(normal(line) for _, text in rows for line in text.split("\n"))
     seen, expected = {}, []
-    for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text"):
-        kept, spans = "", []
-        for line in re.finditer(r".*\n|.+", text):
-            normal, here = " ".join(line[0].lower().split()), (doc_id, line.start())
-            if len(normal) >= 30 and seen.setdefault(normal, here) != here:
-                spans.append((*line.span(), *seen[normal]))
-            else:
-                kept += line[0]
-        expected.append((doc_id, kept, spans))
+    for doc_id, text in rows:
+        lines, is_repeat, gone = list(re.finditer(r".*\n|.+", text)), {}, []
+        for line in lines:
+            if key := normal(line[0]):
+                here = (doc_id, line.start())
+                is_repeat[line] = seen.setdefault(key, here) != here
+        for run in (list(run) for repeats, run in groupby(is_repeat, is_repeat.get) if repeats):
+            passage = normal("".join(line[0] for line in run))
+            copied = len(passage) >= 30 or passage == normal(text)
+            gone += [line for line in run if copied or counts[normal(line[0])] >= 5]
+        kept = "".join(line[0] for line in lines if line not in gone)
+        expected.append((doc_id, kept, [(*line.span(), *seen[normal(line[0])]) for line in gone]))
     docs = jobs.read_table(spark, sample_dir, "documents")
     assert_same_rows(results(remove_repeated_units(docs, in_parts=False)), expected)
 
 
+def test_short_lines_go_when_they_are_common(spark):
+    rows = [(i, f"{i}\nAll rights reserved.") for i in range(5)]
+    rows += [(5, "".join(f"Top\n{letter}\n" for letter in "abcde"))]
+    assert_same_rows(
+        remove_repeated_units(documents(spark, rows)).select("doc_id", "text"),
+        [rows[0], *((i, f"{i}\n") for i in range(1, 5)), (5, "Top\na\nb\nc\nd\ne\n")],
+    )
+
+
+def test_short_lines_go_with_a_copied_passage_or_text(spark):
+    verse = "Rain on the roof\n\nWind at the door\n"
+    rows = [(1, verse), (2, f"Mine\n{verse}Also mine"), (3, "Hi\nyou"), (4, "Hi\nyou")]
+    assert_same_rows(
+        remove_repeated_units(documents(spark, rows)).select("doc_id", "text"),
+        [rows[0], (2, "Mine\n\nAlso mine"), rows[2], (4, "")],
+    )
+
+
+def test_an_isolated_rare_short_repeat_goes_only_on_request(spark):
+    rows = [(i, f"{i}\nYes.") for i in range(4)]
+    docs = documents(spark, rows)
+    assert_same_rows(remove_repeated_units(docs).select("doc_id", "text"), rows)
+    assert_same_rows(
+        remove_repeated_units(docs, common_from=2).select("doc_id", "text"),
+        [rows[0], *((i, f"{i}\n") for i in range(1, 4))],
+    )
+
+
 def test_job_finds_a_passage_inside_a_line(spark, tmp_path):
     a, b, c, d, e = (f"{prose(seed, 7)}. " for seed in range(5))
     line, passage = f"Hi. {a}{b}No! {c}", f"{b}No! {c}"
@@ -42,7 +81,7 @@ def test_job_finds_a_passage_inside_a_line(spark, tmp_path):
             (1, line, 0, 0, ""),
             (2, d + e, 2, 104, "50:104,104:154"),
             (3, f"{FOOTER} \nEnd", 2, 104, "40:94,94:144"),
-            (4, "End", 3, 159, "0:54,54:108,108:159"),
+            (4, "", 4, 162, "0:54,54:108,108:159,159:162"),
         ],
     )
 
@@ -55,7 +94,7 @@ def test_normalisation_offsets_and_odd_rows(large_spark):
         results(remove_repeated_units(documents(large_spark, rows))),
         [
             (None, "", [(0, 39, 3, 3)]),
-            (7, "😀\nOk\n\nOk", [(2, 46, 3, 3)]),
+            (7, "😀\n\n", [(2, 46, 3, 3), (46, 49, 3, 0), (50, 52, 3, 0)]),
             (3, f"Ok\n{FOOTER}", []),
             (8, own, []),
             (8, "", [(0, len(own), 8, 0)]),
