@@ -15,9 +15,9 @@ from tallygrid.llm.decontamination import find_contamination
 from tallygrid.llm.jaccard_join import drop_near_duplicates
 from tallygrid.llm.jobs import read_table
 from tallygrid.llm.language_id import identify_languages, train_language_model
-from tallygrid.llm.packing import pack_documents
+from tallygrid.llm.packing import pack_pieces
 from tallygrid.llm.pii import mask_pii
-from tallygrid.llm.tokens import token_count
+from tallygrid.llm.tokens import ended_token_ids
 from tallygrid.session import open_session
 from tallygrid.sources.workspace import written
 
@@ -55,8 +55,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every document, with its end-of-text token, in a training sequence."""
-    return pack_documents(docs, token_count("text") + 1)
+    """Pack every document, with its end-of-text token: a row per piece, with place and tokens."""
+    return pack_pieces(docs, ended_token_ids("text"))
 
 
 STAGES = [

@@ -12,10 +12,10 @@ from tallygrid.llm.embedding_dedup import embedding_classes
 from tallygrid.llm.jaccard_join import jaccard_classes
 from tallygrid.llm.language_id import identify_languages, train_language_model
 from tallygrid.llm.line_dedup import remove_repeated_units
-from tallygrid.llm.packing import pack_documents
+from tallygrid.llm.packing import pack_pieces
 from tallygrid.llm.pii import find_pii
 from tallygrid.llm.suffix_dedup import remove_repeats
-from tallygrid.llm.tokens import token_count
+from tallygrid.llm.tokens import ended_token_ids
 from tallygrid.sources.tables import table_path
 
 BASE_PII_KINDS = ("email", "ip", "card", "phone")
@@ -101,5 +101,5 @@ def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The place of every document, with its end-of-text token, in a training sequence."""
-    return pack_documents(read_table(spark, data_dir, "documents"), token_count("text") + 1)
+    """Every document's tokens, end-of-text included, with their places in training sequences."""
+    return pack_pieces(read_table(spark, data_dir, "documents"), ended_token_ids("text"))

@@ -3,12 +3,14 @@
 Best-fit decreasing for variable-sized bins, after Kang and Park, "Algorithms for the variable sized
 bin packing problem" (2003). Pieces are dealt by hash into pools of bounded size, each a fair sample
 of the lengths, and the pools are packed side by side. `pack_documents` plans the sequences and
-shuffles only ids and lengths; `pack_tokens` fills them, and shuffles each token once.
+shuffles only ids and lengths; `pack_tokens` and `pack_pieces` fill them, and shuffle each token
+once.
 """
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.arrays import lists_of, ranges
 from tallygrid.llm.tasks import map_groups
-from tallygrid.sources.workspace import checkpoint_noting
+from tallygrid.sources.workspace import checkpoint_noting, written
 
 # Each permitted length and its cost: its tokens, plus a fixed overhead per sequence.
 SEQUENCE_COSTS = {length: length + 64 for length in (512, 1024, 2048, 4096, 8192)}
@@ -27,6 +29,7 @@ POOL_TOKENS = 8_000_000
 
 # What a piece takes in memory besides its tokens, counted in tokens.
 _PIECE_OVERHEAD = 64
+_PIECES_AT_ONCE = 128
 _FILLED = (
     "sequence_id long, tokens array<int>, "
     "pieces array<struct<offset: long, doc_id: long, token_start: long, n_tokens: long>>"
@@ -93,28 +96,32 @@ def pack_tokens(
     holds about `pool_tokens` tokens.
 
     A null or empty array has no piece, and a null token becomes `padding`. Every row is packed,
-    repeated ones and null ids too. Pools and ties follow the rows' order and partitioning. Other
-    columns are ignored; no rows give no rows.
+    repeated ones and null ids too. The result doesn't depend on how rows are partitioned, unless
+    the repeats of one row, id included, would overfill a pool. Other columns are ignored; no rows
+    give no rows.
     """
-    longest = _longest(costs)
-    encoded = docs.select(
-        F.col("doc_id").cast("long"),
-        tokens.cast("array<int>").alias("tokens"),
-        F.monotonically_increasing_id().alias("row"),
-    )
-    encoded, noted = checkpoint_noting(encoded, load=F.sum(F.size("tokens") + _PIECE_OVERHEAD))
-    pools = (noted["load"] or 0) // pool_tokens + 1
-    piece = f"struct(bigint(start) AS token_start, slice(tokens, start + 1, {longest}) AS tokens)"
-    cut = f"inline(transform(sequence(0, size(tokens) - 1, {longest}), start -> {piece}))"
-    pieces = encoded.where("size(tokens) > 0").selectExpr("row", "doc_id", cut).selectExpr(
-        "*",
-        "bigint(size(tokens)) AS n_tokens",
-        f"pmod(xxhash64(row, token_start), {pools}) AS pool",
-    )
+    pieces, pools = _pooled_pieces(docs, tokens, _longest(costs), pool_tokens)
     fill = partial(_filled_pool, dict(costs), pools, padding)
     return pieces.groupBy("pool").applyInArrow(lambda pool: fill(pool), _FILLED)
 
 
+def pack_pieces(
+    docs: DataFrame,
+    tokens: Column,
+    costs: Mapping[int, float] = SEQUENCE_COSTS,
+    pool_tokens: int = POOL_TOKENS,
+) -> DataFrame:
+    """The sequences of `pack_tokens` by piece: the columns of `pack_documents`, and the `tokens`.
+
+    A sequence is its pieces' tokens in the order of `offset`, padded to `sequence_length`. Padding
+    is left to the reader, so a null token stays null. Odd rows are treated as in `pack_tokens`.
+    """
+    pieces, pools = _pooled_pieces(docs, tokens, _longest(costs), pool_tokens)
+    place = partial(_placed_pool, dict(costs), pools)
+    returns = f"{_PLACED}, tokens array<int>"
+    return pieces.groupBy("pool").applyInArrow(lambda pool: place(pool), returns)
+
+
 def best_fit(sizes: Sequence[int], costs: Mapping[int, float]) -> list[tuple[int, list[int]]]:
     """(length, indexes of its pieces) for each sequence, given `sizes` in descending order.
 
@@ -149,6 +156,36 @@ def _longest(costs: Mapping[int, float]) -> int:
     return max(costs)
 
 
+def _pooled_pieces(
+    docs: DataFrame, tokens: Column, longest: int, pool_tokens: int
+) -> tuple[DataFrame, int]:
+    """Each piece with its tokens and its `pool`, and the number of pools."""
+    encoded = docs.select(F.col("doc_id").cast("long"), tokens.cast("array<int>").alias("tokens"))
+    # Parquet's dictionary keeps a token in fewer bytes than a checkpoint's four.
+    encoded = written(
+        encoded.selectExpr(
+            "*",
+            "size(tokens) AS size",
+            "xxhash64(doc_id, tokens) AS digest",
+            "monotonically_increasing_id() AS row",
+        )
+    ).where("size > 0")
+    load = F.col("size") + _PIECE_OVERHEAD
+    alike = encoded.groupBy("digest").agg(F.sum(load).alias("total"), F.max(load).alias("one"))
+    total, repeated = alike.selectExpr("sum(total)", "max(total - one)").first()
+    pools = (total or 0) // pool_tokens + 1
+    # Rows that are alike hash to one pool. If they would overfill it, rows are dealt by position.
+    key = "row" if (repeated or 0) > pool_tokens else "digest"
+    piece = f"struct(bigint(start) AS token_start, slice(tokens, start + 1, {longest}) AS tokens)"
+    cut = f"inline(transform(sequence(0, size - 1, {longest}), start -> {piece}))"
+    pieces = encoded.selectExpr(f"{key} AS key", "doc_id", cut).selectExpr(
+        "*",
+        "bigint(size(tokens)) AS n_tokens",
+        f"pmod(xxhash64(key, token_start), {pools}) AS pool",
+    )
+    return pieces, pools
+
+
 def _packed_pool(
     costs: Mapping[int, float], pools: int, key: tuple, counted: list[tuple]
 ) -> Iterator[tuple]:
@@ -163,17 +200,40 @@ def _packed_pool(
             offset += sizes[index]
 
 
+def _taken(tokens: pa.ChunkedArray, order: Sequence[int]) -> pa.ChunkedArray:
+    """`tokens.take(order)` in small chunks, without its working copies of the whole pool."""
+    rows = (row for index in order for row in tokens.slice(index, 1).chunks)
+    return pa.chunked_array([pa.concat_arrays(part) for part in batched(rows, _PIECES_AT_ONCE)])
+
+
+def _placed_pool(costs: Mapping[int, float], pools: int, pieces: pa.Table) -> pa.Table:
+    ties = [("key", "ascending"), ("token_start", "ascending")]
+    order = pc.sort_indices(pieces, [("n_tokens", "descending"), *ties])
+    lengths, contents = zip(*best_fit(pieces["n_tokens"].take(order).to_pylist(), costs))
+    order = order.take(np.concatenate(contents))
+    tokens = _taken(pieces["tokens"], order.to_pylist())
+    pieces = pieces.drop_columns("tokens").take(order)
+    sizes = pieces["n_tokens"].to_numpy()
+    owners = np.repeat(np.arange(len(lengths)), list(map(len, contents)))
+    before = np.cumsum(sizes) - sizes
+    return pa.table(
+        {
+            "sequence_id": owners * pools + pieces["pool"][0].as_py(),
+            "sequence_length": np.array(lengths)[owners],
+            "offset": before - before[np.searchsorted(owners, owners)],
+            **{name: pieces[name] for name in ("doc_id", "token_start", "n_tokens")},
+            "tokens": tokens,
+        }
+    )
+
+
 def _filled_pool(
     costs: Mapping[int, float], pools: int, padding: int, pieces: pa.Table
 ) -> pa.Table:
-    ties = [("row", "ascending"), ("token_start", "ascending")]
-    pieces = pieces.sort_by([("n_tokens", "descending"), *ties])
-    lengths, contents = zip(*best_fit(pieces["n_tokens"].to_pylist(), costs))
-    pieces = pieces.take(np.concatenate(contents))
-    sequences, sizes = np.arange(len(lengths)), pieces["n_tokens"].to_numpy()
-    owners = np.repeat(sequences, list(map(len, contents)))
-    before = np.cumsum(sizes) - sizes
-    offsets = before - before[np.searchsorted(owners, owners)]
+    pieces = _placed_pool(costs, pools, pieces)
+    offsets, sizes = pieces["offset"].to_numpy(), pieces["n_tokens"].to_numpy()
+    opens = offsets == 0
+    owners, lengths = np.cumsum(opens) - 1, pieces["sequence_length"].to_numpy()[opens]
 
     bounds = np.cumsum([0, *lengths])
     tokens = np.full(bounds[-1], padding, np.int32)
@@ -182,7 +242,7 @@ def _filled_pool(
     origins = {name: pieces[name].combine_chunks() for name in ("doc_id", "token_start")}
     return pa.table(
         {
-            "sequence_id": sequences * pools + pieces["pool"][0].as_py(),
+            "sequence_id": pieces["sequence_id"].filter(opens),
             "tokens": pa.ListArray.from_arrays(bounds.astype(np.int32), tokens),
             "pieces": lists_of(owners, len(lengths), offset=offsets, **origins, n_tokens=sizes),
         }

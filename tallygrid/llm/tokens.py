@@ -2,6 +2,7 @@
 
 import base64
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -12,7 +13,7 @@ import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrid.llm.arrays import joined_bytes, slices
+from tallygrid.llm.arrays import joined_bytes, ranges, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -53,19 +54,30 @@ def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         of_text = _encoding(ranks).encode_ordinary
+        of_word = lru_cache(_REMEMBERED_WORDS)(lambda word: array("i", of_text(word)).tobytes())
         for texts in batches:
-            ids = [np.array(of_text(own.as_py() or ""), np.int32) for own in texts]
-            yield pa.array(ids, pa.list_(pa.int32()))
+            yield from (_ids(texts[part], of_word) for part in slices(texts, _SLICE_BYTES))
+        # The worker outlives the task, and would keep this memory while it idles.
+        of_word.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text))
 
 
+def ended_token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
+    """`token_ids` and then the end-of-text token, whose id follows the vocabulary's last."""
+    return F.array_append(token_ids(text, vocabulary), max(read_ranks(vocabulary).values()) + 1)
+
+
 def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
     return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-def _counts(texts: pa.Array, of_word: Callable[[str], int]) -> np.ndarray:
-    """No token runs on into a following space, so each distinct word is encoded only once."""
+def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
+    """The words of all texts, and where among them each text starts and ends.
+
+    No token runs on into a following space, so each distinct word needs encoding only once.
+    """
     data, offsets = joined_bytes(texts)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
@@ -73,7 +85,23 @@ def _counts(texts: pa.Array, of_word: Callable[[str], int]) -> np.ndarray:
     cuts[offsets] = cuts[text_ends] = True
     cuts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    words = words.dictionary_encode()
+    starts, ends = np.searchsorted(cuts, offsets[:-1]), np.searchsorted(cuts, text_ends)
+    return words.dictionary_encode(), starts, ends
+
+
+def _counts(texts: pa.Array, of_word: Callable[[str], int]) -> np.ndarray:
+    words, starts, ends = _words(texts)
     tokens = np.fromiter(map(of_word, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
     before = np.concatenate([[0], np.cumsum(tokens[words.indices.to_numpy()])])
-    return before[np.searchsorted(cuts, text_ends)] - before[np.searchsorted(cuts, offsets[:-1])]
+    return before[ends] - before[starts]
+
+
+def _ids(texts: pa.Array, of_word: Callable[[str], bytes]) -> pa.Array:
+    words, starts, ends = _words(texts)
+    encoded = list(map(of_word, words.dictionary.to_numpy(zero_copy_only=False)))
+    tokens = np.frombuffer(b"".join(encoded), np.int32)
+    bounds = np.cumsum([0, *map(len, encoded)]) // tokens.itemsize
+    distinct = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)
+    by_word = distinct.take(words.indices.take(ranges(starts, ends - starts)))
+    offsets = by_word.offsets.take(np.concatenate([[0], np.cumsum(ends - starts)]))
+    return pa.ListArray.from_arrays(offsets, by_word.values)

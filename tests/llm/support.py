@@ -1,11 +1,13 @@
 """Small corpora for the tests. All their texts are made up."""
 
 import random
+from collections import defaultdict
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallygrid.llm.tasks import arrow_schema
+from tallygrid.llm.tokens import read_ranks
 from tallygrid.sources.tables import table_path
 
 # Names that operators use for their own columns, and some that are hard to quote.
@@ -39,6 +41,16 @@ def prose(seed, n_words):
     return " ".join("".join(chance.choices("abcdefghiklmnoprstué", k=6)) for _ in range(n_words))
 
 
+def unpacked_texts(packed):
+    """Each document's text, decoded from its pieces. Checks that it ends with end-of-text."""
+    spelling, ids = {rank: token for token, rank in read_ranks().items()}, defaultdict(list)
+    for piece in sorted(packed.collect(), key=lambda piece: piece.token_start):
+        assert (piece.token_start, piece.n_tokens) == (len(ids[piece.doc_id]), len(piece.tokens))
+        ids[piece.doc_id] += piece.tokens
+    assert {own.pop() for own in ids.values()} == {len(spelling)}
+    return {doc_id: b"".join(map(spelling.get, own)).decode() for doc_id, own in ids.items()}
+
+
 def classes_of(nodes, links):
     """For each node: its number of `links` and the least node that they lead to."""
     partners = {node: set() for node in nodes}

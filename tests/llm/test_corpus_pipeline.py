@@ -3,7 +3,7 @@ import pytest
 import corpus_pipeline
 from tallygrid.llm.jobs import read_table
 from tallygrid.sources.workspace import written
-from tests.llm.support import frame, sample_rows, with_clashing_columns
+from tests.llm.support import frame, sample_rows, unpacked_texts, with_clashing_columns
 from tests.support import rows_of
 
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -39,6 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir, planted)
     ids = set(rows_of(docs.select("doc_id")))
     assert set(rows_of(packed.select("doc_id"))) == ids
     assert (None,) in ids and len(ids) > 0.85 * planted.count()
+    assert unpacked_texts(packed) == dict(rows_of(docs.select("doc_id", "text")))
 
 
 def test_empty_tables(spark, tmp_path):

@@ -6,8 +6,8 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tallygrid.llm import jobs, tokens
-from tallygrid.llm.packing import best_fit, pack_documents, pack_tokens
-from tests.llm.support import documents, frame, prose, with_clashing_columns
+from tallygrid.llm.packing import best_fit, pack_documents, pack_pieces, pack_tokens
+from tests.llm.support import documents, frame, prose, unpacked_texts, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
 COSTS = {16: 20, 32: 36, 64: 68}
@@ -76,6 +76,23 @@ def test_filled_sequences_decode_to_the_texts(spark):
     assert filled([]) == []
 
 
+def test_job_delivers_the_tokens_of_every_text(spark, tmp_path):
+    rows = [(1, prose(1, 5000)), (2, "short 😀"), (3, ""), (None, "no id")]
+    documents(spark, [*rows, (4, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert unpacked_texts(jobs.sequence_packing(spark, str(tmp_path))) == dict([*rows, (4, "")])
+
+
+def test_filled_pieces_ignore_the_partitioning_and_alike_rows_spread(spark):
+    def pieces(rows, partitions=1):
+        docs = frame(spark, rows, "doc_id long, ids array<int>").repartition(partitions)
+        return sorted(pack_pieces(docs, F.col("ids"), COSTS, pool_tokens=7300).collect())
+
+    rows = [(i % 150 or None, list(range(i % 100))) for i in range(400)]
+    assert pieces(rows) == pieces(rows[::-1], partitions=5)
+    pools = Counter(piece.sequence_id % 10 for piece in pieces([(None, [1] * 8)] * 1000))
+    assert len(pools) == 10 and pools.total() == 1000 and max(pools.values()) < 150
+
+
 def test_counting_by_distinct_words_equals_encoding_whole_texts(spark):
     chance, pieces = random.Random(1), [*" \n\t\xa0é😀.'s7", "  ", "the", "<|endoftext|>"]
     texts = ["".join(chance.choices(pieces, k=30)) for _ in range(500)]
@@ -89,10 +106,13 @@ def test_counting_by_distinct_words_equals_encoding_whole_texts(spark):
     counted = documents(spark, enumerate(texts)).select("doc_id", tokens.token_count("text"))
     expected = [len(encoding.encode_ordinary(text or "")) for text in texts]
     assert_same_rows(counted, list(enumerate(expected)))
+    encoded = documents(spark, enumerate(texts)).select("doc_id", tokens.token_ids("text"))
+    expected = [encoding.encode_ordinary(text or "") for text in texts]
+    assert dict(encoded.collect()) == dict(enumerate(expected))
 
 
 def test_job_wastes_little(spark, sample_dir):
-    placed = rows_of(jobs.sequence_packing(spark, sample_dir))
+    placed = rows_of(jobs.sequence_packing(spark, sample_dir).drop("tokens"))
     assert len({row[3] for row in placed}) == jobs.read_table(
         spark, sample_dir, "documents"
     ).count()
