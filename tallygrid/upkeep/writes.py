@@ -1,12 +1,12 @@
 """Ways to update a stored table that rewrite only the parts concerned. The caller commits."""
 
-from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.operators.sizing import sized_join, task_count
 from tallygrid.operators.skew import Lookup
 from tallygrid.sources.store import Staged, Store, StoredTable
 from tallygrid.sources.workspace import checkpoint_noting
@@ -44,7 +44,7 @@ def stage_upsert(
 
     A stored row is only replaced where `supersedes`, SQL over the rows `new` and `old`, holds.
     While the batch is small enough to broadcast, the table isn't shuffled at all. A larger batch
-    meets it in a single join.
+    meets it in a single join, whose result is gathered by part again for writing.
     """
     if not store.folders(table):
         return store.stage(table, incoming)
@@ -72,17 +72,13 @@ def merged_rows(store: Store, table: StoredTable, batch: Lookup, supersedes: str
     """The whole table after an upsert, from one scan and one shuffle of it.
 
     Edited rows carry the `new_part` that they enter and the `old_part` that they leave. The join
-    has as many partitions as the largest part has files, so writing it needs no further shuffle.
+    gets its tasks by the number of rows, however few files hold them.
     """
     stored = store.read(table)
-    files = Counter(path.rpartition("/")[0] for path in stored.inputFiles())
-    new, old = (
-        _labelled(table, rows.repartition(max(files.values(), default=1), *batch.key), alias)
-        for rows, alias in ((batch.rows, "new"), (stored, "old"))
-    )
+    new, old = _labelled(table, batch.rows, "new"), _labelled(table, stored, "old")
     edited = f"new.part IS NOT NULL AND (old.part IS NULL OR {supersedes})"
     values = (column for column in stored.columns if column not in batch.key)
-    return new.join(old, batch.key, "full").selectExpr(
+    return sized_join(new, old, batch.key, "full", task_count(stored, batch.rows)).selectExpr(
         *batch.key,
         *(f"IF({edited}, new.{value}, old.{value}) AS {value}" for value in values),
         *(f"IF({edited}, {side}.part, NULL) AS {side}_part" for side in ("new", "old")),
@@ -91,7 +87,7 @@ def merged_rows(store: Store, table: StoredTable, batch: Lookup, supersedes: str
 
 def _stage_merged(store: Store, table: StoredTable, merged: DataFrame) -> Staged:
     """Write `merged_rows`. Parts that turn out to have no edit keep their present files."""
-    staged = store.stage(table, merged.limit(0), kept=merged)
+    staged = store.stage(table, merged)
     marks = replace(staged, table=replace(table, schema="new_part string, old_part string"))
     [(touched,)] = store.read_staged(marks).agg(_touched_parts()).collect()
     return Staged(
