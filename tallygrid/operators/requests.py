@@ -18,6 +18,7 @@ from tallygrid.operators.catalog import shown_procs, unify_spellings
 from tallygrid.operators.counts import checkpoint_with_span, count_by_year, dated_active
 from tallygrid.operators.grid import year_rows
 from tallygrid.operators.report import report_rows
+from tallygrid.operators.sizing import dealt, task_count
 from tallygrid.operators.skew import Lookup
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
@@ -272,25 +273,37 @@ def _running_counts(
 ) -> tuple[DataFrame, MonthSpan]:
     """The count `so_far` at each probed `scope` and `day`, and the history.
 
-    There is one row per scope and day, however many transactions and requests there are, so no
-    window is longer than the calendar. Each transaction is also booked under a null scope, whose
-    days make up the history.
+    Transactions and probes are first reduced to days, so the calendar bounds a window however many
+    of them there are. Each transaction is also booked under a null scope, whose days make up the
+    history. The scopes of procedure names have nearly as many days as there are transactions, so
+    the shuffles that they pass through are sized by the transactions.
     """
     scopes = [column for column in members.rows.columns if column.startswith("scope_")]
+    narrow = [scope for scope in scopes if scope.startswith("scope_proc_")]
+    wide = [scope for scope in scopes if scope not in narrow]
+    tasks = task_count(tx, probes)
+    counted = month_index("day") >= F.col("live_from")
+    uses = members.tally(dated_active(tx).select("proc_id", "day"), "left", tasks=tasks).select(
+        *(F.when(counted, F.col(scope)).alias(scope) for scope in scopes), "day", "n"
+    )
     # Transactions are counted by their finest scope first, and only those counts are repeated.
-    booked = (
-        members.tally(dated_active(tx).select("proc_id", "day"), "left")
-        .groupBy(*scopes, "day", (month_index("day") >= F.col("live_from")).alias("counted"))
+    daily = dealt(uses, [*scopes, "day"], tasks).groupBy(*scopes, "day").agg(F.sum("n").alias("n"))
+    in_narrow = daily.select(F.explode(F.array(*narrow)).alias("scope"), "day", "n")
+    in_wide = (
+        daily.groupBy(*wide, "day")
+        .agg(F.sum("n").alias("n"))
+        .selectExpr("*", f"posexplode(array(NULL, {', '.join(wide)})) AS (i, scope)")
+        .where("i = 0 OR scope IS NOT NULL")
+        .groupBy("scope", "day")
         .agg(F.sum("n").alias("n"))
-        .selectExpr("*", f"posexplode(array(NULL, {', '.join(scopes)})) AS (i, scope)")
-        .where("i = 0 OR (counted AND scope IS NOT NULL)")
-        .selectExpr("scope", "day", "n", "false AS probed")
     )
-    up_to_day = Window.partitionBy("scope").orderBy("day").rowsBetween(*UP_TO_THIS_ROW)
+    booked = in_narrow.where("scope IS NOT NULL").unionByName(in_wide)
+    probed = probes.selectExpr("scope", "day", "0L AS n", "true AS probed").distinct()
+    timeline = booked.withColumn("probed", F.lit(False)).unionByName(probed)
+    # A probe sorts after the counts of its own day.
+    up_to_day = Window.partitionBy("scope").orderBy("day", "probed").rowsBetween(*UP_TO_THIS_ROW)
     running = (
-        booked.unionByName(probes.selectExpr("scope", "day", "0L AS n", "true AS probed"))
-        .groupBy("scope", "day")
-        .agg(F.sum("n").alias("n"), F.max("probed").alias("probed"))
+        dealt(timeline, ["scope"], tasks)
         .withColumn("so_far", F.sum("n").over(up_to_day))
         .where("probed OR scope IS NULL")
     )

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.frames import BEFORE_THIS_ROW, UP_TO_THIS_ROW
+from tallygrid.operators.sizing import dealt, sized_join
 from tallygrid.sources.workspace import checkpoint_noting
 
 BROADCAST_LIMIT_SETTING = "spark.tallygrid.broadcastLimitBytes"
@@ -62,19 +63,26 @@ class Lookup:
         )
         return spread.join(repeated, [*self.key, "salt"], how).drop("salt")
 
-    def tally(self, rows: DataFrame, how: str = "inner", least: Sequence[str] = ()) -> DataFrame:
+    def tally(
+        self,
+        rows: DataFrame,
+        how: str = "inner",
+        least: Sequence[str] = (),
+        tasks: int | None = None,
+    ) -> DataFrame:
         """Like `join`, for a caller that aggregates next.
 
         Each row of the result stands for `n` of `rows` and has their least value of the `least`
         columns. With a broadcast nothing is shuffled. Without one, rows that are otherwise equal
-        are counted before the join, which removes the skew.
+        are counted before the join, which removes the skew; given `tasks`, in that many tasks.
         """
         if self.fits:
             return rows.selectExpr("*", "1L AS n").join(self.side, self.key, how)
-        tallied = rows.groupBy(*(column for column in rows.columns if column not in least)).agg(
+        alike = [column for column in rows.columns if column not in least]
+        tallied = dealt(rows, alike, tasks).groupBy(*alike).agg(
             F.count("*").alias("n"), *(F.min(column).alias(column) for column in least)
         )
-        return tallied.join(self.rows, self.key, how)
+        return sized_join(tallied, self.rows, self.key, how, tasks)
 
 
 def _row_bytes(rows: DataFrame) -> Column:

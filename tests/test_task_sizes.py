@@ -1,12 +1,14 @@
 """More rows make more tasks, not larger ones."""
 
+from uuid import uuid4
+
 import pytest
 from pyspark.sql import functions as F
 
 from tallygrid import Tables
 from tallygrid.operators.sizing import TASK_ROWS_SETTING
 from tallygrid.operators.skew import BROADCAST_LIMIT_SETTING, Lookup
-from tallygrid.plans import stored, stored_sql
+from tallygrid.plans import requests, requests_sql, stored, stored_sql
 from tallygrid.sources.store import Store
 from tallygrid.upkeep import tx_table, writes
 from tests.support import assert_same_rows, at, monthly_tables, run_sql, write_tables
@@ -55,3 +57,25 @@ def test_merge_joins_in_small_tasks_and_writes_a_file_per_month(session, data_di
     store = Store(session, root)
     batch = Lookup.of(store.read(tx_table.MERGED).where("tx_id = 1"), "tx_id")
     assert largest_task(writes.merged_rows(store, tx_table.MERGED, batch, "true")) < 2 * TASK_ROWS
+
+
+def wide_stages(session, data_dir, job, sql):
+    """Checks a job against its SQL, and counts the stages that ran `TASKS` tasks or more."""
+    context, group = session.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        assert_same_rows(job(session, data_dir), run_sql(data_dir, sql))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for run in jobs for stage in run.stageIds})
+    return sum(stage.numCompletedTasks >= TASKS for stage in stages if stage)
+
+
+@pytest.mark.parametrize("limit, shuffles", [("1000000", 3), ("-1", 5)])
+def test_running_counts_take_tasks_by_the_transactions(session, data_dir, limit, shuffles):
+    session.conf.set(BROADCAST_LIMIT_SETTING, limit)
+    job, sql = requests.report_call_collation_impact, requests_sql.REPORT_CALL_COLLATION_IMPACT
+    assert wide_stages(session, data_dir, job, sql) >= shuffles
