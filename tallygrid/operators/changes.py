@@ -14,8 +14,10 @@ from tallygrid.functions.cells import NOT_YET_ENABLED
 from tallygrid.functions.months import ascending, local_time, month_index, month_start
 from tallygrid.operators.catalog import shown_procs
 from tallygrid.operators.counts import checkpoint_with_span, dated_active
+from tallygrid.operators.sizing import sized_join, task_count
 from tallygrid.operators.skew import Lookup, sliced_window
 from tallygrid.sources.tables import Tables
+from tallygrid.sources.workspace import checkpoint
 
 
 def deciding_changes(changes: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
@@ -35,7 +37,15 @@ def apply_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     values = [column for column in rows.columns if column != key]
     deciding = Lookup.of(deciding_changes(changes, key, values), key)
     changed = deciding.rows.where("NOT deleted").select(key, *values)
-    return rows.join(deciding.side, key, "left_anti").unionByName(changed)
+    return _join_changes(rows, deciding, "left_anti").unionByName(changed)
+
+
+def _join_changes(rows: DataFrame, deciding: Lookup, how: str) -> DataFrame:
+    """Join a table with the `change_id` of its `deciding_changes`, in tasks of bounded size."""
+    ids = deciding.side.select(*deciding.key, "change_id")
+    if deciding.fits:
+        return rows.join(ids, deciding.key, how)
+    return sized_join(rows, ids, deciding.key, how, task_count(rows, ids))
 
 
 def recorded_before(tables: Tables, moment: datetime) -> Tables:
@@ -98,7 +108,7 @@ def restatements(tables: Tables) -> DataFrame:
     old = shown_procs(tables).selectExpr("proc_id", "live_from AS old_from")
     new = shown_procs(tables.replacing(procs=changed))
     new = new.selectExpr("proc_id", "live_from AS new_from")
-    procs = old.join(new, "proc_id", "full")
+    procs = checkpoint(old.join(new, "proc_id", "full"))
 
     on_both_sides = "old_from IS NOT NULL AND new_from IS NOT NULL"
     first = f"greatest(IF({on_both_sides}, least(old_from, new_from), NULL), {span.first})"
@@ -111,10 +121,11 @@ def restatements(tables: Tables) -> DataFrame:
                  WHEN month >= {side}_from THEN string(coalesce({side}_n, 0))
             END AS {side}_cell""")
 
+    published = counts.where(f"month BETWEEN {span.first} AND {span.last}")
+    tasks = task_count(counts, reclassified)
+    cells = sized_join(published, reclassified, ["proc_id", "month"], "full", tasks)
     return (
-        counts.where(f"month BETWEEN {span.first} AND {span.last}")
-        .join(reclassified, ["proc_id", "month"], "full")
-        .join(procs, "proc_id")
+        sized_join(cells, procs, ["proc_id"], "inner", tasks)
         .select("proc_id", month_start("month").alias("month_start"), cell("old"), cell("new"))
         .where("old_cell IS DISTINCT FROM new_cell")
     )
@@ -124,10 +135,9 @@ def _counts_before_and_after(tables: Tables) -> DataFrame:
     """`old_n` and `new_n` active transactions per `proc_id` and `month` index."""
     values = ["proc_id", "ts", "active"]
     deciding = Lookup.of(deciding_changes(tables.read("proc_tx_changes"), "tx_id", values), "tx_id")
-    stored = (
-        dated_active(tables.read("proc_tx", "tx_id", *values))
-        .join(deciding.side.select("tx_id", "change_id"), "tx_id", "left")
-        .selectExpr("proc_id", "day", "1 AS old_n", "int(change_id IS NULL) AS new_n")
+    tx = dated_active(tables.read("proc_tx", "tx_id", *values))
+    stored = _join_changes(tx, deciding, "left").selectExpr(
+        "proc_id", "day", "1 AS old_n", "int(change_id IS NULL) AS new_n"
     )
     changed = dated_active(deciding.rows.where("NOT deleted")).selectExpr(
         "proc_id", "day", "0 AS old_n", "1 AS new_n"

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallygrid import Tables
+from tallygrid.operators.changes import after_changes
 from tallygrid.operators.sizing import TASK_ROWS_SETTING
 from tallygrid.operators.skew import BROADCAST_LIMIT_SETTING, Lookup
-from tallygrid.plans import requests, requests_sql, stored, stored_sql
+from tallygrid.plans import audits, audits_sql, requests, requests_sql, stored, stored_sql
 from tallygrid.sources.store import Store
 from tallygrid.upkeep import tx_table, writes
 from tests.support import assert_same_rows, at, monthly_tables, run_sql, write_tables
@@ -79,3 +80,13 @@ def test_running_counts_take_tasks_by_the_transactions(session, data_dir, limit,
     session.conf.set(BROADCAST_LIMIT_SETTING, limit)
     job, sql = requests.report_call_collation_impact, requests_sql.REPORT_CALL_COLLATION_IMPACT
     assert wide_stages(session, data_dir, job, sql) >= shuffles
+
+
+def test_restatements_take_tasks_by_the_transactions(session, data_dir):
+    job, sql = audits.status_cell_restatements, audits_sql.STATUS_CELL_RESTATEMENTS
+    assert wide_stages(session, data_dir, job, sql) >= 1
+
+
+def test_changes_are_applied_in_small_tasks(session, data_dir):
+    changed = after_changes(Tables.in_folder(session, data_dir))
+    assert largest_task(changed.activity) < 2 * TASK_ROWS
