@@ -7,6 +7,7 @@ from tallygrid.functions.months import month_index, month_start
 from tallygrid.operators.catalog import proc_verdicts, with_verdicts
 from tallygrid.operators.changes import apply_changes, deciding_changes
 from tallygrid.operators.counts import dated_active
+from tallygrid.operators.sizing import sized_join, task_count
 from tallygrid.operators.skew import Lookup, sliced_window
 from tallygrid.sources.tables import Tables
 from tallygrid.sources.workspace import checkpoint
@@ -96,8 +97,10 @@ def _fates(tables: Tables) -> DataFrame:
     month = month_index("IF(active, ts, NULL)").alias("month")
     state = F.struct("proc_id", F.expr("active IS TRUE AS active"), month)
     stored = tables.read("proc_tx", "tx_id", *_TX_VALUES).select("tx_id", state.alias("old"))
-    changes = deciding_changes(tables.read("proc_tx_changes"), "tx_id", _TX_VALUES)
-    both = stored.join(changes.select("tx_id", "deleted", state.alias("set")), "tx_id", "full")
+    log = tables.read("proc_tx_changes")
+    deciding = deciding_changes(log, "tx_id", _TX_VALUES)
+    changes = deciding.select("tx_id", "deleted", state.alias("set"))
+    both = sized_join(stored, changes, ["tx_id"], "full", task_count(stored, log))
     cause = F.expr("""
         CASE WHEN old IS NULL THEN 'TX_ADDED'
              WHEN new IS NULL THEN 'TX_DELETED'

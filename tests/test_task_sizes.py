@@ -90,3 +90,8 @@ def test_restatements_take_tasks_by_the_transactions(session, data_dir):
 def test_changes_are_applied_in_small_tasks(session, data_dir):
     changed = after_changes(Tables.in_folder(session, data_dir))
     assert largest_task(changed.activity) < 2 * TASK_ROWS
+
+
+def test_restatement_causes_take_tasks_by_the_transactions(session, data_dir):
+    job, sql = audits.restatement_causes, audits_sql.RESTATEMENT_CAUSES
+    assert wide_stages(session, data_dir, job, sql) >= 1
