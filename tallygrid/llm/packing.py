@@ -176,7 +176,9 @@ def _pooled_pieces(
     pools = (total or 0) // pool_tokens + 1
     # Rows that are alike hash to one pool. If they would overfill it, rows are dealt by position.
     key = "row" if (repeated or 0) > pool_tokens else "digest"
-    piece = f"struct(bigint(start) AS token_start, slice(tokens, start + 1, {longest}) AS tokens)"
+    # Slicing copies token by token, which a document that stays whole can do without.
+    part = f"IF(size <= {longest}, tokens, slice(tokens, start + 1, {longest}))"
+    piece = f"struct(bigint(start) AS token_start, {part} AS tokens)"
     cut = f"inline(transform(sequence(0, size - 1, {longest}), start -> {piece}))"
     pieces = encoded.selectExpr(f"{key} AS key", "doc_id", cut).selectExpr(
         "*",

@@ -2,18 +2,17 @@
 
 import base64
 import os
-from array import array
-from collections.abc import Callable, Iterator
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallygrid.llm.arrays import joined_bytes, ranges, slices
+from tallygrid.llm.arrays import joined_bytes, slices
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -24,7 +23,11 @@ SPLIT_PATTERN = (
 )
 
 _SLICE_BYTES = 4 << 20
-_REMEMBERED_WORDS = 300_000
+_REMEMBERED_BYTES = 4 << 20
+_TOKENS = pa.list_(pa.int32())
+
+# No word holds this text, since `_word_starts` cuts it in two.
+_WORD_END = "~ "
 
 
 def read_ranks(vocabulary: str | None = None) -> dict[bytes, int]:
@@ -39,26 +42,23 @@ def token_count(text: Column | str, vocabulary: str | None = None) -> Column:
     ranks = read_ranks(vocabulary)
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = _encoding(ranks)
-        of_word = lru_cache(_REMEMBERED_WORDS)(lambda word: len(encoding.encode_ordinary(word)))
-        for texts in batches:
-            counts = [_counts(texts[part], of_word) for part in slices(texts, _SLICE_BYTES)]
-            yield pa.chunked_array(counts, pa.int64()).combine_chunks()
+        return (ids.value_lengths().cast(pa.int64()) for ids in _encoded(batches, ranks))
 
     return F.arrow_udf(count, "long")(F.make_valid_utf8(text))
 
 
-def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
-    """The tokens of the whole of `text`; none for null. Executors don't need the file."""
+def token_ids(
+    text: Column | str, vocabulary: str | None = None, ending: Sequence[int] = ()
+) -> Column:
+    """The tokens of the whole of `text`, none for null, and then those of `ending`.
+
+    Executors don't need the file.
+    """
     ranks = read_ranks(vocabulary)
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        of_text = _encoding(ranks).encode_ordinary
-        of_word = lru_cache(_REMEMBERED_WORDS)(lambda word: array("i", of_text(word)).tobytes())
-        for texts in batches:
-            yield from (_ids(texts[part], of_word) for part in slices(texts, _SLICE_BYTES))
+        yield from _encoded(batches, ranks, ending)
         # The worker outlives the task, and would keep this memory while it idles.
-        of_word.cache_clear()
         pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(encode, "array<int>")(F.make_valid_utf8(text))
@@ -66,42 +66,83 @@ def token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
 
 def ended_token_ids(text: Column | str, vocabulary: str | None = None) -> Column:
     """`token_ids` and then the end-of-text token, whose id follows the vocabulary's last."""
-    return F.array_append(token_ids(text, vocabulary), max(read_ranks(vocabulary).values()) + 1)
-
-
-def _encoding(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-
-def _words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray]:
-    """The words of all texts, and where among them each text starts and ends.
-
-    No token runs on into a following space, so each distinct word needs encoding only once.
+    return token_ids(text, vocabulary, [max(read_ranks(vocabulary).values()) + 1])
+
+
+class _WordEncoder:
+    """Encodes many words in one call, and remembers the first few megabytes of them."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._word_end = max(ranks.values()) + 1
+        self._encoding = tiktoken.Encoding(
+            "bpe",
+            pat_str=SPLIT_PATTERN,
+            mergeable_ranks=ranks,
+            special_tokens={_WORD_END: self._word_end},
+        )
+        self._words, self._tokens = pa.array([], pa.string()), pa.array([], _TOKENS)
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        """The tokens of each of the distinct `words`."""
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unknown = places < 0
+        new = words.filter(unknown)
+        places[unknown] = len(self._words) + np.arange(len(new))
+        tokens = pa.concat_arrays([self._tokens, self._encode(new)])
+        if self._words.nbytes + new.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._tokens = pa.concat_arrays([self._words, new]), tokens
+        return tokens.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        text = _WORD_END.join([*words.to_numpy(zero_copy_only=False), ""])
+        tokens = self._encoding.encode_to_numpy(text, allowed_special="all").astype(np.int32)
+        is_end = tokens == self._word_end
+        bounds = np.append(0, np.flatnonzero(is_end) - np.arange(len(words)))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), tokens[~is_end])
+
+
+def _encoded(
+    batches: Iterator[pa.Array], ranks: dict[bytes, int], ending: Sequence[int] = ()
+) -> Iterator[pa.Array]:
+    """The tokens of each text, a few megabytes of texts at a time."""
+    encoder = _WordEncoder(ranks)
+    for texts in batches:
+        yield from (_ids(texts[part], encoder, ending) for part in slices(texts, _SLICE_BYTES))
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """Places where UTF-8 bytes can be cut without changing the pieces of `SPLIT_PATTERN`.
+
+    They lie before a space or line feed that follows no white space, after such a line feed if no
+    white space follows it either, and between an ASCII letter and a mark such as a comma.
     """
+    # A byte that may belong to white space beyond ASCII is taken to do so.
+    opens_solid = (data > ord(" ")) & (data != 0xC2) & ((data < 0xE1) | (data > 0xE3))
+    ends_solid = (data > ord(" ")) & (data < 0x80)
+    ends_solid[1:] |= (data[:-1] > 0xC2) & (data[:-1] < 0xE0)
+    line_feed = data == ord("\n")
+    letter = (data >= ord("a")) & (data <= ord("z"))
+    mark = (data > ord(" ")) & (data < ord("0"))
+
+    starts = np.zeros(len(data) + 1, bool)
+    starts[1:-1] = ends_solid[:-1] & (line_feed | (data == ord(" ")))[1:]
+    starts[1:-1] |= starts[:-2] & line_feed[:-1] & opens_solid[1:]
+    starts[1:-1] |= letter[:-1] & mark[1:]
+    return starts
+
+
+def _ids(texts: pa.Array, encoder: _WordEncoder, ending: Sequence[int]) -> pa.Array:
+    """No token spans two words, so each distinct word needs encoding only once."""
     data, offsets = joined_bytes(texts)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] < 128)
-    text_ends = offsets[1:] - 1
-    cuts[offsets] = cuts[text_ends] = True
+    cuts = _word_starts(data)
+    cuts[offsets] = cuts[offsets[1:] - 1] = True
     cuts = np.flatnonzero(cuts).astype(np.int32)
     words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    starts, ends = np.searchsorted(cuts, offsets[:-1]), np.searchsorted(cuts, text_ends)
-    return words.dictionary_encode(), starts, ends
-
-
-def _counts(texts: pa.Array, of_word: Callable[[str], int]) -> np.ndarray:
-    words, starts, ends = _words(texts)
-    tokens = np.fromiter(map(of_word, words.dictionary.to_numpy(zero_copy_only=False)), np.int64)
-    before = np.concatenate([[0], np.cumsum(tokens[words.indices.to_numpy()])])
-    return before[ends] - before[starts]
-
-
-def _ids(texts: pa.Array, of_word: Callable[[str], bytes]) -> pa.Array:
-    words, starts, ends = _words(texts)
-    encoded = list(map(of_word, words.dictionary.to_numpy(zero_copy_only=False)))
-    tokens = np.frombuffer(b"".join(encoded), np.int32)
-    bounds = np.cumsum([0, *map(len, encoded)]) // tokens.itemsize
-    distinct = pa.ListArray.from_arrays(bounds.astype(np.int32), tokens)
-    by_word = distinct.take(words.indices.take(ranges(starts, ends - starts)))
-    offsets = by_word.offsets.take(np.concatenate([[0], np.cumsum(ends - starts)]))
-    return pa.ListArray.from_arrays(offsets, by_word.values)
+    words = words.dictionary_encode()
+    distinct = pa.concat_arrays([encoder(words.dictionary), pa.array([ending], _TOKENS)])
+
+    # The ending takes the place of the line feed by which a text was joined to the next.
+    firsts, indexes = np.searchsorted(cuts, offsets), words.indices.to_numpy().copy()
+    indexes[firsts[1:] - 1] = len(distinct) - 1
+    by_word = distinct.take(indexes)
+    return pa.ListArray.from_arrays(by_word.offsets.take(firsts), by_word.values)

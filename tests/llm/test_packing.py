@@ -2,6 +2,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import accumulate
 
+import pyarrow as pa
 import tiktoken
 from pyspark.sql import functions as F
 
@@ -111,6 +112,30 @@ def test_counting_by_distinct_words_equals_encoding_whole_texts(spark):
     assert dict(encoded.collect()) == dict(enumerate(expected))
 
 
+def test_words_are_encoded_in_one_call_per_batch_and_as_in_whole_texts(monkeypatch):
+    # Made-up texts: every kind of white space beside letters, marks and contractions.
+    chance = random.Random(2)
+    pieces = [*"  \n\n\t\r\x1c\x00\x85\xa0\u1680\u2003\u205f\u3000éàЖ中😀.,'~sred7Z", "~ ", "'ll"]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(0, 14))) for _ in range(20_000)]
+    ranks = tokens.read_ranks()
+    whole = tiktoken.Encoding(
+        "whole", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    expected = [[*whole.encode_ordinary(text), len(ranks)] for text in texts]
+
+    calls, encode = [], tiktoken.Encoding.encode_to_numpy
+
+    def noting(encoding, text, **options):
+        calls.append(text)
+        return encode(encoding, text, **options)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", noting)
+    batches = map(pa.array, (texts[:9000], texts[9000:], texts))
+    encoded = pa.chunked_array(tokens._encoded(batches, ranks, [len(ranks)]))
+    assert encoded.to_pylist() == expected * 2
+    assert [bool(text) for text in calls] == [True, True, False]
+
+
 def test_job_wastes_little(spark, sample_dir):
     placed = rows_of(jobs.sequence_packing(spark, sample_dir).drop("tokens"))
     assert len({row[3] for row in placed}) == jobs.read_table(
