embedding_dedup: screen tree nodes before judging them

Symptom: embedding_dedup spent most of its CPU in Python, comparing vectors that are nowhere near each other.
Evidence: on 51,282 vectors the tree traversal took 17 of 31 task seconds; it multiplied all centres in double precision, and compared wide nodes of a few points only to compare their children again.
Fix: the traversal first rules out nodes with a cheap single-precision upper bound on the cosine, and goes straight to the children of such wide nodes. Links are still decided in double precision, so results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 316 -> 292 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4561 -> 1085 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 96 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 308 -> 248 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -19,6 +19,8 @@ SLACK = 1e-6
 # A cosine that is exactly at the threshold may be computed this much too low.
 _ROUNDING = 1e-14
 _ROWS_AT_ONCE = 64
+# Screening this many points costs about as much as judging their node in double precision.
+_FEW_POINTS = 16
 
 NODE = np.dtype(
     [("start", "i4"), ("end", "i4"), ("first_child", "i4"), ("n_children", "i4"), ("radius", "f8")]
@@ -84,23 +86,33 @@ def linked_nodes(
 
     Each such pair of points lies in exactly one pair of nodes. Two nodes are pruned if their
     covering radii keep all their points too far apart, and accepted whole if they keep them close
-    enough. Otherwise their children are paired.
+    enough. Otherwise their children are paired. Centres are first screened in single precision,
+    by their outlines and then whole. That only prunes: links are decided in double precision.
     """
     reach = chord(threshold)
+    screen_rounding = (one.points.shape[1] + 4) * float(np.finfo(np.float32).eps)
 
     def descend(rows: np.ndarray, columns: np.ndarray, undecided: np.ndarray):
-        lefts, left_parents = _children(one, rows)
-        right, right_parents = _children(other, columns)
-        centres, right_leaves = other.points[right["start"]].T, right["n_children"] == 1
+        lefts, left_parents = _next_nodes(one, rows, reach)
+        right, right_parents = _next_nodes(other, columns, reach)
+        rough_right = other.points[right["start"]].astype(np.float32)
+        right_outlines, right_leaves = _outlines(rough_right), right["n_children"] == 1
         right_radii = np.ascontiguousarray(right["radius"])
         for first in range(0, len(lefts), _ROWS_AT_ONCE):
             some = slice(first, first + _ROWS_AT_ONCE)
             left = lefts[some]
-            cosines = one.points[left["start"]] @ centres
+            centres = one.points[left["start"]]
+            rough = centres.astype(np.float32)
             # Most columns are out of reach even of the widest row, which one pass can tell.
             widest = left["radius"].max() + right_radii
-            reached = np.flatnonzero(cosines.max(axis=0) >= 1 - (widest + (reach + SLACK)) ** 2 / 2)
-            cosines, radii = cosines[:, reached], left["radius"][:, None] + right_radii[reached]
+            least = 1 - screen_rounding - (widest + (reach + SLACK)) ** 2 / 2
+            reached = np.flatnonzero((_outlines(rough) @ right_outlines.T).max(axis=0) >= least)
+            reached = reached[(rough @ rough_right[reached].T).max(axis=0) >= least[reached]]
+            if not len(reached):
+                continue
+
+            cosines = centres @ other.points[right["start"][reached]].T
+            radii = left["radius"][:, None] + right_radii[reached]
             near = cosines >= 1 - (radii + (reach + SLACK)) ** 2 / 2
             near &= undecided[left_parents[some]][:, right_parents[reached]]
 
@@ -118,6 +130,34 @@ def linked_nodes(
     return descend(above_root, above_root, np.ones((1, 1), bool))
 
 
+def _outlines(points: np.ndarray) -> np.ndarray:
+    """Each point's first half, and the length of its second.
+
+    By the Cauchy-Schwarz inequality, the product of two outlines is at least that of their points.
+    """
+    half = points.shape[1] // 2
+    rest = np.linalg.norm(points[:, half:], axis=1, keepdims=True)
+    return np.concatenate([points[:, :half], rest], axis=1)
+
+
+def _next_nodes(tree: CoverTree, nodes: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """Like `_children`, but a wide child with few points gives way to its own children.
+
+    Two wide nodes are neither pruned when their centres are at right angles nor accepted when they
+    coincide, so comparing them seldom spares comparing their children.
+    """
+    children, parents = _children(tree, nodes)
+    wide = 2 * children["radius"] > max(chord(0) - reach, reach)
+    opened = wide & (children["end"] - children["start"] <= _FEW_POINTS)
+    if not opened.any():
+        return children, parents
+    below, above = _children(tree, children[opened])
+    children = np.concatenate([children[~opened], below])
+    parents = np.concatenate([parents[~opened], parents[opened][above]])
+    order = np.argsort(-children["radius"], kind="stable")
+    return children[order], parents[order]
+
+
 def _children(tree: CoverTree, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The children of all `nodes`, and the index of each one's parent among them."""
     counts = nodes["n_children"]

@@ -1,10 +1,10 @@
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
 
-from tallygrid.llm import embedding_dedup, jobs
-from tallygrid.llm.cover_tree import CoverTree, linked_nodes
+from tallygrid.llm import cover_tree, embedding_dedup, jobs
+from tallygrid.llm.cover_tree import CoverTree, chord, linked_nodes
 from tallygrid.llm.embedding_dedup import embedding_classes
 from tests.llm.support import classes_of, frame, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -26,6 +26,16 @@ def classes(spark, rows, **options):
     return embedding_classes(with_clashing_columns(vectors), **options)
 
 
+def traversed_pairs(ours, theirs, threshold):
+    (one, our_order), (other, their_order) = CoverTree.of(ours), CoverTree.of(theirs)
+    return sorted(
+        [i, j]
+        for lefts, rights in linked_nodes(one, other, threshold)
+        for a, b in zip(lefts, rights)
+        for i, j in product(our_order[a["start"] : a["end"]], their_order[b["start"] : b["end"]])
+    )
+
+
 def test_levels_are_nested_covering_and_separated():
     tree, _ = CoverTree.of(unit(np.random.default_rng(0).normal(size=(500, 3))))
     for node in tree.nodes[tree.nodes["n_children"] > 1]:
@@ -45,6 +55,26 @@ def test_tight_and_distant_groups_are_settled_at_the_root():
     assert list(linked_nodes(near, opposite, 0.9)) == []
 
 
+def test_unrelated_vectors_are_ruled_out_by_screening(monkeypatch):
+    judged = []
+    monkeypatch.setattr(cover_tree, "chord", lambda c: judged.append(np.size(c)) or chord(c))
+    ours, theirs = map(unit, np.random.default_rng(0).normal(size=(2, 2000, 64)))
+    assert traversed_pairs(ours, theirs, 0.9) == []
+    assert sum(judged) < len(ours) * len(theirs) / 1000
+
+
+@pytest.mark.parametrize("threshold", [-0.2, 0.5, 0.9, 0.999])
+@pytest.mark.parametrize("dimensions, zeros", [(2, 0), (7, 0), (32, 32), (769, 0)])
+def test_screening_keeps_pairs_that_only_just_reach_the_threshold(dimensions, zeros, threshold):
+    ours, aside = map(unit, np.random.default_rng(2).normal(size=(2, 200, dimensions)))
+    aside = unit(aside - ours * (aside * ours).sum(axis=1, keepdims=True))
+    cosines = threshold + np.resize([1e-10, -1e-10], (200, 1))
+    theirs = cosines * ours + np.sqrt(1 - cosines**2) * aside
+    ours, theirs = (np.pad(points, [(0, 0), (zeros, 0)]) for points in (ours, theirs))
+    expected = np.argwhere(ours @ theirs.T >= threshold).tolist()
+    assert traversed_pairs(ours, theirs, threshold) == expected
+
+
 @pytest.mark.parametrize("dimensions, block_rows", [(8, 150), (32, 4096)])
 def test_equals_comparing_all_pairs(large_spark, dimensions, block_rows):
     random = np.random.default_rng(1)
