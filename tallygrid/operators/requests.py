report_call_collation_impact: count transactions by cohort

Symptom: report_call_collation_impact wrote 145 MB and read 208 MB of shuffle for 109 MB of input.
Evidence: each transaction carried six scope numbers through a 63 MB shuffle that was read twice, and its daily count went through a 56 MB shuffle once per way of comparing names.
Fix: procedures that share all their scopes get one cohort number. Transactions are counted by that number, and one pass over the daily counts serves both comparisons and the block totals. report_call_totals shares the code; results are unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 748 -> 654 s, shuffle 1.76 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.58 -> 0.58 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 226 -> 193 MB; at 6 GB of input CPU 3317 -> 2474 s, shuffle 17.10 -> 10.22 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 839 -> 805 MB; with hot keys, at 1 GB of input CPU 649 -> 628 s, shuffle 1.53 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 193 -> 189 MB.

@@ -168,11 +168,13 @@ def _totals(requests: DataFrame, key: str, tables: Tables, modes: Sequence[bool]
         .where(_passes_block_list("scope_block.name"))
         .selectExpr(key, "loose", "scope", f"{both_ends} AS (day, sign, n_keys)")
     )
-    members = _memberships(catalog, scopes.rows, probes, modes)
-    running, history = _running_counts(tables.activity, members, probes)
+    members, cohorts = _cohorts(_memberships(catalog, scopes.rows, probes, modes))
+    shared = Lookup.of(_put_to_cohorts(probes, key, cohorts.rows), key)
+    running, history = _running_counts(tables.activity, members, cohorts, shared.rows)
+    # The counts grow with the probes that they answer, so they are only broadcast while those fit.
     sums = (
-        Lookup.of(running.select("scope", "day", "so_far"), "scope", "day")
-        .join(probes, "inner", spread_by=[key])
+        Lookup(running, ["scope", "day"], shared.fits)
+        .join(shared.rows, "inner", spread_by=[key])
         .groupBy(key, "loose")
         .agg(F.sum("n_keys").alias("n_keys"), F.expr("sum(sign * so_far) AS total"))
     )
@@ -256,8 +258,8 @@ def _count_pieces(tx: DataFrame, requests: DataFrame) -> DataFrame:
 
 def _memberships(
     catalog: DataFrame, scopes: DataFrame, probes: DataFrame, modes: Sequence[bool]
-) -> Lookup:
-    """Per procedure, its scope of each kind and mode, as far as some request takes it."""
+) -> DataFrame:
+    """Per procedure, its `scopes` of each kind and mode, as far as some request takes them."""
     taken = Lookup.of(scopes.join(probes.select("scope").distinct(), "scope"), *_SCOPE)
     members = taken.join(_by_scope(catalog), "inner", spread_by=["proc_id"])
     kinds = [
@@ -265,46 +267,91 @@ def _memberships(
         for kind in ("proc", "block", "all")
         for loose in modes
     ]
-    return Lookup.of(members.groupBy("proc_id", "live_from").agg(*map(F.expr, kinds)), "proc_id")
+    own = F.struct(*map(F.expr, kinds)).alias("scopes")
+    return checkpoint(members.groupBy("proc_id", "live_from").agg(own))
+
+
+def _cohorts(memberships: DataFrame) -> tuple[Lookup, Lookup]:
+    """Each procedure's `cohort`, and each cohort's `scopes`.
+
+    A cohort is the procedures that share all their scopes, so one number can stand for those in a
+    shuffle. It is a scope in its own right, told from the others by its negative number.
+    """
+    shared = memberships.select("scopes").distinct()
+    cohorts = Lookup.of(shared.withColumn("cohort", -1 - F.monotonically_increasing_id()), "scopes")
+    members = cohorts.join(memberships, "inner", spread_by=["proc_id"]).drop("scopes")
+    return Lookup.of(members, "proc_id"), cohorts
+
+
+def _scope_fields(cohorts: DataFrame, *kinds: str) -> list[str]:
+    """The fields of `scopes` that hold scopes of these kinds."""
+    return [field for field in cohorts.select("scopes.*").columns if field.split("_")[1] in kinds]
+
+
+def _put_to_cohorts(probes: DataFrame, key: str, cohorts: DataFrame) -> DataFrame:
+    """Put the probes of a procedure name to its cohorts, which both modes then share.
+
+    A name has at most one cohort per spelling. Only the first of them keeps the `n_keys`.
+    """
+    narrow = ", ".join(f"scopes.{field}" for field in _scope_fields(cohorts, "proc"))
+    parts = cohorts.selectExpr("cohort", f"explode(array_compact(array({narrow}))) AS scope")
+    parts = parts.selectExpr("*", "cohort = min(cohort) OVER (PARTITION BY scope) AS is_first")
+    return Lookup.of(parts, "scope").join(probes, "left", spread_by=[key]).selectExpr(
+        key,
+        "loose",
+        "coalesce(cohort, scope) AS scope",
+        "day",
+        "sign",
+        "IF(cohort IS NULL OR is_first, n_keys, 0L) AS n_keys",
+    )
 
 
 def _running_counts(
-    tx: DataFrame, members: Lookup, probes: DataFrame
+    tx: DataFrame, members: Lookup, cohorts: Lookup, probes: DataFrame
 ) -> tuple[DataFrame, MonthSpan]:
     """The count `so_far` at each probed `scope` and `day`, and the history.
 
     Transactions and probes are first reduced to days, so the calendar bounds a window however many
     of them there are. Each transaction is also booked under a null scope, whose days make up the
-    history. The scopes of procedure names have nearly as many days as there are transactions, so
-    the shuffles that they pass through are sized by the transactions.
+    history. The cohorts have nearly as many days as there are transactions, so the shuffles that
+    they pass through are sized by the transactions.
     """
-    scopes = [column for column in members.rows.columns if column.startswith("scope_")]
-    narrow = [scope for scope in scopes if scope.startswith("scope_proc_")]
-    wide = [scope for scope in scopes if scope not in narrow]
+    wide = _scope_fields(cohorts.rows, "block", "all")
     tasks = task_count(tx, probes)
     counted = month_index("day") >= F.col("live_from")
     uses = members.tally(dated_active(tx).select("proc_id", "day"), "left", tasks=tasks).select(
-        *(F.when(counted, F.col(scope)).alias(scope) for scope in scopes), "day", "n"
+        F.when(counted, F.col("cohort")).alias("scope"), "day", "n"
+    )
+    daily = dealt(uses, ["scope", "day"], tasks).groupBy("scope", "day").agg(F.sum("n").alias("n"))
+    # One pass over the cohorts' days answers their probes and sums them up for the wider scopes.
+    summary = checkpoint(
+        _timeline(daily, probes.where("scope < 0"), tasks)
+        .join(cohorts.side, F.expr("scope = cohort"), "left")
+        .selectExpr("*", "scopes.*", "IF(probed, scope, NULL) AS answers")
+        .groupBy("answers", *wide, "day")
+        .agg(F.expr("sum(IF(probed, so_far, n)) AS n"))
+    )
+    answered = summary.where("answers IS NOT NULL").selectExpr(
+        "answers AS scope", "day", "n AS so_far"
     )
-    # Transactions are counted by their finest scope first, and only those counts are repeated.
-    daily = dealt(uses, [*scopes, "day"], tasks).groupBy(*scopes, "day").agg(F.sum("n").alias("n"))
-    in_narrow = daily.select(F.explode(F.array(*narrow)).alias("scope"), "day", "n")
     in_wide = (
-        daily.groupBy(*wide, "day")
-        .agg(F.sum("n").alias("n"))
+        summary.where("answers IS NULL")
         .selectExpr("*", f"posexplode(array(NULL, {', '.join(wide)})) AS (i, scope)")
         .where("i = 0 OR scope IS NOT NULL")
         .groupBy("scope", "day")
         .agg(F.sum("n").alias("n"))
     )
-    booked = in_narrow.where("scope IS NOT NULL").unionByName(in_wide)
+    running, history = checkpoint_with_span(
+        _timeline(in_wide, probes.where("scope >= 0"), tasks).where("probed OR scope IS NULL"),
+        month_index("IF(scope IS NULL, day, NULL)"),
+    )
+    return answered.unionByName(running.select(answered.columns)), history
+
+
+def _timeline(daily: DataFrame, probes: DataFrame, tasks: int | None) -> DataFrame:
+    """The `daily` counts and the `probed` days, each with the count of its scope `so_far`."""
     probed = probes.selectExpr("scope", "day", "0L AS n", "true AS probed").distinct()
-    timeline = booked.withColumn("probed", F.lit(False)).unionByName(probed)
+    timeline = daily.withColumn("probed", F.lit(False)).unionByName(probed)
     # A probe sorts after the counts of its own day.
     up_to_day = Window.partitionBy("scope").orderBy("day", "probed").rowsBetween(*UP_TO_THIS_ROW)
-    running = (
-        dealt(timeline, ["scope"], tasks)
-        .withColumn("so_far", F.sum("n").over(up_to_day))
-        .where("probed OR scope IS NULL")
-    )
-    return checkpoint_with_span(running, month_index("IF(scope IS NULL, day, NULL)"))
+    return dealt(timeline, ["scope"], tasks).withColumn("so_far", F.sum("n").over(up_to_day))

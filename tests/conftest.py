@@ -121,3 +121,12 @@ def stop_at_commit(monkeypatch):
         monkeypatch.setattr(Store, "commit", dying)
 
     return arm
+
+
+@pytest.fixture
+def checkpointed(spark, monkeypatch):
+    """The DataFrames that are checkpointed from now on, whose plans a result no longer shows."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda rows: frames.append(rows) or checkpoint(rows))
+    return frames

@@ -107,3 +107,19 @@ def executed_plan(frame):
     """Run a DataFrame and give the physical plan that Spark ended up with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def plan_metric(frame, step, metric):
+    """The sum of a metric over the steps of one kind in a DataFrame that has been run."""
+
+    def total(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if name.startswith(step) else 0
+        children = node.children()
+        return own + sum(total(children.apply(i)) for i in range(children.size()))
+
+    return total(frame._jdf.queryExecution().executedPlan())
