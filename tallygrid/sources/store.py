@@ -99,11 +99,13 @@ class Store:
         rows: DataFrame,
         replacing: Collection[str] | None = None,
         kept: DataFrame | None = None,
+        adding_to: Staged | None = None,
     ) -> Staged:
         """Write the new content of the parts `replacing`, by default of the whole table.
 
         Rebalancing gathers a part's `rows` into few files, yet splits a large part over many
         tasks. The rows `kept` from the table's present files are gathered already, and skip it.
+        `adding_to` is an uncommitted write of a divided table that holds more of the new content.
         """
         part = F.expr(table.part_sql)
         labelled = rows.withColumn("part", part)
@@ -113,8 +115,21 @@ class Store:
             labelled = labelled.unionByName(kept.withColumn("part", part))
         if not table.divided_by:
             return self.stage_part(table, labelled.drop("part"))
-        folder = self._new_folder(table)
-        labelled.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        return self.stage_labelled(table, labelled, replacing, adding_to)
+
+    def stage_labelled(
+        self,
+        table: StoredTable,
+        rows: DataFrame,
+        replacing: Collection[str] | None,
+        adding_to: Staged | None = None,
+    ) -> Staged:
+        """Write each of `rows` to the part that its column `part` names, without a shuffle."""
+        folder, writer = self._new_folder(table), rows.write.partitionBy("part")
+        if adding_to and adding_to.folders:
+            folder = min(adding_to.folders.values()).rpartition("/")[0]
+            writer = writer.mode("append")
+        writer.parquet(f"{self.root}/{folder}")
         names = [entry.getPath().getName() for entry in self._glob(f"{folder}/part=*")]
         folders = {name.removeprefix("part="): f"{folder}/{name}" for name in names}
         return Staged(table, folders, replacing)

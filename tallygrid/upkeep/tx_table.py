@@ -62,7 +62,7 @@ def merge_changes(changes: DataFrame, root: str) -> None:
         "tx_id", *values, "changed_at AS recorded_at", "change_id AS last_change_id", "deleted"
     )
     is_later = "coalesce(new.last_change_id > old.last_change_id, true)"
-    store.commit(stage_upsert(store, MERGED, incoming, ["tx_id"], is_later))
+    store.commit(stage_upsert(store, MERGED, incoming, ["tx_id"], is_later, "last_change_id"))
 
 
 def read_transactions(spark: SparkSession, root: str, dates: DateRange | None = None) -> DataFrame:

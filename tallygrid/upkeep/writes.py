@@ -1,9 +1,10 @@
 """Ways to update a stored table that rewrite only the parts concerned. The caller commits."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.operators.sizing import sized_join, task_count
@@ -13,6 +14,11 @@ from tallygrid.sources.workspace import checkpoint_noting
 
 APPENDS_PER_COMPACTION = 64
 
+_SET_ASIDE = "set-aside"
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# With Spark's default split sizes, no task reads more files than this.
+_OPEN_FILES = 32
+
 
 def stage_totals(
     store: Store,
@@ -38,34 +44,99 @@ def stage_totals(
 
 
 def stage_upsert(
-    store: Store, table: StoredTable, incoming: DataFrame, keys: list[str], supersedes: str
+    store: Store,
+    table: StoredTable,
+    incoming: DataFrame,
+    keys: list[str],
+    supersedes: str,
+    position: str | None = None,
 ) -> Staged:
     """Insert or replace rows by their keys, which are never null and unique in `incoming`.
 
     A stored row is only replaced where `supersedes`, SQL over the rows `new` and `old`, holds.
     While the batch is small enough to broadcast, the table isn't shuffled at all. A larger batch
     meets it in a single join, whose result is gathered by part again for writing.
+
+    `position` may name an integer column that holds each row's place in a log. The parts that
+    rows from beyond all earlier batches enter are then rewritten without a scan to learn whether
+    they change. That only steers the work; the table ends up with the same rows.
     """
     if not store.folders(table):
         return store.stage(table, incoming)
 
     batch = Lookup.of(incoming, *keys)
-    if not batch.fits:
-        return _stage_merged(store, table, merged_rows(store, table, batch, supersedes))
-    stored = store.read(table).join(batch.side, keys, "left_semi")
+    entered, notes = _newly_entered(store, table, batch, position) if position else (set(), {})
+    if batch.fits:
+        staged = _stage_edits(store, table, batch, supersedes, entered)
+    else:
+        staged = _stage_merged(store, table, merged_rows(store, table, batch, supersedes), entered)
+    return replace(staged, notes=notes) if staged.replacing else staged
+
+
+def _newly_entered(
+    store: Store, table: StoredTable, batch: Lookup, position: str
+) -> tuple[set[str], dict[str, int]]:
+    """The parts of the rows beyond the noted `position`, and the note for the next batch."""
+    note = f"{table.name}_merged_up_to"
+    reached = store.progress.get(note)
+    unseen = batch.rows if reached is None else batch.rows.where(F.col(position) > reached)
+    last = dict(unseen.groupBy(F.expr(table.part_sql)).agg(F.max(position)).collect())
+    known = [place for place in last.values() if place is not None]
+    return set(last), {note: max(known)} if known else {}
+
+
+def _stage_edits(
+    store: Store, table: StoredTable, batch: Lookup, supersedes: str, entered: set[str]
+) -> Staged:
+    """Upsert a batch that can be broadcast, reading the parts `entered` only once."""
+    keys, columns, parts = batch.key, batch.rows.columns, store.folders(table).keys()
+    copied, set_aside = _copy_unmatched(store, table, batch, parts & entered)
+    others = parts - set(copied.replacing)
+    stored = store.read(table, others).join(batch.side, keys, "left_semi").unionByName(set_aside)
     pairs = _labelled(table, batch.rows, "new").join(_labelled(table, stored, "old"), keys, "left")
     edits = pairs.where(f"old.part IS NULL OR {supersedes}").selectExpr(
-        *(f"new.{column}" for column in incoming.columns),
+        *(f"new.{column}" for column in columns),
         "new.part AS new_part",
         "old.part AS old_part",
     )
     edits, noted = checkpoint_noting(edits, touched=_touched_parts())
-    touched = noted["touched"]
+    touched = set(noted["touched"])
     if not touched:
         return Staged(table, {}, touched)
     replaced = Lookup.of(edits.where("old_part IS NOT NULL").select(*keys), *keys)
-    kept = store.read(table, touched).join(replaced.side, keys, "left_anti")
-    return store.stage(table, edits.select(*incoming.columns), touched, kept)
+    uncopied = store.read(table, others & touched).unionByName(set_aside)
+    kept = uncopied.join(replaced.side, keys, "left_anti")
+    return _only(store.stage(table, edits.select(*columns), touched, kept, copied), touched)
+
+
+def _copy_unmatched(
+    store: Store, table: StoredTable, batch: Lookup, parts: set[str]
+) -> tuple[Staged, DataFrame]:
+    """In one scan, stage the rows of `parts` that `batch` doesn't name, and set the rest aside."""
+    if not (parts and table.divided_by):
+        return Staged(table, {}, ()), store.read(table, ())
+    old = _labelled(table, store.read(table, parts), "old")
+    paired = old.join(batch.side.select(batch.key).alias("new"), batch.key, "left")
+    part = F.expr(f"IF(new.{batch.key[0]} IS NULL, part, '{_SET_ASIDE}')")
+    with _unsorted_writes(store.spark):
+        copied = store.stage_labelled(table, paired.withColumn("part", part), parts)
+    return copied, store.read_staged(_only(copied, {_SET_ASIDE}))
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let a task keep a file open for each of its few parts, rather than hold its rows to sort.
+
+    A session that has its own number of open files keeps it.
+    """
+    if int(spark.conf.get(_OPEN_FILES_SETTING)):
+        yield
+        return
+    spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_FILES_SETTING)
 
 
 def merged_rows(store: Store, table: StoredTable, batch: Lookup, supersedes: str) -> DataFrame:
@@ -85,14 +156,23 @@ def merged_rows(store: Store, table: StoredTable, batch: Lookup, supersedes: str
     )
 
 
-def _stage_merged(store: Store, table: StoredTable, merged: DataFrame) -> Staged:
-    """Write `merged_rows`. Parts that turn out to have no edit keep their present files."""
+def _stage_merged(store: Store, table: StoredTable, merged: DataFrame, entered: set[str]) -> Staged:
+    """Write `merged_rows`. Parts that turn out to have no edit keep their present files.
+
+    The parts `entered` are known to have one, so Parquet can skip the marks that name only those.
+    """
     staged = store.stage(table, merged)
     marks = replace(staged, table=replace(table, schema="new_part string, old_part string"))
-    [(touched,)] = store.read_staged(marks).agg(_touched_parts()).collect()
-    return Staged(
-        table, {p: folder for p, folder in staged.folders.items() if p in touched}, touched
-    )
+    unsure = sorted({*store.folders(table), *staged.folders} - entered)
+    telling = F.col("new_part").isin(unsure) | F.col("old_part").isin(unsure)
+    [(marked,)] = store.read_staged(marks).where(telling).agg(_touched_parts()).collect()
+    return _only(staged, entered.union(marked))
+
+
+def _only(staged: Staged, parts: set[str]) -> Staged:
+    """What a write holds for `parts`, to replace just those."""
+    folders = {part: folder for part, folder in staged.folders.items() if part in parts}
+    return Staged(staged.table, folders, parts)
 
 
 def _labelled(table: StoredTable, rows: DataFrame, alias: str) -> DataFrame:
