@@ -38,11 +38,12 @@ MAX_PIVOTS = 1024
 
 _TASKS_PER_CORE = 2
 _TREE_BYTES_PER_VECTOR = 64
+# The search for NaN gives null if a component is null, which rules that vector out as well.
+_HAS_DIRECTION = """
+    NOT array_contains(embedding, double('nan'))
+    AND greatest(array_max(embedding), -array_min(embedding)) NOT IN (0, double('inf'))"""
 # Copies are known by a 128-bit digest. A vector without a direction has none.
-_DIGEST = """
-    IF(exists(embedding, x -> x != 0)
-       AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('inf')),
-       array(xxhash64(0, embedding), xxhash64(1, reverse(embedding))), NULL)"""
+_DIGEST = "array(xxhash64(0, embedding), xxhash64(1, reverse(embedding)))"
 _TREE = "cell int, block long, ids binary, copies binary, points binary, nodes binary"
 
 
@@ -63,8 +64,8 @@ def embedding_classes(
     only if its component has no other. Other columns are ignored; no rows give no rows.
     """
     rows = embeddings.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-    rows = rows.withColumn("digest", F.expr(_DIGEST))
-    originals = rows.where("digest IS NOT NULL").groupBy("digest").agg(
+    has_direction, digest = F.expr(_HAS_DIRECTION), F.expr(_DIGEST)
+    originals = rows.where(has_direction).groupBy(digest.alias("digest")).agg(
         F.first("embedding").alias("embedding"),
         F.min("vec_id").alias("least_id"),
         F.count("*").alias("copies"),
@@ -72,6 +73,7 @@ def embedding_classes(
     originals = written(originals.withColumn("original", F.monotonically_increasing_id()))
     found = _links(originals.select("original", "embedding", "copies"), threshold, block_rows)
 
+    rows = rows.withColumn("digest", F.when(has_direction, digest))
     members = rows.select("vec_id", "digest", F.monotonically_increasing_id().alias("row"))
     classes = _classes(originals, found)
     return salted_join(checkpoint(members), classes, "digest", "left", ["row"]).selectExpr(

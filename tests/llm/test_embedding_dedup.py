@@ -6,6 +6,7 @@ import pytest
 from tallygrid.llm import cover_tree, embedding_dedup, jobs
 from tallygrid.llm.cover_tree import CoverTree, chord, linked_nodes
 from tallygrid.llm.embedding_dedup import embedding_classes
+from tallygrid.sources.workspace import written
 from tests.llm.support import classes_of, frame, sample_rows, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
@@ -105,6 +106,17 @@ def test_odd_vectors_and_a_tie_with_the_threshold(spark):
     assert rows_of(classes(spark, [])) == []
 
 
+def test_vectors_are_vetted_without_lambdas_and_hashed_once(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(embedding_dedup, "written", lambda r: stored.append(r) or written(r))
+    unusable = [[-0.0, 0.0], [None, None], [1.0, float("-inf")], [None, float("nan")]]
+    rows = [*enumerate(unusable * 2), (8, [-5e-324, 0.0]), (9, [-2.0, -0.0])]
+    alone = [(i, 0, i, True) for i in range(8)]
+    assert_same_rows(classes(spark, rows), [*alone, (8, 1, 8, True), (9, 1, 8, False)])
+    plan = stored[0]._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("xxhash64") == 2 and "lambdafunction" not in plan
+
+
 def test_every_row_is_a_vector_whatever_its_id(spark):
     east, between, north_east, west, south = [1, 0], [1, 0.4], [1, 0.9], [-1, 0], [0, -1]
     rows = [(5, east), (None, between), (3, north_east), (5, west), (7, west), (7, west)]
