embedding_dedup: build tree levels with batched products

Symptom: embedding_dedup spent 300 Python CPU seconds per GB, much of it on building trees before any pair was compared.
Evidence: in a profile over 51,282 vectors, choosing a level's centres cost about as much as the traversal's main loop; it read the rest of the block again for every centre.
Fix: one matrix product now serves up to 64 candidate centres. They are still chosen in the same order, so results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 316 -> 292 s, shuffle 0.37 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4561 -> 1085 s, shuffle 8.10 -> 8.10 GB, spill 0.00 -> 0.00 GB, read 1.13 -> 1.13 GB, longest task 96 -> 16 s, peak JVM execution memory of a task 201 -> 201 MB; with hot keys, at 0.6 GB of input CPU 308 -> 248 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -68,17 +68,29 @@ def _next_level(points: np.ndarray, radius: float) -> np.ndarray:
     """Each point's centre at the first level below `radius` that has more than one."""
     reach = 2.0 ** np.floor(np.log2(max(radius, SLACK)))
     while reach > SLACK:
-        centres = np.full(len(points), -1)
-        for index, point in enumerate(points):
-            if centres[index] < 0:
-                covered = points[index:] @ point >= 1 - reach**2 / 2
-                centres[index:][covered & (centres[index:] < 0)] = centres[index] = index
+        centres = _centres(points, reach)
         if centres.any():
             return centres
         reach /= 2
     return np.arange(len(points))
 
 
+def _centres(points: np.ndarray, reach: float) -> np.ndarray:
+    """In turn, each point without a centre becomes that of all such points within `reach`.
+
+    One matrix product serves many turns, so the points aren't read anew for each.
+    """
+    centres = np.full(len(points), -1)
+    for first in range(0, len(points), _ROWS_AT_ONCE):
+        later = centres[first:]
+        free = np.flatnonzero(later[:_ROWS_AT_ONCE] < 0)
+        covers = points[first + free] @ points[first:].T >= 1 - reach**2 / 2
+        for index, covered in zip(free.tolist(), covers):
+            if later[index] < 0:
+                later[covered & (later < 0)] = later[index] = first + index
+    return centres
+
+
 def linked_nodes(
     one: CoverTree, other: CoverTree, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

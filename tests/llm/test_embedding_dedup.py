@@ -49,6 +49,23 @@ def test_levels_are_nested_covering_and_separated():
         assert all(np.linalg.norm(a - b) > reach for a, b in combinations(centres, 2))
 
 
+def test_a_level_takes_few_products_and_gives_each_point_its_first_centre():
+    products = []
+
+    class Counted(np.ndarray):
+        def __matmul__(self, other):
+            products.append(self.shape)
+            return np.asarray(self) @ np.asarray(other)
+
+    points = unit(np.random.default_rng(0).normal(size=(1000, 64)))
+    points = np.concatenate([points, points[:130]])
+    centres = cover_tree._next_level(points.view(Counted), 1.5)
+    chosen = np.unique(centres)
+    covers = points[chosen] @ points.T >= 0.5
+    assert covers.any(axis=0).all() and (chosen[covers.argmax(axis=0)] == centres).all()
+    assert len(products) < len(chosen) / 20
+
+
 def test_tight_and_distant_groups_are_settled_at_the_root():
     points = unit(np.random.default_rng(0).normal(1, 0.01, size=(300, 8)))
     near, opposite = CoverTree.of(points)[0], CoverTree.of(-points)[0]
